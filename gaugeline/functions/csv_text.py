@@ -5,69 +5,78 @@ quote may hold commas, line breaks and doubled quotes; elsewhere a quote is plai
 nothing but spaces and tabs are skipped. Spark's file reader cannot serve here: it takes no bytes from
 a column, skips names that start with ``_``, and cannot split a file that has quoted line breaks.
 
-All repetitions are possessive, so matching is linear in the text and needs no stack.
+No repetition ever backtracks, so matching is linear in the text and needs no stack.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Cell texts that mean "no value", besides the empty cell.
 MISSING_TOKENS = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_PLAIN = r"[^,\r\n]*+"
+_INSIDE_QUOTES = r'(?>[^"]+|"")*+'
+_PLAIN = r"(?>[^,\r\n]*)"
 _BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
 
 # A quote that never closes runs to the end of the text in the first form, and fails the second.
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_PLAIN}'
 _CLOSED_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
 
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_NEXT_RECORD = rf"{_BLANK_LINES}(?![ \t]*+\z)({_RECORD})"
+_LINE_WITHOUT_QUOTES = r'(?>[^"\r\n]*)(?!")'
+_NEXT_RECORD = rf"{_BLANK_LINES}(?![ \t]*+\z)({_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)"
 
 
-def without_byte_order_mark(text: Column) -> Column:
+def without_byte_order_mark(text: str) -> str:
     """Drop a leading byte-order mark."""
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return rf"IF(startswith({text}, '\ufeff'), substr({text}, 2), {text})"
+
+
+def has_quote(text: str) -> str:
+    """Tell whether the text holds a double quote."""
+    return f"""contains({text}, '"')"""
 
 
-def first_record(text: Column) -> Column:
+def first_record(text: str) -> str:
     """Return the first record as written, or an empty string if there is none."""
-    return F.regexp_extract(text, rf"^{_NEXT_RECORD}", 1)
+    return f"regexp_extract({text}, r'^{_NEXT_RECORD}', 1)"
 
 
-def records(text: Column) -> Column:
+def records(text: str) -> str:
     """Return all records as written."""
-    return F.regexp_extract_all(text, F.lit(rf"\G{_NEXT_RECORD}"), 1)
+    return rf"regexp_extract_all({text}, r'\G{_NEXT_RECORD}', 1)"
 
 
-def runs_of_records(text: Column, length: int) -> Column:
+def runs_of_records(text: str, length: int) -> str:
     """Cut the text into pieces of ``length`` whole records."""
-    return F.regexp_extract_all(text, F.lit(rf"\G(?:{_NEXT_RECORD}){{1,{length}}}+"), 0)
+    return rf"regexp_extract_all({text}, r'\G(?:{_NEXT_RECORD}){{1,{length:d}}}+', 0)"
 
 
-def ends_inside_quotes(text: Column) -> Column:
+def ends_inside_quotes(text: str) -> str:
     """Tell whether text that starts at a record's start ends within a quoted field."""
-    return text.contains('"') & ~text.rlike(rf"^{_CLOSED_FIELD}(?:[,\r\n]{_CLOSED_FIELD})*+\z")
+    all_closed = rf"^{_CLOSED_FIELD}(?:[,\r\n]{_CLOSED_FIELD})*+\z"
+    return f"({has_quote(text)} AND {text} NOT RLIKE r'{all_closed}')"
 
 
-def fields(record: Column) -> Column:
+def fields(record: str) -> str:
     """Return a record's fields as written."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    with_quotes = rf"regexp_extract_all(',' || {record}, r'\G,({_FIELD})', 1)"
+    return f"IF({has_quote(record)}, {with_quotes}, split({record}, ','))"
+
+
+def field_count(record: str) -> str:
+    """Return how many fields a record has, without splitting it where that can be avoided."""
+    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
+    return f"IF({has_quote(record)}, size({fields(record)}), {commas} + 1)"
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """Return the text that a field stands for."""
     quoted_part = rf'^"({_INSIDE_QUOTES})"?'
-    inside = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, quoted_part, "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    inside = f"""replace(regexp_extract({field}, r'{quoted_part}', 1), '""', '"')"""
+    after = f"regexp_replace({field}, r'{quoted_part}', '')"
+    return f"""IF(startswith({field}, '"'), {inside} || {after}, {field})"""
 
 
-def is_missing(cell: Column) -> Column:
-    """Tell whether an unquoted cell holds no value. Null for a cell that does not exist."""
-    return cell.isin("", *MISSING_TOKENS)
+def has_value(cell: str) -> str:
+    """Tell whether an unquoted cell holds a value. Null for a cell that does not exist."""
+    return f"({cell} NOT IN {('', *MISSING_TOKENS)})"

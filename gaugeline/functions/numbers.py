@@ -2,58 +2,56 @@
 
 import sys
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A decimal number: ASCII digits with an optional sign, point and exponent.
 _UNSIGNED = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 DECIMAL_NUMBER = rf"^[+-]?{_UNSIGNED}\z"
 _NUMBER_OR_INFINITY = rf"^[+-]?(?:{_UNSIGNED}|(?i:inf|infinity))\z"
 
-LARGEST = sys.float_info.max
 OUTPUT_DECIMALS = 6
 
 # Values are divided by this before they are summed, so that no sum of finite values overflows.
 # It is a power of two and so changes no digit of an average.
 SUM_HEADROOM = 2**48
 
+_LARGEST = f"{sys.float_info.max}D"
+
 
-def to_double(trimmed: Column) -> Column:
+def to_double(trimmed: str) -> str:
     """Read a decimal number or an infinity; anything else is null.
 
     A bare cast would also accept ``NaN`` and Java literals such as ``4d`` and ``0x1p3``.
     """
-    return F.when(trimmed.rlike(_NUMBER_OR_INFINITY), trimmed.try_cast("double"))
+    return f"IF({trimmed} RLIKE r'{_NUMBER_OR_INFINITY}', try_cast({trimmed} AS double), NULL)"
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: str) -> str:
     """Tell whether a value is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(value) <= LARGEST
+    return f"({value} >= -{_LARGEST} AND {value} <= {_LARGEST})"
 
 
-def is_infinite(value: Column | str) -> Column:
+def is_infinite(value: str) -> str:
     """Tell whether a value is positive or negative infinity."""
-    return F.abs(value) == float("inf")
+    return f"(abs({value}) = double('inf'))"
 
 
-def finite_or_null(value: Column | str) -> Column:
+def finite_or_null(value: str) -> str:
     """Replace NaN and infinities with null."""
-    return F.when(is_finite(value), F.col(value) if isinstance(value, str) else value)
+    return f"IF({is_finite(value)}, {value}, NULL)"
 
 
-def rounded(value: Column) -> Column:
+def rounded(value: str) -> str:
     """Round to the output precision, halves to even. Values too large to scale stay as they are."""
-    scale = 10.0**OUTPUT_DECIMALS
-    return F.when(F.abs(value) < LARGEST / scale, F.rint(value * scale) / scale).otherwise(value)
+    scale = 10**OUTPUT_DECIMALS
+    return f"IF(abs({value}) < {_LARGEST} / {scale}, rint({value} * {scale}) / {scale}, {value})"
 
 
-def mean_of(name: str) -> Column:
+def mean_of(value: str) -> str:
     """Aggregate to a mean that never overflows and is exact when all values are equal."""
-    average = f"avg({name} / {SUM_HEADROOM}) * {SUM_HEADROOM}"
-    return F.expr(f"least(greatest({average}, min({name})), max({name}))")
+    average = f"avg({value} / {SUM_HEADROOM}) * {SUM_HEADROOM}"
+    return f"least(greatest({average}, min({value})), max({value}))"
 
 
-def pooled_mean() -> Column:
-    """Aggregate rows with ``n``, ``mean``, ``min`` and ``max`` to the mean of all their values."""
-    average = f"sum(mean / {SUM_HEADROOM} * n) / sum(n) * {SUM_HEADROOM}"
-    return F.expr(f"least(greatest({average}, min(min)), max(max))")
+def pooled_mean(mean: str, count: str, least: str, greatest: str) -> str:
+    """Aggregate the statistics of several groups to the ``mean_of`` all their values."""
+    average = f"sum({mean} / {SUM_HEADROOM} * {count}) / sum({count}) * {SUM_HEADROOM}"
+    return f"least(greatest({average}, min({least})), max({greatest}))"

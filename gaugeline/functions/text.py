@@ -1,8 +1,5 @@
 """Trimming text and labelling instrument ids."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The characters with the Unicode White_Space property, and the ASCII ones among them.
 ASCII_WHITE_SPACE = "\t\n\v\f\r "
 WHITE_SPACE = (
@@ -15,16 +12,23 @@ MISSING_IDS = ("", "nan")
 UNKNOWN_ID = "(unknown)"
 
 
-def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:
+def identifier(name: str) -> str:
+    """Quote any column name for use in an expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def strip(text: str, characters: str = WHITE_SPACE) -> str:
     """Remove outer white space. Spark's own ``trim`` removes plain spaces only."""
-    return F.btrim(text, F.lit(characters))
+    # Nearly all text starts and ends with visible ASCII, which is cheaper to test than to trim.
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND right({text}, 1) BETWEEN '!' AND '~'"
+    return f"IF({is_bare}, {text}, btrim({text}, '{characters}'))"
 
 
-def is_missing_id(trimmed_id: Column) -> Column:
+def is_missing_id(trimmed_id: str) -> str:
     """Tell whether a trimmed id names no instrument."""
-    return F.isnull(trimmed_id) | trimmed_id.isin(*MISSING_IDS)
+    return f"({trimmed_id} IS NULL OR {trimmed_id} IN {MISSING_IDS})"
 
 
-def labelled_id(trimmed_id: Column) -> Column:
+def labelled_id(trimmed_id: str) -> str:
     """Return the trimmed id, or the label for unknown instruments if it is missing."""
-    return F.coalesce(F.when(~trimmed_id.isin(*MISSING_IDS), trimmed_id), F.lit(UNKNOWN_ID))
+    return f"coalesce(IF({trimmed_id} IN {MISSING_IDS}, NULL, {trimmed_id}), '{UNKNOWN_ID}')"

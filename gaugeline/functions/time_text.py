@@ -2,9 +2,6 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from gaugeline.functions.numbers import DECIMAL_NUMBER
 from gaugeline.functions.timeline import from_epoch_micros
 
@@ -42,87 +39,82 @@ _DAY_THEN_NAME = rf"^(\d\d?) {_MONTH} ({_YEAR}){_CLOCK}"
 _NAME_THEN_DAY = rf"^{_MONTH} (\d\d?), ({_YEAR}){_CLOCK}"
 
 
-def shape_of(text: Column) -> Column:
+def shape_of(text: str) -> str:
     """Return which of ``SHAPES`` the text has."""
-    return (
-        F.when(text.rlike(_ISO_SHAPE), "iso8601")
-        .when(F.isnull(text) | text.rlike(_BLANK_SHAPE), "blank")
-        .when(text.rlike(DECIMAL_NUMBER), "numeric")
-        .when(text.rlike(_DAY_MONTH_SHAPE), "day_month_ambiguous")
-        .otherwise("other_text")
-    )
+    return f"""CASE
+        WHEN {text} RLIKE r'{_ISO_SHAPE}' THEN 'iso8601'
+        WHEN {text} IS NULL OR {text} RLIKE r'{_BLANK_SHAPE}' THEN 'blank'
+        WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN 'numeric'
+        WHEN {text} RLIKE r'{_DAY_MONTH_SHAPE}' THEN 'day_month_ambiguous'
+        ELSE 'other_text' END"""
 
 
-def zone_marker(text: Column) -> Column:
+def zone_marker(text: str) -> str:
     """Return the zone marker that the text ends in, upper-cased, or null."""
-    ending = F.regexp_extract(F.substring(text, -6, 6), rf"{_ZONE_SHAPE}\z", 0)
-    return F.nullif(F.replace(ending, F.lit("z"), F.lit("Z")), F.lit(""))
+    return rf"nullif(replace(regexp_extract(right({text}, 6), r'{_ZONE_SHAPE}\z', 0), 'z', 'Z'), '')"
 
 
-def iso_wall_clock(text: Column) -> Column:
+def iso_wall_clock(text: str) -> str:
     """Return ISO text without its zone, or an empty string for any other text."""
-    return F.regexp_extract(text, _ISO_LAYOUT, 1)
+    return f"regexp_extract({text}, r'{_ISO_LAYOUT}', 1)"
 
 
-def iso_zone_digits(text: Column, wall_clock: Column) -> Column:
-    """Return the offset that follows ``wall_clock`` as the signed number HHMM, or null."""
-    start = F.octet_length(wall_clock) + 1
-    digits = F.replace(F.substr(text, start), F.lit(":"))
-    # A cast that fails costs an exception, so "Z" and the empty zone must not reach it.
-    return F.when(F.octet_length(text) > start, digits.try_cast("int"))
+def iso_zone_digits(text: str, wall_clock: str) -> str:
+    """Return the offset that follows ``wall_clock`` as the signed number HHMM, 0 if there is none."""
+    start = f"octet_length({wall_clock}) + 1"
+    has_offset = f"{wall_clock} != '' AND octet_length({text}) > {start} AND right({text}, 1) <= '9'"
+    return f"IF({has_offset}, int(replace(substr({text}, {start}), ':')), 0)"
 
 
-def iso_to_utc(wall_clock: Column, zone_digits: Column) -> Column:
+def iso_to_utc(wall_clock: str, zone_digits: str) -> str:
     """Combine the two parts of ISO text. A cast would discard the offset instead of applying it."""
-    local = wall_clock.try_cast("timestamp_ntz")
-    offset = F.make_dt_interval(hours=(zone_digits / 100).cast("int"), mins=zone_digits % 100)
-    return F.when(zone_digits != 0, local - offset).otherwise(local)
-
+    local = f"try_cast({wall_clock} AS timestamp_ntz)"
+    minutes = f"({zone_digits} div 100 * 60 + {zone_digits} % 100)"
+    return f"IF({zone_digits} = 0, {local}, {local} - INTERVAL 1 MINUTE * {minutes})"
 
-def _with_month_number(text: Column, layout: str, day_group: int) -> Column:
-    prefix = F.translate(F.regexp_extract(text, "[A-Za-z]{3}", 0), ascii_uppercase, ascii_lowercase)
-    month = F.find_in_set(prefix, F.lit(",".join(name[:3].lower() for name in MONTH_NAMES)))
-    return F.regexp_replace(text, F.lit(layout), F.format_string(f"$3-%d-${day_group}$4", month))
 
-
-def mixed_date(text: Column) -> Column:
+def mixed_date(text: str) -> str:
     """Read a day/month or written-out date, month first unless the first number exceeds 12."""
-    year_first = (
-        F.when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4"))
-        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4"))
-        .when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1-$2-$3$4"))
-        .when(text.rlike(_DAY_THEN_NAME), _with_month_number(text, _DAY_THEN_NAME, day_group=1))
-        .when(text.rlike(_NAME_THEN_DAY), _with_month_number(text, _NAME_THEN_DAY, day_group=2))
+    name = f"regexp_extract({text}, '[A-Za-z]{{3}}', 0)"
+    months = ",".join(month[:3].lower() for month in MONTH_NAMES)
+    month = f"find_in_set(translate({name}, '{ascii_uppercase}', '{ascii_lowercase}'), '{months}')"
+    year_first = {
+        _MONTH_FIRST: "'$3-$1-$2$4'",
+        _DAY_FIRST: "'$3-$2-$1$4'",
+        _YEAR_FIRST: "'$1-$2-$3$4'",
+        _DAY_THEN_NAME: f"concat('$3-', {month}, '-$1$4')",
+        _NAME_THEN_DAY: f"concat('$3-', {month}, '-$2$4')",
+    }
+    cases = " ".join(
+        f"WHEN {text} RLIKE r'{layout}' THEN regexp_replace({text}, r'{layout}', {replacement})"
+        for layout, replacement in year_first.items()
     )
-    return year_first.try_cast("timestamp_ntz")
+    return f"try_cast(CASE {cases} END AS timestamp_ntz)"
 
 
-def date_convention(text: Column) -> Column:
+def date_convention(text: str) -> str:
     """Name the order of day and month that ``mixed_date`` applied to text that it could read."""
-    return (
-        F.when(text.rlike(_MONTH_FIRST), "month_first")
-        .when(text.rlike(_DAY_FIRST), "day_first")
-        .otherwise("explicit")
-    )
+    return f"""CASE
+        WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN 'month_first'
+        WHEN {text} RLIKE r'{_DAY_FIRST}' THEN 'day_first'
+        ELSE 'explicit' END"""
 
 
-def is_ambiguous_date(text: Column) -> Column:
+def is_ambiguous_date(text: str) -> str:
     """Tell whether swapping day and month would give another date."""
     both = rf"^{_UP_TO_TWELVE}[/.-]{_UP_TO_TWELVE}[/.-]"
-    first, second = (F.lpad(F.regexp_extract(text, both, group), 2, "0") for group in (1, 2))
-    return first != second
+    first, second = (f"lpad(regexp_extract({text}, r'{both}', {group}), 2, '0')" for group in (1, 2))
+    return f"({first} != {second})"
 
 
-def from_epoch_nanos(text: Column) -> Column:
+def from_epoch_nanos(text: str) -> str:
     """Read a decimal number as nanoseconds since 1970, rounded down to microseconds.
 
     Decimal arithmetic keeps all 19 digits. Values outside the signed 64-bit range are null.
     """
-    rough = text.try_cast("double")
-    nanos = F.floor(
-        F.when(F.abs(rough) < 1, F.floor(rough).cast("decimal(38,19)")).when(
-            F.abs(rough) < 1e19, text.try_cast("decimal(38,19)")
-        )
-    ).try_cast("long")
-    borrow = (nanos % 1000 < 0).cast("long")
-    return from_epoch_micros(F.call_function("div", nanos, F.lit(1000)) - borrow)
+    rough = f"try_cast({text} AS double)"
+    nanos = f"""CASE
+        WHEN abs({rough}) < 1 THEN floor({rough})
+        WHEN abs({rough}) < 1e19 THEN try_cast(floor(try_cast({text} AS decimal(38, 19))) AS bigint)
+        END"""
+    return from_epoch_micros(f"bigint(floor({nanos} * 0.001BD))")

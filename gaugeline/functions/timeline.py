@@ -4,69 +4,67 @@
 wrong around its clock changes. Nothing here does.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import datetime
 
 # Times from the first up to, but excluding, the second are taken for real measurements.
 PLAUSIBLE_RANGE = ("1900-01-01T00:00:00", "2200-01-01T00:00:00")
 
+MICROS_PER_HOUR = 3_600_000_000
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def instant(text: str) -> Column:
-    """Return ISO text as a zone-less timestamp literal."""
-    return F.lit(text).cast("timestamp_ntz")
+def instant(iso: str) -> str:
+    """Return an ISO date or time as a literal."""
+    return f"TIMESTAMP_NTZ '{datetime.fromisoformat(iso)}'"
 
 
-def hours(count: int) -> Column:
+def hours(count: int) -> str:
     """Return an interval literal."""
-    return F.expr(f"INTERVAL {count:d} HOURS")
+    return f"INTERVAL {count:d} HOURS"
 
 
-def is_plausible(time: Column) -> Column:
+def is_plausible(time: str) -> str:
     """Tell whether a time lies in ``PLAUSIBLE_RANGE``."""
-    earliest, end = PLAUSIBLE_RANGE
-    return (time >= instant(earliest)) & (time < instant(end))
+    earliest, end = map(instant, PLAUSIBLE_RANGE)
+    return f"({time} >= {earliest} AND {time} < {end})"
 
 
-def micros_between(start: Column, end: Column) -> Column:
+def micros_between(start: str, end: str) -> str:
     """Return the exact number of microseconds from ``start`` to ``end``."""
-    return F.call_function("div", end - start, F.expr(_MICROSECOND))
+    return f"(({end} - {start}) div {_MICROSECOND})"
 
 
-def days_between(start: str, end: str) -> Column:
-    """Return the fractional days from one timestamp column to another."""
-    return F.expr(f"(({end} - {start}) div {_MICROSECOND}) / {MICROS_PER_DAY}")
+def days_between(start: str, end: str) -> str:
+    """Return the fractional days from ``start`` to ``end``."""
+    return f"({micros_between(start, end)} / {24 * MICROS_PER_HOUR})"
 
 
-def epoch_micros(time: Column) -> Column:
+def epoch_micros(time: str) -> str:
     """Return the microseconds since 1970."""
-    return micros_between(F.expr(_EPOCH), time)
+    return micros_between(_EPOCH, time)
 
 
-def from_epoch_micros(micros: Column) -> Column:
+def from_epoch_micros(micros: str) -> str:
     """Return the timestamp that lies ``micros`` microseconds after the start of 1970."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
+    return f"({_EPOCH} + {_MICROSECOND} * ({micros}))"
 
 
-def period_start(time: str, width_hours: int | Column) -> Column:
+def period_start(time: str, width_hours: int | str) -> str:
     """Return the start of the period that holds a time, counting periods from midnight."""
     if isinstance(width_hours, int):
-        return F.window(time, f"{width_hours} hours")["start"]
-    micros = epoch_micros(F.col(time))
-    return from_epoch_micros(micros - F.pmod(micros, width_hours * MICROS_PER_HOUR))
+        return f"window({time}, '{width_hours} hours').start"
+    micros = epoch_micros(time)
+    return from_epoch_micros(f"{micros} - pmod({micros}, {width_hours} * {MICROS_PER_HOUR})")
 
 
-def week_start(time: str) -> Column:
-    """Return the date of the Monday that starts a time's calendar week."""
-    return F.expr(f"date_sub(cast({time} AS date), weekday(cast({time} AS date)))")
+def week_start(time: str) -> str:
+    """Return the start of the Monday of a time's calendar week. 1970 began on a Thursday."""
+    return f"window({time}, '7 days', '7 days', '4 days').start"
 
 
-def iso_text(time: Column) -> Column:
+def iso_text(time: str) -> str:
     """Format as ``YYYY-MM-DDTHH:MM:SS``, with six fraction digits unless they are all zero."""
-    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
-    point = F.instr(text, ".")
-    return F.when(point > 0, F.rpad(text, point + 6, "0")).otherwise(text)
+    text = f"replace(string({time}), ' ', 'T')"
+    return f"IF(contains({text}, '.'), rpad({text}, instr({text}, '.') + 6, '0'), {text})"

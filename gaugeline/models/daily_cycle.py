@@ -49,11 +49,8 @@ def fit_daily_cycle(
     ``t`` is in days since ``origin``. A series must vary and cover ``fewest_hours`` different hours of
     the day. One aggregation yields the fit and its error; only nearly exact fits are measured again.
     """
-    terms = (
-        readings.withColumn("origin", instant(origin))
-        .withColumn("t", days_between("origin", "timestamp"))
-        .selectExpr("*", "cos(2 * pi() * t) AS c", "sin(2 * pi() * t) AS s", "reading AS y")
-    )
+    timed = readings.selectExpr("*", f"{days_between(instant(origin), 'timestamp')} AS t")
+    terms = timed.selectExpr("*", "cos(2 * pi() * t) AS c", "sin(2 * pi() * t) AS s", "reading AS y")
     aggregates = (
         "count(*) AS n",
         "min(y) < max(y) AS varies",

@@ -66,9 +66,8 @@ def train(featured: DataFrame) -> LinearRegressionModel:
 
 def predict(model: LinearRegressionModel, featured: DataFrame) -> DataFrame:
     """Return each bucket's ``actual`` mean, the ``naive`` forecast and the ``predicted`` one."""
-    modelled = featured["level"] + featured["scatter"] * linear_response(model, _FEATURES)
-    predicted = F.coalesce(finite_or_null(modelled), "naive")
-    return featured.select(*BUCKET_KEYS, "actual", "naive", predicted.alias("predicted"))
+    modelled = finite_or_null(f"level + scatter * {linear_response(model, _FEATURES)}")
+    return featured.selectExpr(*BUCKET_KEYS, "actual", "naive", f"coalesce({modelled}, naive) AS predicted")
 
 
 def quality(forecasts: DataFrame) -> dict[str, float | int | None]:
@@ -76,7 +75,8 @@ def quality(forecasts: DataFrame) -> dict[str, float | int | None]:
     errors = forecasts.groupBy("instrument_id").agg(
         F.expr("avg(abs(predicted - actual)) AS model"), F.expr("avg(abs(naive - actual)) AS naive")
     )
-    ratios = errors.where("naive >= 1e-9").selectExpr(
-        "count(*) AS n_instruments", "percentile_approx(model / naive, 0.5) AS ratio"
+    median = finite_or_null("percentile_approx(model / naive, 0.5)")
+    overall = errors.where("naive >= 1e-9").selectExpr(
+        "count(*) AS n_instruments", f"{median} AS median_error_ratio"
     )
-    return ratios.select("n_instruments", finite_or_null("ratio").alias("median_error_ratio")).first().asDict()
+    return overall.first().asDict()

@@ -5,8 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gaugeline.storage import small_table
 
@@ -24,7 +23,7 @@ def training_rows(rows: DataFrame, features: Sequence[str], anchors: Sequence[fl
     return assembler.transform(rows.select(*columns).unionByName(prior))
 
 
-def linear_response(model: LinearRegressionModel | LogisticRegressionModel, features: Iterable[str]) -> Column:
+def linear_response(model: LinearRegressionModel | LogisticRegressionModel, features: Iterable[str]) -> str:
     """Return the model's intercept plus the weighted sum of the feature columns."""
     terms = (f"{weight}D * {name}" for weight, name in zip(model.coefficients, features, strict=True))
-    return F.expr(" + ".join([f"{model.intercept}D", *terms]))
+    return f"({model.intercept}D + {' + '.join(terms)})"

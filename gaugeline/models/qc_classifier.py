@@ -73,7 +73,7 @@ def train(featured: DataFrame) -> LogisticRegressionModel:
 
 def score(model: LogisticRegressionModel, featured: DataFrame) -> DataFrame:
     """Add ``drop_score``, the estimated probability that the check would drop the reading."""
-    return featured.withColumn("drop_score", 1 / (1 + F.exp(-linear_response(model, _FEATURES))))
+    return featured.selectExpr("*", f"1 / (1 + exp(-{linear_response(model, _FEATURES)})) AS drop_score")
 
 
 def quality(scored: DataFrame) -> dict[str, float | int | None]:

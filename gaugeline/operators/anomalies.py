@@ -79,7 +79,7 @@ def merge_episodes(
         .groupBy("instrument_id", "episode")
         .agg(
             F.expr("min(timestamp) AS episode_start"),
-            (F.max("timestamp") + hours(INTERVAL_HOURS[interval])).alias("episode_end"),
+            F.expr(f"max(timestamp) + {hours(INTERVAL_HOURS[interval])} AS episode_end"),
             F.expr("count(*) AS n_buckets"),
             F.expr("sum(n) AS n_readings"),
             F.expr("max(abs(robust_z)) AS peak_abs_z"),

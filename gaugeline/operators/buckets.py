@@ -22,28 +22,24 @@ def in_time_order(by: Sequence[str] = ()) -> WindowSpec:
     return Window.partitionBy(*by, "instrument_id").orderBy("timestamp")
 
 
-def bucket_start(interval: str | Column) -> Column:
-    """Return the start of the bucket of ``timestamp``, for an interval name or a column of them."""
-    if isinstance(interval, str):
-        return period_start("timestamp", INTERVAL_HOURS[interval])
-    widths = F.create_map(*(F.lit(part) for entry in INTERVAL_HOURS.items() for part in entry))
-    return period_start("timestamp", widths[interval])
+def bucket_start(interval: str | None = None) -> Column:
+    """Return the start of the bucket of ``timestamp``; by default the row's ``resample_interval``."""
+    if interval:
+        return F.expr(period_start("timestamp", INTERVAL_HOURS[interval]))
+    widths = " ".join(f"WHEN '{name}' THEN {width}" for name, width in INTERVAL_HOURS.items())
+    return F.expr(period_start("timestamp", f"CASE resample_interval {widths} END"))
 
 
 def reading_statistics() -> list[Column]:
     """Return the aggregates ``mean``, ``min``, ``max`` and ``n`` of ``reading``."""
-    return [
-        mean_of("reading").alias("mean"),
-        *map(F.expr, ("min(reading) AS min", "max(reading) AS max", "count(*) AS n")),
-    ]
+    mean = f"{mean_of('reading')} AS mean"
+    return list(map(F.expr, (mean, "min(reading) AS min", "max(reading) AS max", "count(*) AS n")))
 
 
 def pooled_statistics() -> list[Column]:
     """Return the aggregates that combine several rows of ``reading_statistics`` into one."""
-    return [
-        pooled_mean().alias("mean"),
-        *map(F.expr, ("min(min) AS min", "max(max) AS max", "sum(n) AS n")),
-    ]
+    mean = f"{pooled_mean('mean', 'n', 'min', 'max')} AS mean"
+    return list(map(F.expr, (mean, "min(min) AS min", "max(max) AS max", "sum(n) AS n")))
 
 
 def resample(
@@ -62,12 +58,12 @@ def resample_every_interval(readings: DataFrame) -> DataFrame:
 
     The readings are aggregated once, by hour. The wider buckets are pooled from the hours.
     """
-    names = F.explode(F.array(*map(F.lit, INTERVAL_HOURS)))
+    names = F.expr(f"explode(array{tuple(INTERVAL_HOURS)})")
     return (
         resample(readings, "1H")
         .repartition("instrument_id")
         .withColumn("resample_interval", names)
-        .withColumn("timestamp", bucket_start(F.col("resample_interval")))
+        .withColumn("timestamp", bucket_start())
         .groupBy("resample_interval", *BUCKET_KEYS)
         .agg(*pooled_statistics())
     )
@@ -127,17 +123,14 @@ def find_gaps(buckets: DataFrame, interval: str = DEFAULTS.resample_interval) ->
     """Return the stretches of empty periods between a series' successive buckets."""
     width = INTERVAL_HOURS[interval]
     order = in_time_order()
-    steps = buckets.select(
-        "instrument_id",
-        (F.lag("timestamp").over(order) + hours(width)).alias("gap_start"),
-        F.expr("timestamp AS gap_end"),
-        (buckets["mean"] - F.lag("mean").over(order)).alias("level_change"),
-    )
-    periods = micros_between(steps["gap_start"], steps["gap_end"]) / (width * MICROS_PER_HOUR)
-    return steps.where("gap_start < gap_end").select(
+    steps = buckets.withColumns({
+        "gap_start": F.expr(f"lag(timestamp + {hours(width)})").over(order),
+        "mean_before": F.lag("mean").over(order),
+    })
+    return steps.where("gap_start < timestamp").selectExpr(
         "instrument_id",
         "gap_start",
-        "gap_end",
-        periods.cast("long").alias("n_missing"),
-        "level_change",
+        "timestamp AS gap_end",
+        f"{micros_between('gap_start', 'timestamp')} div {width * MICROS_PER_HOUR} AS n_missing",
+        "mean - mean_before AS level_change",
     )

@@ -6,13 +6,12 @@ repeated rows all stay.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from gaugeline.functions import time_text
-from gaugeline.functions.numbers import LARGEST, finite_or_null, to_double
-from gaugeline.functions.text import ASCII_WHITE_SPACE, is_missing_id, labelled_id, strip
+from gaugeline.functions.numbers import finite_or_null, is_finite, to_double
+from gaugeline.functions.text import ASCII_WHITE_SPACE, identifier, is_missing_id, labelled_id, strip
 from gaugeline.functions.timeline import from_epoch_micros, is_plausible
 
 READING_COLUMNS = ("timestamp", "instrument_id", "reading")
@@ -27,18 +26,21 @@ def usable_readings(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Return the usable rows of any typed table as readings, along with the columns in ``keep``."""
-    if isinstance(table.schema[time].dataType, TimestampType):
-        timestamp = from_epoch_micros(F.unix_micros(time))
+    if dict(table.dtypes)[time] == "timestamp":
+        timestamp = from_epoch_micros(f"unix_micros({identifier(time)})")
     else:
-        timestamp = table[time].cast("timestamp_ntz")
-    reading = table[value].cast("double")
-    trimmed = table.where(is_plausible(timestamp) & reading.between(-LARGEST, LARGEST)).select(
-        *keep,
-        timestamp.alias("timestamp"),
-        strip(table[key].cast("string")).alias("instrument_id"),
-        reading.alias("reading"),
+        timestamp = f"cast({identifier(time)} AS timestamp_ntz)"
+    reading = f"double({identifier(value)})"
+    return (
+        table.where(f"{is_plausible(timestamp)} AND {is_finite(reading)}")
+        .selectExpr(
+            *map(identifier, keep),
+            f"{timestamp} AS timestamp",
+            f"{strip(f'string({identifier(key)})')} AS instrument_id",
+            f"{reading} AS reading",
+        )
+        .withColumn("instrument_id", F.expr(labelled_id("instrument_id")))
     )
-    return trimmed.withColumn("instrument_id", labelled_id(trimmed["instrument_id"]))
 
 
 def raw_rows(
@@ -54,78 +56,76 @@ def compute_once(rows: DataFrame, *names: str) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projection's expressions into it,
     which would repeat all the parsing for every mention of a column. It stops at a generator.
     """
-    others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+    listed = ", ".join(names)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
 def with_time_text(raw: DataFrame) -> DataFrame:
     """Add ``time_text``, the trimmed timestamp text."""
-    return raw.withColumn("time_text", strip("raw_timestamp"))
+    return raw.selectExpr("*", f"{strip('raw_timestamp')} AS time_text")
 
 
-def with_parsed_time(raw: DataFrame, is_epoch: Column | None = None) -> DataFrame:
+def with_parsed_time(raw: DataFrame, is_epoch: str | None = None) -> DataFrame:
     """Add ``time_text`` and ``parsed_time``, the UTC time that it names, plausible or not.
 
-    Bare numbers are read, as nanoseconds since 1970, only on rows where ``is_epoch`` holds.
+    Bare numbers are read, as nanoseconds since 1970, only where the column ``is_epoch`` is true.
     """
-    text, wall_clock = F.col("time_text"), F.col("wall_clock")
-    parsed = F.when(wall_clock != "", time_text.iso_to_utc(wall_clock, F.col("zone"))).otherwise(
-        time_text.mixed_date(text)
-    )
-    if is_epoch is not None:
-        parsed = F.when(is_epoch, time_text.from_epoch_nanos(text)).otherwise(parsed)
+    iso, mixed = time_text.iso_to_utc("wall_clock", "zone"), time_text.mixed_date("time_text")
+    parsed = f"IF(wall_clock != '', {iso}, {mixed})"
+    if is_epoch:
+        parsed = f"IF({is_epoch}, {time_text.from_epoch_nanos('time_text')}, {parsed})"
     return (
         with_time_text(raw)
-        .withColumn("wall_clock", time_text.iso_wall_clock(text))
-        .withColumn("zone", time_text.iso_zone_digits(text, wall_clock))
-        .withColumn("parsed_time", parsed)
-        .drop("wall_clock", "zone")
+        .selectExpr("*", f"{time_text.iso_wall_clock('time_text')} AS wall_clock")
+        .selectExpr("*", f"{time_text.iso_zone_digits('time_text', 'wall_clock')} AS zone")
+        .selectExpr("* EXCEPT (wall_clock, zone)", f"{parsed} AS parsed_time")
     )
 
 
 def with_time_status(parsed: DataFrame) -> DataFrame:
     """Add ``timestamp``, null unless plausible, and ``time_status``, which says why."""
-    time = parsed["parsed_time"]
-    return parsed.withColumn("timestamp", F.when(is_plausible(time), time)).selectExpr(
+    return parsed.selectExpr(
         "*",
-        """CASE WHEN timestamp IS NOT NULL THEN 'ok'
-                WHEN parsed_time IS NOT NULL THEN 'implausible'
-                ELSE 'unparsed' END AS time_status""",
+        f"IF({is_plausible('parsed_time')}, parsed_time, NULL) AS timestamp",
+        f"""CASE WHEN {is_plausible("parsed_time")} THEN 'ok'
+                 WHEN parsed_time IS NOT NULL THEN 'implausible'
+                 ELSE 'unparsed' END AS time_status""",
     )
 
 
 def with_parsed_number(raw: DataFrame) -> DataFrame:
     """Add ``parsed_number``, the number that the reading text spells, finite or not."""
-    trimmed = raw.withColumn("parsed_number", strip("raw_reading", ASCII_WHITE_SPACE))
-    return trimmed.withColumn("parsed_number", to_double(trimmed["parsed_number"]))
+    trimmed = raw.selectExpr("*", f"{strip('raw_reading', ASCII_WHITE_SPACE)} AS number_text")
+    return trimmed.selectExpr("* EXCEPT (number_text)", f"{to_double('number_text')} AS parsed_number")
 
 
 def with_reading_status(parsed: DataFrame) -> DataFrame:
     """Add ``reading``, null unless finite, and ``reading_status``, which says why."""
-    return parsed.withColumn("reading", finite_or_null(parsed["parsed_number"])).selectExpr(
+    return parsed.selectExpr(
         "*",
-        """CASE WHEN reading IS NOT NULL THEN 'finite'
-                WHEN parsed_number IS NOT NULL THEN 'infinite'
-                ELSE 'missing' END AS reading_status""",
+        f"{finite_or_null('parsed_number')} AS reading",
+        f"""CASE WHEN {is_finite("parsed_number")} THEN 'finite'
+                 WHEN parsed_number IS NOT NULL THEN 'infinite'
+                 ELSE 'missing' END AS reading_status""",
     )
 
 
-def judge_rows(raw: DataFrame, is_epoch: Column | None = None) -> DataFrame:
+def judge_rows(raw: DataFrame, is_epoch: str | None = None) -> DataFrame:
     """Parse every raw row and record its faults, dropping nothing.
 
     Adds the typed reading columns, both statuses, ``is_relabelled`` and ``is_usable``.
     """
     parsed = with_parsed_number(with_parsed_time(raw, is_epoch))
     parsed = compute_once(parsed, "parsed_time", "parsed_number")
-    trimmed_id = F.col("instrument_id")
     return (
         with_reading_status(with_time_status(parsed))
-        .withColumn("instrument_id", strip("raw_instrument_id"))
-        .withColumns({
-            "instrument_id": labelled_id(trimmed_id),
-            "is_relabelled": is_missing_id(trimmed_id),
-            "is_usable": F.expr("timestamp IS NOT NULL AND reading IS NOT NULL"),
-        })
+        .selectExpr("*", f"{strip('raw_instrument_id')} AS id_text")
+        .selectExpr(
+            "* EXCEPT (id_text, parsed_number)",
+            f"{labelled_id('id_text')} AS instrument_id",
+            f"{is_missing_id('id_text')} AS is_relabelled",
+            "timestamp IS NOT NULL AND reading IS NOT NULL AS is_usable",
+        )
     )
 
 

@@ -21,6 +21,13 @@ MOMENTS_SCHEMA = """mean double, min double, max double, n bigint,
     first_timestamp timestamp_ntz, last_timestamp timestamp_ntz,
     mean_days double, ss_time double, ss_cross double, ss_reading double"""
 
+# A series without a time axis, and the explanation of its blank statistics.
+IS_DEGENERATE = "first_timestamp = last_timestamp"
+DEGENERATE_COLUMNS = (
+    "IF(n = 1, 'single_reading', 'single_instant') AS reason",
+    "IF(n = 1, 'sd,slope_per_day,r2', 'slope_per_day,r2') AS blank_columns",
+)
+
 
 def period_moments(readings: DataFrame, start: Column, by: Sequence[str] = ()) -> DataFrame:
     """Return the moments per series and period; ``timestamp`` becomes the period's ``start``."""
@@ -34,7 +41,7 @@ def period_moments(readings: DataFrame, start: Column, by: Sequence[str] = ()) -
     )
     return (
         readings.withColumn("period", start)
-        .withColumn("days", days_between("period", "timestamp"))
+        .withColumn("days", F.expr(days_between("period", "timestamp")))
         .groupBy(*by, "instrument_id", "period")
         .agg(*reading_statistics(), *map(F.expr, moments))
         .withColumnRenamed("period", "timestamp")
@@ -48,22 +55,18 @@ def bucket_moments(readings: DataFrame, interval: str, by: Sequence[str] = ()) -
 
 def weekly_moments(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return the moments per series and calendar week."""
-    return period_moments(readings, F.window("timestamp", "7 days", None, "4 days")["start"], by)
+    return period_moments(readings, F.expr(week_start("timestamp")), by)
 
 
 def merge_moments(parts: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     """Merge the moments that share ``keys``, computing the aggregates in ``extra`` on the way."""
-    group = Window.partitionBy(*keys)
-    overall_mean = F.expr(f"sum(mean / {SUM_HEADROOM} * n)").over(group) / F.sum("n").over(group)
-    centred = (
-        parts.withColumns({
-            "origin": F.min("first_timestamp").over(group),
-            "reading_gap": parts["mean"] - overall_mean * SUM_HEADROOM,
-            "share": parts["n"] / F.sum("n").over(group),
-        })
-        .withColumn("days", days_between("origin", "first_timestamp") + parts["mean_days"])
-        .withColumn("time_gap", F.col("days") - F.expr("sum(days * share)").over(group))
-    )
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    centred = parts.selectExpr(
+        "*",
+        f"n / sum(n) {group} AS share",
+        f"mean - sum(mean / {SUM_HEADROOM} * n) {group} / sum(n) {group} * {SUM_HEADROOM} AS reading_gap",
+        f"{days_between(f'min(first_timestamp) {group}', 'first_timestamp')} + mean_days AS days",
+    ).selectExpr("*", f"days - sum(days * share) {group} AS time_gap")
     moments = (
         "min(first_timestamp) AS first_timestamp",
         "max(last_timestamp) AS last_timestamp",
@@ -104,7 +107,7 @@ def with_trend(moments: DataFrame) -> DataFrame:
 
 def without_overflow(table: DataFrame, *names: str) -> DataFrame:
     """Replace NaN and infinities in the named columns with null."""
-    return table.withColumns({name: finite_or_null(table[name]) for name in names})
+    return table.withColumns({name: F.expr(finite_or_null(name)) for name in names})
 
 
 def finite_trend(moments: DataFrame) -> DataFrame:
@@ -123,15 +126,10 @@ def describe_series(readings: DataFrame) -> DataFrame:
     return without_overflow(described.withColumn("sd", F.expr("IF(n > 1 AND min = max, 0, sd)")), "sd")
 
 
-def degenerate(described: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def degenerate(described: DataFrame) -> DataFrame:
     """Return the series whose readings share one instant, and the statistics that stay blank."""
-    return described.where("first_timestamp = last_timestamp").selectExpr(
-        *by,
-        "instrument_id",
-        "n",
-        "first_timestamp AS timestamp",
-        "IF(n = 1, 'single_reading', 'single_instant') AS reason",
-        "IF(n = 1, 'sd,slope_per_day,r2', 'slope_per_day,r2') AS blank_columns",
+    return described.where(IS_DEGENERATE).selectExpr(
+        "instrument_id", "n", "first_timestamp AS timestamp", *DEGENERATE_COLUMNS
     )
 
 
@@ -151,7 +149,7 @@ def detrend(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``elapsed_days``, ``fitted`` and ``detrended`` to the readings of series in ``lines``."""
     return (
         attach(readings, lines, ["instrument_id"], "inner")
-        .withColumn("elapsed_days", days_between("first_timestamp", "timestamp"))
+        .withColumn("elapsed_days", F.expr(days_between("first_timestamp", "timestamp")))
         .withColumn("fitted", F.expr("intercept + slope_per_day * elapsed_days"))
         .withColumn("detrended", F.expr("reading - fitted"))
     )
@@ -159,7 +157,7 @@ def detrend(readings: DataFrame, lines: DataFrame) -> DataFrame:
 
 def weekly_trends(readings: DataFrame) -> DataFrame:
     """Return each series' trend per calendar week, and its change since the week before."""
-    weeks = finite_trend(weekly_moments(readings)).withColumn("week_start", week_start("timestamp"))
+    weeks = finite_trend(weekly_moments(readings)).selectExpr("*", "date(timestamp) AS week_start")
     order = Window.partitionBy("instrument_id").orderBy("week_start")
     follows_directly = F.datediff("week_start", F.lag("week_start").over(order)) == 7
     change = weeks["slope_per_day"] - F.lag("slope_per_day").over(order)

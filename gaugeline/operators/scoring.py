@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import LARGEST
+from gaugeline.functions.numbers import is_finite
 from gaugeline.operators.buckets import resample_every_interval, with_rolling_mean
 from gaugeline.parameters import DEFAULTS, INTERVAL_HOURS
 from gaugeline.storage import small_table
@@ -23,7 +23,7 @@ MAD_PER_SIGMA = 0.6745
 # a sensor that is stuck or perfectly linear would be scored against the noise of the arithmetic.
 ROUNDING_NOISE = 2.0**-47
 
-HAS_SCALE = f"coalesce(mad > 0 AND mad <= {LARGEST}D, false)"
+HAS_SCALE = f"coalesce(mad > 0 AND {is_finite('mad')}, false)"
 ROBUST_Z = f"{MAD_PER_SIGMA}D * (residual - median_residual) / mad"
 
 
@@ -86,18 +86,20 @@ def series_scales(scored: DataFrame) -> DataFrame:
     return scored.groupBy("instrument_id").agg(*scoring_totals())
 
 
-def unscored(
-    scales: DataFrame, window: int | Column = DEFAULTS.rolling_window, by: Sequence[str] = ()
-) -> DataFrame:
-    """Return the series on which the rule gave no verdict, from rows of ``scoring_totals``."""
-    return scales.where("NOT has_scale").select(
-        *by,
+def unscored_columns(window: int | str) -> list[str]:
+    """Return the expressions that explain a row of ``scoring_totals`` that has no scale."""
+    return [
         "instrument_id",
         "n_buckets",
-        F.expr("n_scored AS n_buckets_scored"),
-        F.lit(window - 1).cast("long").alias("warmup_buckets_excluded"),
-        F.expr("IF(n_scored = 0, 'warmup', 'zero_mad') AS reason"),
-    )
+        "n_scored AS n_buckets_scored",
+        f"{window} - 1L AS warmup_buckets_excluded",
+        "IF(n_scored = 0, 'warmup', 'zero_mad') AS reason",
+    ]
+
+
+def unscored(scales: DataFrame, window: int = DEFAULTS.rolling_window) -> DataFrame:
+    """Return the series on which the rule gave no verdict, and why."""
+    return scales.where("NOT has_scale").selectExpr(*unscored_columns(window))
 
 
 def sweep_parameters(

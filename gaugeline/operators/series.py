@@ -12,13 +12,12 @@ from gaugeline.storage import scratch_folder
 def list_series(readings: DataFrame, spelling: str) -> DataFrame:
     """Number the series in id order, with how their ids were spelled in the column ``spelling``."""
     spellings = readings.groupBy("instrument_id", spelling).agg(F.expr("count(*) AS n"))
-    relabelled = F.when(is_missing_id(strip(spelling)), spellings["n"]).otherwise(0)
     series = (
         spellings.groupBy("instrument_id")
         .agg(
             F.expr("sum(n) AS n"),
             F.expr("count(*) AS n_spellings"),
-            F.sum(relabelled).alias("n_relabelled"),
+            F.expr(f"sum(IF({is_missing_id(strip(spelling))}, n, 0)) AS n_relabelled"),
         )
         .withColumn("folded", F.lower("instrument_id"))
     )

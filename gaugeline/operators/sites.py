@@ -85,7 +85,7 @@ def _correlate_tile(tile: Tile) -> pa.Table:
 def correlate_within_sites(buckets: DataFrame, block_series: int = 512) -> DataFrame:
     """Correlate the bucket means of every two instruments that share a site and enough buckets."""
     series = (
-        buckets.withColumn("slot", epoch_micros(buckets["timestamp"]))
+        buckets.withColumn("slot", F.expr(epoch_micros("timestamp")))
         .groupBy("site", "instrument_id")
         .agg(F.expr("collect_list(struct(slot, mean)) AS buckets"))
         .selectExpr("site", "instrument_id", "buckets.slot AS slots", "buckets.mean AS means")
@@ -130,7 +130,7 @@ def co_anomaly_groups(
     exactly the same buckets are compared as one pattern, and a tile reports a spanning forest and
     counts of partners instead of its links, so no step has a row per pair.
     """
-    flagged_slot = F.when(is_flagged(threshold), epoch_micros(scored["timestamp"]))
+    flagged_slot = F.when(is_flagged(threshold), F.expr(epoch_micros("timestamp")))
     members = materialize(
         scored.groupBy("site", "instrument_id").agg(F.sort_array(F.collect_list(flagged_slot)).alias("slots"))
     )

@@ -27,8 +27,8 @@ def _pending_loads(
     spark = readings.sparkSession
     if applied := table.versions():
         next_week = date.fromordinal(applied[-1]) + timedelta(weeks=1)
-        readings = readings.where(readings["received_at"] >= instant(next_week.isoformat()))
-    loads = summarise(readings.withColumn("load_week", week_start("received_at")))
+        readings = readings.where(f"received_at >= {instant(next_week.isoformat())}")
+    loads = summarise(readings.selectExpr("*", f"date({week_start('received_at')}) AS load_week"))
     staged = Folder(spark, scratch_folder(spark))
     loads.write.partitionBy("load_week").parquet(staged.path)
     for path in staged.glob("load_week=*"):

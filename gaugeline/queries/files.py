@@ -50,12 +50,16 @@ def select_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sources_not_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the readings files that were passed over, telling expected siblings from real rivals."""
-    return Inventory(input_trees(spark, data_dir)).passed_over
+    losers = Inventory(input_trees(spark, data_dir)).verdicts.where("is_passed_over")
+    return losers.select(*FILE_KEYS, "source_file", "n_rows", "is_qc_output", "reason")
 
 
 def duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the columns dropped from each chosen file because their names collide."""
-    return Inventory(input_trees(spark, data_dir)).dropped_columns
+    verdicts = Inventory(input_trees(spark, data_dir)).verdicts
+    return verdicts.selectExpr(*FILE_KEYS, "inline(dropped_columns)").selectExpr(
+        "tree_id", "position", "file_path", "column AS column_name", "normalized_name", "kept_column"
+    )
 
 
 def source_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +76,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_epoch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the times are read in files whose time column is wholly numeric."""
     records = with_time_text(Inventory(input_trees(spark, data_dir)).records(only_epoch=True))
-    timestamp = from_epoch_nanos(records["time_text"]).alias("timestamp")
-    return records.select(*FILE_KEYS, "record_no", "raw_timestamp", timestamp)
+    timestamp = f"{from_epoch_nanos('time_text')} AS timestamp"
+    return records.selectExpr(*FILE_KEYS, "record_no", "raw_timestamp", timestamp)
 
 
 def load_chosen_sources(spark: SparkSession, data_dir: str) -> DataFrame:

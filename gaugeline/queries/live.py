@@ -72,7 +72,7 @@ def stream_anomaly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fixed_scale_alerts(spark: SparkSession, data_dir: str, since: str = "2025-03-24") -> DataFrame:
     """Alert on buckets from ``since`` on, against the noise of what was received before then."""
     readings = load_table(spark, data_dir, "readings")
-    is_history = readings["received_at"] < instant(since)
+    is_history = f"received_at < {instant(since)}"
     job = FixedScaleAlerts(spark, new_folder(spark, "alerts"), since)
     job.load_history(readings.where(is_history))
-    return replay(job, readings.where(~is_history), "received_at")
+    return replay(job, readings.where(f"NOT {is_history}"), "received_at")

@@ -42,7 +42,7 @@ def instrument_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_forecast(spark: SparkSession, data_dir: str, holdout: str = "2025-03-24") -> DataFrame:
     """Train on the buckets before ``holdout``, forecast the rest and report the error."""
     featured = materialize(forecast.with_features(resample(feed(spark, data_dir))))
-    is_holdout = F.col("timestamp") >= instant(holdout)
+    is_holdout = F.expr(f"timestamp >= {instant(holdout)}")
     forecasts = forecast.predict(forecast.train(featured.where(~is_holdout)), featured.where(is_holdout))
     _report_quality(spark, new_folder(spark, "forecast"), forecast.quality(forecasts))
     return forecasts
@@ -51,7 +51,7 @@ def bucket_forecast(spark: SparkSession, data_dir: str, holdout: str = "2025-03-
 def qc_verdict_classifier(spark: SparkSession, data_dir: str, holdout: str = "2025-03-01") -> DataFrame:
     """Learn the verdicts given before ``holdout``, save the model and score every checked reading."""
     checked = usable_readings(load_table(spark, data_dir, "qc_flags"), keep=["flag_id", "qc_status"])
-    marked = checked.withColumn("is_holdout", checked["timestamp"] >= instant(holdout))
+    marked = checked.selectExpr("*", f"timestamp >= {instant(holdout)} AS is_holdout")
     featured = materialize(qc_classifier.with_features(marked))
     model = qc_classifier.train(featured.where("NOT is_holdout"))
     scored = qc_classifier.score(model, featured)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import csv_text
@@ -10,7 +10,7 @@ from gaugeline.functions.numbers import DECIMAL_NUMBER
 from gaugeline.functions.text import strip
 from gaugeline.operators.cleaning import RAW_COLUMNS, READING_COLUMNS, compute_once
 from gaugeline.operators.ordering import with_position, with_position_in_group, write_sorted
-from gaugeline.sources.files import BLOCK_KEYS, FILE_KEYS, FILE_NAME, FileSet, is_csv_file
+from gaugeline.sources.files import BLOCK_KEYS, FILE_KEYS, FILE_NAME, IS_CSV_FILE, FileSet
 from gaugeline.storage import scratch_folder
 
 # Either column marks the output of a quality check, which still holds the rows that it dropped.
@@ -18,55 +18,67 @@ VERDICT_COLUMNS = ("qc_status", "qc_reason")
 
 HOLDS_READINGS = "status IN ('candidate', 'qc_output')"
 
+# The columns of a judged file that lose to one further left with the same normalised name.
+COLLIDING_COLUMNS = """filter(
+    transform(names, (name, position) -> named_struct(
+        'column', written[position],
+        'position', position,
+        'normalized_name', name,
+        'kept_column', element_at(written, int(array_position(names, name))))),
+    found -> array_position(names, found.normalized_name) <= found.position)"""
+
 
 def catalog(files: FileSet) -> DataFrame:
     """List the CSV files, numbered within each tree by comparing paths name by name."""
-    listed = files.listing().where(is_csv_file()).withColumn("names", F.split("file_path", "/"))
+    listed = files.listing().where(IS_CSV_FILE).withColumn("names", F.split("file_path", "/"))
     archive = write_sorted(listed, ["tree_id", "names"], scratch_folder(listed.sparkSession))
     return with_position_in_group(with_position(archive), ["tree_id"], "position").selectExpr(
         *FILE_KEYS, f"{FILE_NAME} AS file_name", "size_bytes", "position"
     )
 
 
-def _with_header_names(blocks: DataFrame) -> DataFrame:
-    """Add the header's names as ``written``, and trimmed and lower-cased as ``names``."""
-    return blocks.withColumn(
-        "written", F.transform(csv_text.fields(blocks["header"]), csv_text.unquote)
-    ).withColumn("names", F.transform("written", lambda name: F.lower(strip(name))))
+def header_names(header: str) -> list[str]:
+    """Return a header's names as ``written``, and trimmed and lower-cased as ``names``."""
+    written = f"transform({csv_text.fields(header)}, field -> {csv_text.unquote('field')})"
+    return [f"{written} AS written", f"transform({written}, name -> lower({strip('name')})) AS names"]
 
 
-def _data_records() -> Column:
-    """Return a block's records without the header."""
-    return F.slice(csv_text.records(F.col("text")), F.expr("IF(block_no = 0, 2, 1)"), 2**30)
+def _with_records(blocks: DataFrame) -> DataFrame:
+    """Replace each block's text with its data ``records`` and the ``header_names``."""
+    records = f"slice({csv_text.records('text')}, IF(block_no = 0, 2, 1), {2**30}) AS records"
+    return blocks.selectExpr("* EXCEPT (text)", *header_names("header"), records)
 
 
-def _inspect_blocks(blocks: DataFrame) -> DataFrame:
-    """Reduce each block to the few facts that its file is judged by."""
-    time_index = F.expr("int(array_position(names, 'timestamp')) - 1")
+def _index_of(name: str) -> str:
+    return f"int(array_position(names, '{name}')) - 1"
 
-    def has_time(record: Column, other_than: str) -> Column:
-        cell = F.array(csv_text.unquote(F.get(record, time_index)))
-        return F.exists(cell, lambda text: ~csv_text.is_missing(text) & ~strip(text).rlike(other_than))
 
-    return (
-        _with_header_names(blocks)
-        .withColumn("records", _data_records())
-        .withColumn("cells", F.transform("records", csv_text.fields))
-        .select(
-            *BLOCK_KEYS,
-            "size_bytes",
-            "written",
-            "names",
-            F.expr("text IS NULL AS is_garbled"),
-            F.expr("header = '' AS is_empty"),
-            csv_text.ends_inside_quotes(F.expr("coalesce(try_element_at(records, -1), header)")).alias(
-                "is_unclosed"
-            ),
-            F.expr("bigint(array_size(records)) AS n_records"),
-            F.expr("array_max(transform(cells, record -> size(record))) AS most_fields"),
-            F.exists("cells", lambda record: has_time(record, "(?!)")).alias("has_time"),
-            F.exists("cells", lambda record: has_time(record, DECIMAL_NUMBER)).alias("has_time_text"),
-        )
+def _any_time_cell(condition: str) -> str:
+    """Tell whether a block has a time ``cell`` with a value that meets ``condition``.
+
+    The search stops at the first, which in all but numeric time columns is the first record.
+    """
+    field = f"get({csv_text.fields('record')}, {_index_of('timestamp')})"
+    return f"""array_contains(names, 'timestamp') AND exists(records, record -> exists(
+        array({csv_text.unquote(field)}), cell -> {csv_text.has_value("cell")} AND {condition}))"""
+
+
+def _inspect_blocks(blocks: DataFrame) -> DataFrame:
+    """Reduce each block to the few facts that its file is judged by."""
+    last_record = "coalesce(try_element_at(records, -1), header)"
+    is_text = f"{strip('cell')} NOT RLIKE r'{DECIMAL_NUMBER}'"
+    return _with_records(blocks).selectExpr(
+        *BLOCK_KEYS,
+        "size_bytes",
+        "written",
+        "names",
+        "records IS NULL AS is_garbled",
+        "header = '' AS is_empty",
+        f"{csv_text.ends_inside_quotes(last_record)} AS is_unclosed",
+        "bigint(array_size(records)) AS n_records",
+        f"array_max(transform(records, record -> {csv_text.field_count('record')})) AS most_fields",
+        f"{_any_time_cell('true')} AS has_time",
+        f"{_any_time_cell(is_text)} AS has_time_text",
     )
 
 
@@ -77,17 +89,17 @@ def census(files: FileSet) -> DataFrame:
     ``rejected`` if another required column is lacking, ``qc_output`` or ``candidate``. One bad record
     makes the whole file unreadable. ``is_epoch`` marks a time column that is wholly numeric.
     """
-    in_order = Window.partitionBy(*FILE_KEYS).orderBy("block_no")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = "PARTITION BY tree_id, file_path ORDER BY block_no ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    earlier, whole = f"OVER ({blocks} 1 PRECEDING)", f"OVER ({blocks} UNBOUNDED FOLLOWING)"
     facts = ("is_garbled", "is_unclosed", "most_fields", "has_time", "has_time_text")
     return (
         _inspect_blocks(files.csv_blocks())
-        .withColumns({
-            "records_before": F.sum("n_records").over(earlier),
-            "n_rows": F.sum("n_records").over(whole),
-            **{fact: F.max(fact).over(whole) for fact in facts},
-        })
+        .selectExpr(
+            f"* EXCEPT ({', '.join(facts)})",
+            f"sum(n_records) {earlier} AS records_before",
+            f"sum(n_records) {whole} AS n_rows",
+            *(f"max({fact}) {whole} AS {fact}" for fact in facts),
+        )
         .selectExpr(
             "*",
             f"array_except(array{READING_COLUMNS}, names) AS missing_columns",
@@ -129,33 +141,22 @@ def read_records(files: FileSet, blocks: DataFrame, keep: Sequence[str] = ()) ->
     Columns are found by name in any order, the leftmost of equal names winning.
     """
     wanted = blocks.select(*BLOCK_KEYS, "records_before", *keep)
-    indexes = {f"{name}_at": F.expr(f"int(array_position(names, '{name}')) - 1") for name in READING_COLUMNS}
-    cells = dict(zip(RAW_COLUMNS, indexes, strict=True))
-    rows = (
-        _with_header_names(files.csv_blocks(wanted))
-        .withColumns(indexes)
-        .select("*", F.posexplode(_data_records()).alias("place", "record"))
-        .withColumn("fields", csv_text.fields(F.col("record")))
-        .withColumns({cell: F.expr(f"get(fields, {index})") for cell, index in cells.items()})
-        .withColumns({cell: csv_text.unquote(F.col(cell)) for cell in cells})
-        .withColumns({cell: F.when(~csv_text.is_missing(F.col(cell)), F.col(cell)) for cell in cells})
-        .selectExpr(*FILE_KEYS, "records_before + place + 1 AS record_no", *keep, *cells)
+    indexes = [f"{_index_of(name)} AS raw_{name}_at" for name in READING_COLUMNS]
+    origin = [*FILE_KEYS, "record_no", *keep]
+    return (
+        compute_once(_with_records(files.csv_blocks(wanted)), "records")
+        .selectExpr(*wanted.columns, *indexes, "records")
+        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
+        .selectExpr("*", "records_before + place + 1 AS record_no", f"{csv_text.fields('record')} AS cells")
+        .selectExpr(*origin, *(f"get(cells, {name}_at) AS {name}" for name in RAW_COLUMNS))
+        .selectExpr(*origin, *(f"{csv_text.unquote(name)} AS {name}" for name in RAW_COLUMNS))
+        .selectExpr(*origin, *raw_values(RAW_COLUMNS))
     )
-    return compute_once(rows, *cells)
 
 
-def colliding_columns(verdicts: DataFrame) -> DataFrame:
-    """Return the columns that lose to one further left with the same normalised name."""
-    columns = verdicts.selectExpr("*", "posexplode(names) AS (position, normalized_name)")
-    return (
-        columns.withColumn("leftmost", F.expr("int(array_position(names, normalized_name)) - 1"))
-        .where("leftmost < position")
-        .selectExpr(
-            "tree_id",
-            "position",
-            "file_path",
-            "written[position] AS column_name",
-            "normalized_name",
-            "written[leftmost] AS kept_column",
-        )
-    )
+def raw_values(cells: Sequence[str]) -> list[str]:
+    """Name three unquoted cells as ``RAW_COLUMNS``, null where they hold no value."""
+    return [
+        f"IF({csv_text.has_value(cell)}, {cell}, NULL) AS {name}"
+        for cell, name in zip(cells, RAW_COLUMNS, strict=True)
+    ]

@@ -1,0 +1,56 @@
+"""Reading an export: a folder whose CSV files are the parts of one table and share a header."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from gaugeline.functions import csv_text
+from gaugeline.functions.text import WHITE_SPACE, identifier
+from gaugeline.operators.cleaning import RAW_COLUMNS, READING_COLUMNS
+from gaugeline.sources.csv_files import header_names, raw_values
+from gaugeline.sources.sinks import CSV_OPTIONS
+from gaugeline.storage import Folder, small_table
+
+_PARTS = "*.[cC][sS][vV]"
+_MISFIT = "_misfit_record"
+
+
+class Export(NamedTuple):
+    """An export's raw ``rows``, with a rising ``record_no``. If it was refused, ``fault`` says why."""
+
+    rows: DataFrame
+    fault: str | None = None
+
+
+def _header(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names, as written, in the first line of any part that has one."""
+    lines = spark.read.text(folder, pathGlobFilter=_PARTS).where("_metadata.file_block_start = 0")
+    first = lines.where(f"{csv_text.first_record('value')} != ''").limit(1)
+    found = first.selectExpr(*header_names("value")).select("written").first()
+    return found["written"] if found else []
+
+
+def read_export(spark: SparkSession, folder: str) -> Export:
+    """Read the three required columns by name, in one pass of Spark's reader with a task per part.
+
+    Names match trimmed and lower-cased, in any order, and the leftmost of equal names wins.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, pathGlobFilter=_PARTS)
+    header = _header(spark, folder) if Folder(spark, folder).exists() else []
+    names = [name.strip(WHITE_SPACE).lower() for name in header]
+    if missing := [name for name in READING_COLUMNS if name not in names]:
+        schema = ", ".join(["record_no bigint", *(f"{name} string" for name in RAW_COLUMNS)])
+        fault = f"the header lacks {' and '.join(missing)}" if header else "there is no CSV header"
+        return Export(small_table(spark, [], schema), fault)
+
+    # Given the header's own names, Spark stops at a part with another header rather than misread it.
+    # It accepts no empty or repeated names, so such a header is followed by position alone.
+    is_distinct = all(names) and len(set(names)) == len(names)
+    labels = header if is_distinct else [f"cell_{position}" for position in range(len(names))]
+    schema = StructType([StructField(label, StringType()) for label in [*labels, _MISFIT]])
+    records = reader.csv(folder, schema, enforceSchema=not is_distinct, columnNameOfCorruptRecord=_MISFIT)
+    # Spark skips empty lines but takes one of spaces for a record with too few fields.
+    records = records.where(f"{_MISFIT} IS NULL OR {csv_text.first_record(_MISFIT)} != ''")
+    cells = [identifier(labels[names.index(name)]) for name in READING_COLUMNS]
+    return Export(records.selectExpr("monotonically_increasing_id() AS record_no", *raw_values(cells)))

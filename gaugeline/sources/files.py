@@ -2,10 +2,10 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gaugeline.functions import csv_text
+from gaugeline.storage import task_count
 
 FILE_KEYS = ("tree_id", "file_path")
 BLOCK_KEYS = (*FILE_KEYS, "block_no")
@@ -13,16 +13,10 @@ BLOCK_KEYS = (*FILE_KEYS, "block_no")
 FILE_NAME = "substring_index(file_path, '/', -1)"
 _IS_VISIBLE = "NOT startswith(file_path, '.') AND NOT contains(file_path, '/.')"
 
-
-def is_csv_file() -> Column:
-    """Tell whether ``file_path`` names a CSV file that is neither hidden nor an office lock file."""
-    has_extension = "right(file_path, 4) RLIKE '(?i)[.]csv'"
-    return F.expr(f"{has_extension} AND {_IS_VISIBLE} AND NOT startswith({FILE_NAME}, '~$')")
-
-
-def is_manifest_file() -> Column:
-    """Tell whether ``file_path`` names a manifest that is not hidden."""
-    return F.expr(f"{FILE_NAME} = 'manifest.json' AND {_IS_VISIBLE}")
+# The files that count: never hidden ones, nor the lock files that office programs leave.
+IS_CSV_FILE = f"""right(file_path, 4) RLIKE '(?i)[.]csv'
+    AND {_IS_VISIBLE} AND NOT startswith({FILE_NAME}, '~$')"""
+IS_MANIFEST_FILE = f"{FILE_NAME} = 'manifest.json' AND {_IS_VISIBLE}"
 
 
 class FileSet(Protocol):
@@ -34,7 +28,7 @@ class FileSet(Protocol):
     def listing(self) -> DataFrame:
         """Return ``tree_id``, ``file_path`` and ``size_bytes`` of every file."""
 
-    def contents(self, condition: Column) -> DataFrame:
+    def contents(self, condition: str) -> DataFrame:
         """Return ``tree_id``, ``file_path`` and ``file_bytes`` of the files whose path qualifies."""
 
     def csv_blocks(self, wanted: DataFrame | None = None) -> DataFrame:
@@ -59,27 +53,25 @@ class StoredFiles:
     def listing(self) -> DataFrame:
         return self._table.selectExpr(*FILE_KEYS, "bigint(length(file_bytes)) AS size_bytes")
 
-    def contents(self, condition: Column) -> DataFrame:
+    def contents(self, condition: str) -> DataFrame:
         return self._table.where(condition).select(*FILE_KEYS, "file_bytes")
 
     def csv_blocks(self, wanted: DataFrame | None = None) -> DataFrame:
-        text = F.col("text")
+        length = self._records_per_block
         # Cutting costs a pass over the text, which files of about one block are spared.
-        is_large = F.octet_length(text) > 64 * self._records_per_block
-        pieces = F.when(
-            is_large & F.expr("header != ''"), csv_text.runs_of_records(text, self._records_per_block)
-        ).otherwise(F.array(text))
+        is_large = f"size_bytes > {64 * length} AND header != ''"
+        pieces = f"IF({is_large}, {csv_text.runs_of_records('text', length)}, array(text))"
         blocks = (
-            self._table.where(is_csv_file())
+            self._table.where(IS_CSV_FILE)
             .selectExpr(
                 *FILE_KEYS,
                 "bigint(length(file_bytes)) AS size_bytes",
-                "try_validate_utf8(string(file_bytes)) AS text",
+                "try_validate_utf8(string(file_bytes)) AS decoded",
             )
-            .withColumn("text", csv_text.without_byte_order_mark(text))
-            .withColumn("header", csv_text.first_record(text))
-            .select(*FILE_KEYS, "size_bytes", "header", F.posexplode(pieces).alias("block_no", "text"))
-            .repartition(*BLOCK_KEYS)
+            .selectExpr("* EXCEPT (decoded)", f"{csv_text.without_byte_order_mark('decoded')} AS text")
+            .selectExpr("*", f"{csv_text.first_record('text')} AS header")
+            .selectExpr("* EXCEPT (text)", f"posexplode({pieces}) AS (block_no, text)")
+            .repartition(task_count(self._table.sparkSession), *BLOCK_KEYS)
         )
         if wanted is None:
             return blocks

@@ -13,13 +13,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from gaugeline.functions import csv_text
-from gaugeline.sources.files import BLOCK_KEYS, FILE_KEYS, is_csv_file
-from gaugeline.storage import materialize, small_table
+from gaugeline.sources.files import BLOCK_KEYS, FILE_KEYS, IS_CSV_FILE
+from gaugeline.storage import materialize, small_table, task_count
 
 _ENTRY = "tree_id bigint, root string, file_path string, size_bytes bigint, is_folder boolean"
 _LINE_BREAK = re.compile(rb"[\r\n]")
@@ -85,10 +85,8 @@ def _read_ranges(ranges: DataFrame, whole_lines: bool) -> DataFrame:
                 )
 
     schema = StructType(list(ranges.schema)).add("offset", LongType()).add("file_bytes", BinaryType())
-    # The ranges are tiny next to what they stand for, so adaptive execution must not merge their tasks.
-    spark = ranges.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return ranges.repartition(tasks, *FILE_KEYS, "start").mapInArrow(read, schema)
+    spread = ranges.repartition(task_count(ranges.sparkSession), *FILE_KEYS, "start")
+    return spread.mapInArrow(read, schema)
 
 
 def _record_starts(pieces: DataFrame) -> DataFrame:
@@ -99,23 +97,23 @@ def _record_starts(pieces: DataFrame) -> DataFrame:
     (the two-pass method of Ge et al., 2019). A piece either fixes the state after it, passes the
     state through, or flips it.
     """
-    text = F.expr("string(file_bytes)")
-    reopened = F.concat(F.lit('"'), text)
-    scanned = pieces.withColumns({
-        "length": F.length("file_bytes"),
-        "is_blank": csv_text.first_record(text) == "",
-        "open_if_outside": csv_text.ends_inside_quotes(text),
-        "open_if_inside": ~text.contains('"') | csv_text.ends_inside_quotes(reopened),
-        "overhang": F.when(text.contains('"'), F.octet_length(csv_text.first_record(reopened)) - 1),
-    }).drop("file_bytes")
-    order = Window.partitionBy(*FILE_KEYS).orderBy("start")
-    flips = F.expr("count_if(open_if_outside AND NOT open_if_inside)").over(order)
-    fixed = F.expr("IF(open_if_outside = open_if_inside, open_if_outside != flipped, NULL)")
-    ends_open = F.coalesce(F.last(fixed, ignorenulls=True).over(order), F.lit(False)) != F.col("flipped")
+    reopened = """('"' || text)"""
+    has_quote = csv_text.has_quote("text")
+    so_far = "OVER (PARTITION BY tree_id, file_path ORDER BY start)"
+    fixed = "IF(open_if_outside = open_if_inside, open_if_outside != flipped, NULL)"
     return (
-        scanned.withColumn("flipped", flips % 2 == 1)
-        .withColumn("ends_open", ends_open)
-        .withColumn("starts_open", F.lag("ends_open", default=False).over(order))
+        pieces.selectExpr("* EXCEPT (file_bytes)", "string(file_bytes) AS text")
+        .selectExpr(
+            "* EXCEPT (text)",
+            "octet_length(text) AS length",
+            f"{csv_text.first_record('text')} = '' AS is_blank",
+            f"{csv_text.ends_inside_quotes('text')} AS open_if_outside",
+            f"NOT {has_quote} OR {csv_text.ends_inside_quotes(reopened)} AS open_if_inside",
+            f"IF({has_quote}, octet_length({csv_text.first_record(reopened)}) - 1, NULL) AS overhang",
+        )
+        .selectExpr("*", f"count_if(open_if_outside AND NOT open_if_inside) {so_far} % 2 = 1 AS flipped")
+        .selectExpr("*", f"coalesce(last({fixed}, true) {so_far}, false) != flipped AS ends_open")
+        .selectExpr("*", f"lag(ends_open, 1, false) {so_far} AS starts_open")
         .where("IF(starts_open, overhang < length, NOT is_blank)")
         .selectExpr(
             *FILE_KEYS, "root", "size_bytes", "offset + IF(starts_open, overhang + 1, 0) AS start"
@@ -137,7 +135,7 @@ class FolderFiles:
     def listing(self) -> DataFrame:
         return self._files.drop("root")
 
-    def contents(self, condition: Column) -> DataFrame:
+    def contents(self, condition: str) -> DataFrame:
         ranges = self._files.where(condition).selectExpr("*", "0L AS start", "size_bytes AS end")
         return _read_ranges(ranges, whole_lines=False).select(*FILE_KEYS, "file_bytes")
 
@@ -146,7 +144,7 @@ class FolderFiles:
         return (
             _read_ranges(ranges, whole_lines=True)
             .withColumn("text", F.expr("try_validate_utf8(string(file_bytes))"))
-            .withColumn("header", F.coalesce("header", csv_text.first_record(F.col("text"))))
+            .withColumn("header", F.coalesce("header", F.expr(csv_text.first_record("text"))))
             .drop("root", "start", "end", "offset", "file_bytes")
         )
 
@@ -155,7 +153,7 @@ class FolderFiles:
         """Walk the trees one level per job."""
         levels, folders = [], self._roots
         while not levels or not folders.isEmpty():
-            tasks = folders.sparkSession.sparkContext.defaultParallelism
+            tasks = task_count(folders.sparkSession)
             spread = folders.repartition(tasks, *FILE_KEYS) if levels else folders
             levels.append(materialize(spread.mapInArrow(_list_children, _ENTRY)))
             folders = levels[-1].where("is_folder")
@@ -164,23 +162,22 @@ class FolderFiles:
     @cached_property
     def _ranges(self) -> DataFrame:
         """Plan the byte range of every block. Later blocks of a file are told its ``header``."""
-        files, size = self._files.where(is_csv_file()), self._block_bytes
-        pieces = (
-            files.where(f"size_bytes > {size}")
-            .selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {size}L)) AS start")
-            .selectExpr("*", f"least(start + {size}, size_bytes) AS end")
-        )
+        files, size = self._files.where(IS_CSV_FILE), self._block_bytes
+        first_blocks = files.selectExpr("*", "0L AS start", "0 AS block_no")
+        large = files.where(f"size_bytes > {size:d}")
+        if large.isEmpty():
+            return first_blocks.selectExpr("*", "size_bytes AS end", "string(NULL) AS header")
+        pieces = large.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {size}L)) AS start")
+        pieces = pieces.selectExpr("*", f"least(start + {size}, size_bytes) AS end")
         order = Window.partitionBy(*FILE_KEYS).orderBy("start")
         # The first record is the header, and belongs to the block that starts with the file.
-        cuts = (
+        later_blocks = (
             _record_starts(_read_ranges(pieces, whole_lines=True))
             .withColumn("block_no", F.row_number().over(order) - 1)
             .where("block_no > 0")
         )
-        starts = files.selectExpr("*", "0L AS start", "0 AS block_no").unionByName(cuts)
         end = F.coalesce(F.lead("start").over(order), "size_bytes")
-        ranges = materialize(starts.withColumn("end", end))
-        headers = _read_ranges(ranges.where("block_no = 0 AND end < size_bytes"), True).select(
-            *FILE_KEYS, csv_text.first_record(F.expr("string(file_bytes)")).alias("header")
-        )
+        ranges = materialize(first_blocks.unionByName(later_blocks).withColumn("end", end))
+        leading = _read_ranges(ranges.where("block_no = 0 AND end < size_bytes"), whole_lines=True)
+        headers = leading.selectExpr(*FILE_KEYS, f"{csv_text.first_record('string(file_bytes)')} AS header")
         return ranges.join(materialize(headers), list(FILE_KEYS), "left")

@@ -7,48 +7,37 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.json_text import scrub_manifest
 from gaugeline.operators.cleaning import judge_rows, kept_rows
+from gaugeline.operators.joins import salted_join
 from gaugeline.operators.overlap import compare_points
 from gaugeline.sources import csv_files, selection
 from gaugeline.sources.csv_files import HOLDS_READINGS
-from gaugeline.sources.files import FILE_KEYS, FileSet, is_manifest_file
+from gaugeline.sources.files import FILE_KEYS, IS_MANIFEST_FILE, FileSet
 from gaugeline.storage import materialize
 
 
 def upstream_manifests(files: FileSet) -> DataFrame:
     """Return the manifests that earlier steps left in the trees, judged and made strict JSON."""
     verdict = scrub_manifest(F.expr("try_validate_utf8(string(file_bytes))"))
-    judged = files.contents(is_manifest_file()).withColumn("verdict", verdict)
+    judged = files.contents(IS_MANIFEST_FILE).withColumn("verdict", verdict)
     return judged.select(*FILE_KEYS, "verdict.*")
 
 
 class Inventory:
     """Validates the files of a ``FileSet`` once, on first use, and answers questions about them."""
 
-    _is_chosen = "file_path = source_file"
-    _reads_epochs = "is_epoch"
-
     def __init__(self, files: FileSet):
         self.files = files
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """One row per CSV file, as ``csv_files.census`` judges it."""
-        return csv_files.per_file(self._census)
+        """One row per CSV file from ``csv_files.census``, with its tree's choice and ``is_chosen``."""
+        return csv_files.per_file(self._decided)
 
     @cached_property
     def choices(self) -> DataFrame:
-        """One row per tree, with the file chosen as its source."""
-        return materialize(selection.choose_sources(self.verdicts, self.files.trees()))
-
-    @cached_property
-    def passed_over(self) -> DataFrame:
-        """The readings files that were not chosen, and why."""
-        return selection.passed_over(csv_files.per_file(self._decided))
-
-    @cached_property
-    def dropped_columns(self) -> DataFrame:
-        """The columns of the chosen files that lost to another of the same name."""
-        return csv_files.colliding_columns(csv_files.per_file(self._decided).where("is_chosen"))
+        """One row per tree, with the file chosen as its source, if any."""
+        chosen = self.verdicts.where("is_chosen").select("tree_id", "source_file", "chosen_by", "n_rows")
+        return self.files.trees().join(chosen, "tree_id", "left")
 
     @cached_property
     def lineage(self) -> DataFrame:
@@ -66,9 +55,9 @@ class Inventory:
 
     def compare_rivals(self) -> DataFrame:
         """Count the points that each passed-over file shares with, adds to or lacks from the source."""
-        contested = self._judged(self._decided.where("n_candidates > 1"))
+        contested = self._judged(self._decided.where(f"{HOLDS_READINGS} AND n_candidates > 1"))
         readings = kept_rows(contested, [*FILE_KEYS, "is_chosen"])
-        return compare_points(readings, self.passed_over.select(*FILE_KEYS))
+        return compare_points(readings, self.verdicts.where("is_passed_over").select(*FILE_KEYS))
 
     @cached_property
     def _census(self) -> DataFrame:
@@ -76,28 +65,9 @@ class Inventory:
 
     @cached_property
     def _decided(self) -> DataFrame:
-        """The blocks of all readings files, each with its tree's choice and ``is_chosen``."""
-        blocks = self._census.where(HOLDS_READINGS).join(self.choices.drop("n_rows"), "tree_id")
-        return blocks.withColumn("is_chosen", F.expr(self._is_chosen))
+        choices = selection.choose_sources(csv_files.per_file(self._census)).drop("n_rows")
+        return materialize(selection.with_outcome(salted_join(self._census, choices, ["tree_id"])))
 
     def _judged(self, blocks: DataFrame) -> DataFrame:
         records = csv_files.read_records(self.files, blocks, keep=["is_epoch", "is_chosen"])
-        return judge_rows(records, is_epoch=F.expr(self._reads_epochs))
-
-
-class ExportInventory(Inventory):
-    """An inventory of exports: trees whose readings files are the parts of one table, not rivals.
-
-    Bare numbers are never read as times, since that would depend on how the rows fell into parts.
-    """
-
-    _is_chosen = "(status = 'qc_output') = is_qc_source"
-    _reads_epochs = "false"
-
-    @cached_property
-    def choices(self) -> DataFrame:
-        """One row per tree; all its parts together are the source."""
-        return super().choices.withColumns({
-            "source_file": F.expr("IF(n_candidates > 0, '*.csv', NULL)"),
-            "chosen_by": F.expr("IF(n_candidates > 0, 'all parts', NULL)"),
-        }).drop("n_rows")
+        return judge_rows(records, is_epoch="is_epoch")

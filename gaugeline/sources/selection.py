@@ -8,7 +8,7 @@ an aggregation, so standings from different batches of files can be merged.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.sources.csv_files import HOLDS_READINGS
+from gaugeline.sources.csv_files import COLLIDING_COLUMNS, HOLDS_READINGS
 from gaugeline.sources.files import FILE_KEYS, FILE_NAME
 
 # The names that identify a readings file, best first.
@@ -64,22 +64,26 @@ def with_choice(merged: DataFrame) -> DataFrame:
     )
 
 
-def choose_sources(verdicts: DataFrame, trees: DataFrame) -> DataFrame:
-    """Return one row for each of ``trees`` with its choice, null if no file qualifies."""
-    entries = standings(verdicts).unionByName(trees, allowMissingColumns=True)
+def choose_sources(verdicts: DataFrame, trees: DataFrame | None = None) -> DataFrame:
+    """Return the choice, null if no file qualifies, of each tree with a verdict or in ``trees``."""
+    entries = standings(verdicts)
+    if trees is not None:
+        entries = entries.unionByName(trees, allowMissingColumns=True)
     return with_choice(entries.groupBy("tree_id").agg(*merged_standing()))
 
 
-def passed_over(decided: DataFrame) -> DataFrame:
-    """Return the readings files that lost, given their verdicts with the choice and ``is_chosen``.
+def with_outcome(decided: DataFrame) -> DataFrame:
+    """Given verdicts with their tree's choice, add what the choice means for each file.
 
-    ``is_qc_output`` marks the expected sibling of a checked file, as opposed to a real rival.
+    A file that ``is_passed_over`` has a ``reason``, and ``is_qc_output`` if it is the expected sibling
+    of a checked file rather than a rival. One that ``is_chosen`` lists its ``dropped_columns``.
     """
     is_sibling = "status = 'qc_output' AND NOT is_qc_source"
-    return decided.where("NOT is_chosen").selectExpr(
-        *FILE_KEYS,
-        "source_file",
-        "n_rows",
+    return decided.selectExpr(
+        "* EXCEPT (written)",
+        "file_path <=> source_file AS is_chosen",
+        f"IF(file_path = source_file, {COLLIDING_COLUMNS}, array()) AS dropped_columns",
+        f"{HOLDS_READINGS} AND file_path != source_file AS is_passed_over",
         f"{is_sibling} AS is_qc_output",
         f"""CASE WHEN {is_sibling} THEN 'it is quality-check output and still holds dropped rows'
                  WHEN chosen_by = 'largest' THEN concat(source_file, ' was preferred for its size')

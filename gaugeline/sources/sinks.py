@@ -10,59 +10,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import is_finite, is_infinite, rounded
+from gaugeline.functions.numbers import finite_or_null, is_infinite, rounded
+from gaugeline.functions.text import identifier
 from gaugeline.functions.timeline import iso_text
+from gaugeline.storage import task_count
 
 logger = logging.getLogger(__name__)
 
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def _columns_of_type(table: DataFrame, kind: str) -> list[str]:
-    return [name for name, found in table.dtypes if found == kind]
-
-
-def _infinite_counts(table: DataFrame) -> list[Column]:
-    return [F.count_if(is_infinite(name)).alias(name) for name in _columns_of_type(table, "double")]
+def double_columns(table: DataFrame) -> list[str]:
+    """Return the names of the columns that can hold an infinity."""
+    return [name for name, kind in table.dtypes if kind == "double"]
 
 
 def plot_ready(table: DataFrame) -> DataFrame:
     """Format every timestamp and double for output."""
-    times = {name: iso_text(table[name]) for name in _columns_of_type(table, "timestamp_ntz")}
-    numbers = {
-        name: F.when(is_finite(name), rounded(table[name])) for name in _columns_of_type(table, "double")
-    }
-    return table.withColumns(times | numbers)
+    formats = {"timestamp_ntz": iso_text, "double": lambda value: rounded(finite_or_null(value))}
+    columns = ((identifier(name), formats.get(kind, str)) for name, kind in table.dtypes)
+    return table.selectExpr(*(f"{formatted(name)} AS {name}" for name, formatted in columns))
+
+
+def _infinite_counts(table: DataFrame) -> list[Column]:
+    names = map(identifier, double_columns(table))
+    return [F.expr(f"count_if({is_infinite(name)}) AS {name}") for name in names]
 
 
-def infinite_cells(table: DataFrame, file_name: str, by: Sequence[str] = ()) -> DataFrame:
+def infinite_cells(table: DataFrame) -> DataFrame:
     """Count per column the infinities that writing ``table`` blanks. NaN and null do not count."""
-    doubles = _columns_of_type(table, "double")
-    affected = F.explode(F.array(*(F.when(is_infinite(name), name) for name in doubles)))
-    return (
-        table.select(*by, F.lit(file_name).alias("file_name"), affected.alias("column_name"))
-        .where("column_name IS NOT NULL")
-        .groupBy(*by, "file_name", "column_name")
-        .agg(F.expr("count(*) AS n_cells"))
-    )
-
-
-def write_csv(table: DataFrame, results_dir: str, name: str) -> dict[str, int]:
-    """Write ``table`` in its current order; return how many infinite cells each column lost."""
-    blanked = Observation()
-    counted = table.observe(blanked, F.expr("count(*) AS _rows"), *_infinite_counts(table))
-    plot_ready(counted).write.options(**CSV_OPTIONS).csv(f"{results_dir}/{name}", mode="overwrite")
-    counts = blanked.get
-    n_rows = counts.pop("_rows")
-    logger.info("wrote %d rows to %s/%s; infinite cells blanked: %s", n_rows, results_dir, name, counts)
-    return counts
+    counts = table.agg(*_infinite_counts(table)).unpivot([], None, "column_name", "n_cells")
+    return counts.where("n_cells > 0")
+
+
+def write_csv(table: DataFrame, results_dir: str, name: str) -> None:
+    """Write ``table`` in its current order, with its header even if it has no rows."""
+    plot_ready(table).write.options(**CSV_OPTIONS).csv(f"{results_dir}/{name}", mode="overwrite")
+
+
+def export_csv(table: DataFrame, results_dir: str, name: str) -> dict[str, int]:
+    """Write ``table``, and report how many infinite cells each column lost, from the same pass."""
+    observed = Observation()
+    counted = table.observe(observed, F.expr("count(*) AS _rows"), *_infinite_counts(table))
+    write_csv(counted, results_dir, name)
+    blanked = dict(observed.get)
+    n_rows = blanked.pop("_rows")
+    logger.info("wrote %d rows to %s/%s; infinite cells blanked: %s", n_rows, results_dir, name, blanked)
+    return blanked
 
 
 def write_csv_per_key(
@@ -71,19 +72,20 @@ def write_csv_per_key(
     name: str,
     columns: Sequence[str],
     order: Sequence[str],
-    keys: DataFrame,
+    empty_keys: DataFrame,
 ) -> None:
-    """Write one sorted table per row of ``keys``, at ``<name>/<key>=<value>``, header-only if empty.
+    """Write one sorted table per key, at ``<name>/<key>=<value>``; ``empty_keys`` get just a header.
 
     Rows are range-partitioned, so a key with many rows gets many part files and many tasks.
     """
-    (key,) = keys.columns
-    path = f"{results_dir}/{name}"
-    ordered = plot_ready(table.orderBy(key, *order).select(key, *columns))
-    ordered.write.options(**CSV_OPTIONS).partitionBy(key).csv(path, mode="overwrite")
-    empty = keys.join(table.select(key).distinct(), key, "left_anti")
-    headers = empty.withColumn("header", F.lit(",".join(columns)))
-    headers.write.partitionBy(key).mode("append").csv(path, sep="\t")
+    (key,) = empty_keys.columns
+    path, tasks = f"{results_dir}/{name}", task_count(table.sparkSession)
+    ordered = table.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order)
+    writer = plot_ready(ordered.select(key, *columns)).write.options(**CSV_OPTIONS)
+    writer.partitionBy(key).csv(path, mode="overwrite")
+    # The header goes out as one cell; another separator keeps its commas from being quoted.
+    headers = empty_keys.repartition(tasks, key).withColumn("header", F.lit(",".join(columns)))
+    headers.write.partitionBy(key).csv(path, mode="append", sep="\t")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -30,6 +30,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop.Path(self._location, name)
 
+    def exists(self) -> bool:
+        """Tell whether the folder is there."""
+        return self._files.exists(self._location)
+
     def glob(self, pattern: str) -> list[str]:
         """Return the full paths below this folder that match ``pattern``, sorted."""
         found = self._files.globStatus(self._child(pattern)) or []
@@ -48,7 +52,7 @@ class Folder:
 
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""
-        if self._files.exists(self._location):
+        if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
@@ -105,6 +109,12 @@ def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Return how many tasks to use where bytes understate the work, so AQE must not merge them."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Return a few given rows as a table that is part of the plan and needs no Python task."""
     fields = StructType.fromDDL(schema)

@@ -85,7 +85,7 @@ class FixedScaleAlerts(StreamJob):
         touched = batch.select("instrument_id").distinct()
         scored = (
             scoring.with_residual(self._buckets.read(matching=touched), settings.rolling_window)
-            .where(F.expr("NOT is_warmup") & (F.col("timestamp") >= instant(self._since)))
+            .where(f"NOT is_warmup AND timestamp >= {instant(self._since)}")
             .join(self._scales.read(), "instrument_id")
             .withColumn("robust_z", F.expr(scoring.ROBUST_Z))
         )

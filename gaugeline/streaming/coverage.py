@@ -11,7 +11,7 @@ from gaugeline.operators.cleaning import usable_readings
 from gaugeline.parameters import INTERVAL_HOURS
 from gaugeline.sources.sinks import write_parquet
 from gaugeline.sources.versioned import VersionedTable
-from gaugeline.streaming.job import StreamJob
+from gaugeline.streaming.job import StreamJob, store_changed_rows
 
 
 def bucket_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -34,10 +34,10 @@ class LiveResample(StreamJob):
         self._interval, self._grace_hours = interval, grace_hours
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        open_for = hours(INTERVAL_HOURS[self._interval] + self._grace_hours)
-        closes_at = buckets.bucket_start(self._interval) + open_for
+        width = INTERVAL_HOURS[self._interval]
+        closes_at = f"{period_start('timestamp', width)} + {hours(width + self._grace_hours)}"
         readings = usable_readings(stream, keep=["received_at"])
-        return readings.withColumn("is_late", readings["received_at"] > closes_at)
+        return readings.selectExpr("*", f"received_at > {closes_at} AS is_late")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch.where("is_late").drop("is_late"), self.folder, f"late/batch={batch_id}")
@@ -68,7 +68,7 @@ class InstrumentStatus(StreamJob):
             .groupBy("instrument_id")
             .agg(
                 F.expr("count(*) AS n"),
-                mean_of("reading").alias("mean"),
+                F.expr(f"{mean_of('reading')} AS mean"),
                 F.expr("max(struct(timestamp, received_at, reading)) AS latest"),
                 F.expr("max(received_at) AS last_received_at"),
             )
@@ -76,11 +76,11 @@ class InstrumentStatus(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._status.update(batch_id, batch)
+        store_changed_rows(self._status, batch, batch_id)
 
     def result(self) -> DataFrame:
         status = self._status.read()
-        cutoff = status.agg(F.max("last_received_at") - hours(self._silence_hours)).scalar()
+        cutoff = status.agg(F.expr(f"max(last_received_at) - {hours(self._silence_hours)}")).scalar()
         return status.withColumn("is_silent", F.col("last_received_at") < cutoff)
 
 
@@ -103,7 +103,7 @@ class CoverageSessions(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             usable_readings(stream)
-            .withColumn("period", period_start("timestamp", self._gap_hours))
+            .withColumn("period", F.expr(period_start("timestamp", self._gap_hours)))
             .selectExpr("*", "timestamp AS first_timestamp", "timestamp AS last_timestamp")
         )
 
@@ -125,7 +125,7 @@ class CoverageSessions(StreamJob):
     def _join_up(self, stretches: DataFrame) -> DataFrame:
         order = Window.partitionBy("instrument_id").orderBy("first_timestamp")
         reached = F.max("last_timestamp").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        follows_gap = F.col("first_timestamp") > reached + hours(self._gap_hours)
+        follows_gap = F.col("first_timestamp") > reached + F.expr(hours(self._gap_hours))
         return (
             stretches.withColumn("follows_gap", follows_gap)
             .withColumn("session", F.count_if("follows_gap").over(order))

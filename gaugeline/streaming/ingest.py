@@ -12,7 +12,7 @@ from gaugeline.sources.files import StoredFiles
 from gaugeline.sources.sinks import write_parquet
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.storage import Folder
-from gaugeline.streaming.job import StreamJob, cached
+from gaugeline.streaming.job import StreamJob, cached, store_changed_rows
 
 
 class CleanIngest(StreamJob):
@@ -27,7 +27,7 @@ class CleanIngest(StreamJob):
         self._spark = spark
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_rows(raw_rows(stream)).drop("time_text", "parsed_time", "parsed_number")
+        return judge_rows(raw_rows(stream)).drop("time_text", "parsed_time")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -71,18 +71,18 @@ class QualityMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A watermark needs a timestamp with a zone.
-        arrival = F.timestamp_micros(epoch_micros(stream["received_at"]))
+        arrival = F.expr(f"timestamp_micros({epoch_micros('received_at')})")
         return (
             quality.with_shape(judge_rows(raw_rows(stream)))
             .withColumn("arrival", arrival)
             .withWatermark("arrival", self._disorder)
             .groupBy(F.window("arrival", "1 hour"))
             .agg(*quality.counts_of(self._COUNTS))
-            .withColumn("hour_start", from_epoch_micros(F.unix_micros("window.start")))
+            .withColumn("hour_start", F.expr(from_epoch_micros("unix_micros(window.start)")))
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.update(batch_id, batch)
+        store_changed_rows(self._hours, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read()

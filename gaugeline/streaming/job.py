@@ -5,10 +5,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeline.functions.timeline import epoch_micros
+from gaugeline.sources.versioned import VersionedTable
 from gaugeline.storage import Folder, scratch_folder
 
 
@@ -30,16 +30,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Return the current content of the job's main table."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Run a batch ``every`` so often, or else stop once the input is drained."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Return the configured writer. Give it any trigger; starting it again resumes the job."""
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
         )
 
 
@@ -52,22 +49,35 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def store_changed_rows(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Store the rows that a streaming aggregation changed.
+
+    A repeated batch is computed even if it is already stored, since that is what saves Spark's state.
+    """
+    if batch_id in table.versions():
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.update(batch_id, batch)
+
+
 def replay(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
     """Backfill a new job from a stored table, in the order of its ``arrival`` column.
 
     The rows are cut into equal spans of arrival time. Each span lands in an inbox folder and becomes
     one micro-batch, with the job resuming from its checkpoint in between. Returns the job's result.
     """
-    spark, arrived = table.sparkSession, epoch_micros(table[arrival])
-    first, last = table.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival))).first()
+    spark = table.sparkSession
+    first, last = table.selectExpr(epoch_micros(f"min({arrival})"), epoch_micros(f"max({arrival})")).first()
     if first is None:
         return job.result()
     folder = Folder(spark, scratch_folder(spark))
-    delivery = F.least(F.floor((arrived - first) / (last - first + 1) * deliveries), F.lit(deliveries - 1))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    span = (last - first) // deliveries + 1
+    numbered = table.selectExpr("*", f"({epoch_micros(arrival)} - {first}) div {span} AS delivery")
+    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    stream = spark.readStream.schema(table.schema).parquet(f"{folder.path}/inbox/*")
+    writer = job.writer(stream).trigger(availableNow=True)
     for number in range(deliveries):
         if folder.glob(f"waiting/delivery={number}"):
             folder.move(f"waiting/delivery={number}", f"inbox/{number}")
-            stream = spark.readStream.schema(table.schema).parquet(f"{folder.path}/inbox/*")
-            job.start(stream).awaitTermination()
+            writer.start().awaitTermination()
     return job.result()

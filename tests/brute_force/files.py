@@ -16,7 +16,7 @@ class CsvFile:
         self.path, self.size = path, len(content)
         self.header, self.records, self.cause = [], [], None
         try:
-            table = split_csv(content.decode("utf-8").removeprefix("﻿"))
+            table = split_csv(content.decode("utf-8").removeprefix("\ufeff"))
         except UnicodeDecodeError:
             self.cause = "encoding"
         else:

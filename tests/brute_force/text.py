@@ -18,7 +18,7 @@ _MONTHS = {
 _CLOCK = r"( (?P<H>\d\d?):(?P<M>\d\d)(:(?P<S>\d\d))?)?"
 _LAYOUTS = (
     r"(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)([T ](?P<H>\d\d):(?P<M>\d\d)(:(?P<S>\d\d)(\.(?P<f>\d+))?)?"
-    r" *([Zz]|(?P<sign>[+-])(?P<zh>\d\d):?(?P<zm>[0-5]\d))?)?",
+    r" *([Zz]|(?P<sign>[+-])(?P<zh>[01]\d|2[0-3]):?(?P<zm>[0-5]\d))?)?",
     r"(?P<a>\d\d?)[/.-](?P<b>\d\d?)[/.-](?P<y>\d{4})" + _CLOCK,
     r"(?P<y>\d{4})/(?P<m>\d\d?)/(?P<d>\d\d?)" + _CLOCK,
     r"(?P<d>\d\d?) (?P<name>[A-Za-z]+) (?P<y>\d{4})" + _CLOCK,

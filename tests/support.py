@@ -16,6 +16,15 @@ from gaugeline.storage import small_table
 START = datetime(2026, 6, 1)
 READINGS = "instrument_id string, timestamp timestamp_ntz, reading double"
 
+# A has a gap and a spike, B is flat, C has one reading and D has one instant.
+FLEET = [
+    *zip("A" * 8, (0, 3, 6, 12, 24, 30, 36, 42), (9, 11, 12, 11, 15, 13, 33, 14), strict=True),
+    *zip("BBB", (0, 6, 12), (5, 5, 5), strict=True),
+    ("C", 0, 7),
+    ("D", 0, 1),
+    ("D", 0, 3),
+]
+
 
 def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
