@@ -54,7 +54,9 @@ def from_epoch_micros(micros: str) -> str:
 def period_start(time: str, width_hours: int | str) -> str:
     """Return the start of the period that holds a time, counting periods from midnight."""
     if isinstance(width_hours, int):
-        return f"window({time}, '{width_hours} hours').start"
+        # A window drops null times, yet Spark thinks its start can be null. It would push tests for
+        # that into some branches of a plan and not others, which then could not share their scan.
+        return f"coalesce(window({time}, '{width_hours} hours').start, {_EPOCH})"
     micros = epoch_micros(time)
     return from_epoch_micros(f"{micros} - pmod({micros}, {width_hours} * {MICROS_PER_HOUR})")
 

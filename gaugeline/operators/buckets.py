@@ -16,10 +16,18 @@ BUCKET_KEYS = ("instrument_id", "timestamp")
 BUCKET_SCHEMA = """instrument_id string, timestamp timestamp_ntz,
     mean double, min double, max double, n bigint"""
 
+# Spark sums a sliding frame afresh for each row. Beyond this width, three more sorts cost less.
+_WIDEST_SLIDING_FRAME = 128
+
 
-def in_time_order(by: Sequence[str] = ()) -> WindowSpec:
+def over_series(by: Sequence[str] = (), frame: str = "") -> str:
+    """Return the ``OVER`` clause for one series' buckets."""
+    return f"OVER (PARTITION BY {', '.join([*by, 'instrument_id'])} {frame})"
+
+
+def in_time_order() -> WindowSpec:
     """Return the window over one series' buckets, oldest first."""
-    return Window.partitionBy(*by, "instrument_id").orderBy("timestamp")
+    return Window.partitionBy("instrument_id").orderBy("timestamp")
 
 
 def bucket_start(interval: str | None = None) -> Column:
@@ -56,40 +64,53 @@ def resample(
 def resample_every_interval(readings: DataFrame) -> DataFrame:
     """Return the buckets of all supported widths, told apart by ``resample_interval``.
 
-    The readings are aggregated once, by hour. The wider buckets are pooled from the hours.
+    The readings are aggregated once, at the finest width. Each wider bucket is pooled from narrower
+    ones within the partitioning by series, so the widths need no shuffle of their own.
     """
-    names = F.expr(f"explode(array{tuple(INTERVAL_HOURS)})")
+    finest, middle, *wider = INTERVAL_HOURS
+    narrow = resample(readings, finest)
+    pooled = (
+        narrow.repartition("instrument_id")
+        .withColumn("timestamp", bucket_start(middle))
+        .groupBy(*BUCKET_KEYS)
+        .agg(*pooled_statistics())
+    )
+    starts = [f"'{middle}', timestamp"]
+    for name in wider:
+        pooled = pooled.withColumn(f"start_{name}", bucket_start(name))
+        starts.append(f"'{name}', start_{name}")
+    widths = f"stack({len(starts)}, {', '.join(starts)}) AS (resample_interval, timestamp)"
     return (
-        resample(readings, "1H")
-        .repartition("instrument_id")
-        .withColumn("resample_interval", names)
-        .withColumn("timestamp", bucket_start())
+        pooled.selectExpr("* EXCEPT (timestamp)", widths)
         .groupBy("resample_interval", *BUCKET_KEYS)
         .agg(*pooled_statistics())
+        .unionByName(narrow.withColumn("resample_interval", F.lit(finest)))
     )
 
 
-# Spark sums a sliding frame afresh for each row. Beyond this width, three more sorts cost less.
-_WIDEST_SLIDING_FRAME = 128
+def sliding_mean(window: int, by: Sequence[str] = ()) -> str:
+    """Return SQL for the average of a series' last ``window`` bucket means."""
+    frame = over_series(by, f"ORDER BY timestamp ROWS {window - 1:d} PRECEDING")
+    return f"avg(mean / {SUM_HEADROOM}) {frame} * {SUM_HEADROOM}"
+
+
+def bucket_no(by: Sequence[str] = ()) -> str:
+    """Return SQL for a bucket's place in its series, from 1."""
+    return f"row_number() {over_series(by, 'ORDER BY timestamp')}"
 
 
 def with_rolling_mean(
     buckets: DataFrame, window: int | Column = DEFAULTS.rolling_window, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``bucket_no``, from 1, and ``rolling_mean``, the average of the last ``window`` means.
+    """Add ``bucket_no`` and ``rolling_mean``, the average of the last ``window`` means.
 
     The window includes the bucket itself and reaches across gaps; early buckets use what exists.
     It may be a column that is constant within each series.
     """
-    order = in_time_order(by)
+    numbered = ("*", f"{bucket_no(by)} AS bucket_no")
     if isinstance(window, Column) or window > _WIDEST_SLIDING_FRAME:
-        numbered = buckets.withColumn("bucket_no", F.row_number().over(order))
-        return _rolling_mean_by_blocks(numbered.withColumn("width", F.lit(window)), by)
-    average = F.expr(f"avg(mean / {SUM_HEADROOM})").over(order.rowsBetween(1 - window, 0))
-    return buckets.withColumns({
-        "bucket_no": F.row_number().over(order),
-        "rolling_mean": average * SUM_HEADROOM,
-    })
+        return _rolling_mean_by_blocks(buckets.selectExpr(*numbered).withColumn("width", F.lit(window)), by)
+    return buckets.selectExpr(*numbered, f"{sliding_mean(window, by)} AS rolling_mean")
 
 
 def _rolling_mean_by_blocks(numbered: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,13 +6,18 @@ All steps share one partitioning by series and one sort.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import is_finite
-from gaugeline.operators.buckets import resample_every_interval, with_rolling_mean
+from gaugeline.operators.buckets import (
+    bucket_no,
+    over_series,
+    resample_every_interval,
+    sliding_mean,
+    with_rolling_mean,
+)
 from gaugeline.parameters import DEFAULTS, INTERVAL_HOURS
 from gaugeline.storage import small_table
 
@@ -23,8 +28,20 @@ MAD_PER_SIGMA = 0.6745
 # a sensor that is stuck or perfectly linear would be scored against the noise of the arithmetic.
 ROUNDING_NOISE = 2.0**-47
 
-HAS_SCALE = f"coalesce(mad > 0 AND {is_finite('mad')}, false)"
-ROBUST_Z = f"{MAD_PER_SIGMA}D * (residual - median_residual) / mad"
+
+def has_scale(mad: str = "mad") -> str:
+    """Return SQL that tells whether a MAD can be divided by."""
+    return f"coalesce({mad} > 0 AND {is_finite(mad)}, false)"
+
+
+def robust_z(deviation: str = "residual - median_residual", mad: str = "mad") -> str:
+    """Return SQL for the score of a residual's deviation from the median; 0 without a scale."""
+    return f"IF({has_scale(mad)}, {MAD_PER_SIGMA}D * ({deviation}) / {mad}, 0)"
+
+
+def _median_distance(deviation: str, level: str) -> str:
+    """Return SQL that aggregates deviations to their MAD."""
+    return f"median(IF(abs({deviation}) <= {ROUNDING_NOISE}D * abs({level}), 0, abs({deviation})))"
 
 
 def with_residual(
@@ -49,18 +66,13 @@ def score_buckets(
 
     The score is null during warm-up, and 0 throughout a series whose MAD is zero or not finite.
     """
-    series = Window.partitionBy(*by, "instrument_id")
-    median = F.expr("median(CASE WHEN NOT is_warmup THEN residual END)")
-    mad = F.expr(f"""median(CASE
-        WHEN is_warmup THEN NULL
-        WHEN abs(residual - median_residual) <= {ROUNDING_NOISE}D * abs(rolling_mean) THEN 0
-        ELSE abs(residual - median_residual) END)""")
-    score = F.expr(f"CASE WHEN is_warmup THEN NULL WHEN {HAS_SCALE} THEN {ROBUST_Z} ELSE 0 END")
+    series, scored_residual = over_series(by), "IF(is_warmup, NULL, residual)"
+    mad = _median_distance(f"{scored_residual} - median_residual", "rolling_mean")
     return (
         with_residual(buckets, window, by)
-        .withColumn("median_residual", median.over(series))
-        .withColumn("mad", mad.over(series))
-        .withColumn("robust_z", score)
+        .selectExpr("*", f"median({scored_residual}) {series} AS median_residual")
+        .selectExpr("*", f"{mad} {series} AS mad")
+        .selectExpr("*", f"IF(is_warmup, NULL, {robust_z()}) AS robust_z")
     )
 
 
@@ -76,7 +88,7 @@ def scoring_totals() -> list[Column]:
         "count_if(NOT is_warmup) AS n_scored",
         "max(median_residual) AS median_residual",
         "max(mad) AS mad",
-        f"bool_or({HAS_SCALE}) AS has_scale",
+        f"bool_or({has_scale()}) AS has_scale",
     )
     return [F.expr(total) for total in totals]
 
@@ -102,6 +114,33 @@ def unscored(scales: DataFrame, window: int = DEFAULTS.rolling_window) -> DataFr
     return scales.where("NOT has_scale").selectExpr(*unscored_columns(window))
 
 
+def _totals_per_window(
+    buckets: DataFrame, windows: Sequence[int], thresholds: Sequence[float], by: Sequence[str]
+) -> DataFrame:
+    """Score with all windows side by side, in one sort; return totals per series and combination."""
+    series = over_series(by)
+    steps = (
+        lambda w: f"IF(bucket_no >= {w}, mean - rolling_{w}, NULL) AS residual_{w}",
+        lambda w: f"residual_{w} - median(residual_{w}) {series} AS deviation_{w}",
+        lambda w: f"{_median_distance(f'deviation_{w}', f'rolling_{w}')} {series} AS mad_{w}",
+        lambda w: f"abs({robust_z(f'deviation_{w}', f'mad_{w}')}) AS size_{w}",
+    )
+    rolling = (f"{sliding_mean(w, by)} AS rolling_{w}" for w in windows)
+    scored = buckets.selectExpr("*", f"{bucket_no(by)} AS bucket_no", *rolling)
+    for step in steps:
+        scored = scored.selectExpr("*", *map(step, windows))
+    # Counting ``n`` keeps it from being pruned from the finest buckets, which the others are made of.
+    combinations = ", ".join(
+        f"""struct({w} AS rolling_window, {z}D AS anomaly_z, count(n) AS n_buckets,
+            count(residual_{w}) AS n_scored, count_if(size_{w} >= {z}D) AS n_flagged,
+            bool_or({has_scale(f"mad_{w}")}) AS has_scale)"""
+        for w in windows
+        for z in thresholds
+    )
+    per_series = scored.groupBy(*by, "instrument_id").agg(F.expr(f"array({combinations}) AS totals"))
+    return per_series.selectExpr(*by, "inline(totals)")
+
+
 def sweep_parameters(
     readings: DataFrame,
     windows: Sequence[int],
@@ -109,21 +148,7 @@ def sweep_parameters(
     top_n: int = DEFAULTS.top_n_anomalies,
 ) -> DataFrame:
     """Return the scoring totals for every interval, window and threshold, from one scan."""
-    by = ["resample_interval"]
-    buckets = resample_every_interval(readings).repartition(*by, "instrument_id")
-    flagged = [F.count_if(is_flagged(threshold)) for threshold in thresholds]
-    per_series = reduce(
-        DataFrame.unionByName,
-        (
-            score_buckets(buckets, window, by)
-            .groupBy(*by, "instrument_id")
-            .agg(*scoring_totals(), F.array(*flagged).alias("flagged"))
-            .withColumn("rolling_window", F.lit(window))
-            for window in windows
-        ),
-    )
-    by_threshold = F.map_from_arrays(F.lit([float(value) for value in thresholds]), "flagged")
-    found = per_series.select("*", F.explode(by_threshold).alias("anomaly_z", "n_flagged"))
+    found = _totals_per_window(resample_every_interval(readings), windows, thresholds, ["resample_interval"])
     grid = small_table(
         readings.sparkSession,
         [(name, w, float(z)) for name in INTERVAL_HOURS for w in windows for z in thresholds],

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.text import is_missing_id, strip
-from gaugeline.operators.joins import salted_join
+from gaugeline.operators.joins import attach, salted_join
 from gaugeline.operators.ordering import with_position, with_position_in_group, write_sorted
-from gaugeline.storage import scratch_folder
+from gaugeline.storage import materialize, scratch_folder
 
 
 def list_series(readings: DataFrame, spelling: str) -> DataFrame:
@@ -38,16 +38,26 @@ def archive_in_order(readings: DataFrame, path: str) -> DataFrame:
 
 
 def repeated_instants(readings: DataFrame) -> DataFrame:
-    """Return the instants that a series reported more than once. Needs ``received_at``."""
-    facts = (
-        "count(*) AS n",
-        "count(DISTINCT reading) AS n_values",
-        "min(reading) AS min_reading",
-        "max(reading) AS max_reading",
-        "min(received_at) AS first_received_at",
-        "max(received_at) AS last_received_at",
+    """Return the instants that a series reported more than once. Needs ``received_at``.
+
+    Counting distinct values would shuffle all readings a second time. The extremes already give that
+    count unless more than two readings disagree, so only those instants are looked up again.
+    """
+    keys = ["instrument_id", "timestamp"]
+    extremes = {
+        "min_reading": "min(reading)",
+        "max_reading": "max(reading)",
+        "first_received_at": "min(received_at)",
+        "last_received_at": "max(received_at)",
+    }
+    facts = (F.expr(f"{fact} AS {name}") for name, fact in ({"n": "count(*)"} | extremes).items())
+    repeats = materialize(readings.groupBy(*keys).agg(*facts).where("n > 1"))
+    disputed = repeats.where("n > 2 AND min_reading < max_reading").select(*keys)
+    counted = attach(readings, disputed, keys, "left_semi").groupBy(*keys).agg(
+        F.expr("count(DISTINCT reading) AS counted")
     )
-    return readings.groupBy("instrument_id", "timestamp").agg(*map(F.expr, facts)).where("n > 1")
+    n_values = "coalesce(counted, IF(min_reading < max_reading, 2, 1)) AS n_values"
+    return repeats.join(counted, keys, "left").selectExpr(*keys, "n", n_values, *extremes)
 
 
 def daily_landmarks(readings: DataFrame) -> DataFrame:

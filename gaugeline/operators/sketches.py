@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.scoring import HAS_SCALE, ROBUST_Z, with_residual
+from gaugeline.operators.scoring import robust_z, with_residual
 from gaugeline.parameters import DEFAULTS
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -33,7 +33,7 @@ def estimate_scales(
     """Estimate each series' median residual and MAD, and count the buckets that they flag."""
     series = Window.partitionBy("instrument_id")
     distance = F.expr("abs(residual - median_residual)")
-    score = F.expr(f"IF({HAS_SCALE}, abs({ROBUST_Z}), 0)")
+    score = F.expr(f"abs({robust_z()})")
     return (
         with_residual(buckets, window)
         .where("NOT is_warmup")

@@ -87,7 +87,7 @@ class FixedScaleAlerts(StreamJob):
             scoring.with_residual(self._buckets.read(matching=touched), settings.rolling_window)
             .where(f"NOT is_warmup AND timestamp >= {instant(self._since)}")
             .join(self._scales.read(), "instrument_id")
-            .withColumn("robust_z", F.expr(scoring.ROBUST_Z))
+            .withColumn("robust_z", F.expr(scoring.robust_z()))
         )
         self._alerts.update(batch_id, flagged_buckets(scored, settings.anomaly_z), cleared=touched)
 

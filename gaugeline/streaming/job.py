@@ -73,7 +73,9 @@ def replay(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3)
     folder = Folder(spark, scratch_folder(spark))
     span = (last - first) // deliveries + 1
     numbered = table.selectExpr("*", f"({epoch_micros(arrival)} - {first}) div {span} AS delivery")
-    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    # Small row groups let many tasks share a delivery that was written as only a few files.
+    splittable = numbered.write.option("parquet.block.size", 8 * 2**20)
+    splittable.partitionBy("delivery").parquet(f"{folder.path}/waiting")
     stream = spark.readStream.schema(table.schema).parquet(f"{folder.path}/inbox/*")
     writer = job.writer(stream).trigger(availableNow=True)
     for number in range(deliveries):
