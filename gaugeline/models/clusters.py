@@ -39,10 +39,22 @@ def daily_profiles(readings: DataFrame, fewest_readings: int = 20) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Add ``cluster``, from 0, by k-means."""
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, attempts: int = 4, good_enough: float = 0.3
+) -> DataFrame:
+    """Add ``cluster``, from 0, by k-means.
+
+    K-means can settle on a poor grouping, so it is started afresh, up to ``attempts`` times, until the
+    best result leaves at most the share ``good_enough`` of the profiles' variation unexplained.
+    """
     points = materialize(profiles).withColumn("features", array_to_vector(F.array(*QUARTERS)))
-    if points.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    (variation,) = points.selectExpr(" + ".join(f"count(*) * var_pop({name})" for name in QUARTERS)).first()
+    if not variation:
+        return points.drop("features").withColumn("cluster", F.lit(0))
+    by_cost = {}
+    for seed in range(attempts):
+        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)
+        by_cost[model.summary.trainingCost] = model
+        if min(by_cost) <= good_enough * variation:
+            break
+    return by_cost[min(by_cost)].transform(points).drop("features")

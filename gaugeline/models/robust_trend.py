@@ -95,8 +95,8 @@ def _fit_across_tasks(points: DataFrame, chunk_rows: int) -> DataFrame:
     key = ["instrument_id"]
     points = attach(points, exact_medians(points, key, "residual", "shift"), key)
     distances = points.withColumn("distance", F.expr(f"abs(residual - shift) / {MAD_PER_SIGMA}"))
-    scales = exact_medians(distances, [*key, "shift"], "distance", "scale")
-    searches = materialize(scales.where(f"scale > {SMALLEST_SCALE}").withColumn("search", F.lit(list(_START))))
+    scales = exact_medians(distances, [*key, "shift"], "distance", "scale").where(f"scale > {SMALLEST_SCALE}")
+    searches = materialize(scales.withColumn("search", F.lit(list(_START))))
     scaled = attach(points, searches.select(*key, "scale"), key, "inner").withColumns({
         "residual": F.expr("(residual - shift) / scale"),
         "chunk": F.expr(f"monotonically_increasing_id() div {chunk_rows:d}"),

@@ -12,6 +12,9 @@ from gaugeline.operators.scoring import is_flagged
 from gaugeline.parameters import DEFAULTS, INTERVAL_HOURS
 
 ANOMALY_COLUMNS = ("timestamp", "instrument_id", "reading", "expected", "residual", "robust_z")
+_AS_ANOMALY = (
+    "timestamp", "instrument_id", "mean AS reading", "rolling_mean AS expected", "residual", "robust_z",
+)
 
 # Spark trims each group's top list before the shuffle only for constant limits up to this one.
 _LARGEST_EARLY_LIMIT = 1000
@@ -22,11 +25,12 @@ def flagged_buckets(
     scored: DataFrame, threshold: float | Column = DEFAULTS.anomaly_z, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Return the buckets that reach the threshold: what was seen next to what was expected."""
-    return (
-        scored.where(is_flagged(threshold))
-        .withColumnsRenamed({"mean": "reading", "rolling_mean": "expected"})
-        .select(*keep, *ANOMALY_COLUMNS)
-    )
+    return scored.where(is_flagged(threshold)).selectExpr(*keep, *_AS_ANOMALY)
+
+
+def collect_flagged(threshold: float | Column = DEFAULTS.anomaly_z) -> Column:
+    """Aggregate one series' scored buckets to an array of its ``flagged_buckets``."""
+    return F.collect_list(F.when(is_flagged(threshold), F.expr(f"struct({', '.join(_AS_ANOMALY)})")))
 
 
 def top_anomalies(

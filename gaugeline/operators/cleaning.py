@@ -16,6 +16,7 @@ from gaugeline.functions.timeline import from_epoch_micros, is_plausible
 
 READING_COLUMNS = ("timestamp", "instrument_id", "reading")
 RAW_COLUMNS = ("raw_timestamp", "raw_instrument_id", "raw_reading")
+QUARANTINE_COLUMNS = (*RAW_COLUMNS, "time_status", "reading_status")
 
 
 def usable_readings(
@@ -136,4 +137,4 @@ def kept_rows(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def dropped_rows(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return the other rows with their original text and both statuses, ready for repair."""
-    return judged.where("NOT is_usable").select(*keep, *RAW_COLUMNS, "time_status", "reading_status")
+    return judged.where("NOT is_usable").select(*keep, *QUARANTINE_COLUMNS)

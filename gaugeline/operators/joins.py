@@ -1,4 +1,4 @@
-"""Lookups that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,10 @@ from gaugeline.storage import Folder, materialize, scratch_folder
 BROADCAST_BYTES = 16 * 2**20
 
 
+def _copies(table: DataFrame, salts: int) -> DataFrame:
+    return table.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1:d}))"))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salts: int = 16
 ) -> DataFrame:
@@ -20,8 +24,17 @@ def salted_join(
     lets adaptive execution split a key further.
     """
     salted = rows.withColumn("salt", F.expr(f"spark_partition_id() % {salts:d}"))
-    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1:d}))"))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted.join(_copies(lookup, salts), [*keys, "salt"], how).drop("salt")
+
+
+def fan_out(rows: DataFrame, recipients: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
+    """Copy ``rows`` to all ``recipients`` of their key, where either side may have a hot key.
+
+    A few rows can turn into most of the result, so they are scattered by content and never left where
+    they are for a broadcast.
+    """
+    salted = rows.withColumn("salt", F.expr(f"pmod(hash(*), {salts:d})"))
+    return salted.join(_copies(recipients, salts).hint("shuffle_hash"), [*keys, "salt"]).drop("salt")
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -49,9 +49,10 @@ class Inventory:
         blocks = self._census.where(HOLDS_READINGS)
         return csv_files.read_records(self.files, blocks.where("is_epoch") if only_epoch else blocks)
 
-    def chosen_rows(self) -> DataFrame:
-        """Return the judged rows of each tree's chosen file."""
-        return self._judged(self._decided.where("is_chosen"))
+    def chosen_rows(self, trees: DataFrame | None = None) -> DataFrame:
+        """Return the judged rows of the chosen file of every tree, or of those in ``trees``."""
+        blocks = self._decided.where("is_chosen")
+        return self._judged(blocks if trees is None else blocks.join(trees, "tree_id", "left_semi"))
 
     def compare_rivals(self) -> DataFrame:
         """Count the points that each passed-over file shares with, adds to or lacks from the source."""

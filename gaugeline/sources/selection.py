@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.sources.csv_files import COLLIDING_COLUMNS, HOLDS_READINGS
-from gaugeline.sources.files import FILE_KEYS, FILE_NAME
+from gaugeline.sources.files import FILE_NAME
 
 # The names that identify a readings file, best first.
 CANONICAL_NAMES = ("clean_readings.csv", "readings.csv")

@@ -4,6 +4,7 @@ Intermediate results are written as Parquet under ``spark.checkpoint.dir``. That
 survives the loss of any executor, and tells the planner their true size.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[str, str] = {}
@@ -87,8 +90,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_root(spark)}/gaugeline/{label}-{uuid.uuid4().hex}"
+    """Return an unused path in the shared folder, and log it."""
+    path = f"{shared_root(spark)}/gaugeline/{label}-{uuid.uuid4().hex}"
+    logger.info("using %s", path)
+    return path
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -11,10 +11,10 @@ from gaugeline.operators.cleaning import usable_readings
 from gaugeline.parameters import DEFAULTS, Parameters
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.streaming.coverage import bucket_table
-from gaugeline.streaming.job import StreamJob
+from gaugeline.streaming.job import UpdatingJob
 
 
-class AnomalyLeaderboard(StreamJob):
+class AnomalyLeaderboard(UpdatingJob):
     """Keeps the fleet's top anomalies current.
 
     Scores rest on an instrument's whole history, so new readings can change or remove old entries.
@@ -47,7 +47,7 @@ class AnomalyLeaderboard(StreamJob):
         return self._leaders.read()
 
 
-class FixedScaleAlerts(StreamJob):
+class FixedScaleAlerts(UpdatingJob):
     """Keeps alerts on the buckets from ``since`` on, against scales taken from a fixed history.
 
     Call ``load_history`` before starting. Later readings revise or withdraw stored alerts.

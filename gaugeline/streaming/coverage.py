@@ -11,7 +11,7 @@ from gaugeline.operators.cleaning import usable_readings
 from gaugeline.parameters import INTERVAL_HOURS
 from gaugeline.sources.sinks import write_parquet
 from gaugeline.sources.versioned import VersionedTable
-from gaugeline.streaming.job import StreamJob, store_changed_rows
+from gaugeline.streaming.job import UpdatingJob, store_changed_rows
 
 
 def bucket_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -21,7 +21,7 @@ def bucket_table(spark: SparkSession, folder: str) -> VersionedTable:
     )
 
 
-class LiveResample(StreamJob):
+class LiveResample(UpdatingJob):
     """Keeps buckets current, closing each ``grace_hours`` after its end; later rows go to ``late``.
 
     Lateness compares a row's own arrival with its own bucket. A watermark on the instruments' clocks
@@ -47,7 +47,7 @@ class LiveResample(StreamJob):
         return self._buckets.read()
 
 
-class InstrumentStatus(StreamJob):
+class InstrumentStatus(UpdatingJob):
     """Keeps one row per instrument with its running mean and latest reading.
 
     The state is that one row, so no watermark is needed and no row is too late. An instrument is
@@ -58,7 +58,7 @@ class InstrumentStatus(StreamJob):
         last_timestamp timestamp_ntz, last_reading double, last_received_at timestamp_ntz"""
 
     def __init__(self, spark: SparkSession, folder: str, silence_hours: int = 24):
-        super().__init__(folder)
+        super().__init__(folder, state_partitions=spark.sparkContext.defaultParallelism)
         self._status = VersionedTable(spark, f"{folder}/status", self._SCHEMA, ["instrument_id"])
         self._silence_hours = silence_hours
 
@@ -84,7 +84,7 @@ class InstrumentStatus(StreamJob):
         return status.withColumn("is_silent", F.col("last_received_at") < cutoff)
 
 
-class CoverageSessions(StreamJob):
+class CoverageSessions(UpdatingJob):
     """Keeps each instrument's sessions: runs of readings at most ``gap_hours`` apart.
 
     Spark's session window needs a watermark and drops what comes after it. Here a backlog of any age

@@ -2,61 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeline.functions.time_text import DOUBTFUL_SHAPES
 from gaugeline.functions.timeline import epoch_micros, from_epoch_micros
 from gaugeline.operators import quality
-from gaugeline.operators.cleaning import dropped_rows, judge_rows, kept_rows, raw_rows
+from gaugeline.operators.cleaning import QUARANTINE_COLUMNS, READING_COLUMNS, judge_rows, raw_rows
 from gaugeline.sources import csv_files, selection
 from gaugeline.sources.files import StoredFiles
-from gaugeline.sources.sinks import write_parquet
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.storage import Folder
-from gaugeline.streaming.job import StreamJob, cached, store_changed_rows
+from gaugeline.streaming.job import StreamJob, UpdatingJob, store_changed_rows
 
 
 class CleanIngest(StreamJob):
-    """Appends each text row to either the ``clean`` table or the ``quarantine``, exactly once."""
+    """Appends each text row to either the clean table or the quarantine, exactly once.
 
-    _CLEAN = "row_id bigint, timestamp timestamp_ntz, instrument_id string, reading double"
-    _QUARANTINE = """row_id bigint, gateway string, raw_timestamp string, raw_instrument_id string,
-        raw_reading string, time_status string, reading_status string"""
+    The two are partitions of one file sink, so a row is parsed once and both are committed together.
+    """
+
+    _STORED = """row_id bigint, gateway string,
+        timestamp timestamp_ntz, instrument_id string, reading double,
+        raw_timestamp string, raw_instrument_id string, raw_reading string,
+        time_status string, reading_status string, destination string"""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._spark = spark
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_rows(raw_rows(stream)).drop("time_text", "parsed_time")
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            write_parquet(kept_rows(batch, ["row_id"]), self.folder, f"clean/batch={batch_id}")
-            dropped = dropped_rows(batch, ["row_id", "gateway"])
-            write_parquet(dropped, self.folder, f"quarantine/batch={batch_id}")
+        self._spark, self._path = spark, f"{folder}/rows"
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        routed = judge_rows(raw_rows(stream)).selectExpr(
+            "row_id",
+            "gateway",
+            *(f"IF(is_usable, {name}, NULL) AS {name}" for name in READING_COLUMNS),
+            *(f"IF(is_usable, NULL, {name}) AS {name}" for name in QUARANTINE_COLUMNS),
+            "IF(is_usable, 'clean', 'quarantine') AS destination",
+        )
+        return routed.writeStream.format("parquet").partitionBy("destination").option("path", self._path)
 
     def clean(self) -> DataFrame:
         """Return the kept rows so far."""
-        return self._read("clean", self._CLEAN)
+        return self._stored().where("destination = 'clean'").select("row_id", *READING_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Return the dropped rows so far, with their original text and faults."""
-        return self._read("quarantine", self._QUARANTINE)
+        dropped = self._stored().where("destination = 'quarantine'")
+        return dropped.select("row_id", "gateway", *QUARANTINE_COLUMNS)
 
     def result(self) -> DataFrame:
-        kept = self.clean().selectExpr("row_id", "'clean' AS destination", "* EXCEPT (row_id)")
-        dropped = self.quarantine().selectExpr("row_id", "'quarantine' AS destination")
-        return kept.unionByName(dropped, allowMissingColumns=True)
+        return self._stored().select("row_id", "destination", *READING_COLUMNS)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        batches = Folder(self._spark, self.folder).glob(f"{name}/batch=*")
-        return self._spark.read.schema(schema).parquet(*batches)
+    def _stored(self) -> DataFrame:
+        paths = [self._path] if Folder(self._spark, self._path).exists() else []
+        return self._spark.read.schema(self._STORED).parquet(*paths)
 
 
-class QualityMonitor(StreamJob):
+class QualityMonitor(UpdatingJob):
     """Counts dropped, relabelled and guessed rows per hour of arrival.
 
-    An hour's state is released once arrivals are ``disorder`` past it; its counts stay stored.
+    Tasks count their own rows, so the state is one row per open hour. An hour is released once arrivals
+    are ``disorder`` past it; its counts stay stored.
     """
 
     _COUNTS = {
@@ -64,7 +69,7 @@ class QualityMonitor(StreamJob):
     } | {"rows_ambiguous_timestamp": f"shape IN {DOUBTFUL_SHAPES}"}
 
     def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 day"):
-        super().__init__(folder)
+        super().__init__(folder, state_partitions=1)
         schema = ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in self._COUNTS)])
         self._hours = VersionedTable(spark, f"{folder}/hours", schema, ["hour_start"])
         self._disorder = disorder
@@ -88,7 +93,7 @@ class QualityMonitor(StreamJob):
         return self._hours.read()
 
 
-class SourceSelection(StreamJob):
+class SourceSelection(UpdatingJob):
     """Validates files as they land and keeps each tree's choice of readings file current."""
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -1,11 +1,11 @@
 """The shape shared by all streaming jobs, and replaying stored rows through one."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.functions.timeline import epoch_micros
 from gaugeline.sources.versioned import VersionedTable
@@ -13,10 +13,37 @@ from gaugeline.storage import Folder, scratch_folder
 
 
 class StreamJob(ABC):
-    """A streaming query whose micro-batches update stored tables in ``folder``."""
+    """A streaming query that keeps its tables and its checkpoint in ``folder``.
 
-    def __init__(self, folder: str):
+    A job that aggregates in Spark's state store names its ``state_partitions``. Each of them writes a
+    file per micro-batch, and their number is fixed by the first start.
+    """
+
+    def __init__(self, folder: str, state_partitions: int | None = None):
         self.folder = folder
+        # Every micro-batch adds to a table, so none is run merely to release old state.
+        self._settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if state_partitions:
+            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+
+    @abstractmethod
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Transform the input stream and say where it goes."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """Return the current content of the job's main table."""
+
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the job with the arguments of a trigger, such as ``availableNow=True``."""
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        # A query keeps a copy of the settings that it started with.
+        with _temporary_settings(stream.sparkSession, self._settings):
+            return writer.trigger(**trigger).start()
+
+
+class UpdatingJob(StreamJob):
+    """A job that merges each micro-batch into stored tables."""
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -26,27 +53,23 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Update the stored tables from one prepared micro-batch. Must be safe to repeat."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """Return the current content of the job's main table."""
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Return the configured writer. Give it any trigger; starting it again resumes the job."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.apply_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-        )
+        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch that several steps read from being computed again for each."""
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        yield batch.persist()
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        batch.unpersist()
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def store_changed_rows(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
@@ -77,9 +100,8 @@ def replay(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3)
     splittable = numbered.write.option("parquet.block.size", 8 * 2**20)
     splittable.partitionBy("delivery").parquet(f"{folder.path}/waiting")
     stream = spark.readStream.schema(table.schema).parquet(f"{folder.path}/inbox/*")
-    writer = job.writer(stream).trigger(availableNow=True)
     for number in range(deliveries):
         if folder.glob(f"waiting/delivery={number}"):
             folder.move(f"waiting/delivery={number}", f"inbox/{number}")
-            writer.start().awaitTermination()
+            job.start(stream, availableNow=True).awaitTermination()
     return job.result()

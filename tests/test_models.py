@@ -33,7 +33,11 @@ def test_a_spike_is_removed_without_its_echo(spark):
 
 
 def test_level_shifts_are_found_at_any_magnitude(spark):
-    series = {"A": [0] * 8 + [5] * 9 + [1] * 8, "B": [-1.7e308] * 8 + [1.7e308] * 8, "C": [0] * 8 + [1e-10] * 8}
+    series = {
+        "A": [0] * 8 + [5] * 9 + [1] * 8,
+        "B": [-1.7e308] * 8 + [1.7e308] * 8,
+        "C": [0] * 8 + [1e-10] * 8,
+    }
     segments = refinement.split_at_level_shifts(buckets_of(spark, series))
     expected = [("A", 8, 0.0), ("A", 9, 5.0), ("A", 8, 1.0), ("B", 8, -1.7e308), ("B", 8, 1.7e308)]
     assert_same_rows(segments.select("instrument_id", "n_buckets", "level"), [*expected, ("C", 16, 5e-11)])
@@ -69,9 +73,10 @@ def test_an_instrument_that_leaves_its_site_pattern_ranks_first(spark):
 
 def test_a_forecast_ignores_its_own_and_later_buckets(spark):
     past = [10 + step % 4 + step * step % 7 / 10 for step in range(24)]
-    featured = materialize(forecast.with_features(buckets_of(spark, {"A": [*past, 1, 2], "B": [*past, 1e300]})))
+    buckets = buckets_of(spark, {"A": [*past, 1, 2], "B": [*past, 1e300]})
+    featured = materialize(forecast.with_features(buckets))
     model = forecast.train(featured.where(F.col("timestamp") < F.lit(at(144).isoformat())))
-    predicted = {(row.instrument_id, row.timestamp): row.predicted for row in forecast.predict(model, featured).collect()}
+    predicted = {row[:2]: row.predicted for row in forecast.predict(model, featured).collect()}
     assert predicted["A", at(144)] == predicted["B", at(144)] == pytest.approx(10.2, abs=0.7)
 
 

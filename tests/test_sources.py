@@ -11,7 +11,7 @@ from gaugeline.sources.exports import read_export
 from gaugeline.sources.folders import FolderFiles
 from gaugeline.sources.inventory import Inventory
 from tests.brute_force.files import Tree
-from tests.support import assert_same_rows, rows_of, stored_files, write_tree
+from tests.support import assert_same_rows, stored_files, write_tree
 
 HEADER = b"timestamp,instrument_id,reading\n"
 ROW = b"2026-06-01,A,1\n"
@@ -21,7 +21,8 @@ CHECKED = b"timestamp,instrument_id,reading,QC_Status\n"
 def tangled_files() -> dict[str, bytes]:
     """Return files full of quotes and line breaks, some sound and some not."""
     chance = random.Random(2)
-    cells = ["", "7", "NA", " é", 'a"b', '""', '"a,\n\n"', '"\r\n""\n"x', '"\n,"', '",\n"""', '"\n\n\n\n\n\n"']
+    plain = ["", "7", "NA", " é", 'a"b']
+    cells = [*plain, '""', '"a,\n\n"', '"\r\n""\n"x', '"\n,"', '",\n"""', '"\n\n\n\n\n\n"']
     files = {"empty.csv": b"", "blank.csv": b"\xef\xbb\xbf \n\t\r\n" + b"\n" * 300}
     for number in range(120):
         lines = [
@@ -112,7 +113,11 @@ def test_an_export_is_read_by_its_header(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("parts", "fault"),
-    [({}, "no CSV header"), ({"1.csv": b""}, "no CSV header"), ({"1.csv": b"reading\n1\n"}, "lacks timestamp")],
+    [
+        ({}, "no CSV header"),
+        ({"1.csv": b""}, "no CSV header"),
+        ({"1.csv": b"reading\n1\n"}, "lacks timestamp and instrument_id"),
+    ],
 )
 def test_an_unusable_export_is_empty_and_says_why(spark, tmp_path, parts, fault):
     export = read_export(spark, write_tree(tmp_path / "export", parts))

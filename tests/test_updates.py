@@ -34,7 +34,7 @@ def deliver(job, table):
     inbox = f"{job.folder}/inbox"
     table.coalesce(1).write.parquet(inbox, mode="append")
     stream = table.sparkSession.readStream.schema(table.schema).parquet(inbox)
-    job.writer(stream).trigger(availableNow=True).start().awaitTermination()
+    job.start(stream, availableNow=True).awaitTermination()
 
 
 def deliver_and_crash(job, table):
@@ -68,7 +68,8 @@ def test_updates_replace_clear_and_add_up_across_folds(spark, tmp_path):
 
 
 def test_a_half_written_update_is_unseen_and_written_again(spark, tmp_path):
-    table = VersionedTable(spark, write_tree(tmp_path, {"updates-0-0/part-0.parquet": b"cut"}), PAIRS, ["key"])
+    path = write_tree(tmp_path, {"updates-0-0/part-0.parquet": b"cut"})
+    table = VersionedTable(spark, path, PAIRS, ["key"])
     assert table.read().isEmpty()
     table.update(0, small_table(spark, [("a", 1)], PAIRS))
     assert rows_of(table.read()) == [("a", 1)]
@@ -126,7 +127,10 @@ def test_later_rows_withdraw_leaders_and_alerts(spark, tmp_path):
 def test_each_text_row_lands_once_despite_a_crash(spark, tmp_path):
     job = CleanIngest(spark, str(tmp_path))
     rows = [(1, "2026-06-01", "A", "1", "g", START), (2, " soon ", None, "", "g", START)]
-    deliver_and_crash(job, small_table(spark, rows, SCHEMAS["raw_readings"]))
+    deliver(job, small_table(spark, rows, SCHEMAS["raw_readings"]))
+    # Without its record of completion, Spark runs the first batch again.
+    for record in (tmp_path / "checkpoint" / "commits").iterdir():
+        record.unlink()
     deliver(job, small_table(spark, [(3, *rows[0][1:])], SCHEMAS["raw_readings"]))
     assert_same_rows(job.clean(), [(1, START, "A", 1.0), (3, START, "A", 1.0)])
     assert rows_of(job.quarantine()) == [(2, "g", " soon ", None, "", "unparsed", "missing")]
