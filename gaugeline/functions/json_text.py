@@ -6,6 +6,7 @@ integers) and overlook trailing text, so each manifest goes through Python's dec
 
 import json
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,6 +39,7 @@ def _string_at(node: dict, key: str) -> str | None:
 
 def _decode(text: str | None) -> tuple[dict | None, str | None]:
     """Return the object that the text holds, or else why it holds none."""
+    sys.set_int_max_str_digits(0)
     try:
         value = json.loads(text or "")
     except (ValueError, RecursionError):
@@ -50,8 +52,11 @@ def _verdict(text: str | None) -> tuple:
     if fault:
         return fault, None, None, None
     replaced = _null_non_finite(manifest)
-    status = "scrubbed" if replaced else "kept"
-    return status, replaced, _string_at(manifest, "step"), json.dumps(manifest, allow_nan=False)
+    try:
+        contents = json.dumps(manifest, allow_nan=False)
+    except RecursionError:
+        return "malformed", None, None, None
+    return "scrubbed" if replaced else "kept", replaced, _string_at(manifest, "step"), contents
 
 
 def _steps(text: str | None, own_path: str) -> Iterator[tuple]:

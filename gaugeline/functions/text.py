@@ -17,10 +17,15 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def last_bytes(text: str, count: int | str) -> str:
+    """Return a text's ending, to be matched against ASCII. ``right`` would walk all characters twice."""
+    return f"string(substr(binary({text}), -({count})))"
+
+
 def strip(text: str, characters: str = WHITE_SPACE) -> str:
     """Remove outer white space. Spark's own ``trim`` removes plain spaces only."""
     # Nearly all text starts and ends with visible ASCII, which is cheaper to test than to trim.
-    is_bare = f"{text} >= '!' AND {text} <= '~' AND right({text}, 1) BETWEEN '!' AND '~'"
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"
     return f"IF({is_bare}, {text}, btrim({text}, '{characters}'))"
 
 

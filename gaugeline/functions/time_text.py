@@ -3,6 +3,7 @@
 from string import ascii_lowercase, ascii_uppercase
 
 from gaugeline.functions.numbers import DECIMAL_NUMBER
+from gaugeline.functions.text import last_bytes
 from gaugeline.functions.timeline import from_epoch_micros
 
 SHAPES = ("iso8601", "numeric", "day_month_ambiguous", "other_text", "blank")
@@ -51,7 +52,7 @@ def shape_of(text: str) -> str:
 
 def zone_marker(text: str) -> str:
     """Return the zone marker that the text ends in, upper-cased, or null."""
-    return rf"nullif(replace(regexp_extract(right({text}, 6), r'{_ZONE_SHAPE}\z', 0), 'z', 'Z'), '')"
+    return rf"nullif(replace(regexp_extract({last_bytes(text, 6)}, r'{_ZONE_SHAPE}\z', 0), 'z', 'Z'), '')"
 
 
 def iso_wall_clock(text: str) -> str:
@@ -61,9 +62,9 @@ def iso_wall_clock(text: str) -> str:
 
 def iso_zone_digits(text: str, wall_clock: str) -> str:
     """Return the offset that follows ``wall_clock`` as the signed number HHMM, 0 if there is none."""
-    start = f"octet_length({wall_clock}) + 1"
-    has_offset = f"{wall_clock} != '' AND octet_length({text}) > {start} AND right({text}, 1) <= '9'"
-    return f"IF({has_offset}, int(replace(substr({text}, {start}), ':')), 0)"
+    length = f"octet_length({text}) - octet_length({wall_clock})"
+    is_utc = f"{wall_clock} = '' OR {length} = 0 OR endswith({text}, 'Z') OR endswith({text}, 'z')"
+    return f"IF({is_utc}, 0, int(replace({last_bytes(text, length)}, ':')))"
 
 
 def iso_to_utc(wall_clock: str, zone_digits: str) -> str:

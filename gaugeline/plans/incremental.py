@@ -1,7 +1,7 @@
 """Keeping buckets and summaries current from weekly deliveries.
 
-A load is the readings whose ``received_at`` falls in one calendar week, and is applied once that week
-is complete. Loads that are already applied are skipped unread, so running again changes nothing and a
+A load is the readings whose ``received_at`` falls in one calendar week; pass only weeks that are
+over. Loads that are already applied are skipped unread, so running again changes nothing and a
 restart continues with the unfinished load.
 """
 
@@ -71,10 +71,13 @@ class BucketStore:
 class SummaryStore:
     """Each instrument's running moments, and the history of its summary after every load."""
 
+    _HISTORY = """instrument_id string, load_week date, n_new bigint, n bigint,
+        mean double, sd double, min double, max double, slope_per_day double"""
+
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._schema = f"instrument_id string, {moments.MOMENTS_SCHEMA}"
-        self.table = VersionedTable(spark, f"{folder}/moments", self._schema, ["instrument_id"])
+        schema = f"instrument_id string, {moments.MOMENTS_SCHEMA}"
+        self.table = VersionedTable(spark, f"{folder}/moments", schema, ["instrument_id"])
 
     def catch_up(self, readings: DataFrame) -> None:
         """Apply every load in ``readings`` that is newer than the last one applied."""
@@ -86,15 +89,13 @@ class SummaryStore:
                 ["instrument_id"],
                 extra=[F.expr(aggregate) for aggregate in about_load],
             )
-            self.table.update(week.toordinal(), write_parquet(merged, self._folder, f"history/{week}"))
+            summaries = write_parquet(moments.finite_trend(merged), self._folder, f"history/{week}")
+            self.table.update(week.toordinal(), summaries)
 
     def history(self) -> DataFrame:
         """Return, per load, the statistics and trend so far of each instrument that it touched."""
         paths = [f"{self._folder}/history/{date.fromordinal(day)}" for day in self.table.versions()]
-        stored = self._spark.read.schema(f"{self._schema}, load_week date, n_new bigint").parquet(*paths)
-        return moments.finite_trend(stored).select(
-            "instrument_id", "load_week", "n_new", "n", "mean", "sd", "min", "max", "slope_per_day"
-        )
+        return self._spark.read.schema(self._HISTORY).parquet(*paths)
 
     @staticmethod
     def _moments(readings: DataFrame) -> DataFrame:

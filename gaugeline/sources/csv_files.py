@@ -72,6 +72,7 @@ def _inspect_blocks(blocks: DataFrame) -> DataFrame:
         "size_bytes",
         "written",
         "names",
+        "is_inaccessible",
         "records IS NULL AS is_garbled",
         "header = '' AS is_empty",
         f"{csv_text.ends_inside_quotes(last_record)} AS is_unclosed",
@@ -91,7 +92,7 @@ def census(files: FileSet) -> DataFrame:
     """
     blocks = "PARTITION BY tree_id, file_path ORDER BY block_no ROWS BETWEEN UNBOUNDED PRECEDING AND"
     earlier, whole = f"OVER ({blocks} 1 PRECEDING)", f"OVER ({blocks} UNBOUNDED FOLLOWING)"
-    facts = ("is_garbled", "is_unclosed", "most_fields", "has_time", "has_time_text")
+    facts = ("is_inaccessible", "is_garbled", "is_unclosed", "most_fields", "has_time", "has_time_text")
     return (
         _inspect_blocks(files.csv_blocks())
         .selectExpr(
@@ -103,7 +104,8 @@ def census(files: FileSet) -> DataFrame:
         .selectExpr(
             "*",
             f"array_except(array{READING_COLUMNS}, names) AS missing_columns",
-            """CASE WHEN is_garbled THEN ('encoding', 'the bytes are not valid UTF-8')
+            """CASE WHEN is_inaccessible THEN ('access', 'the file is gone or may not be read')
+                    WHEN is_garbled THEN ('encoding', 'the bytes are not valid UTF-8')
                     WHEN is_empty THEN ('empty', 'the file has no header')
                     WHEN is_unclosed THEN ('malformed', 'a quoted field never closes')
                     WHEN most_fields > size(names) THEN ('malformed', format_string(

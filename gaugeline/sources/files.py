@@ -35,8 +35,8 @@ class FileSet(Protocol):
         """Return the CSV files cut into blocks of whole records, so that many tasks share a file.
 
         Every file has a ``block_no`` 0, which starts with the header. Each block has the file's
-        ``size_bytes`` and ``header`` and its own ``text``, null if that is not UTF-8. ``wanted``
-        selects blocks by ``BLOCK_KEYS`` and adds its other columns to them.
+        ``size_bytes`` and ``header`` and its own ``text``, null if that is not UTF-8 or the file
+        ``is_inaccessible``. ``wanted`` selects blocks by ``BLOCK_KEYS`` and adds its other columns.
         """
 
 
@@ -72,6 +72,7 @@ class StoredFiles:
             .selectExpr("*", f"{csv_text.first_record('text')} AS header")
             .selectExpr("* EXCEPT (text)", f"posexplode({pieces}) AS (block_no, text)")
             .repartition(task_count(self._table.sparkSession), *BLOCK_KEYS)
+            .selectExpr("*", "false AS is_inaccessible")
         )
         if wanted is None:
             return blocks

@@ -24,6 +24,9 @@ from gaugeline.storage import materialize, small_table, task_count
 _ENTRY = "tree_id bigint, root string, file_path string, size_bytes bigint, is_folder boolean"
 _LINE_BREAK = re.compile(rb"[\r\n]")
 
+# Faults of the input. Any other error fails the task, so that Spark tries it again.
+_NO_ACCESS = (FileNotFoundError, NotADirectoryError, PermissionError)
+
 
 def _as_uri(root: str) -> str:
     """Return a local or Hadoop-style path as a URI that ``pyarrow.fs`` accepts."""
@@ -33,10 +36,14 @@ def _as_uri(root: str) -> str:
 
 
 def _list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List what lies directly in each folder. One that is missing or may not be entered is empty."""
     for batch in batches:
         for folder in batch.to_pylist():
             files, root = fs.FileSystem.from_uri(folder["root"])
-            selector = fs.FileSelector(f"{root}/{folder['file_path']}", allow_not_found=True)
+            try:
+                found = files.get_file_info(fs.FileSelector(f"{root}/{folder['file_path']}"))
+            except _NO_ACCESS:
+                continue
             children = [
                 {
                     **folder,
@@ -44,7 +51,7 @@ def _list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     "size_bytes": child.size,
                     "is_folder": not child.is_file,
                 }
-                for child in files.get_file_info(selector)
+                for child in found
                 if child.type in (fs.FileType.File, fs.FileType.Directory)
             ]
             yield pa.RecordBatch.from_pylist(children, batch.schema)
@@ -62,8 +69,20 @@ def _next_line_start(stream: pa.NativeFile, offset: int) -> int:
     return offset
 
 
+def _read_range(
+    files: fs.FileSystem, path: str, start: int, end: int, whole_lines: bool
+) -> tuple[int, bytes | None]:
+    try:
+        with files.open_input_file(path) as stream:
+            if whole_lines:
+                start, end = _next_line_start(stream, start), _next_line_start(stream, end)
+            return start, stream.read_at(end - start, start)
+    except _NO_ACCESS:
+        return start, None
+
+
 def _read_ranges(ranges: DataFrame, whole_lines: bool) -> DataFrame:
-    """Add ``file_bytes``, the bytes from ``start`` to ``end``, and the ``offset`` they begin at.
+    """Add ``file_bytes``, from ``start`` to ``end`` or null without access, and their ``offset``.
 
     With ``whole_lines``, a range gives the lines that start in it and no byte-order mark.
     """
@@ -73,11 +92,8 @@ def _read_ranges(ranges: DataFrame, whole_lines: bool) -> DataFrame:
             roots = {uri: fs.FileSystem.from_uri(uri) for uri in batch["root"].unique().to_pylist()}
             for index, wanted in enumerate(batch.to_pylist()):
                 files, root = roots[wanted["root"]]
-                with files.open_input_file(f"{root}/{wanted['file_path']}") as stream:
-                    start, end = wanted["start"], wanted["end"]
-                    if whole_lines:
-                        start, end = _next_line_start(stream, start), _next_line_start(stream, end)
-                    content = stream.read_at(end - start, start)
+                path = f"{root}/{wanted['file_path']}"
+                start, content = _read_range(files, path, wanted["start"], wanted["end"], whole_lines)
                 yield (
                     batch.slice(index, 1)
                     .append_column("offset", pa.array([start], pa.int64()))
@@ -143,6 +159,7 @@ class FolderFiles:
         ranges = self._ranges if wanted is None else self._ranges.join(wanted, list(BLOCK_KEYS))
         return (
             _read_ranges(ranges, whole_lines=True)
+            .withColumn("is_inaccessible", F.isnull("file_bytes"))
             .withColumn("text", F.expr("try_validate_utf8(string(file_bytes))"))
             .withColumn("header", F.coalesce("header", F.expr(csv_text.first_record("text"))))
             .drop("root", "start", "end", "offset", "file_bytes")

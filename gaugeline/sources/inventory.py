@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.json_text import scrub_manifest
-from gaugeline.operators.cleaning import judge_rows, kept_rows
+from gaugeline.operators.cleaning import RAW_COLUMNS, compute_once, judge_rows, kept_rows
 from gaugeline.operators.joins import salted_join
 from gaugeline.operators.overlap import compare_points
 from gaugeline.sources import csv_files, selection
@@ -71,4 +71,5 @@ class Inventory:
 
     def _judged(self, blocks: DataFrame) -> DataFrame:
         records = csv_files.read_records(self.files, blocks, keep=["is_epoch", "is_chosen"])
-        return judge_rows(records, is_epoch="is_epoch")
+        # Splitting and parsing in one generated method would make it too long for the JVM to compile.
+        return judge_rows(compute_once(records, *RAW_COLUMNS), is_epoch="is_epoch")

@@ -42,6 +42,7 @@ class VersionedTable:
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _version bigint, _is_cleared boolean"
         self._keys, self._merge, self._fold_every = list(keys), merge, fold_every
+        self._written: list[_Segment] = []
 
     def versions(self) -> list[int]:
         """Return the numbers of the completed updates, in order."""
@@ -73,11 +74,15 @@ class VersionedTable:
         if folded:
             changes = self._resolve(changes.unionByName(self._combined(folded)))
         first = folded[0].first if folded else version
-        changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self._folder.path}/updates-{first}-{version}", mode="overwrite"
-        )
+        added = _Segment(version, first, f"{self._folder.path}/updates-{first}-{version}")
+        marked = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.parquet(added.path, mode="overwrite")
+        self._written = [*segments, added]
 
     def _segments(self) -> list[_Segment]:
+        """List the completed updates. A table has one writer, which need not look for them again."""
+        if self._written:
+            return self._written
         names = (
             re.fullmatch(r"(.*/updates-(\d+)-(\d+))/_SUCCESS", marker)
             for marker in self._folder.glob("updates-*/_SUCCESS")

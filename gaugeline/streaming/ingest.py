@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeline.functions.time_text import DOUBTFUL_SHAPES
-from gaugeline.functions.timeline import epoch_micros, from_epoch_micros
+from gaugeline.functions.timeline import epoch_micros, from_epoch_micros, instant
 from gaugeline.operators import quality
 from gaugeline.operators.cleaning import QUARANTINE_COLUMNS, READING_COLUMNS, judge_rows, raw_rows
 from gaugeline.sources import csv_files, selection
@@ -75,15 +75,17 @@ class QualityMonitor(UpdatingJob):
         self._disorder = disorder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A watermark needs a timestamp with a zone.
-        arrival = F.expr(f"timestamp_micros({epoch_micros('received_at')})")
+        # A watermark needs a timestamp with a zone, and starts out past everything before 1970. So it
+        # runs on a clock that counts from the earliest possible arrival.
+        earliest = epoch_micros(instant("0001-01-01"))
+        arrival = F.expr(f"timestamp_micros({epoch_micros('received_at')} - {earliest})")
         return (
             quality.with_shape(judge_rows(raw_rows(stream)))
             .withColumn("arrival", arrival)
             .withWatermark("arrival", self._disorder)
             .groupBy(F.window("arrival", "1 hour"))
             .agg(*quality.counts_of(self._COUNTS))
-            .withColumn("hour_start", F.expr(from_epoch_micros("unix_micros(window.start)")))
+            .withColumn("hour_start", F.expr(from_epoch_micros(f"unix_micros(window.start) + {earliest}")))
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 """The shape shared by all streaming jobs, and replaying stored rows through one."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from gaugeline.functions.timeline import epoch_micros
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.storage import Folder, scratch_folder
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its checkpoint in ``folder``.
@@ -38,7 +41,7 @@ class StreamJob(ABC):
         """Start or resume the job with the arguments of a trigger, such as ``availableNow=True``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query keeps a copy of the settings that it started with.
-        with _temporary_settings(stream.sparkSession, self._settings):
+        with _STARTING, _temporary_settings(stream.sparkSession, self._settings):
             return writer.trigger(**trigger).start()
 
 

@@ -5,6 +5,11 @@ import re
 import pytest
 
 from gaugeline.queries import anomalies, cleaning, series
+from gaugeline.queries.inputs import input_trees
+from gaugeline.sources.inventory import Inventory
+
+# The JVM interprets methods with more bytecode than this instead of compiling them.
+LONGEST_COMPILED_METHOD = 8000
 
 
 def executed_plan(result) -> str:
@@ -43,3 +48,11 @@ def test_the_feed_is_pruned_filtered_and_aggregated_before_any_shuffle(spark, da
 def test_filters_do_not_parse_again(spark, data_dir):
     plan = executed_plan(cleaning.parse_mixed_dates(spark, data_dir))
     assert not re.search(r"Filter .*(RLIKE|regexp)", plan)
+
+
+def test_the_code_that_splits_and_parses_files_is_short_enough_to_compile(spark, data_dir, capsys):
+    rows = Inventory(input_trees(spark, data_dir)).chosen_rows()
+    rows.collect()
+    rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD

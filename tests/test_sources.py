@@ -66,6 +66,14 @@ def test_a_real_folder_is_listed_by_the_same_rules_and_a_missing_one_is_empty(sp
     assert_same_rows(catalog.select("tree_id", "file_path", "position"), expected)
 
 
+def test_a_file_that_vanishes_after_the_listing_is_reported(spark, tmp_path):
+    files = FolderFiles(spark, {1: write_tree(tmp_path, {"readings.csv": HEADER, "other.csv": HEADER})})
+    assert files.listing().count() == 2
+    (tmp_path / "readings.csv").unlink()
+    verdicts = csv_files.per_file(csv_files.census(files)).select("file_path", "status", "cause")
+    assert_same_rows(verdicts, [("readings.csv", "unreadable", "access"), ("other.csv", "candidate", None)])
+
+
 def test_removing_each_winner_in_turn_reveals_the_order_of_preference(spark):
     files = {
         "a/clean_readings.csv": HEADER,

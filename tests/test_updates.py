@@ -13,7 +13,7 @@ from gaugeline.sources.versioned import VersionedTable
 from gaugeline.storage import small_table
 from gaugeline.streaming.alerts import AnomalyLeaderboard, FixedScaleAlerts
 from gaugeline.streaming.coverage import CoverageSessions, InstrumentStatus, LiveResample
-from gaugeline.streaming.ingest import CleanIngest
+from gaugeline.streaming.ingest import CleanIngest, QualityMonitor
 from tests.support import START, assert_same_rows, at, rows_of, write_tree
 
 PAIRS = "key string, value bigint"
@@ -124,6 +124,15 @@ def test_later_rows_withdraw_leaders_and_alerts(spark, tmp_path):
         assert job.result().isEmpty()
 
 
+def test_hourly_counts_add_up_across_batches_whatever_the_collector_clock_says(spark, tmp_path):
+    job = QualityMonitor(spark, str(tmp_path))
+    for arrivals in ((-900_000, 0.25), (0.75, 1)):
+        rows = [(1, "1/2/2026", "A", "1", "g", at(hour)) for hour in arrivals]
+        deliver(job, small_table(spark, rows, SCHEMAS["raw_readings"]))
+    counts = job.result().select("hour_start", "rows_ambiguous_timestamp")
+    assert_same_rows(counts, [(at(-900_000), 1), (at(0), 2), (at(1), 1)])
+
+
 def test_each_text_row_lands_once_despite_a_crash(spark, tmp_path):
     job = CleanIngest(spark, str(tmp_path))
     rows = [(1, "2026-06-01", "A", "1", "g", START), (2, " soon ", None, "", "g", START)]
