@@ -8,7 +8,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gaugeline.functions import csv_text
 from gaugeline.functions.text import WHITE_SPACE, identifier
 from gaugeline.operators.cleaning import RAW_COLUMNS, READING_COLUMNS
-from gaugeline.sources.csv_files import header_names, raw_values
+from gaugeline.sources.csv_files import HOLDS_READINGS, header_names, raw_values
+from gaugeline.sources.folders import FolderFiles
+from gaugeline.sources.inventory import Inventory
 from gaugeline.sources.sinks import CSV_OPTIONS
 from gaugeline.storage import Folder, small_table
 
@@ -23,34 +25,59 @@ class Export(NamedTuple):
     fault: str | None = None
 
 
+def _refused(spark: SparkSession, fault: str) -> Export:
+    schema = ", ".join(["record_no bigint", *(f"{name} string" for name in RAW_COLUMNS)])
+    return Export(small_table(spark, [], schema), fault)
+
+
 def _header(spark: SparkSession, folder: str) -> list[str]:
     """Return the names, as written, in the first line of any part that has one."""
     lines = spark.read.text(folder, pathGlobFilter=_PARTS).where("_metadata.file_block_start = 0")
-    first = lines.where(f"{csv_text.first_record('value')} != ''").limit(1)
-    found = first.selectExpr(*header_names("value")).select("written").first()
+    found = lines.where(f"{csv_text.first_record('value')} != ''").selectExpr(*header_names("value")).first()
     return found["written"] if found else []
 
 
-def read_export(spark: SparkSession, folder: str) -> Export:
-    """Read the three required columns by name, in one pass of Spark's reader with a task per part.
-
-    Names match trimmed and lower-cased, in any order, and the leftmost of equal names wins.
-    """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, pathGlobFilter=_PARTS)
-    header = _header(spark, folder) if Folder(spark, folder).exists() else []
+def _read_whole_parts(spark: SparkSession, folder: str) -> Export:
+    """Read in one pass of Spark's own reader, which gives each part to one task."""
+    header = _header(spark, folder)
     names = [name.strip(WHITE_SPACE).lower() for name in header]
-    if missing := [name for name in READING_COLUMNS if name not in names]:
-        schema = ", ".join(["record_no bigint", *(f"{name} string" for name in RAW_COLUMNS)])
-        fault = f"the header lacks {' and '.join(missing)}" if header else "there is no CSV header"
-        return Export(small_table(spark, [], schema), fault)
+    if missing := " and ".join(name for name in READING_COLUMNS if name not in names):
+        return _refused(spark, f"the header lacks {missing}" if header else "there is no CSV header")
 
     # Given the header's own names, Spark stops at a part with another header rather than misread it.
     # It accepts no empty or repeated names, so such a header is followed by position alone.
     is_distinct = all(names) and len(set(names)) == len(names)
     labels = header if is_distinct else [f"cell_{position}" for position in range(len(names))]
-    schema = StructType([StructField(label, StringType()) for label in [*labels, _MISFIT]])
-    records = reader.csv(folder, schema, enforceSchema=not is_distinct, columnNameOfCorruptRecord=_MISFIT)
+    records = spark.read.options(**CSV_OPTIONS).csv(
+        folder,
+        StructType([StructField(label, StringType()) for label in [*labels, _MISFIT]]),
+        multiLine=True,
+        pathGlobFilter=_PARTS,
+        enforceSchema=not is_distinct,
+        columnNameOfCorruptRecord=_MISFIT,
+    )
     # Spark skips empty lines but takes one of spaces for a record with too few fields.
     records = records.where(f"{_MISFIT} IS NULL OR {csv_text.first_record(_MISFIT)} != ''")
     cells = [identifier(labels[names.index(name)]) for name in READING_COLUMNS]
     return Export(records.selectExpr("monotonically_increasing_id() AS record_no", *raw_values(cells)))
+
+
+def _read_in_blocks(spark: SparkSession, folder: str) -> Export:
+    """Cut the parts into blocks first, which takes two more passes but lets all tasks share a part."""
+    parts = Inventory(FolderFiles(spark, {0: folder}))
+    if bad := parts.verdicts.where(f"size_bytes > 0 AND NOT {HOLDS_READINGS}").first():
+        lacking = f"the header lacks {' and '.join(bad['missing_columns'] or ())}"
+        return _refused(spark, f"in {bad['file_path']}, {bad['error'] or lacking}")
+    return Export(parts.records().select("record_no", *RAW_COLUMNS))
+
+
+def read_export(spark: SparkSession, folder: str, task_bytes: int = 2**30) -> Export:
+    """Read the three required columns by name, giving no task a part of more than ``task_bytes``.
+
+    Names match trimmed and lower-cased, in any order, and the leftmost of equal names wins.
+    """
+    if not Folder(spark, folder).exists():
+        return _refused(spark, "the folder does not exist")
+    sizes = spark.read.load(folder, format="binaryFile", pathGlobFilter=_PARTS).select("length")
+    fits_tasks = sizes.where(f"length > {task_bytes:d}").isEmpty()
+    return _read_whole_parts(spark, folder) if fits_tasks else _read_in_blocks(spark, folder)

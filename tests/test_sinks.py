@@ -5,6 +5,7 @@ import math
 from datetime import datetime
 
 from gaugeline.sources import sinks
+from gaugeline.sources.exports import read_export
 from gaugeline.storage import small_table
 from tests.support import assert_same_rows, read_parts
 
@@ -25,10 +26,12 @@ def test_times_and_numbers_are_formatted_and_infinities_reported(spark, tmp_path
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     characters = '",\n\r \\a\0#'
     texts = ["".join(text) for length in range(1, 5) for text in itertools.product(characters, repeat=length)]
-    rows = [(text, text) for text in texts]
-    sinks.write_csv(small_table(spark, rows, "a string, b string"), str(tmp_path), "out")
+    rows = [(text, text, text) for text in texts]
+    schema = "timestamp string, instrument_id string, reading string"
+    sinks.write_csv(small_table(spark, rows, schema), str(tmp_path), "out")
     assert_same_rows(map(tuple, read_parts(tmp_path / "out")[1]), rows)
-    assert_same_rows(sinks.read_csv(spark, str(tmp_path / "out"), "a string, b string"), rows)
+    assert_same_rows(sinks.read_csv(spark, str(tmp_path / "out"), schema), rows)
+    assert_same_rows(read_export(spark, str(tmp_path / "out")).rows.drop("record_no"), rows)
 
 
 def test_writing_again_replaces_only_that_table_and_no_rows_leave_a_header(spark, tmp_path):

@@ -111,22 +111,24 @@ def test_loading_a_tree_again_replaces_its_rows_and_leaves_others_alone(spark, t
     assert_same_rows(store.counts().drop("load_no"), [(1, 2, 2, 0), (2, 2, 1, 1), (3, 0, 0, 0)])
 
 
-def test_an_export_is_read_by_its_header(spark, tmp_path):
+@pytest.mark.parametrize("task_bytes", [2**30, 1], ids=["whole parts", "blocks"])
+def test_an_export_is_read_by_its_header(spark, tmp_path, task_bytes):
     header = b'\xef\xbb\xbfReading, Timestamp ,"instrument_id",reading\r\n'
     parts = {"1.csv": header + b'1,t,"a\n""b""",9\r\n \r\nN/A,u\r\n', "2.CSV": header + b"007,v,NULL,9"}
-    rows, fault = read_export(spark, write_tree(tmp_path, parts | {"notes.txt": b"x"}))
+    rows, fault = read_export(spark, write_tree(tmp_path, parts | {"notes.txt": b"x"}), task_bytes)
     assert fault is None
     assert_same_rows(rows.select(*RAW_COLUMNS), [("t", 'a\n"b"', "1"), ("u", None, None), ("v", None, "007")])
 
 
 @pytest.mark.parametrize(
-    ("parts", "fault"),
+    ("parts", "task_bytes", "fault"),
     [
-        ({}, "no CSV header"),
-        ({"1.csv": b""}, "no CSV header"),
-        ({"1.csv": b"reading\n1\n"}, "lacks timestamp and instrument_id"),
+        ({}, 100, "does not exist"),
+        ({"1.csv": b""}, 100, "no CSV header"),
+        ({"1.csv": b"reading\n1\n"}, 100, "lacks timestamp and instrument_id"),
+        ({"1.csv": b"reading\n1\n"}, 1, "lacks timestamp and instrument_id"),
     ],
 )
-def test_an_unusable_export_is_empty_and_says_why(spark, tmp_path, parts, fault):
-    export = read_export(spark, write_tree(tmp_path / "export", parts))
+def test_an_unusable_export_is_empty_and_says_why(spark, tmp_path, parts, task_bytes, fault):
+    export = read_export(spark, write_tree(tmp_path / "export", parts), task_bytes)
     assert export.rows.isEmpty() and fault in export.fault
