@@ -1,38 +1,70 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.storage import Folder, materialize, scratch_folder
+from gaugeline.storage import Folder, materialize, scratch_folder, task_count
 
 BROADCAST_BYTES = 16 * 2**20
+_SLOTS_PER_TASK = 4
 
 
-def _copies(table: DataFrame, salts: int) -> DataFrame:
-    return table.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1:d}))"))
+def salt_count(table: DataFrame) -> int:
+    """Return over how many tasks to spread every key when the hot ones are not known.
+
+    Each salt costs a copy of the other side, so the number grows with the root of the task count.
+    """
+    tasks = task_count(table.sparkSession)
+    return min(tasks, 2 * math.isqrt(tasks) + 4)
+
+
+def _copies(table: DataFrame, salts: int | str) -> DataFrame:
+    return table.withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salts: int = 16
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salts: int | str | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key to few in ``lookup``, spreading each key over several tasks.
 
     The salt comes from the row's partition, so it separates even exact copies, and a retried task
     sends every row where it went before. It also puts a shuffle directly under both sides, which
-    lets adaptive execution split a key further.
+    lets adaptive execution split a key further. ``salts`` is a number, or SQL over the keys.
     """
-    salted = rows.withColumn("salt", F.expr(f"spark_partition_id() % {salts:d}"))
+    salts = salts or salt_count(rows)
+    salted = rows.withColumn("salt", F.expr(f"spark_partition_id() % {salts}"))
     return salted.join(_copies(lookup, salts), [*keys, "salt"], how).drop("salt")
 
 
-def fan_out(rows: DataFrame, recipients: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
+def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many ``rows`` per key to a large ``lookup``, salting each key by its measured share.
+
+    The rows are counted now, in a few hash slots per task. A slot gets as many salts as it would fill
+    tasks, so a key with a third of the rows gets a third of the tasks and most keys are not copied.
+    """
+    tasks = task_count(rows.sparkSession)
+    slot = f"pmod(xxhash64({', '.join(keys)}), {tasks * _SLOTS_PER_TASK:d})"
+    counts = dict(rows.groupBy(F.expr(slot)).count().collect())
+    total = sum(counts.values())
+    hot = [f"{number}L, {math.ceil(n * tasks / total)}" for number, n in counts.items() if n * tasks > total]
+    salts = f"coalesce(try_element_at(map({', '.join(hot)}), {slot}), 1)" if hot else 1
+    return salted_join(rows, lookup, keys, how, salts)
+
+
+def fan_out(rows: DataFrame, recipients: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy ``rows`` to all ``recipients`` of their key, where either side may have a hot key.
 
     A few rows can turn into most of the result, so they are scattered by content and never left where
     they are for a broadcast.
     """
+    salts = salt_count(rows)
     salted = rows.withColumn("salt", F.expr(f"pmod(hash(*), {salts:d})"))
     return salted.join(_copies(recipients, salts).hint("shuffle_hash"), [*keys, "salt"]).drop("salt")
 
@@ -46,7 +78,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     stored = materialize(lookup, folder.path)
     if folder.size_bytes() <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
+    return balanced_join(rows, stored, keys, how)
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.operators.joins import attach
-from gaugeline.storage import scratch_folder, small_table
+from gaugeline.storage import Folder, scratch_folder, small_table
 
 
 def first_rows(
@@ -29,6 +29,7 @@ def write_sorted(rows: DataFrame, order: Sequence[str], path: str) -> DataFrame:
     # The last sort key lets a long run of equal rows span several files, and is the same on a retry.
     spread = rows.withColumn("spread", F.spark_partition_id())
     spread.orderBy(*order, "spread").drop("spread").write.parquet(path)
+    Folder(rows.sparkSession, path).name_parts_in_order()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -36,7 +37,7 @@ def with_position(archive: DataFrame) -> DataFrame:
     """Number the rows of a table from ``write_sorted`` from 1, without moving them.
 
     A row's position is its place in its file plus the rows of all earlier files. What is collected
-    and broadcast is one count per file, so no more than one per shuffle partition.
+    and broadcast is one count per file.
     """
     located = archive.select("*", "_metadata.file_name", "_metadata.row_index")
     sizes = sorted(located.groupBy("file_name").count().collect())

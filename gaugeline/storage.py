@@ -5,6 +5,7 @@ survives the loss of any executor, and tells the planner their true size.
 """
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PART_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)(\..*)")
+
 _scratch_roots: dict[str, str] = {}
 
 
@@ -53,6 +56,18 @@ class Folder:
         if not self._files.rename(self._child(name), target):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
+    def name_parts_in_order(self) -> None:
+        """Make the name order of freshly written part files equal the order they were written in.
+
+        Spark pads task numbers to five digits and file counters to three. Beyond that its names no
+        longer sort, and all of them are replaced by numbers of one width.
+        """
+        parts = [_PART_NAME.fullmatch(path.rpartition("/")[2]) for path in self.glob("part-*")]
+        written = sorted(parts, key=lambda part: (int(part[1]), int(part[2])))
+        if written != parts:
+            for number, part in enumerate(written):
+                self.move(part[0], f"part-{number:012d}{part[3]}")
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""
         if self.exists():
