@@ -28,7 +28,7 @@ _LINE_BREAK = re.compile(rb"[\r\n]")
 _NO_ACCESS = (FileNotFoundError, NotADirectoryError, PermissionError)
 
 
-def _as_uri(root: str) -> str:
+def as_uri(root: str) -> str:
     """Return a local or Hadoop-style path as a URI that ``pyarrow.fs`` accepts."""
     if not re.match(r"\w+:/", root):
         root = f"file://{os.path.abspath(root)}"
@@ -141,7 +141,7 @@ class FolderFiles:
     """A ``FileSet`` of real folders, given by tree id. A missing folder is an empty tree."""
 
     def __init__(self, spark: SparkSession, roots: Mapping[int, str], block_bytes: int = 2 * 2**20):
-        entries = [(tree_id, _as_uri(root), "", None, True) for tree_id, root in roots.items()]
+        entries = [(tree_id, as_uri(root), "", None, True) for tree_id, root in roots.items()]
         self._roots = small_table(spark, entries, _ENTRY)
         self._block_bytes = block_bytes
 
