@@ -36,6 +36,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop.Path(self._location, name)
 
+    def qualified_path(self) -> str:
+        """Return the path with the scheme and host that the session gives it."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Tell whether the folder is there."""
         return self._files.exists(self._location)
