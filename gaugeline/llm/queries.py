@@ -1,12 +1,29 @@
 """Ready-made corpus jobs. Each takes a session and the folder that holds its Parquet tables."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm import decontamination, line_dedup, quality, sharding
+from gaugeline.llm import (
+    decontamination,
+    line_dedup,
+    pii,
+    quality,
+    segmentation,
+    sharding,
+    simhash,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
+from gaugeline.llm.lattice import Vocabulary
+from gaugeline.llm.pii_surrogates import surrogate_examples
 from gaugeline.sources.tables import load_table
+from gaugeline.storage import new_folder
 
 SHARDS = 24
+HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +69,66 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
             "objections",
         )
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, storing repeated payloads once, and report what reading them back gives."""
+    archive = warc.Archive(spark, new_folder(spark, "warc"))
+    archive.write(warc.warc_records(load_table(spark, data_dir, "pages")))
+    return archive.audit()
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash and the least id it reaches in steps of at most three bits."""
+    return simhash.near_duplicate_groups(load_table(spark, data_dir, "documents")).selectExpr(
+        "doc_key.doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id", "group_size"
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the labelled documents, leaving out the fifth that is held out for testing."""
+    labels = load_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return toxicity.fit_toxicity(load_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, with the offending spans and whether its label was held out."""
+    scores = toxicity.score_toxicity(load_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select("doc_key.doc_id", "score", "spans").selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "CAST(score >= 0.5 AS INT) AS predicted", "spans"
+    )
+
+
+def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """Load the model of 32,000 pieces from ``tokenizer_dir``, or else from the folder in TOKENIZER_DIR."""
+    return Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document in two distinct sampled ways, and check that both decode to its text."""
+    return segmentation.sample_segmentations(load_table(spark, data_dir, "documents"), default_vocabulary())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all bytes in 200-byte strings that occur twice, and sum up what each document loses and keeps."""
+    return suffix_dedup.remove_repeats(load_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's spans of personal data, and count and digest the base ones."""
+    model = pii.fit_span_model(surrogate_examples(spark))
+    base = "filter(spans, span -> span.is_base)"
+    listing = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    counts = (
+        f"CAST(size(filter({base}, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    )
+    return pii.find_personal_data(load_table(spark, data_dir, "documents"), model).selectExpr(
+        "doc_id", *counts, f"sha2({listing(base)}, 256) AS base_sha256", f"{listing('spans')} AS spans"
+    )
