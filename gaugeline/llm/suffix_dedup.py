@@ -55,10 +55,14 @@ def _fragment_batches(min_bytes: int, choices: int, batches: Iterator[pa.RecordB
         texts = batch["data"].to_pylist()
         data, offsets = b"".join(texts), offsets_of(list(map(len, texts)))
         hasher.load(np.frombuffer(data, np.uint8))
-        anchors = _window_minima(hasher(slice(len(data) - gram + 1), slice(gram, None)), choices)
+        hashes = hasher(slice(len(data) - gram + 1), slice(gram, None))
+        anchors = _window_minima(hashes, choices)
 
         limits = offsets[1:] - min_bytes + 1
-        cuts = np.sort(np.concatenate([run_starts(anchors), offsets[:-1], limits]))
+        cuts = np.concatenate([run_starts(anchors), offsets[:-1], limits])
+        # Windows of one fragment can be equal only if its anchor recurs. A cut there makes it a shared one.
+        recurs = np.append(np.flatnonzero(hashes[choices:] == anchors[:-1]) + 1, len(anchors))
+        cuts = np.union1d(cuts, recurs[np.searchsorted(recurs[:-1], cuts, "right")])
         rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
         parts = np.where(cuts[:-1] < limits[rows], -(-np.diff(cuts) // choices), 0)
         runs = np.repeat(np.arange(len(parts)), parts)
