@@ -27,7 +27,7 @@ _TIER_RATIO = 256
 # A group too large for any shard is cut into pieces of this share of one, which leaves room to even out.
 _PIECE_SHARE = 0.25
 # Groups of more than this share of a lane's bin are placed before all others.
-_BULKY_SHARE = 0.02
+_BULKY_SHARE = 0.25
 _STRIPE_ROWS = 64
 _PLACED = """tier int, lane bigint, first bigint, n_bytes bigint, n_tokens bigint, n_rows bigint,
     shard int, lane_slot bigint"""
