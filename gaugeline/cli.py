@@ -16,6 +16,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("input_dir", help="searched at any depth for the readings file")
     parser.add_argument("results_dir", help="receives three CSV tables and manifest.json")
     parser.add_argument("--export", action="store_true", help="read all CSV files as parts of one table")
+    parser.add_argument(
+        "--layout", action="append", default=[], help="a time layout to try first, such as 'DD.MM.YYYY hh:mm'"
+    )
     for name in PARAMETER_NAMES:
         parser.add_argument(f"--{name}", nargs="?", const="", help=f"default: {getattr(DEFAULTS, name)!r}")
     return parser
@@ -30,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         logger.warning("ignoring unknown arguments: %s", " ".join(ignored))
     analyze = analyze_export if given.export else analyze_folder
     sent = {name: getattr(given, name) for name in PARAMETER_NAMES}
-    run = analyze(build_session(), given.input_dir, given.results_dir, **sent)
+    run = analyze(build_session(), given.input_dir, given.results_dir, given.layout, **sent)
 
     facts = run.facts.first()
     for warning in facts["parameter_warnings"]:

@@ -1,100 +1,90 @@
-"""Reading the JSON manifests that earlier processing steps left.
+"""Scrubbing JSON text, and decoding the rare text that Spark's parser refuses.
 
-Spark's JSON functions refuse or alter what these files hold (bare ``NaN``, repeated keys, very long
-integers) and overlook trailing text, so each manifest goes through Python's decoder instead.
+Spark refuses repeated keys, very long numbers and nesting beyond 1,000 levels, which are all valid JSON.
+The decoder here has no such limits and does not recurse.
 """
 
 import json
 import math
-import sys
-from collections.abc import Iterator
+import re
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+_REAL = rf"{_INTEGER}(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity"
+_TOKEN = re.compile(rf"(?P<s>{_STRING})|(?P<r>{_REAL})|(?P<v>{_INTEGER}|true|false|null)|[][{{}}:,]|(?P<x>[^ \t\r\n])")
+_STARTS_VALUE = "srv[{"
 
-_VERDICT = "status string, n_replaced bigint, step string, contents string"
-_STEPS = "array<struct<link string, depth int, path string, step string, is_origin boolean>>"
+# A number needs a three-digit exponent or over 200 digits to overflow.
+_MAY_BE_NON_FINITE = r"NaN|Infinity|[0-9](?:[eE]\+?[0-9]{3}|[0-9]{200})"
+_STRING_WORD_OR_REST = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\w]++|[^"\-+.\w]++'
 
 
-def _null_non_finite(manifest: dict) -> int:
-    """Replace non-finite numbers at any depth with null, in place, and count them."""
-    replaced, containers = 0, [manifest]
-    while containers:
-        container = containers.pop()
-        for key, value in container.items() if isinstance(container, dict) else enumerate(container):
-            if isinstance(value, dict | list):
-                containers.append(value)
-            elif isinstance(value, float) and not math.isfinite(value):
-                container[key] = None
-                replaced += 1
-    return replaced
-
-
-def _string_at(node: dict, key: str) -> str | None:
-    """Return a value if it is a string. JSON can spell half a surrogate pair; Spark cannot hold it."""
-    value = node.get(key)
-    return value.encode(errors="replace").decode() if isinstance(value, str) else None
-
-
-def _decode(text: str | None) -> tuple[dict | None, str | None]:
-    """Return the object that the text holds, or else why it holds none."""
-    sys.set_int_max_str_digits(0)
-    try:
-        value = json.loads(text or "")
-    except (ValueError, RecursionError):
-        return None, "malformed"
-    return (value, None) if isinstance(value, dict) else (None, "not_object")
-
-
-def _verdict(text: str | None) -> tuple:
-    manifest, fault = _decode(text)
-    if fault:
-        return fault, None, None, None
-    replaced = _null_non_finite(manifest)
-    try:
-        contents = json.dumps(manifest, allow_nan=False)
-    except RecursionError:
-        return "malformed", None, None, None
-    return "scrubbed" if replaced else "kept", replaced, _string_at(manifest, "step"), contents
-
-
-def _steps(text: str | None, own_path: str) -> Iterator[tuple]:
-    manifest, fault = _decode(text)
-    pending = [] if fault else [("0", 0, own_path, manifest)]
-    while pending:
-        link, depth, path, node = pending.pop()
-        upstream = node.get("upstream_manifests")
-        children = [
-            (f"{link}.{index}", depth + 1, _string_at(entry, "path"), entry["contents"])
-            for index, entry in enumerate(upstream if isinstance(upstream, list) else [])
-            if isinstance(entry, dict) and isinstance(entry.get("contents"), dict)
-        ]
-        yield link, depth, path, _string_at(node, "step"), not children
-        pending.extend(children)
+def finite_parts(text: str) -> str:
+    """Return JSON text as an array of consecutive parts, in which each non-finite number is null."""
+    is_non_finite = rf"part RLIKE r'^(?:{_REAL})\z' AND NOT abs(try_cast(part AS double)) < double('inf')"
+    parts = f"regexp_extract_all({text}, r'{_STRING_WORD_OR_REST}', 0)"
+    scrubbed = f"transform({parts}, part -> IF({is_non_finite}, NULL, part))"
+    return f"IF({text} RLIKE r'{_MAY_BE_NON_FINITE}', {scrubbed}, array(coalesce({text}, '')))"
 
 
-def scrub_manifest(text: Column | str) -> Column:
-    """Make a manifest strict JSON; return ``status``, ``n_replaced``, ``step`` and ``contents``.
+def parse_whole(text: str) -> str:
+    """Return an array that holds the text's value as a variant, or null if Spark refuses any of the text.
 
-    The status is ``kept``, ``scrubbed`` if numbers were replaced, ``not_object`` or ``malformed``.
+    Spark ignores what follows a value. So the value is followed by a mark that the text cannot hold itself.
     """
-
-    @F.pandas_udf(_VERDICT)
-    def scrub(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_verdict, texts), columns=["status", "n_replaced", "step", "contents"])
-
-    return scrub(text)
+    marked = f"""try_cast(try_parse_json(concat('[', {text}, ',"', md5({text}), '"]')) AS array<variant>)"""
+    is_whole = f"size(pair) = 2 AND try_cast(get(pair, 1) AS string) = md5({text})"
+    return f"get(filter(array({marked}), pair -> {is_whole}), 0)"
 
 
-def manifest_steps(text: Column | str, path: Column | str) -> Column:
-    """List a manifest and all that are nested under its ``upstream_manifests``, to any depth.
+def decode(text: str) -> dict | list | str | None:
+    """Decode JSON whose scalars stay as they are spelled, but for non-finite numbers, which become None.
 
-    A step's ``link`` is its route from the top, such as ``0.2.1``; ``is_origin`` marks the leaves.
+    Of repeated keys the last counts. Raises ``ValueError`` unless the text is exactly one value.
     """
-
-    @F.pandas_udf(_STEPS)
-    def unfold(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([list(_steps(*manifest)) for manifest in zip(texts, paths, strict=True)])
-
-    return unfold(text, path)
+    containers, allowed, key, expects_key = [[]], _STARTS_VALUE, None, False
+    for token in _TOKEN.finditer(text):
+        kind, parent = token.lastgroup or token[0], containers[-1]
+        if kind not in allowed:
+            raise ValueError(f"unexpected text at offset {token.start()}")
+        if kind in ":,":
+            expects_key = kind == "," and isinstance(parent, dict)
+            allowed = "s" if expects_key else _STARTS_VALUE
+            continue
+        if kind == "s" and expects_key:
+            key, allowed = json.loads(token[0]), ":"
+            continue
+        if kind in "]}":
+            containers.pop()
+        else:
+            is_finite = kind != "r" or math.isfinite(float(token[0]))
+            value = {"[": [], "{": {}}.get(kind, token[0] if is_finite else None)
+            if isinstance(parent, dict):
+                parent[key] = value
+            else:
+                parent.append(value)
+            if kind in "[{":
+                containers.append(value)
+                expects_key = kind == "{"
+                allowed = "s}" if expects_key else f"{_STARTS_VALUE}]"
+                continue
+        allowed = "" if len(containers) == 1 else ",}" if isinstance(containers[-1], dict) else ",]"
+    if allowed:
+        raise ValueError("the text ends too early")
+    return containers[0][0]
+
+
+def encode(value: dict | list | str | None) -> tuple[str, int]:
+    """Return the strict JSON of a result of ``decode``, and how many non-finite numbers became null."""
+    parts, pending = [], [value]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, dict):
+            members = [part for key, member in item.items() for part in (",", f"{json.dumps(key)}:", member)]
+            pending += ["}", *members[:0:-1], "{"]
+        elif isinstance(item, list):
+            members = [part for member in item for part in (",", member)]
+            pending += ["]", *members[:0:-1], "["]
+        else:
+            parts.append(item)
+    return "".join(part or "null" for part in parts), parts.count(None)

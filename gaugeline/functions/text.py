@@ -17,6 +17,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Quote any text as a string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def last_bytes(text: str, count: int | str) -> str:
     """Return a text's ending, to be matched against ASCII. ``right`` would walk all characters twice."""
     return f"string(substr(binary({text}), -({count})))"

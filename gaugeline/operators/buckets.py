@@ -34,8 +34,17 @@ def bucket_start(interval: str | None = None) -> Column:
     """Return the start of the bucket of ``timestamp``; by default the row's ``resample_interval``."""
     if interval:
         return F.expr(period_start("timestamp", INTERVAL_HOURS[interval]))
+    return F.expr(period_start("timestamp", _interval_hours()))
+
+
+def _interval_hours() -> str:
     widths = " ".join(f"WHEN '{name}' THEN {width}" for name, width in INTERVAL_HOURS.items())
-    return F.expr(period_start("timestamp", f"CASE resample_interval {widths} END"))
+    return f"CASE resample_interval {widths} END"
+
+
+def interval_length() -> str:
+    """Return SQL for the length of the row's ``resample_interval``."""
+    return f"{hours(1)} * {_interval_hours()}"
 
 
 def reading_statistics() -> list[Column]:

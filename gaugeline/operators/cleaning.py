@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import time_text
+from gaugeline.functions.layouts import first_fitting_layout
 from gaugeline.functions.numbers import finite_or_null, is_finite, to_double
 from gaugeline.functions.text import ASCII_WHITE_SPACE, identifier, is_missing_id, labelled_id, strip
 from gaugeline.functions.timeline import from_epoch_micros, is_plausible
@@ -83,6 +84,25 @@ def with_parsed_time(raw: DataFrame, is_epoch: str | None = None) -> DataFrame:
     )
 
 
+def with_declared_layouts(parsed: DataFrame, layouts: Sequence[str]) -> DataFrame:
+    """Let the first of ``layouts`` that reads ``time_text`` overrule ``parsed_time``.
+
+    Adds its ``layout_no`` from 1, and ``time_change``: ``recovered`` if the time is plausible only now,
+    ``moved`` if it was another plausible time before, and otherwise ``same``.
+    """
+    return (
+        compute_once(parsed.selectExpr("*", f"{first_fitting_layout('time_text', layouts)} AS declared"), "declared")
+        .selectExpr(
+            "* EXCEPT (declared, parsed_time)",
+            "declared.layout_no",
+            "coalesce(declared.time, parsed_time) AS parsed_time",
+            f"""CASE WHEN {is_plausible("declared.time")} IS NOT TRUE OR declared.time = parsed_time THEN 'same'
+                     WHEN {is_plausible("parsed_time")} THEN 'moved'
+                     ELSE 'recovered' END AS time_change""",
+        )
+    )
+
+
 def with_time_status(parsed: DataFrame) -> DataFrame:
     """Add ``timestamp``, null unless plausible, and ``time_status``, which says why."""
     return parsed.selectExpr(
@@ -111,13 +131,15 @@ def with_reading_status(parsed: DataFrame) -> DataFrame:
     )
 
 
-def judge_rows(raw: DataFrame, is_epoch: str | None = None) -> DataFrame:
+def judge_rows(raw: DataFrame, is_epoch: str | None = None, layouts: Sequence[str] = ()) -> DataFrame:
     """Parse every raw row and record its faults, dropping nothing.
 
     Adds the typed reading columns, both statuses, ``is_relabelled`` and ``is_usable``.
     """
     parsed = with_parsed_number(with_parsed_time(raw, is_epoch))
     parsed = compute_once(parsed, "parsed_time", "parsed_number")
+    if layouts:
+        parsed = with_declared_layouts(parsed, layouts)
     return (
         with_reading_status(with_time_status(parsed))
         .selectExpr("*", f"{strip('raw_instrument_id')} AS id_text")

@@ -20,6 +20,7 @@ from gaugeline.operators.joins import attach
 MOMENTS_SCHEMA = """mean double, min double, max double, n bigint,
     first_timestamp timestamp_ntz, last_timestamp timestamp_ntz,
     mean_days double, ss_time double, ss_cross double, ss_reading double"""
+MOMENT_COLUMNS = tuple(field.split()[0] for field in MOMENTS_SCHEMA.split(","))
 
 # A series without a time axis, and the explanation of its blank statistics.
 IS_DEGENERATE = "first_timestamp = last_timestamp"
@@ -29,8 +30,10 @@ DEGENERATE_COLUMNS = (
 )
 
 
-def period_moments(readings: DataFrame, start: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Return the moments per series and period; ``timestamp`` becomes the period's ``start``."""
+def period_moments(
+    readings: DataFrame, start: Column, by: Sequence[str] = (), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Return the moments and ``extra`` aggregates per series and period, named by its ``start``."""
     moments = (
         "min(timestamp) AS first_timestamp",
         "max(timestamp) AS last_timestamp",
@@ -43,7 +46,7 @@ def period_moments(readings: DataFrame, start: Column, by: Sequence[str] = ()) -
         readings.withColumn("period", start)
         .withColumn("days", F.expr(days_between("period", "timestamp")))
         .groupBy(*by, "instrument_id", "period")
-        .agg(*reading_statistics(), *map(F.expr, moments))
+        .agg(*reading_statistics(), *map(F.expr, moments), *extra)
         .withColumnRenamed("period", "timestamp")
     )
 

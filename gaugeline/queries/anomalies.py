@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators import anomalies, buckets, refinement, scoring, sketches
 from gaugeline.operators.anomalies import ANOMALY_COLUMNS
 from gaugeline.operators.buckets import BUCKET_KEYS, resample
+from gaugeline.operators.backtest import replay_nightly_runs
 from gaugeline.operators.cleaning import usable_readings
 from gaugeline.queries.inputs import feed, scored_feed
 from gaugeline.sources.tables import load_table
@@ -89,6 +90,11 @@ def anomaly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.readings_behind(report, feed(spark, data_dir))
 
 
+def nightly_run_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each night's run, to show when every anomaly was first flagged and whether it was withdrawn."""
+    return replay_nightly_runs(feed(spark, data_dir, keep=["received_at"]))
+
+
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge successive flagged buckets, so that a disturbance and its echo read as one event."""
     return anomalies.merge_episodes(scored_feed(spark, data_dir))

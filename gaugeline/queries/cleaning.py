@@ -1,5 +1,7 @@
 """Parsing, cleaning and auditing the text rows of ``raw_readings``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators import cleaning, quality
@@ -7,6 +9,21 @@ from gaugeline.plans import loading
 from gaugeline.queries.inputs import raw_export
 from gaugeline.storage import new_folder
 
+# The time layouts that the gateways' owners declare, in the order in which they are tried.
+DECLARED_LAYOUTS = (
+    "DD.MM.YYYY hh:mm",
+    "DD-MM-YYYY hh:mm:ss",
+    "M/D/YY h:mm",
+    "YYYY-MM-DD h:mm AM",
+    "YYYY-MM-DD hh:mm:ss UTC",
+    "YYYYMMDDThhmmss",
+    "DD-Mon-YYYY",
+    "YYYY-MM-DDThh:mm+hh",
+    "seconds",
+    "milliseconds",
+    "nanoseconds",
+)
+
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put mixed timestamp text on one UTC timeline, telling unreadable from implausible values."""
@@ -19,6 +36,16 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.read_mixed_dates(raw_export(spark, data_dir), keep=["row_id"])
 
 
+def recover_declared_layouts(
+    spark: SparkSession, data_dir: str, layouts: Sequence[str] = DECLARED_LAYOUTS
+) -> DataFrame:
+    """Reread the times by declared layouts, recovering dropped rows and correcting wrong guesses."""
+    times = loading.reread_times(raw_export(spark, data_dir), layouts, new_folder(spark, "reread"), ["row_id"])
+    return times.selectExpr(
+        "row_id", "layout_no", "timestamp", "time_status AS status", "time_change AS change", "is_usable AS is_kept"
+    )
+
+
 def coerce_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn reading text into numbers, telling infinite values from junk and blanks."""
     parsed = cleaning.with_parsed_number(raw_export(spark, data_dir))

@@ -1,9 +1,8 @@
 """The manifests that earlier processing steps left behind."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugeline.functions.json_text import manifest_steps, scrub_manifest
+from gaugeline.operators.provenance import scrub, unfold
 from gaugeline.queries.inputs import input_trees
 from gaugeline.sources.inventory import upstream_manifests
 from gaugeline.sources.tables import load_table
@@ -11,9 +10,7 @@ from gaugeline.sources.tables import load_table
 
 def scrub_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the stored manifests strict JSON, and report those that cannot be used."""
-    manifests = load_table(spark, data_dir, "manifests")
-    judged = manifests.withColumn("verdict", scrub_manifest("manifest_text"))
-    return judged.select("manifest_id", "verdict.*")
+    return scrub(load_table(spark, data_dir, "manifests"), "manifest_text", ["manifest_id"])
 
 
 def upstream_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,5 +20,4 @@ def upstream_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provenance_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold each stored manifest into all the steps that led to its result."""
-    manifests = load_table(spark, data_dir, "manifests")
-    return manifests.select("manifest_id", F.inline(manifest_steps("manifest_text", "file_path")))
+    return unfold(load_table(spark, data_dir, "manifests"), "manifest_text", "file_path", ["manifest_id"])

@@ -3,8 +3,10 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeline.functions import csv_text
+from gaugeline.operators.joins import attach
 from gaugeline.storage import task_count
 
 FILE_KEYS = ("tree_id", "file_path")
@@ -46,6 +48,8 @@ class StoredFiles:
     def __init__(self, table: DataFrame, records_per_block: int = 4096):
         self._table = table
         self._records_per_block = records_per_block
+        # Cutting costs a pass over the text, which files of about one block are spared.
+        self._is_large = f"size_bytes > {64 * records_per_block:d}"
 
     def trees(self) -> DataFrame:
         return self._table.select("tree_id").distinct()
@@ -57,23 +61,35 @@ class StoredFiles:
         return self._table.where(condition).select(*FILE_KEYS, "file_bytes")
 
     def csv_blocks(self, wanted: DataFrame | None = None) -> DataFrame:
-        length = self._records_per_block
-        # Cutting costs a pass over the text, which files of about one block are spared.
-        is_large = f"size_bytes > {64 * length} AND header != ''"
-        pieces = f"IF({is_large}, {csv_text.runs_of_records('text', length)}, array(text))"
-        blocks = (
-            self._table.where(IS_CSV_FILE)
-            .selectExpr(
-                *FILE_KEYS,
-                "bigint(length(file_bytes)) AS size_bytes",
-                "try_validate_utf8(string(file_bytes)) AS decoded",
-            )
+        files = self._table.where(IS_CSV_FILE).selectExpr(
+            *FILE_KEYS, "file_bytes", "bigint(length(file_bytes)) AS size_bytes", "false AS is_inaccessible"
+        )
+        if wanted is not None:
+            others = ", ".join(name for name in wanted.columns if name not in BLOCK_KEYS)
+            by_block = F.expr(f"map_from_entries(collect_list((block_no, struct({others})))) AS wanted")
+            files = attach(files, wanted.groupBy(*FILE_KEYS).agg(by_block), FILE_KEYS, "inner")
+
+        def blocks_of(some: DataFrame) -> DataFrame:
+            blocks = self._cut(some)
+            if wanted is None:
+                return blocks
+            return blocks.selectExpr("* EXCEPT (wanted)", "inline(array_compact(array(wanted[block_no])))")
+
+        spark = self._table.sparkSession
+        # Files of one block stay in the task that scans them, unless that would leave cores idle.
+        if self._table.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+            return blocks_of(files).repartition(task_count(spark), *BLOCK_KEYS)
+        spread = blocks_of(files.where(self._is_large)).repartition(task_count(spark), *BLOCK_KEYS)
+        return blocks_of(files.where(f"NOT {self._is_large}")).unionByName(spread)
+
+    def _cut(self, files: DataFrame) -> DataFrame:
+        runs = csv_text.runs_of_records("text", self._records_per_block)
+        return (
+            files.selectExpr("* EXCEPT (file_bytes)", "try_validate_utf8(string(file_bytes)) AS decoded")
             .selectExpr("* EXCEPT (decoded)", f"{csv_text.without_byte_order_mark('decoded')} AS text")
             .selectExpr("*", f"{csv_text.first_record('text')} AS header")
-            .selectExpr("* EXCEPT (text)", f"posexplode({pieces}) AS (block_no, text)")
-            .repartition(task_count(self._table.sparkSession), *BLOCK_KEYS)
-            .selectExpr("*", "false AS is_inaccessible")
+            .selectExpr(
+                "* EXCEPT (text)",
+                f"posexplode(IF({self._is_large} AND header != '', {runs}, array(text))) AS (block_no, text)",
+            )
         )
-        if wanted is None:
-            return blocks
-        return blocks.join(wanted.hint("shuffle_hash"), list(BLOCK_KEYS))

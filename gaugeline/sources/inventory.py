@@ -1,14 +1,15 @@
 """Everything that a set of input trees holds: its files, their verdicts and their readings."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.json_text import scrub_manifest
 from gaugeline.operators.cleaning import RAW_COLUMNS, compute_once, judge_rows, kept_rows
 from gaugeline.operators.joins import salted_join
 from gaugeline.operators.overlap import compare_points
+from gaugeline.operators.provenance import scrub
 from gaugeline.sources import csv_files, selection
 from gaugeline.sources.csv_files import HOLDS_READINGS
 from gaugeline.sources.files import FILE_KEYS, IS_MANIFEST_FILE, FileSet
@@ -17,27 +18,35 @@ from gaugeline.storage import materialize
 
 def upstream_manifests(files: FileSet) -> DataFrame:
     """Return the manifests that earlier steps left in the trees, judged and made strict JSON."""
-    verdict = scrub_manifest(F.expr("try_validate_utf8(string(file_bytes))"))
-    judged = files.contents(IS_MANIFEST_FILE).withColumn("verdict", verdict)
-    return judged.select(*FILE_KEYS, "verdict.*")
+    texts = files.contents(IS_MANIFEST_FILE).selectExpr(*FILE_KEYS, "try_validate_utf8(string(file_bytes)) AS text")
+    return scrub(texts, "text", FILE_KEYS)
 
 
 class Inventory:
-    """Validates the files of a ``FileSet`` once, on first use, and answers questions about them."""
+    """Validates the files of a ``FileSet`` once, on first use, and answers questions about them.
 
-    def __init__(self, files: FileSet):
-        self.files = files
+    One file of each tree is chosen. With ``as_export``, its sound files are all chosen, as the parts of one
+    table. Each is still judged and read by its own header, so a bad part costs no other its rows.
+    """
+
+    def __init__(self, files: FileSet, as_export: bool = False):
+        self.files, self.as_export = files, as_export
 
     @cached_property
     def verdicts(self) -> DataFrame:
         """One row per CSV file from ``csv_files.census``, with its tree's choice and ``is_chosen``."""
         return csv_files.per_file(self._decided)
 
+    @cached_property
+    def sources(self) -> DataFrame:
+        """One row per tree that has a source, with how it was chosen and its ``n_rows``."""
+        about = ("max(source_file) AS source_file", "max(chosen_by) AS chosen_by", "sum(n_rows) AS n_rows")
+        return self.verdicts.where("is_chosen").groupBy("tree_id").agg(*map(F.expr, about))
+
     @cached_property
     def choices(self) -> DataFrame:
-        """One row per tree, with the file chosen as its source, if any."""
-        chosen = self.verdicts.where("is_chosen").select("tree_id", "source_file", "chosen_by", "n_rows")
-        return self.files.trees().join(chosen, "tree_id", "left")
+        """One row per tree, with the columns of ``sources`` if it has one."""
+        return self.files.trees().join(self.sources, "tree_id", "left")
 
     @cached_property
     def lineage(self) -> DataFrame:
@@ -49,10 +58,10 @@ class Inventory:
         blocks = self._census.where(HOLDS_READINGS)
         return csv_files.read_records(self.files, blocks.where("is_epoch") if only_epoch else blocks)
 
-    def chosen_rows(self, trees: DataFrame | None = None) -> DataFrame:
-        """Return the judged rows of the chosen file of every tree, or of those in ``trees``."""
+    def chosen_rows(self, trees: DataFrame | None = None, layouts: Sequence[str] = ()) -> DataFrame:
+        """Return the judged rows of the chosen files of every tree, or of those in ``trees``."""
         blocks = self._decided.where("is_chosen")
-        return self._judged(blocks if trees is None else blocks.join(trees, "tree_id", "left_semi"))
+        return self._judged(blocks if trees is None else salted_join(blocks, trees, ["tree_id"], "semi"), layouts)
 
     def compare_rivals(self) -> DataFrame:
         """Count the points that each passed-over file shares with, adds to or lacks from the source."""
@@ -67,9 +76,9 @@ class Inventory:
     @cached_property
     def _decided(self) -> DataFrame:
         choices = selection.choose_sources(csv_files.per_file(self._census)).drop("n_rows")
-        return materialize(selection.with_outcome(salted_join(self._census, choices, ["tree_id"])))
+        return materialize(selection.with_outcome(salted_join(self._census, choices, ["tree_id"]), self.as_export))
 
-    def _judged(self, blocks: DataFrame) -> DataFrame:
+    def _judged(self, blocks: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
         records = csv_files.read_records(self.files, blocks, keep=["is_epoch", "is_chosen"])
         # Splitting and parsing in one generated method would make it too long for the JVM to compile.
-        return judge_rows(compute_once(records, *RAW_COLUMNS), is_epoch="is_epoch")
+        return judge_rows(compute_once(records, *RAW_COLUMNS), "is_epoch", layouts)

@@ -72,18 +72,22 @@ def choose_sources(verdicts: DataFrame, trees: DataFrame | None = None) -> DataF
     return with_choice(entries.groupBy("tree_id").agg(*merged_standing()))
 
 
-def with_outcome(decided: DataFrame) -> DataFrame:
+def with_outcome(decided: DataFrame, as_export: bool = False) -> DataFrame:
     """Given verdicts with their tree's choice, add what the choice means for each file.
 
     A file that ``is_passed_over`` has a ``reason``, and ``is_qc_output`` if it is the expected sibling
     of a checked file rather than a rival. One that ``is_chosen`` lists its ``dropped_columns``.
+    ``as_export`` chooses every file that could have won, and the tree itself becomes the source.
     """
     is_sibling = "status = 'qc_output' AND NOT is_qc_source"
+    is_chosen = f"({HOLDS_READINGS} AND NOT ({is_sibling}))" if as_export else "(file_path <=> source_file)"
+    if as_export:
+        decided = decided.withColumns({"source_file": F.lit("."), "chosen_by": F.lit("export")})
     return decided.selectExpr(
         "* EXCEPT (written)",
-        "file_path <=> source_file AS is_chosen",
-        f"IF(file_path = source_file, {COLLIDING_COLUMNS}, array()) AS dropped_columns",
-        f"{HOLDS_READINGS} AND file_path != source_file AS is_passed_over",
+        f"{is_chosen} AS is_chosen",
+        f"IF({is_chosen}, {COLLIDING_COLUMNS}, array()) AS dropped_columns",
+        f"{HOLDS_READINGS} AND NOT {is_chosen} AS is_passed_over",
         f"{is_sibling} AS is_qc_output",
         f"""CASE WHEN {is_sibling} THEN 'it is quality-check output and still holds dropped rows'
                  WHEN chosen_by = 'largest' THEN concat(source_file, ' was preferred for its size')

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.numbers import finite_or_null, is_infinite, rounded
 from gaugeline.functions.text import identifier
 from gaugeline.functions.timeline import iso_text
-from gaugeline.storage import task_count
+from gaugeline.storage import Folder, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ def infinite_cells(table: DataFrame) -> DataFrame:
 def write_csv(table: DataFrame, results_dir: str, name: str) -> None:
     """Write ``table`` in its current order, with its header even if it has no rows."""
     plot_ready(table).write.options(**CSV_OPTIONS).csv(f"{results_dir}/{name}", mode="overwrite")
+    Folder(table.sparkSession, f"{results_dir}/{name}").name_parts_in_order()
 
 
 def export_csv(table: DataFrame, results_dir: str, name: str) -> dict[str, int]:

@@ -8,7 +8,8 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,8 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """Return the full paths below this folder that match ``pattern``, sorted."""
-        found = self._files.globStatus(self._child(pattern)) or []
+        own = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._hadoop.Path(own, pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
     def size_bytes(self) -> int:
@@ -72,6 +74,16 @@ class Folder:
             for number, part in enumerate(written):
                 self.move(part[0], f"part-{number:012d}{part[3]}")
 
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """Make a hidden child folder and give its name; remove it afterwards with what is left in it."""
+        name = f".draft-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield name
+        finally:
+            self._files.delete(self._child(name), True)
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""
         if self.exists():
@@ -96,6 +108,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     hadoop.FileContext.getFileContext(target.toUri(), settings).rename(draft, target, options)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small file."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = location.getFileSystem(spark._jsc.hadoopConfiguration()).open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that all executors share. Only a local session may go without one."""
     context = spark.sparkContext

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 from gaugeline.parameters import DEFAULTS, INTERVAL_HOURS, Parameters
 
+VERDICTS = ("reported", "cut", "below_threshold", "zero_mad", "warmup")
+
 
 class SeriesResult(NamedTuple):
     n: int
@@ -52,6 +54,20 @@ def scores(means: dict[datetime, float], window: int = 4) -> dict[datetime, floa
     }
 
 
+def bucket_verdicts(readings: Iterable[tuple], parameters: Parameters = DEFAULTS) -> dict[tuple, tuple]:
+    """Return one of ``VERDICTS`` and the score for every series and bucket start."""
+    verdicts = {}
+    for key, points in by_series(readings).items():
+        means = bucket_means(points, INTERVAL_HOURS[parameters.resample_interval])
+        scored = scores(means, parameters.rolling_window)
+        calm = "below_threshold" if any(scored.values()) else "zero_mad"
+        for start in means:
+            score = scored.get(start)
+            verdicts[key, start] = "warmup" if score is None else "cut" if abs(score) >= parameters.anomaly_z else calm, score
+    flagged = sorted((-abs(score), bucket) for bucket, (verdict, score) in verdicts.items() if verdict == "cut")
+    return verdicts | {bucket: ("reported", verdicts[bucket][1]) for _, bucket in flagged[: parameters.top_n_anomalies]}
+
+
 def analyze(readings: Iterable[tuple], parameters: Parameters = DEFAULTS) -> dict[str, SeriesResult]:
     series = by_series(readings)
     hours = INTERVAL_HOURS[parameters.resample_interval]

@@ -6,7 +6,10 @@ import pytest
 
 from gaugeline.queries import anomalies, cleaning, series
 from gaugeline.queries.inputs import input_trees
+from gaugeline.sources.files import StoredFiles
 from gaugeline.sources.inventory import Inventory
+from gaugeline.storage import materialize, small_table
+from tests.support import assert_same_rows
 
 # The JVM interprets methods with more bytecode than this instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -56,3 +59,19 @@ def test_the_code_that_splits_and_parses_files_is_short_enough_to_compile(spark,
     rows.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_unwanted_files_are_not_decoded_and_only_files_of_several_blocks_are_shuffled(spark):
+    n_files = 4 * spark.sparkContext.defaultParallelism
+    table = spark.range(n_files, numPartitions=n_files).selectExpr(
+        "id AS tree_id", "'a.csv' AS file_path", r"binary(repeat('reading\n', IF(id = 0, 100, 1))) AS file_bytes"
+    )
+    wanted = [(0, "a.csv", 3, "large"), (1, "a.csv", 0, "small")]
+    blocks = StoredFiles(materialize(table), records_per_block=2).csv_blocks(
+        small_table(spark, wanted, "tree_id bigint, file_path string, block_no int, note string")
+    )
+    assert_same_rows(blocks.select("tree_id", "file_path", "block_no", "note"), wanted)
+    in_place, shuffled = executed_plan(blocks).split("- Exchange ")
+    assert "<= 128" in in_place and "> 128" in shuffled
+    for branch in (in_place, shuffled):
+        assert branch.rindex("tryValidateUTF8String") < branch.index("BroadcastHashJoin")

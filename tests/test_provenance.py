@@ -1,10 +1,11 @@
 """Scrubbing and unfolding the manifests of earlier steps."""
 
-import json
+import random
 
-from pyspark.sql import functions as F
+import pytest
 
-from gaugeline.functions.json_text import manifest_steps
+from gaugeline.functions import json_text
+from gaugeline.operators import provenance as operators
 from gaugeline.queries import provenance
 from gaugeline.sources.inventory import upstream_manifests
 from gaugeline.storage import small_table
@@ -59,11 +60,33 @@ def test_provenance_chain(spark, data_dir):
     assert_same_rows(provenance.provenance_chain(spark, data_dir), expected)
 
 
-def test_a_deep_chain_is_unfolded_whole_and_skipped_entries_keep_their_index(spark):
-    node = {"step": 7}
-    for _ in range(400):
-        node = {"step": "qc", "upstream_manifests": ["junk", {"contents": []}, {"path": 1, "contents": node}]}
-    table = small_table(spark, [(json.dumps(node), "top")], "text string, path string")
-    steps = rows_of(table.select(F.inline(manifest_steps("text", "path"))).orderBy("depth"))
+@pytest.mark.parametrize("depth", [20, 5000])
+def test_a_deep_chain_is_unfolded_whole_and_skipped_entries_keep_their_index(spark, depth):
+    opening = '{"step":"qc","upstream_manifests":["junk",{"contents":[]},{"path":1,"contents":'
+    text = opening * depth + '{"step":7,"limit":NaN}' + "}]}" * depth
+    table = small_table(spark, [(text, "top")], "text string, file string")
+    assert rows_of(operators.scrub(table, "text")) == [("scrubbed", 1, "qc", text.replace("NaN", "null"))]
+    steps = rows_of(operators.unfold(table, "text", "file").orderBy("depth"))
     assert steps[:2] == [("0", 0, "top", "qc", False), ("0.2", 1, None, "qc", False)]
-    assert steps[400:] == [("0" + ".2" * 400, 400, None, None, True)]
+    assert steps[depth:] == [("0" + ".2" * depth, depth, None, None, True)]
+
+
+def test_ordinary_manifests_never_reach_python(spark):
+    texts = [(case[0].decode(),) for case in ODD_MANIFESTS[:9]]
+    refused = operators._parsed(small_table(spark, texts, "text string"), "text").select("refused").dropna()
+    assert rows_of(refused) == [('{"a": NaN, "a": 1}',)]
+
+
+@pytest.mark.parametrize("route", ["spark", "python"])
+def test_both_routes_judge_damaged_text_alike(spark, monkeypatch, route):
+    chance = random.Random(1)
+    sound = '{ "step" : "a\\"NaN" , "b" : [ -1.5e999 , NaN , { } , 10 , true ] , "c" : { "d" : null } }'.split()
+    damage = [*sound, "", "", "\\", '"', "-", "0", "e5", "\t", "\f", "Infinity", '"\\ud800"', '],"x"]', "/**/"]
+    texts = [None]
+    for _ in range(4000):
+        texts.append("".join(chance.choice(damage) if chance.random() < 0.04 else token for token in sound))
+    if route == "python":
+        monkeypatch.setattr(json_text, "parse_whole", lambda _: "CAST(NULL AS array<variant>)")
+    found = rows_of(operators.scrub(small_table(spark, list(zip(texts)), "text string"), "text", ["text"]))
+    for text, status, replaced, _, contents in found:
+        assert (status, replaced, contents and strict_json(contents)) == judge(text), text

@@ -5,9 +5,9 @@ import random
 import pytest
 
 from gaugeline.operators.cleaning import RAW_COLUMNS
+from gaugeline.plans.findings import file_findings
 from gaugeline.plans.loading import TreeStore
 from gaugeline.sources import csv_files
-from gaugeline.sources.exports import read_export
 from gaugeline.sources.folders import FolderFiles
 from gaugeline.sources.inventory import Inventory
 from tests.brute_force.files import Tree
@@ -111,24 +111,16 @@ def test_loading_a_tree_again_replaces_its_rows_and_leaves_others_alone(spark, t
     assert_same_rows(store.counts().drop("load_no"), [(1, 2, 2, 0), (2, 2, 1, 1), (3, 0, 0, 0)])
 
 
-@pytest.mark.parametrize("task_bytes", [2**30, 1], ids=["whole parts", "blocks"])
-def test_an_export_is_read_by_its_header(spark, tmp_path, task_bytes):
+def test_an_export_is_read_by_its_header(spark, tmp_path):
     header = b'\xef\xbb\xbfReading, Timestamp ,"instrument_id",reading\r\n'
     parts = {"1.csv": header + b'1,t,"a\n""b""",9\r\n \r\nN/A,u\r\n', "2.CSV": header + b"007,v,NULL,9"}
-    rows, fault = read_export(spark, write_tree(tmp_path, parts | {"notes.txt": b"x"}), task_bytes)
-    assert fault is None
+    files = FolderFiles(spark, {1: write_tree(tmp_path, parts | {"notes.txt": b"x"})})
+    rows = Inventory(files, as_export=True).chosen_rows()
     assert_same_rows(rows.select(*RAW_COLUMNS), [("t", 'a\n"b"', "1"), ("u", None, None), ("v", None, "007")])
 
 
-@pytest.mark.parametrize(
-    ("parts", "task_bytes", "fault"),
-    [
-        ({}, 100, "does not exist"),
-        ({"1.csv": b""}, 100, "no CSV header"),
-        ({"1.csv": b"reading\n1\n"}, 100, "lacks timestamp and instrument_id"),
-        ({"1.csv": b"reading\n1\n"}, 1, "lacks timestamp and instrument_id"),
-    ],
-)
-def test_an_unusable_export_is_empty_and_says_why(spark, tmp_path, parts, task_bytes, fault):
-    export = read_export(spark, write_tree(tmp_path / "export", parts), task_bytes)
-    assert export.rows.isEmpty() and fault in export.fault
+def test_a_message_names_every_file_concerned(spark):
+    names = [f"{number}-bad.csv" for number in range(1000, 1130)]
+    findings = file_findings(Inventory(stored_files(spark, {1: dict.fromkeys(names, b"")})))
+    (finding,) = findings.where("code = 'unreadable_file'").collect()
+    assert finding.n == 130 and all(name in finding.message for name in names)
