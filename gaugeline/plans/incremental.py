@@ -1,39 +1,47 @@
 """Keeping buckets and summaries current from weekly deliveries.
 
 A load is the readings whose ``received_at`` falls in one calendar week; pass only weeks that are
-over. Loads that are already applied are skipped unread, so running again changes nothing and a
-restart continues with the unfinished load.
+over. A load that comes again unchanged is skipped, so running again changes nothing and a restart
+continues with the unfinished load. One that has changed, or is older than an applied one, is refused.
 """
 
 from collections.abc import Callable, Iterator
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.timeline import instant, week_start
+from gaugeline.functions.timeline import week_start
 from gaugeline.operators import buckets, moments
 from gaugeline.operators.buckets import BUCKET_KEYS, BUCKET_SCHEMA
 from gaugeline.parameters import DEFAULTS, Parameters
+from gaugeline.sources.bucket_history import buckets_with_lead_in, first_touched
 from gaugeline.sources.sinks import write_parquet
 from gaugeline.sources.versioned import VersionedTable
-from gaugeline.storage import Folder, scratch_folder
+from gaugeline.storage import publish_text, read_text, scratch_folder
+
+# What a load is recognised by: its row count, and a checksum that no order of addition can change.
+_RECEIPT = "concat(sum(n), ' rows, checksum ', sum(bigint(hash(instrument_id, n, min + 0, max + 0))))"
 
 
 def _pending_loads(
-    readings: DataFrame, table: VersionedTable, summarise: Callable[[DataFrame], DataFrame]
+    readings: DataFrame, table: VersionedTable, receipts_dir: str, summarise: Callable[[DataFrame], DataFrame]
 ) -> Iterator[tuple[date, DataFrame]]:
-    """Summarise all loads that ``table`` lacks in one scan, then yield them in order."""
-    spark = readings.sparkSession
-    if applied := table.versions():
-        next_week = date.fromordinal(applied[-1]) + timedelta(weeks=1)
-        readings = readings.where(f"received_at >= {instant(next_week.isoformat())}")
+    """Summarise the given loads in one scan, check them all, then yield those that ``table`` lacks in order."""
+    spark, staged = readings.sparkSession, scratch_folder(readings.sparkSession)
     loads = summarise(readings.selectExpr("*", f"date({week_start('received_at')}) AS load_week"))
-    staged = Folder(spark, scratch_folder(spark))
-    loads.write.partitionBy("load_week").parquet(staged.path)
-    for path in staged.glob("load_week=*"):
-        load = spark.read.schema(loads.schema).option("basePath", staged.path).parquet(path)
-        yield date.fromisoformat(path.rpartition("=")[2]), load
+    loads.write.partitionBy("load_week").parquet(staged)
+    loads = spark.read.schema(loads.schema).parquet(staged)
+    receipts = dict(loads.groupBy("load_week").agg(F.expr(_RECEIPT)).collect())
+    applied = set(map(date.fromordinal, table.versions()))
+    for week, receipt in receipts.items():
+        if week not in applied and week < max(applied, default=week):
+            raise ValueError(f"the load of {week} ({receipt}) comes after that of {max(applied)} was applied")
+        if week in applied and (earlier := read_text(spark, f"{receipts_dir}/{week}")) != receipt:
+            raise ValueError(f"the load of {week} ({receipt}) is not the one that was applied ({earlier})")
+    for week in sorted(receipts.keys() - applied):
+        publish_text(spark, f"{receipts_dir}/{week}", receipts[week])
+        yield week, loads.where(F.col("load_week") == week)
 
 
 class BucketStore:
@@ -42,11 +50,11 @@ class BucketStore:
     def __init__(self, spark: SparkSession, folder: str, parameters: Parameters = DEFAULTS):
         schema = f"{BUCKET_SCHEMA}, rolling_mean double, n_loads bigint, last_load date"
         self.table = VersionedTable(spark, f"{folder}/buckets", schema, BUCKET_KEYS)
-        self._parameters = parameters
+        self._parameters, self._receipts = parameters, f"{folder}/bucket-receipts"
 
     def catch_up(self, readings: DataFrame) -> None:
-        """Apply every load in ``readings`` that is newer than the last one applied."""
-        for week, load in _pending_loads(readings, self.table, self._resample):
+        """Apply every load in ``readings`` that is not applied yet."""
+        for week, load in _pending_loads(readings, self.table, self._receipts, self._resample):
             self.table.update(week.toordinal(), self._changed_buckets(load))
 
     def _resample(self, readings: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ class BucketStore:
     def _changed_buckets(self, load: DataFrame) -> DataFrame:
         """Return the buckets that a load touches and those whose rolling mean covers one."""
         window = self._parameters.rolling_window
-        stored = self.table.read(matching=load.select("instrument_id").distinct())
+        stored = buckets_with_lead_in(self.table, first_touched(load), self._parameters)
         delivered = load.selectExpr("*", "1L AS n_loads", "load_week AS last_load")
         history = ("sum(n_loads) AS n_loads", "max(last_load) AS last_load", "count(load_week) AS new")
         merged = (
@@ -80,9 +88,9 @@ class SummaryStore:
         self.table = VersionedTable(spark, f"{folder}/moments", schema, ["instrument_id"])
 
     def catch_up(self, readings: DataFrame) -> None:
-        """Apply every load in ``readings`` that is newer than the last one applied."""
+        """Apply every load in ``readings`` that is not applied yet."""
         about_load = ("max(load_week) AS load_week", "sum(nvl2(load_week, n, 0)) AS n_new")
-        for week, load in _pending_loads(readings, self.table, self._moments):
+        for week, load in _pending_loads(readings, self.table, f"{self._folder}/moment-receipts", self._moments):
             stored = self.table.read(matching=load.select("instrument_id"))
             merged = moments.merge_moments(
                 load.unionByName(stored, allowMissingColumns=True),

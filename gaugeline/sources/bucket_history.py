@@ -1,0 +1,35 @@
+"""Reading just enough of a stored table of buckets to smooth the ones that changed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugeline.functions.timeline import hours
+from gaugeline.parameters import INTERVAL_HOURS, Parameters
+from gaugeline.sources.versioned import VersionedTable
+from gaugeline.storage import materialize
+
+# How many periods are searched per bucket needed, before a series counts as having had an outage.
+_PERIODS_PER_BUCKET = 4
+
+
+def first_touched(rows: DataFrame) -> DataFrame:
+    """Return each series of ``rows`` with its earliest ``timestamp`` as ``since``."""
+    return materialize(rows.groupBy("instrument_id").agg(F.min("timestamp").alias("since")))
+
+
+def buckets_with_lead_in(table: VersionedTable, touched: DataFrame, parameters: Parameters) -> DataFrame:
+    """Return each touched series' buckets from ``since`` on, and the earlier ones that they are smoothed with.
+
+    A rolling mean reaches across gaps. So where the recent past has too few buckets, the series is read whole.
+    """
+    needed = parameters.rolling_window - 1
+    margin = hours(_PERIODS_PER_BUCKET * needed * INTERVAL_HOURS[parameters.resample_interval])
+    recent = table.read(matching=touched.withColumn("since", F.expr(f"since - {margin}")))
+    sparse = materialize(
+        touched.join(recent, "instrument_id", "left")
+        .groupBy("instrument_id")
+        .agg(F.expr("count_if(timestamp < since) AS n_earlier"))
+        .where(f"n_earlier < {needed}")
+        .select("instrument_id")
+    )
+    return recent.join(sparse, "instrument_id", "left_anti").unionByName(table.read(matching=sparse))

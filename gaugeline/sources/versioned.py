@@ -3,18 +3,27 @@
 An update is a new folder that holds only what changed, so its cost does not grow with the table and
 readers never see it half-written. Every 16th update folds in the 15 before it, every 256th the 255
 before it, and so on, which keeps the number of folders that a reader merges small.
+
+Files are sorted by a hash slot of the first key, then by the keys. A reader that names a few keys and a
+time has both pushed down to Parquet's statistics, and so reads only the pages that can hold them.
 """
 
 import re
 from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeline.functions.timeline import instant
 from gaugeline.storage import Folder, small_table
 
+_SLOTS = 4096
+# Parquet tests every page against every range, so neighbouring slots are merged beyond this many.
+_MOST_RANGES = 64
+
 
 class _Segment(NamedTuple):
     last: int
@@ -49,7 +58,10 @@ class VersionedTable:
         return [segment.last for segment in self._segments()]
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Return the rows, as they were ``before`` an update and only those ``matching`` some keys."""
+        """Return the rows, as they were ``before`` an update and only those ``matching`` some keys.
+
+        ``matching`` has the first key. If the second key is a time, it may also say ``since`` when.
+        """
         segments = [each for each in self._segments() if before is None or each.last < before]
         return self._combined(segments, matching).where("NOT _is_cleared").select(*self._columns)
 
@@ -75,6 +87,8 @@ class VersionedTable:
             changes = self._resolve(changes.unionByName(self._combined(folded)))
         first = folded[0].first if folded else version
         added = _Segment(version, first, f"{self._folder.path}/updates-{first}-{version}")
+        if self._keys:
+            changes = changes.withColumn("_slot", self._slot()).sortWithinPartitions("_slot", *self._keys)
         marked = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(added.path, mode="overwrite")
         self._written = [*segments, added]
@@ -97,10 +111,27 @@ class VersionedTable:
                 current.append(segment)
         if not current:
             return small_table(self._spark, [], self._stored_schema)
-        stored = self._spark.read.schema(self._stored_schema).parquet(*(each.path for each in current))
+        stored = self._spark.read.schema(f"{self._stored_schema}, _slot int").parquet(*(each.path for each in current))
         if matching is not None:
-            stored = stored.join(matching, matching.columns, "left_semi")
-        return self._resolve(stored) if len(current) > 1 else stored
+            stored = self._matching(stored, matching)
+        return self._resolve(stored.drop("_slot")) if len(current) > 1 else stored.drop("_slot")
+
+    def _slot(self) -> Column:
+        return F.pmod(F.hash(self._keys[0]), F.lit(_SLOTS))
+
+    def _matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        key, time = self._keys[0], self._keys[1] if "since" in wanted.columns else None
+        earliest = F.min("since" if time else F.lit(0))
+        slots = sorted(wanted.groupBy(self._slot().alias("slot")).agg(earliest.alias("since")).collect())
+        width = 1 if len(slots) <= _MOST_RANGES else _SLOTS // _MOST_RANGES
+        ranges = []
+        for _, neighbours in groupby(slots, lambda row: row.slot // width):
+            numbers, starts = zip(*neighbours)
+            is_recent = f" AND {time} >= {instant(min(starts).isoformat())}" if time else ""
+            ranges.append(f"_slot >= {numbers[0]} AND _slot <= {numbers[-1]}{is_recent}")
+        is_wanted = f"{key} = wanted_key" + (f" AND {time} >= since" if time else "")
+        pages = stored.where(" OR ".join(ranges) or "false")
+        return pages.join(wanted.withColumnRenamed(key, "wanted_key"), F.expr(is_wanted), "left_semi")
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         if self._merge:

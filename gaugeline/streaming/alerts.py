@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from gaugeline.functions.timeline import instant
 from gaugeline.operators import scoring
 from gaugeline.operators.anomalies import flagged_buckets, top_anomalies
-from gaugeline.operators.buckets import resample
+from gaugeline.operators.buckets import BUCKET_KEYS, bucket_start, resample
 from gaugeline.operators.cleaning import usable_readings
 from gaugeline.parameters import DEFAULTS, Parameters
+from gaugeline.sources.bucket_history import buckets_with_lead_in, first_touched
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.streaming.coverage import bucket_table
 from gaugeline.streaming.job import UpdatingJob
@@ -62,8 +63,8 @@ class FixedScaleAlerts(UpdatingJob):
         super().__init__(folder)
         self._since, self._parameters = since, parameters
         self._buckets = bucket_table(spark, folder)
-        self._scales = VersionedTable(spark, f"{folder}/scales", self._SCALES, keys=())
-        self._alerts = VersionedTable(spark, f"{folder}/alerts", self._ALERTS, ["instrument_id"])
+        self._scales = VersionedTable(spark, f"{folder}/scales", self._SCALES, ["instrument_id"])
+        self._alerts = VersionedTable(spark, f"{folder}/alerts", self._ALERTS, BUCKET_KEYS)
 
     def load_history(self, history: DataFrame) -> None:
         """Store the history's buckets and scales, unless an earlier start already did."""
@@ -82,14 +83,15 @@ class FixedScaleAlerts(UpdatingJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         settings = self._parameters
         self._buckets.update(self._HISTORY + 1 + batch_id, resample(batch, settings.resample_interval))
-        touched = batch.select("instrument_id").distinct()
+        touched = first_touched(batch.withColumn("timestamp", bucket_start(settings.resample_interval)))
         scored = (
-            scoring.with_residual(self._buckets.read(matching=touched), settings.rolling_window)
-            .where(f"NOT is_warmup AND timestamp >= {instant(self._since)}")
-            .join(self._scales.read(), "instrument_id")
+            scoring.with_residual(buckets_with_lead_in(self._buckets, touched, settings), settings.rolling_window)
+            .join(self._scales.read(matching=touched.drop("since")).join(touched, "instrument_id"), "instrument_id")
+            .where(f"NOT is_warmup AND timestamp >= greatest(since, {instant(self._since)})")
             .withColumn("robust_z", F.expr(scoring.robust_z()))
         )
-        self._alerts.update(batch_id, flagged_buckets(scored, settings.anomaly_z), cleared=touched)
+        revised = self._alerts.read(before=batch_id, matching=touched).select(*BUCKET_KEYS)
+        self._alerts.update(batch_id, flagged_buckets(scored, settings.anomaly_z), cleared=revised)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -9,6 +9,7 @@ from gaugeline.operators import buckets
 from gaugeline.operators.buckets import BUCKET_KEYS, BUCKET_SCHEMA
 from gaugeline.operators.cleaning import usable_readings
 from gaugeline.parameters import INTERVAL_HOURS
+from gaugeline.sources.bucket_history import first_touched
 from gaugeline.sources.sinks import write_parquet
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.streaming.job import UpdatingJob, store_changed_rows
@@ -93,11 +94,12 @@ class CoverageSessions(UpdatingJob):
 
     _SCHEMA = """instrument_id string, first_timestamp timestamp_ntz, last_timestamp timestamp_ntz,
         n bigint, mean double, min double, max double"""
+    _KEYS = ("instrument_id", "last_timestamp")
     _EXTENT = ("min(first_timestamp) AS first_timestamp", "max(last_timestamp) AS last_timestamp")
 
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 12):
         super().__init__(folder)
-        self._sessions = VersionedTable(spark, f"{folder}/sessions", self._SCHEMA, ["instrument_id"])
+        self._sessions = VersionedTable(spark, f"{folder}/sessions", self._SCHEMA, self._KEYS)
         self._gap_hours = gap_hours
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -115,9 +117,9 @@ class CoverageSessions(UpdatingJob):
             .agg(*map(F.expr, self._EXTENT), *buckets.reading_statistics())
             .drop("period")
         )
-        touched = batch.select("instrument_id").distinct()
-        stored = self._sessions.read(before=batch_id, matching=touched)
-        self._sessions.update(batch_id, self._join_up(fragments.unionByName(stored)))
+        within_reach = first_touched(batch).withColumn("since", F.expr(f"since - {hours(self._gap_hours)}"))
+        stored = self._sessions.read(before=batch_id, matching=within_reach)
+        self._sessions.update(batch_id, self._join_up(fragments.unionByName(stored)), stored.select(*self._KEYS))
 
     def result(self) -> DataFrame:
         return self._sessions.read().drop("min", "max")

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeline.functions.time_text import DOUBTFUL_SHAPES
-from gaugeline.functions.timeline import epoch_micros, from_epoch_micros, instant
+from gaugeline.functions.timeline import period_start
 from gaugeline.operators import quality
 from gaugeline.operators.cleaning import QUARANTINE_COLUMNS, READING_COLUMNS, judge_rows, raw_rows
 from gaugeline.sources import csv_files, selection
 from gaugeline.sources.files import StoredFiles
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.storage import Folder
-from gaugeline.streaming.job import StreamJob, UpdatingJob, store_changed_rows
+from gaugeline.streaming.job import StreamJob, UpdatingJob
 
 
 class CleanIngest(StreamJob):
@@ -60,36 +60,25 @@ class CleanIngest(StreamJob):
 class QualityMonitor(UpdatingJob):
     """Counts dropped, relabelled and guessed rows per hour of arrival.
 
-    Tasks count their own rows, so the state is one row per open hour. An hour is released once arrivals
-    are ``disorder`` past it; its counts stay stored.
+    Each micro-batch adds its own counts to the stored ones, so no row is too late to be counted.
     """
 
     _COUNTS = {
         name: condition for name, condition in quality.ROW_COUNTS.items() if name != "rows_literal_unknown"
     } | {"rows_ambiguous_timestamp": f"shape IN {DOUBTFUL_SHAPES}"}
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 day"):
-        super().__init__(folder, state_partitions=1)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
         schema = ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in self._COUNTS)])
-        self._hours = VersionedTable(spark, f"{folder}/hours", schema, ["hour_start"])
-        self._disorder = disorder
+        self._hours = VersionedTable(spark, f"{folder}/hours", schema, ["hour_start"], quality.sums_of(self._COUNTS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A watermark needs a timestamp with a zone, and starts out past everything before 1970. So it
-        # runs on a clock that counts from the earliest possible arrival.
-        earliest = epoch_micros(instant("0001-01-01"))
-        arrival = F.expr(f"timestamp_micros({epoch_micros('received_at')} - {earliest})")
-        return (
-            quality.with_shape(judge_rows(raw_rows(stream)))
-            .withColumn("arrival", arrival)
-            .withWatermark("arrival", self._disorder)
-            .groupBy(F.window("arrival", "1 hour"))
-            .agg(*quality.counts_of(self._COUNTS))
-            .withColumn("hour_start", F.expr(from_epoch_micros(f"unix_micros(window.start) + {earliest}")))
-        )
+        return stream
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        store_changed_rows(self._hours, batch, batch_id)
+        judged = quality.with_shape(judge_rows(raw_rows(batch)))
+        by_hour = judged.withColumn("hour_start", F.expr(period_start("received_at", 1))).groupBy("hour_start")
+        self._hours.update(batch_id, by_hour.agg(*quality.counts_of(self._COUNTS)))
 
     def result(self) -> DataFrame:
         return self._hours.read()

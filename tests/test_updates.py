@@ -1,18 +1,22 @@
 """Stored tables that are kept current: late rows, repeated updates and restarts."""
 
+import random
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from gaugeline.operators.buckets import resample, with_rolling_mean
 from gaugeline.operators.cleaning import usable_readings
+from gaugeline.parameters import DEFAULTS
 from gaugeline.plans.incremental import BucketStore, SummaryStore
+from gaugeline.sources.bucket_history import buckets_with_lead_in
 from gaugeline.sources.tables import SCHEMAS
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.storage import small_table
 from gaugeline.streaming.alerts import AnomalyLeaderboard, FixedScaleAlerts
-from gaugeline.streaming.coverage import CoverageSessions, InstrumentStatus, LiveResample
+from gaugeline.streaming.coverage import CoverageSessions, InstrumentStatus, LiveResample, bucket_table
 from gaugeline.streaming.ingest import CleanIngest, QualityMonitor
 from tests.support import START, assert_same_rows, at, rows_of, write_tree
 
@@ -89,6 +93,60 @@ def test_weekly_loads_apply_once_and_a_late_bucket_refreshes_its_successors(spar
     assert_same_rows(history, [(date(2026, 6, 1), 5, 5, 4.0), (date(2026, 6, 8), 2, 7, 32 / 7)])
 
 
+@pytest.mark.parametrize("store_type", [BucketStore, SummaryStore])
+def test_a_changed_or_overtaken_load_is_refused_and_nothing_is_applied(spark, tmp_path, store_type):
+    store, applied = store_type(spark, str(tmp_path)), [("A", 0, 1, WEEK)]
+
+    def catch_up(rows):
+        store.catch_up(usable_readings(delivered(spark, rows), keep=["received_at"]))
+
+    catch_up(applied)
+    with pytest.raises(ValueError, match="is not the one that was applied"):
+        catch_up([("A", 6, 2, WEEK + 1)])
+    with pytest.raises(ValueError, match="load of 2026-06-01 .* comes after"):
+        catch_up([*applied, ("A", 12, 3, 0), ("A", 18, 4, 2 * WEEK)])
+    assert len(store.table.versions()) == 1
+
+
+def test_late_rows_and_long_outages_smooth_as_in_one_run(spark, tmp_path):
+    chance = random.Random(7)
+    rows = [
+        (f"I{series}", week * WEEK - chance.expovariate(1 / 80), chance.random(), week * WEEK)
+        for series in range(30)
+        for week in range(3)
+        for _ in range(chance.randint(0, series))
+    ]
+    readings, store = usable_readings(delivered(spark, rows), keep=["received_at"]), BucketStore(spark, str(tmp_path))
+    store.catch_up(readings)
+    columns = ("instrument_id", "timestamp", "n", "rolling_mean")
+    assert_same_rows(store.table.read().select(*columns), rows_of(with_rolling_mean(resample(readings)).select(*columns)))
+
+
+def rows_scanned(plan) -> int:
+    """Add up what the file scans of a finished physical plan put out."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        return plan.metrics().apply("numOutputRows").value()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return rows_scanned(plan.plan() if kind.endswith("QueryStageExec") else plan.executedPlan())
+    return sum(rows_scanned(plan.children().apply(number)) for number in range(plan.children().size()))
+
+
+def test_one_touched_bucket_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    stored = spark.range(1_500_000, numPartitions=1).selectExpr(
+        "concat('I', id % 3000) AS instrument_id",
+        f"TIMESTAMP_NTZ '{START}' + INTERVAL 6 HOURS * (id div 3000) AS timestamp",
+        *(f"1D AS {name}" for name in ("mean", "min", "max")),
+        "1L AS n",
+    )
+    table = bucket_table(spark, str(tmp_path))
+    table.update(0, stored)
+    touched = small_table(spark, [("I7", at(6 * 499))], "instrument_id string, since timestamp_ntz")
+    needed = buckets_with_lead_in(table, touched, DEFAULTS)
+    assert 4 <= len(needed.collect()) <= 16
+    assert 0 < rows_scanned(needed._jdf.queryExecution().executedPlan()) < 45_000
+
+
 def test_only_rows_past_their_own_bucket_deadline_are_late(spark, tmp_path):
     job = LiveResample(spark, str(tmp_path))
     deliver_and_crash(job, delivered(spark, [("A", 0, 1, 0), ("A", 900_000, 9, 0)]))
@@ -126,11 +184,11 @@ def test_later_rows_withdraw_leaders_and_alerts(spark, tmp_path):
 
 def test_hourly_counts_add_up_across_batches_whatever_the_collector_clock_says(spark, tmp_path):
     job = QualityMonitor(spark, str(tmp_path))
-    for arrivals in ((-900_000, 0.25), (0.75, 1)):
+    for arrivals in ((-900_000, 0.25), (0.75, 264), (1,)):
         rows = [(1, "1/2/2026", "A", "1", "g", at(hour)) for hour in arrivals]
         deliver(job, small_table(spark, rows, SCHEMAS["raw_readings"]))
     counts = job.result().select("hour_start", "rows_ambiguous_timestamp")
-    assert_same_rows(counts, [(at(-900_000), 1), (at(0), 2), (at(1), 1)])
+    assert_same_rows(counts, [(at(-900_000), 1), (at(0), 2), (at(1), 1), (at(264), 1)])
 
 
 def test_each_text_row_lands_once_despite_a_crash(spark, tmp_path):
