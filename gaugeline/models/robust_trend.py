@@ -18,7 +18,10 @@ from gaugeline.storage import materialize
 
 # Residuals beyond this many scales cost linearly, which keeps 95% efficiency on normal noise.
 HUBER_CUTOFF = 1.345
-SMALLEST_SCALE = 1e-6
+
+# Readings are fitted in this unit. Dividing by a power of two is exact, and then no slope can overflow.
+_UNIT = 2.0**128
+SMALLEST_SCALE = 1e-6 / _UNIT
 
 # A search is one vector: the line to try next, the best so far, the sums at that best line (loss,
 # gradient, curvature and reweighted curvature), the damping, and whether the search is over.
@@ -120,8 +123,10 @@ def fit_robust_trend(readings: DataFrame, fewest_readings: int = 10, task_rows:
     """Return each series' line of least Huber ``loss``, over the days since its first reading.
 
     ``scale`` is the normalised MAD of the least-squares residuals. Series that are short, at a single
-    instant or without scatter are left out. No task holds more than ``task_rows`` readings of one.
+    instant or without scatter are left out, and a figure that overflows is null. No task holds more than
+    ``task_rows`` readings of one series.
     """
+    readings = readings.withColumn("reading", F.col("reading") / _UNIT)
     moments = series_moments(readings).where(f"n >= {fewest_readings:d}")
     lines = materialize(trend_lines(moments).where("slope_per_day IS NOT NULL"))
 
@@ -137,9 +142,9 @@ def fit_robust_trend(readings: DataFrame, fewest_readings: int = 10, task_rows:
     corrected = materialize(fits).where(f"scale > {SMALLEST_SCALE}").join(lines, "instrument_id").selectExpr(
         "instrument_id",
         "n",
-        "scale",
-        f"intercept + shift + {level} - {tilt} * mean_days AS intercept",
-        f"slope_per_day + {tilt} AS slope_per_day",
-        f"scale * scale * search[{_LOSS}] AS loss",
+        f"scale * {_UNIT}D AS scale",
+        f"(intercept + shift + {level} - {tilt} * mean_days) * {_UNIT}D AS intercept",
+        f"(slope_per_day + {tilt}) * {_UNIT}D AS slope_per_day",
+        f"pow(scale * {_UNIT}D, 2) * search[{_LOSS}] AS loss",
     )
     return without_overflow(corrected, "scale", "intercept", "slope_per_day", "loss")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.timeline import epoch_micros
 from gaugeline.operators.baseline import FEWEST_SHARED_BUCKETS, FLAT_SPAN
 from gaugeline.operators.components import connected_components
-from gaugeline.operators.joins import salted_join
+from gaugeline.operators.joins import attach, salted_join
 from gaugeline.operators.scoring import is_flagged
 from gaugeline.operators.tiles import Tile, map_tiles
 from gaugeline.parameters import DEFAULTS
@@ -18,6 +18,8 @@ from gaugeline.storage import materialize
 
 # A sum of squares that centring shrinks to less than this share has lost too many digits.
 _WELL_CONDITIONED = 1e-4
+# Pairs that are correlated directly are taken in batches of about this many cells.
+_DIRECT_CELLS = 2**19
 
 
 def with_site(rows: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -41,13 +43,13 @@ def anomaly_waves(scored: DataFrame, threshold: float = DEFAULTS.anomaly_z) -> D
     )
 
 
-def _correlate_pair(first: np.ndarray, second: np.ndarray) -> float:
-    """Correlate two rows over the columns that both have; NaN if either is flat there."""
-    shared = np.stack([first, second])[:, ~np.isnan(first) & ~np.isnan(second)]
-    if np.ptp(shared, axis=1).min() <= FLAT_SPAN:
-        return np.nan
-    exponents = np.frexp(np.abs(shared).max(axis=1, keepdims=True))[1]
-    return np.corrcoef(np.ldexp(shared, -exponents))[0, 1]
+def _correlate_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Correlate each row of two matrices over the columns that both have; NaN if either is flat there."""
+    pairs = np.where(np.isnan(pairs).any(axis=0), np.nan, pairs)
+    varies = (np.nanmax(pairs, axis=2) - np.nanmin(pairs, axis=2) > FLAT_SPAN).all(axis=0)
+    scaled = np.ldexp(pairs, -np.frexp(np.nanmax(np.abs(pairs), axis=2, keepdims=True))[1])
+    x, y = np.nan_to_num(scaled - np.nanmean(scaled, axis=2, keepdims=True))
+    return np.where(varies, (x * y).sum(axis=1) / np.linalg.norm(x, axis=1) / np.linalg.norm(y, axis=1), np.nan)
 
 
 def _correlate_tile(tile: Tile) -> pa.Table:
@@ -68,8 +70,10 @@ def _correlate_tile(tile: Tile) -> pa.Table:
     flat = n * FLAT_SPAN**2
     is_sound = (xx > _WELL_CONDITIONED * raw_xx + flat) & (yy > _WELL_CONDITIONED * raw_yy + flat)
     correlation[~both_vary] = np.nan
-    for i, j in np.argwhere(wanted & both_vary & ~is_sound):
-        correlation[i, j] = _correlate_pair(means[tile.low[i]], means[tile.high[j]])
+    doubtful = np.argwhere(wanted & both_vary & ~is_sound)
+    for batch in np.array_split(doubtful, len(doubtful) * means.shape[1] // _DIRECT_CELLS + 1):
+        i, j = batch.T
+        correlation[i, j] = _correlate_pairs(means[np.stack([tile.low[i], tile.high[j]])])
 
     rows, columns = np.nonzero(wanted)
     first, second = np.sort([tile.low[rows], tile.high[columns]], axis=0)
@@ -110,7 +114,13 @@ def _link_tile(tile: Tile, fewest_shared: int) -> pa.Table:
     flagged = tile.matrix(1.0, absent=np.float32(0))
     linked = np.zeros((len(flagged), len(flagged)), dtype=bool)
     shared = flagged[tile.low] @ flagged[tile.high].T
-    linked[np.ix_(tile.low, tile.high)] = tile.is_own_pair & (shared >= fewest_shared)
+    is_own_pair = tile.is_own_pair
+    if (meeting_slot := tile.rows["site"][0]["slot"].as_py()) is not None:
+        # A pair meets at every bucket that it shares, and counts at the first.
+        slots = tile.rows["slots"].combine_chunks().flatten().to_numpy()
+        earlier = tile.matrix(slots < meeting_slot, absent=np.float32(0))
+        is_own_pair = is_own_pair & (earlier[tile.low] @ earlier[tile.high].T == 0)
+    linked[np.ix_(tile.low, tile.high)] = is_own_pair & (shared >= fewest_shared)
     linked |= linked.T
     ids = tile.rows["instrument_id"]
     partners = linked @ tile.rows["n_alike"].to_numpy()
@@ -118,6 +128,15 @@ def _link_tile(tile: Tile, fewest_shared: int) -> pa.Table:
     return links.filter(partners > 0)
 
 
+def _meetings(patterns: DataFrame, fewest_shared: int, block_series: int) -> DataFrame:
+    """Split each site of more than one block by flagged bucket, so patterns that share none never meet."""
+    large = patterns.groupBy("site").count().where(f"count > {block_series:d}")
+    # A pattern's last buckets cannot be the first of enough shared ones.
+    slots = f"IF(count IS NULL, array(NULL), slice(slots, 1, size(slots) - {fewest_shared - 1:d}))"
+    met = attach(patterns, large, ["site"]).selectExpr("*", f"explode({slots}) AS slot")
+    return met.selectExpr("struct(site, slot) AS site", "* EXCEPT (site, slot, count)")
+
+
 def co_anomaly_groups(
     scored: DataFrame,
     threshold: float = DEFAULTS.anomaly_z,
@@ -140,7 +159,8 @@ def co_anomaly_groups(
         .agg(F.expr("min(instrument_id) AS instrument_id"), F.expr("count(*) AS n_alike"))
     )
     link = partial(_link_tile, fewest_shared=fewest_shared)
-    links = materialize(map_tiles(patterns, block_series, link, "node string, parent string, n_links bigint"))
+    meetings = _meetings(patterns, fewest_shared, block_series)
+    links = materialize(map_tiles(meetings, block_series, link, "node string, parent string, n_links bigint"))
     placed = (
         patterns.withColumnRenamed("instrument_id", "node")
         .join(links.groupBy("node").agg(F.expr("sum(n_links) AS n_links")), "node", "left")
