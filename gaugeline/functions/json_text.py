@@ -11,7 +11,9 @@ import re
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _REAL = rf"{_INTEGER}(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity"
-_TOKEN = re.compile(rf"(?P<s>{_STRING})|(?P<r>{_REAL})|(?P<v>{_INTEGER}|true|false|null)|[][{{}}:,]|(?P<x>[^ \t\r\n])")
+_TOKEN = re.compile(
+    rf"(?P<s>{_STRING})|(?P<r>{_REAL})|(?P<v>{_INTEGER}|true|false|null)|[][{{}}:,]|(?P<x>[^ \t\r\n])"
+)
 _STARTS_VALUE = "srv[{"
 
 # A number needs a three-digit exponent or over 200 digits to overflow.

@@ -42,7 +42,9 @@ def read_layout(text: str, layout: str) -> str:
         return rf"IF({text} RLIKE r'^\d{{{_EPOCH_DIGITS[layout]}}}\z', {from_epoch_micros(micros)}, NULL)"
 
     pieces = _PLACEHOLDER.split(layout)
-    shapes = (f"({_PLACEHOLDERS[piece][1]})" if piece in _PLACEHOLDERS else re.escape(piece) for piece in pieces)
+    shapes = (
+        f"({_PLACEHOLDERS[piece][1]})" if piece in _PLACEHOLDERS else re.escape(piece) for piece in pieces
+    )
     pattern = literal(rf"^{''.join(shapes)}\z")
     parts = {
         _PLACEHOLDERS[piece][0]: f"regexp_extract({text}, {pattern}, {group})"

@@ -13,7 +13,9 @@ def _nights(deliveries: DataFrame) -> DataFrame:
     """Number the days on which anything arrived. The calendar bounds how many there are."""
     days = sorted(day for (day,) in deliveries.select("day").distinct().collect())
     rows = [(day, len(days) - number, days[number - 1], days[-1]) for number, day in enumerate(days)]
-    return small_table(deliveries.sparkSession, rows, "day date, runs_left bigint, day_before date, last_day date")
+    return small_table(
+        deliveries.sparkSession, rows, "day date, runs_left bigint, day_before date, last_day date"
+    )
 
 
 def replay_nightly_runs(readings: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:

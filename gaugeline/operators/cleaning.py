@@ -90,16 +90,14 @@ def with_declared_layouts(parsed: DataFrame, layouts: Sequence[str]) -> DataFram
     Adds its ``layout_no`` from 1, and ``time_change``: ``recovered`` if the time is plausible only now,
     ``moved`` if it was another plausible time before, and otherwise ``same``.
     """
-    return (
-        compute_once(parsed.selectExpr("*", f"{first_fitting_layout('time_text', layouts)} AS declared"), "declared")
-        .selectExpr(
-            "* EXCEPT (declared, parsed_time)",
-            "declared.layout_no",
-            "coalesce(declared.time, parsed_time) AS parsed_time",
-            f"""CASE WHEN {is_plausible("declared.time")} IS NOT TRUE OR declared.time = parsed_time THEN 'same'
-                     WHEN {is_plausible("parsed_time")} THEN 'moved'
-                     ELSE 'recovered' END AS time_change""",
-        )
+    tried = parsed.selectExpr("*", f"{first_fitting_layout('time_text', layouts)} AS declared")
+    return compute_once(tried, "declared").selectExpr(
+        "* EXCEPT (declared, parsed_time)",
+        "declared.layout_no",
+        "coalesce(declared.time, parsed_time) AS parsed_time",
+        f"""CASE WHEN {is_plausible("declared.time")} IS NOT TRUE OR declared.time = parsed_time THEN 'same'
+                 WHEN {is_plausible("parsed_time")} THEN 'moved'
+                 ELSE 'recovered' END AS time_change""",
     )
 
 

@@ -21,13 +21,16 @@ _LEVELS_PER_PASS = 16
 
 
 def _parsed(rows: DataFrame, text: str) -> DataFrame:
-    """Add the scrubbed ``contents``, ``n_replaced``, the variant ``node``, and the text if it is ``refused``."""
-    scrubbed = compute_once(rows.selectExpr("*", f"{json_text.finite_parts(text)} AS parts"), "parts").selectExpr(
+    """Add the scrubbed ``contents``, ``n_replaced``, the variant ``node`` and any ``refused`` text."""
+    cut = rows.selectExpr("*", f"{json_text.finite_parts(text)} AS parts")
+    scrubbed = compute_once(cut, "parts").selectExpr(
         "* EXCEPT (parts)",
         "array_join(parts, '', 'null') AS contents",
         "bigint(size(filter(parts, part -> part IS NULL))) AS n_replaced",
     )
-    parsed = compute_once(scrubbed, "contents").selectExpr("*", f"{json_text.parse_whole('contents')} AS parsed")
+    parsed = compute_once(scrubbed, "contents").selectExpr(
+        "*", f"{json_text.parse_whole('contents')} AS parsed"
+    )
     return compute_once(parsed, "parsed").selectExpr(
         "* EXCEPT (parsed)",
         f"IF({_is_object('parsed[0]')}, parsed[0], NULL) AS node",
@@ -92,11 +95,14 @@ def scrub(rows: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     @F.pandas_udf(_VERDICT)
     def judge(texts: pd.Series) -> pd.DataFrame:
         refused = texts.dropna()
-        verdicts = pd.DataFrame(list(map(_verdict, refused)), refused.index, ["status", "n_replaced", "step", "contents"])
+        verdicts = pd.DataFrame(
+            list(map(_verdict, refused)), refused.index, ["status", "n_replaced", "step", "contents"]
+        )
         return verdicts.reindex(texts.index)
 
     verdict = f"""CASE WHEN refused IS NOT NULL THEN judged
-        WHEN node IS NULL THEN struct('not_object' AS status, NULL AS n_replaced, NULL AS step, NULL AS contents)
+        WHEN node IS NULL
+        THEN struct('not_object' AS status, NULL AS n_replaced, NULL AS step, NULL AS contents)
         ELSE struct(IF(n_replaced > 0, 'scrubbed', 'kept') AS status, n_replaced,
             {_string_member("node", "step")} AS step, contents) END"""
     judged = _parsed(rows, text).withColumn("judged", judge("refused"))
@@ -124,7 +130,9 @@ def unfold(rows: DataFrame, text: str, path: str, keep: Sequence[str] = ()) -> D
 
     @F.pandas_udf(_STEPS)
     def list_steps(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([list(_steps(text, path)) if text else [] for text, path in zip(texts, paths, strict=True)])
+        return pd.Series(
+            [list(_steps(text, path)) if text else [] for text, path in zip(texts, paths, strict=True)]
+        )
 
     top = f"""struct('0' AS link, 0 AS depth, {path} AS path,
         {_string_member("node", "step")} AS step, false AS is_origin)"""

@@ -49,7 +49,9 @@ def _correlate_pairs(pairs: np.ndarray) -> np.ndarray:
     varies = (np.nanmax(pairs, axis=2) - np.nanmin(pairs, axis=2) > FLAT_SPAN).all(axis=0)
     scaled = np.ldexp(pairs, -np.frexp(np.nanmax(np.abs(pairs), axis=2, keepdims=True))[1])
     x, y = np.nan_to_num(scaled - np.nanmean(scaled, axis=2, keepdims=True))
-    return np.where(varies, (x * y).sum(axis=1) / np.linalg.norm(x, axis=1) / np.linalg.norm(y, axis=1), np.nan)
+    return np.where(
+        varies, (x * y).sum(axis=1) / np.linalg.norm(x, axis=1) / np.linalg.norm(y, axis=1), np.nan
+    )
 
 
 def _correlate_tile(tile: Tile) -> pa.Table:

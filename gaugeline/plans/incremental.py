@@ -18,7 +18,7 @@ from gaugeline.parameters import DEFAULTS, Parameters
 from gaugeline.sources.bucket_history import buckets_with_lead_in, first_touched
 from gaugeline.sources.sinks import write_parquet
 from gaugeline.sources.versioned import VersionedTable
-from gaugeline.storage import publish_text, read_text, scratch_folder
+from gaugeline.storage import publish_text, read_text, scratch_folder, scratch_scope
 
 # What a load is recognised by: its row count, and a checksum that no order of addition can change.
 _RECEIPT = "concat(sum(n), ' rows, checksum ', sum(bigint(hash(instrument_id, n, min + 0, max + 0))))"
@@ -27,7 +27,7 @@ _RECEIPT = "concat(sum(n), ' rows, checksum ', sum(bigint(hash(instrument_id, n,
 def _pending_loads(
     readings: DataFrame, table: VersionedTable, receipts_dir: str, summarise: Callable[[DataFrame], DataFrame]
 ) -> Iterator[tuple[date, DataFrame]]:
-    """Summarise the given loads in one scan, check them all, then yield those that ``table`` lacks in order."""
+    """Summarise and check the given loads in one scan, then yield those that ``table`` lacks in order."""
     spark, staged = readings.sparkSession, scratch_folder(readings.sparkSession)
     loads = summarise(readings.selectExpr("*", f"date({week_start('received_at')}) AS load_week"))
     loads.write.partitionBy("load_week").parquet(staged)
@@ -55,7 +55,8 @@ class BucketStore:
     def catch_up(self, readings: DataFrame) -> None:
         """Apply every load in ``readings`` that is not applied yet."""
         for week, load in _pending_loads(readings, self.table, self._receipts, self._resample):
-            self.table.update(week.toordinal(), self._changed_buckets(load))
+            with scratch_scope(readings.sparkSession):
+                self.table.update(week.toordinal(), self._changed_buckets(load))
 
     def _resample(self, readings: DataFrame) -> DataFrame:
         return buckets.resample(readings, self._parameters.resample_interval, ["load_week"])
@@ -90,7 +91,8 @@ class SummaryStore:
     def catch_up(self, readings: DataFrame) -> None:
         """Apply every load in ``readings`` that is not applied yet."""
         about_load = ("max(load_week) AS load_week", "sum(nvl2(load_week, n, 0)) AS n_new")
-        for week, load in _pending_loads(readings, self.table, f"{self._folder}/moment-receipts", self._moments):
+        receipts = f"{self._folder}/moment-receipts"
+        for week, load in _pending_loads(readings, self.table, receipts, self._moments):
             stored = self.table.read(matching=load.select("instrument_id"))
             merged = moments.merge_moments(
                 load.unionByName(stored, allowMissingColumns=True),

@@ -32,14 +32,18 @@ def write_quarantine(raw: DataFrame, results_dir: str, keep: Sequence[str] = ())
     return write_parquet(dropped_rows(judge_rows(raw), keep), results_dir, "quarantine")
 
 
-def reread_times(raw: DataFrame, layouts: Sequence[str], results_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def reread_times(
+    raw: DataFrame, layouts: Sequence[str], results_dir: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Read every time by the declared ``layouts`` first, and say what that changes.
 
     Writes and returns ``times``, and writes to ``layouts`` how many rows each read, recovered and moved.
     """
     judged = judge_rows(raw, layouts=layouts)
     changes = ("layout_no", "time_change") if layouts else ("int(NULL) AS layout_no", "'same' AS time_change")
-    times = write_parquet(judged.selectExpr(*keep, *changes, "timestamp", "time_status", "is_usable"), results_dir, "times")
+    times = write_parquet(
+        judged.selectExpr(*keep, *changes, "timestamp", "time_status", "is_usable"), results_dir, "times"
+    )
     counts = times.agg(*counts_of({"rows_in": "true"} | layout_counts(layouts)))
     write_parquet(counts.selectExpr(f"inline({layout_usage(layouts)})"), results_dir, "layouts")
     return times
@@ -87,5 +91,7 @@ class TreeStore:
         paths = [f"{self._folder}/readings/load-{load_no}" for load_no in self._ledger.versions()]
         rows = self._spark.read.schema(self._ROWS).parquet(*paths)
         if len(paths) > 1:
-            rows = attach(rows, self.counts().select("tree_id", "load_no"), ["tree_id", "load_no"], "left_semi")
+            rows = attach(
+                rows, self.counts().select("tree_id", "load_no"), ["tree_id", "load_no"], "left_semi"
+            )
         return rows.drop("load_no")

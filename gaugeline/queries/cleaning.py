@@ -40,9 +40,16 @@ def recover_declared_layouts(
     spark: SparkSession, data_dir: str, layouts: Sequence[str] = DECLARED_LAYOUTS
 ) -> DataFrame:
     """Reread the times by declared layouts, recovering dropped rows and correcting wrong guesses."""
-    times = loading.reread_times(raw_export(spark, data_dir), layouts, new_folder(spark, "reread"), ["row_id"])
+    times = loading.reread_times(
+        raw_export(spark, data_dir), layouts, new_folder(spark, "reread"), ["row_id"]
+    )
     return times.selectExpr(
-        "row_id", "layout_no", "timestamp", "time_status AS status", "time_change AS change", "is_usable AS is_kept"
+        "row_id",
+        "layout_no",
+        "timestamp",
+        "time_status AS status",
+        "time_change AS change",
+        "is_usable AS is_kept",
     )
 
 

@@ -18,9 +18,9 @@ def first_touched(rows: DataFrame) -> DataFrame:
 
 
 def buckets_with_lead_in(table: VersionedTable, touched: DataFrame, parameters: Parameters) -> DataFrame:
-    """Return each touched series' buckets from ``since`` on, and the earlier ones that they are smoothed with.
+    """Return each touched series' buckets from ``since`` on, and the earlier ones that smooth them.
 
-    A rolling mean reaches across gaps. So where the recent past has too few buckets, the series is read whole.
+    A rolling mean reaches across gaps, so a series with too few recent buckets is read whole.
     """
     needed = parameters.rolling_window - 1
     margin = hours(_PERIODS_PER_BUCKET * needed * INTERVAL_HOURS[parameters.resample_interval])

@@ -18,7 +18,9 @@ from gaugeline.storage import materialize
 
 def upstream_manifests(files: FileSet) -> DataFrame:
     """Return the manifests that earlier steps left in the trees, judged and made strict JSON."""
-    texts = files.contents(IS_MANIFEST_FILE).selectExpr(*FILE_KEYS, "try_validate_utf8(string(file_bytes)) AS text")
+    texts = files.contents(IS_MANIFEST_FILE).selectExpr(
+        *FILE_KEYS, "try_validate_utf8(string(file_bytes)) AS text"
+    )
     return scrub(texts, "text", FILE_KEYS)
 
 
@@ -61,7 +63,9 @@ class Inventory:
     def chosen_rows(self, trees: DataFrame | None = None, layouts: Sequence[str] = ()) -> DataFrame:
         """Return the judged rows of the chosen files of every tree, or of those in ``trees``."""
         blocks = self._decided.where("is_chosen")
-        return self._judged(blocks if trees is None else salted_join(blocks, trees, ["tree_id"], "semi"), layouts)
+        return self._judged(
+            blocks if trees is None else salted_join(blocks, trees, ["tree_id"], "semi"), layouts
+        )
 
     def compare_rivals(self) -> DataFrame:
         """Count the points that each passed-over file shares with, adds to or lacks from the source."""
@@ -76,7 +80,9 @@ class Inventory:
     @cached_property
     def _decided(self) -> DataFrame:
         choices = selection.choose_sources(csv_files.per_file(self._census)).drop("n_rows")
-        return materialize(selection.with_outcome(salted_join(self._census, choices, ["tree_id"]), self.as_export))
+        return materialize(
+            selection.with_outcome(salted_join(self._census, choices, ["tree_id"]), self.as_export)
+        )
 
     def _judged(self, blocks: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
         records = csv_files.read_records(self.files, blocks, keep=["is_epoch", "is_chosen"])

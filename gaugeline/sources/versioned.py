@@ -111,7 +111,9 @@ class VersionedTable:
                 current.append(segment)
         if not current:
             return small_table(self._spark, [], self._stored_schema)
-        stored = self._spark.read.schema(f"{self._stored_schema}, _slot int").parquet(*(each.path for each in current))
+        stored = self._spark.read.schema(f"{self._stored_schema}, _slot int").parquet(
+            *(each.path for each in current)
+        )
         if matching is not None:
             stored = self._matching(stored, matching)
         return self._resolve(stored.drop("_slot")) if len(current) > 1 else stored.drop("_slot")

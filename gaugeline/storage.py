@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PART_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)(\..*)")
 
 _scratch_roots: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 class Folder:
@@ -75,9 +77,10 @@ class Folder:
                 self.move(part[0], f"part-{number:012d}{part[3]}")
 
     @contextmanager
-    def draft(self) -> Iterator[str]:
-        """Make a hidden child folder and give its name; remove it afterwards with what is left in it."""
-        name = f".draft-{uuid.uuid4().hex}"
+    def temporary_child(self, name: str) -> Iterator[str]:
+        """Make a child folder, which must be new, and remove it afterwards with what is left in it."""
+        if self._files.exists(self._child(name)):
+            raise FileExistsError(f"{self.path}/{name}")
         self._files.mkdirs(self._child(name))
         try:
             yield name
@@ -138,13 +141,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Return an unused path in the shared folder, for data that ends with the application."""
+    """Return an unused path in the shared folder, for data that ends with the application or its scope."""
     shared = shared_root(spark)
     if shared not in _scratch_roots:
         root = Folder(spark, new_folder(spark, "scratch"))
         root.create_until_exit()
         _scratch_roots[shared] = root.path
-    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or _scratch_roots[shared]}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside the block when it ends."""
+    parent, _, name = scratch_folder(spark).rpartition("/")
+    with Folder(spark, parent).temporary_child(name):
+        token = _scope.set(f"{parent}/{name}")
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(table: DataFrame, path: str | None = None) -> DataFrame:

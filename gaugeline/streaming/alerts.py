@@ -84,9 +84,11 @@ class FixedScaleAlerts(UpdatingJob):
         settings = self._parameters
         self._buckets.update(self._HISTORY + 1 + batch_id, resample(batch, settings.resample_interval))
         touched = first_touched(batch.withColumn("timestamp", bucket_start(settings.resample_interval)))
+        buckets = buckets_with_lead_in(self._buckets, touched, settings)
+        scales = self._scales.read(matching=touched.drop("since")).join(touched, "instrument_id")
         scored = (
-            scoring.with_residual(buckets_with_lead_in(self._buckets, touched, settings), settings.rolling_window)
-            .join(self._scales.read(matching=touched.drop("since")).join(touched, "instrument_id"), "instrument_id")
+            scoring.with_residual(buckets, settings.rolling_window)
+            .join(scales, "instrument_id")
             .where(f"NOT is_warmup AND timestamp >= greatest(since, {instant(self._since)})")
             .withColumn("robust_z", F.expr(scoring.robust_z()))
         )

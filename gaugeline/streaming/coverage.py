@@ -119,7 +119,9 @@ class CoverageSessions(UpdatingJob):
         )
         within_reach = first_touched(batch).withColumn("since", F.expr(f"since - {hours(self._gap_hours)}"))
         stored = self._sessions.read(before=batch_id, matching=within_reach)
-        self._sessions.update(batch_id, self._join_up(fragments.unionByName(stored)), stored.select(*self._KEYS))
+        self._sessions.update(
+            batch_id, self._join_up(fragments.unionByName(stored)), stored.select(*self._KEYS)
+        )
 
     def result(self) -> DataFrame:
         return self._sessions.read().drop("min", "max")

@@ -70,14 +70,18 @@ class QualityMonitor(UpdatingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         schema = ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in self._COUNTS)])
-        self._hours = VersionedTable(spark, f"{folder}/hours", schema, ["hour_start"], quality.sums_of(self._COUNTS))
+        self._hours = VersionedTable(
+            spark, f"{folder}/hours", schema, ["hour_start"], quality.sums_of(self._COUNTS)
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         judged = quality.with_shape(judge_rows(raw_rows(batch)))
-        by_hour = judged.withColumn("hour_start", F.expr(period_start("received_at", 1))).groupBy("hour_start")
+        by_hour = (
+            judged.withColumn("hour_start", F.expr(period_start("received_at", 1))).groupBy("hour_start")
+        )
         self._hours.update(batch_id, by_hour.agg(*quality.counts_of(self._COUNTS)))
 
     def result(self) -> DataFrame:

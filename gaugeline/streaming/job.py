@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.functions.timeline import epoch_micros
 from gaugeline.sources.versioned import VersionedTable
-from gaugeline.storage import Folder, scratch_folder
+from gaugeline.storage import Folder, scratch_folder, scratch_scope
 
 _STARTING = threading.Lock()
 
@@ -57,7 +57,11 @@ class UpdatingJob(StreamJob):
         """Update the stored tables from one prepared micro-batch. Must be safe to repeat."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                self.apply_batch(batch, batch_id)
+
+        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(apply_and_tidy)
 
 
 @contextmanager

@@ -63,9 +63,15 @@ def bucket_verdicts(readings: Iterable[tuple], parameters: Parameters = DEFAULTS
         calm = "below_threshold" if any(scored.values()) else "zero_mad"
         for start in means:
             score = scored.get(start)
-            verdicts[key, start] = "warmup" if score is None else "cut" if abs(score) >= parameters.anomaly_z else calm, score
-    flagged = sorted((-abs(score), bucket) for bucket, (verdict, score) in verdicts.items() if verdict == "cut")
-    return verdicts | {bucket: ("reported", verdicts[bucket][1]) for _, bucket in flagged[: parameters.top_n_anomalies]}
+            verdicts[key, start] = (
+                "warmup" if score is None else "cut" if abs(score) >= parameters.anomaly_z else calm, score
+            )
+    flagged = sorted(
+        (-abs(score), bucket) for bucket, (verdict, score) in verdicts.items() if verdict == "cut"
+    )
+    return verdicts | {
+        bucket: ("reported", verdicts[bucket][1]) for _, bucket in flagged[: parameters.top_n_anomalies]
+    }
 
 
 def analyze(readings: Iterable[tuple], parameters: Parameters = DEFAULTS) -> dict[str, SeriesResult]:

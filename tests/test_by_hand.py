@@ -21,7 +21,9 @@ def run(spark, tmp_path):
     """Run a job on tables given as rows. Readings are ``(id, hour, value)``, received at once by default."""
 
     def run_job(job, readings=(), **tables):
-        tables["readings"] = [(key, at(hour), float(value), at(*(late or [hour]))) for key, hour, value, *late in readings]
+        tables["readings"] = [
+            (key, at(hour), float(value), at(*(late or [hour]))) for key, hour, value, *late in readings
+        ]
         for name, columns in SCHEMAS.items():
             schema = to_arrow_schema(StructType.fromDDL(columns))
             records = [dict(zip(schema.names, row)) for row in tables.get(name, ())]
@@ -63,7 +65,10 @@ def test_an_episode_runs_across_a_change_of_sign_and_a_gap(run):
 def test_a_drilldown_takes_the_start_of_a_bucket_but_not_its_end_and_ties_go_to_the_earlier(run):
     readings = [*zigzag("A", 11), ("A", 70, 401), ("A", 71.9, 403)]
     expected = [
-        *((1, "A", at(66), at(hour), value, value - 101) for hour, value in ((66, 402.0), (70, 401.0), (71.9, 403.0))),
+        *(
+            (1, "A", at(66), at(hour), value, value - 101)
+            for hour, value in ((66, 402.0), (70, 401.0), (71.9, 403.0))
+        ),
         (2, "A", at(72), at(72), 0.0, -101.0),
         (3, "A", at(84), at(84), 0.0, -101.0),
         (4, "A", at(78), at(78), 2.0, -99.0),
@@ -79,7 +84,9 @@ def test_a_sweep_counts_warm_up_zero_mad_and_the_cut(run):
 
 
 def test_drift_changes_only_between_adjacent_weeks(run):
-    readings = [("A", 0, 0), ("A", 144, 6), ("A", 168, 5), ("A", 192, 5), ("A", 504, 0), ("A", 516, 2), ("B", 0, 1)]
+    readings = [
+        ("A", 0, 0), ("A", 144, 6), ("A", 168, 5), ("A", 192, 5), ("A", 504, 0), ("A", 516, 2), ("B", 0, 1)
+    ]
     expected = [
         ("A", MONDAY, 2, 3.0, 1.0, None),
         ("A", date(2026, 6, 8), 2, 5.0, 0.0, -1.0),
@@ -92,12 +99,23 @@ def test_drift_changes_only_between_adjacent_weeks(run):
 def test_detrending_needs_two_instants(run):
     readings = [("A", 0, 0), ("A", 24, 4), ("A", 48, 2), ("B", 5, 7), ("B", 5, 7)]
     expected = [("A", at(0), 0, 0, 1.0, -1.0), ("A", at(24), 4, 1, 2.0, 2.0), ("A", at(48), 2, 2, 3.0, -1.0)]
-    assert_same_rows(run(series.detrended_readings, readings), [*expected, *[("B", at(5), 7.0, 0.0, None, None)] * 2])
+    assert_same_rows(
+        run(series.detrended_readings, readings), [*expected, *[("B", at(5), 7.0, 0.0, None, None)] * 2]
+    )
 
 
 def test_only_rows_marked_exactly_dropped_are_left_out_of_the_kept_statistics(run):
-    rows = [("A", 0, 0, "kept"), ("A", 24, 2, None), ("A", 48, 10, "dropped"), ("B", 0, 1, "dropped"), ("C", 0, 1, "Dropped")]
-    flags = [(number, at(hour), key, float(value), status) for number, (key, hour, value, status) in enumerate(rows)]
+    rows = [
+        ("A", 0, 0, "kept"),
+        ("A", 24, 2, None),
+        ("A", 48, 10, "dropped"),
+        ("B", 0, 1, "dropped"),
+        ("C", 0, 1, "Dropped"),
+    ]
+    flags = [
+        (number, at(hour), key, float(value), status)
+        for number, (key, hour, value, status) in enumerate(rows)
+    ]
     expected = [
         ("A", 3, 1, 4.0, 1.0, sqrt(28), sqrt(2), 5.0, 2.0),
         ("B", 1, 1, 1.0, *[None] * 5),
@@ -108,12 +126,16 @@ def test_only_rows_marked_exactly_dropped_are_left_out_of_the_kept_statistics(ru
 
 def test_series_are_listed_with_their_spellings_and_twins(run):
     readings = [(key, 0, 1) for key in (None, "nan", "(unknown)", "É", " É", "É", "é", "7")]
-    expected = [("(unknown)", 1, 3, 3, 2, 0), ("7", 2, 1, 1, 0, 0), ("É", 3, 3, 2, 0, 1), ("é", 4, 1, 1, 0, 1)]
+    expected = [
+        ("(unknown)", 1, 3, 3, 2, 0), ("7", 2, 1, 1, 0, 0), ("É", 3, 3, 2, 0, 1), ("é", 4, 1, 1, 0, 1)
+    ]
     assert_same_rows(run(series.distinct_series, readings), expected)
 
 
 def test_signed_zeros_are_a_resend_and_a_microsecond_is_no_repeat(run):
-    readings = [("A", 0, 0.0, 3), ("A", 0, -0.0, 1), ("A", 1, 1), ("A", 1, 2), ("A", 1, 2, 9), ("A", 1 + 3e-10, 5)]
+    readings = [
+        ("A", 0, 0.0, 3), ("A", 0, -0.0, 1), ("A", 1, 1), ("A", 1, 2), ("A", 1, 2, 9), ("A", 1 + 3e-10, 5)
+    ]
     expected = [("A", at(0), 2, 1, 0.0, 0.0, at(1), at(3)), ("A", at(1), 3, 2, 1.0, 2.0, at(1), at(9))]
     assert_same_rows(run(series.repeated_readings, readings), expected)
 
@@ -127,9 +149,19 @@ def test_chart_ties_go_to_the_lesser_reading_and_the_earlier_time(run):
 
 
 def test_the_first_id_that_matches_is_the_baseline_even_if_a_later_one_is_exact(run):
-    requests = [(number, 1, START, *[None] * 4, name) for number, name in enumerate(["b", " B\t", "", None, "c"])]
-    expected = [(0, "B", "case_folded"), (1, "B", "exact"), (2, "A", "defaulted"), (3, "A", "defaulted"), (4, "A", "not_found")]
-    assert_same_rows(run(series.resolve_baseline, [(key, 0, 1) for key in "bBA"], run_requests=requests), expected)
+    requests = [
+        (number, 1, START, *[None] * 4, name) for number, name in enumerate(["b", " B\t", "", None, "c"])
+    ]
+    expected = [
+        (0, "B", "case_folded"),
+        (1, "B", "exact"),
+        (2, "A", "defaulted"),
+        (3, "A", "defaulted"),
+        (4, "A", "not_found"),
+    ]
+    assert_same_rows(
+        run(series.resolve_baseline, [(key, 0, 1) for key in "bBA"], run_requests=requests), expected
+    )
 
 
 def test_tracking_needs_three_shared_buckets_that_vary(run):
@@ -156,7 +188,15 @@ def test_two_shared_flags_link_instruments_of_one_site_into_chains(run):
     assert_same_rows(run(sites.co_anomaly_groups, readings, instruments=lookup), expected)
 
 
-FEW_READINGS = [("A", 0, 1), ("A", 9, 3), ("A", 99, inf), ("flat", 0, 5), ("flat", 1, 5), ("one", 2, 7), *[("twice", 3, 2)] * 2]
+FEW_READINGS = [
+    ("A", 0, 1),
+    ("A", 9, 3),
+    ("A", 99, inf),
+    ("flat", 0, 5),
+    ("flat", 1, 5),
+    ("one", 2, 7),
+    *[("twice", 3, 2)] * 2,
+]
 
 
 def test_the_spread_is_null_for_one_reading_and_zero_for_equal_ones(run):
@@ -170,23 +210,45 @@ def test_the_spread_is_null_for_one_reading_and_zero_for_equal_ones(run):
 
 
 def test_a_reading_delivered_twice_is_a_single_instant(run):
-    expected = [("one", 1, at(2), "single_reading", "sd,slope_per_day,r2"), ("twice", 2, at(3), "single_instant", "slope_per_day,r2")]
+    expected = [
+        ("one", 1, at(2), "single_reading", "sd,slope_per_day,r2"),
+        ("twice", 2, at(3), "single_instant", "slope_per_day,r2"),
+    ]
     assert_same_rows(run(series.degenerate_series, FEW_READINGS), expected)
 
 
 def test_zone_markers_are_told_apart_by_spelling_but_not_by_case(run):
-    raw = texts(("10:00Z", "g"), ("quiz ", "G"), ("z", None), ("1+00:00", "g"), ("1+0000", None), ("1+00", "g"), (None, "g"))
-    assert_same_rows(run(cleaning.offset_census, raw_readings=raw), [("Z", 3, 2), ("+00:00", 1, 1), ("+0000", 1, 0)])
+    raw = texts(
+        ("10:00Z", "g"),
+        ("quiz ", "G"),
+        ("z", None),
+        ("1+00:00", "g"),
+        ("1+0000", None),
+        ("1+00", "g"),
+        (None, "g"),
+    )
+    assert_same_rows(
+        run(cleaning.offset_census, raw_readings=raw), [("Z", 3, 2), ("+00:00", 1, 1), ("+0000", 1, 0)]
+    )
 
 
 def test_timestamps_are_profiled_by_shape_and_not_by_validity(run):
-    raw = texts(("2026-99-99T99:99 z", "g"), (" NaT", "g"), (None, "g"), ("1.2e3", None), ("1.2.33", None), ("1.2.3", None))
+    raw = texts(
+        ("2026-99-99T99:99 z", "g"),
+        (" NaT", "g"),
+        (None, "g"),
+        ("1.2e3", None),
+        ("1.2.33", None),
+        ("1.2.3", None),
+    )
     expected = [("g", 1, 0, 0, 0, 2, True), (None, 0, 1, 1, 1, 0, False)]
     assert_same_rows(run(cleaning.timestamp_profile, raw_readings=raw), expected)
 
 
 def test_a_date_is_ambiguous_only_if_swapping_gives_another(run):
-    raw = texts(*((text, "g") for text in ("1/12/2026", "12.12.2026", "13-1-2026 7:05", "1 feb 2026", "2/30/2026")))
+    raw = texts(
+        *((text, "g") for text in ("1/12/2026", "12.12.2026", "13-1-2026 7:05", "1 feb 2026", "2/30/2026"))
+    )
     expected = [
         (0, datetime(2026, 1, 12), "month_first", True),
         (1, datetime(2026, 12, 12), "month_first", False),

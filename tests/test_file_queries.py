@@ -224,17 +224,27 @@ def test_analyze_requested_runs(spark, data_dir, trees):
 def test_analyze_export_parts(spark, data_dir, trees):
     expected = []
     for tree_id, tree in trees:
-        read = {file.path: list(file.readings.values()) for file in tree.candidates if file.status == tree.source.status}
+        read = {
+            file.path: list(file.readings.values())
+            for file in tree.candidates
+            if file.status == tree.source.status
+        }
         verdicts = bucket_verdicts(reading for readings in read.values() for reading in readings)
         fed = {path: set(bucket_verdicts(readings)) for path, readings in read.items()}
         feeders = Counter(bucket for buckets in fed.values() for bucket in buckets)
         for file in tree.csvs:
             if file.path not in read:
-                expected.append((tree_id, file.path, file.status.replace("qc_output", "held_back"), file.cause, *[0] * 7))
+                expected.append(
+                    (tree_id, file.path, file.status.replace("qc_output", "held_back"), file.cause, *[0] * 7)
+                )
                 continue
             n_kept, buckets = len(read[file.path]), fed[file.path]
-            rows = (len(file.records), n_kept, len(file.records) - n_kept, len(file.names) - len(set(file.names)))
-            shared, reported = sum(feeders[own] > 1 for own in buckets), sum(verdicts[own][0] == "reported" for own in buckets)
+            rows = (
+                len(file.records), n_kept, len(file.records) - n_kept, len(file.names) - len(set(file.names))
+            )
+            shared, reported = sum(feeders[own] > 1 for own in buckets), sum(
+                verdicts[own][0] == "reported" for own in buckets
+            )
             expected.append((tree_id, file.path, "read", None, *rows, len(buckets), shared, reported))
     assert_same_rows(reports.analyze_export_parts(spark, data_dir), expected)
 
@@ -248,12 +258,20 @@ def test_explain_run_differences(spark, data_dir, trees):
     )
     for tree_id, run_id, *values in requests:
         sides = [
-            (side, timedelta(hours=INTERVAL_HOURS[given.resample_interval]), bucket_verdicts(readings.get(tree_id, []), given))
+            (
+                side,
+                timedelta(hours=INTERVAL_HOURS[given.resample_interval]),
+                bucket_verdicts(readings.get(tree_id, []), given),
+            )
             for side, given in (("requested", Parameters(*values)), ("default", DEFAULTS))
         ]
         for (side, length, own), (_, other_length, other) in (sides, sides[::-1]):
             for (key, start), (verdict, score) in own.items():
                 if verdict == "reported":
-                    met = [found[0] for (series, at), found in other.items() if series == key and -other_length < at - start < length]
+                    met = [
+                        found[0]
+                        for (series, at), found in other.items()
+                        if series == key and -other_length < at - start < length
+                    ]
                     expected.append((run_id, side, key, start, score, len(met), min(met, key=VERDICTS.index)))
     assert_same_rows(reports.explain_run_differences(spark, data_dir), expected)

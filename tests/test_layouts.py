@@ -38,12 +38,21 @@ CASES = {
 
 
 def test_each_layout_reads_its_texts_and_their_counts_are_recorded(spark, tmp_path):
-    raw = raw_rows(small_table(spark, [(text, "A", "1") for text in CASES], "ts string, instrument_id string, reading string"))
+    raw = raw_rows(
+        small_table(
+            spark, [(text, "A", "1") for text in CASES], "ts string, instrument_id string, reading string"
+        )
+    )
     times = reread_times(raw, [*DECLARED_LAYOUTS, "YYYY\\MM'DD"], str(tmp_path), ["raw_timestamp"])
-    expected = [(text, number, time and datetime.fromisoformat(time), change) for text, (number, time, change) in CASES.items()]
+    expected = [
+        (text, number, time and datetime.fromisoformat(time), change)
+        for text, (number, time, change) in CASES.items()
+    ]
     assert_same_rows(times.select("raw_timestamp", "layout_no", "timestamp", "time_change"), expected)
     usage = rows_of(spark.read.parquet(str(tmp_path / "layouts")))
-    assert {("DD.MM.YYYY hh:mm", 2, 0, 1), ("DD-MM-YYYY hh:mm:ss", 0, 0, 0), ("DD-Mon-YYYY", 2, 1, 0)} < set(usage)
+    assert {
+        ("DD.MM.YYYY hh:mm", 2, 0, 1), ("DD-MM-YYYY hh:mm:ss", 0, 0, 0), ("DD-Mon-YYYY", 2, 1, 0)
+    } < set(usage)
 
 
 def test_stored_rows_change_only_where_a_layout_fits(spark, data_dir):
@@ -60,8 +69,12 @@ def test_stored_rows_change_only_where_a_layout_fits(spark, data_dir):
 
 
 def test_without_layouts_nothing_changes(spark, data_dir):
-    reread = recover_declared_layouts(spark, data_dir, layouts=()).where("change = 'same' AND layout_no IS NULL")
-    assert_same_rows(reread.select("row_id", "timestamp", "status"), rows_of(parse_timestamps(spark, data_dir)))
+    reread = recover_declared_layouts(spark, data_dir, layouts=()).where(
+        "change = 'same' AND layout_no IS NULL"
+    )
+    assert_same_rows(
+        reread.select("row_id", "timestamp", "status"), rows_of(parse_timestamps(spark, data_dir))
+    )
 
 
 def test_a_layout_without_a_date_is_refused():

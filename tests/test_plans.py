@@ -64,7 +64,9 @@ def test_the_code_that_splits_and_parses_files_is_short_enough_to_compile(spark,
 def test_unwanted_files_are_not_decoded_and_only_files_of_several_blocks_are_shuffled(spark):
     n_files = 4 * spark.sparkContext.defaultParallelism
     table = spark.range(n_files, numPartitions=n_files).selectExpr(
-        "id AS tree_id", "'a.csv' AS file_path", r"binary(repeat('reading\n', IF(id = 0, 100, 1))) AS file_bytes"
+        "id AS tree_id",
+        "'a.csv' AS file_path",
+        r"binary(repeat('reading\n', IF(id = 0, 100, 1))) AS file_bytes",
     )
     wanted = [(0, "a.csv", 3, "large"), (1, "a.csv", 0, "small")]
     blocks = StoredFiles(materialize(table), records_per_block=2).csv_blocks(

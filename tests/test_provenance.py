@@ -80,8 +80,12 @@ def test_ordinary_manifests_never_reach_python(spark):
 @pytest.mark.parametrize("route", ["spark", "python"])
 def test_both_routes_judge_damaged_text_alike(spark, monkeypatch, route):
     chance = random.Random(1)
-    sound = '{ "step" : "a\\"NaN" , "b" : [ -1.5e999 , NaN , { } , 10 , true ] , "c" : { "d" : null } }'.split()
-    damage = [*sound, "", "", "\\", '"', "-", "0", "e5", "\t", "\f", "Infinity", '"\\ud800"', '],"x"]', "/**/"]
+    sound = (
+        '{ "step" : "a\\"NaN" , "b" : [ -1.5e999 , NaN , { } , 10 , true ] , "c" : { "d" : null } }'.split()
+    )
+    damage = [
+        *sound, "", "", "\\", '"', "-", "0", "e5", "\t", "\f", "Infinity", '"\\ud800"', '],"x"]', "/**/"
+    ]
     texts = [None]
     for _ in range(4000):
         texts.append("".join(chance.choice(damage) if chance.random() < 0.04 else token for token in sound))

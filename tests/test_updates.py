@@ -116,10 +116,14 @@ def test_late_rows_and_long_outages_smooth_as_in_one_run(spark, tmp_path):
         for week in range(3)
         for _ in range(chance.randint(0, series))
     ]
-    readings, store = usable_readings(delivered(spark, rows), keep=["received_at"]), BucketStore(spark, str(tmp_path))
+    readings, store = (
+        usable_readings(delivered(spark, rows), keep=["received_at"]), BucketStore(spark, str(tmp_path))
+    )
     store.catch_up(readings)
     columns = ("instrument_id", "timestamp", "n", "rolling_mean")
-    assert_same_rows(store.table.read().select(*columns), rows_of(with_rolling_mean(resample(readings)).select(*columns)))
+    assert_same_rows(
+        store.table.read().select(*columns), rows_of(with_rolling_mean(resample(readings)).select(*columns))
+    )
 
 
 def rows_scanned(plan) -> int:
