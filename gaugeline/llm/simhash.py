@@ -1,7 +1,8 @@
 """Group near-duplicate documents by SimHash fingerprints that meet on Golay-code keys.
 
-Copies are reduced to one fingerprint before any key is made. Fingerprints that share a key are verified
-by their bit distance in tiles of bounded size, and a tile passes on a spanning forest instead of pairs.
+Copies are reduced to one fingerprint before any key is made. Fingerprints that share a key form a bucket,
+and a crowded bucket is split by the pigeonhole principle until its size is bounded. Buckets are verified by
+bit distance, and pass on a spanning forest instead of pairs.
 """
 
 import math
@@ -24,6 +25,7 @@ from gaugeline.storage import materialize, task_count
 
 SHINGLE_SEED = 42
 
+_KEYS = "fingerprint bigint, key bigint"
 _LINKS = "node bigint, parent bigint"
 _VOTE_BYTES = 8 * (2**16 - 1)
 
@@ -39,7 +41,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8").view(np.uint8)
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _VOTE_BYTES):
-        votes += np.unpackbits(hashes[start : start + _VOTE_BYTES]).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        votes += (
+            np.unpackbits(hashes[start : start + _VOTE_BYTES]).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        )
     return int.from_bytes(np.packbits(2 * votes > len(hashes) // 8), "little", signed=True)
 
 
@@ -69,14 +73,14 @@ def _stars(left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[is_child], "parent": nodes[roots[is_child]]})
 
 
-def _tile_links(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> list[pa.RecordBatch]:
-    """Verify the fingerprints of each run of equal ``tiles`` against each other."""
+def _bucket_links(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> list[pa.RecordBatch]:
+    """Verify the fingerprints of each run of equal ``keys`` against each other."""
     left, right = [prints[:0]], [prints[:0]]
-    rows, step = np.arange(len(tiles)), 0
+    rows, step = np.arange(len(keys)), 0
     while len(rows):
         step += 1
-        rows = rows[rows + step < len(tiles)]
-        rows = rows[tiles[rows] == tiles[rows + step]]
+        rows = rows[rows + step < len(keys)]
+        rows = rows[keys[rows] == keys[rows + step]]
         close = rows[np.bitwise_count((prints[rows] ^ prints[rows + step]).view(np.uint64)) <= max_distance]
         left.append(prints[close])
         right.append(prints[close + step])
@@ -84,34 +88,55 @@ def _tile_links(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> lis
 
 
 def _link_batches(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link rows that come sorted by tile. The last tile of a batch waits for its remaining rows."""
+    """Link rows that come sorted by key. The last bucket of a batch waits for its remaining rows."""
     waiting = np.zeros((2, 0), np.int64)
     for batch in batches:
-        rows = np.hstack([waiting, [batch["tile"].to_numpy(), batch["fingerprint"].to_numpy()]])
+        rows = np.hstack([waiting, [batch["key"].to_numpy(), batch["fingerprint"].to_numpy()]])
         whole, waiting = np.split(rows, run_starts(rows[0])[-1:], axis=1)
-        yield from _tile_links(*whole, max_distance)
-    yield from _tile_links(*waiting, max_distance)
+        yield from _bucket_links(*whole, max_distance)
+    yield from _bucket_links(*waiting, max_distance)
+
+
+def _bounded_buckets(keys: DataFrame, bucket_rows: int) -> DataFrame:
+    """Return the rows of shared keys, having split every key of more than ``bucket_rows`` fingerprints.
+
+    The bits that vary in such a bucket are dealt into four parts. Linked fingerprints agree on a whole
+    part, so a key per part loses no link, and leaves fewer bits that can vary.
+    """
+    varying = "filter(transform(sequence(0, 63), bit -> shiftleft(1L, bit)), bit -> (bit & varying) != 0)"
+    own = f"filter({varying}, (bit, place) -> place % {golay.MAX_DISTANCE + 1} = part)"
+    parts = f"transform(sequence(0, {golay.MAX_DISTANCE}), part -> aggregate({own}, 0L, (a, b) -> a | b))"
+    is_crowded = f"n > {bucket_rows:d} AND bit_count(varying) > {golay.MAX_DISTANCE}"
+    shared = (
+        keys.groupBy("key")
+        .agg(F.count("*").alias("n"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"))
+        .where("n > 1")
+        .selectExpr("key", f"IF({is_crowded}, {parts}, NULL) AS parts")
+    )
+    buckets = materialize(attach(keys, shared, ["key"], "inner"))
+    bounded = buckets.where("parts IS NULL").select("fingerprint", "key")
+    crowded = buckets.selectExpr("fingerprint", "key", "explode(parts) AS part")
+    if crowded.isEmpty():
+        return bounded
+    finer = crowded.selectExpr("fingerprint", "xxhash64(key, part, fingerprint & part) AS key")
+    return bounded.union(_bounded_buckets(finer, bucket_rows))
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 3, slice_rows: int = 512, chunk_links: int = 2**19
+    fingerprints: DataFrame, max_distance: int = 3, bucket_rows: int = 1024, chunk_links: int = 2**19
 ) -> DataFrame:
     """Given distinct ``fingerprint`` values, link each ``node`` to the least ``parent`` it can reach.
 
-    A key with more than ``slice_rows`` fingerprints is cut into slices, and every two slices make a tile.
-    The tiles' forests are contracted in chunks of about ``chunk_links`` before they are merged.
+    The buckets' forests are contracted in chunks of about ``chunk_links`` before they are merged.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the keys find every link only up to {golay.MAX_DISTANCE} bits")
     tasks = task_count(fingerprints.sparkSession)
-    keys = fingerprints.repartition(tasks, "fingerprint").mapInArrow(_key_batches, "fingerprint bigint, key bigint")
-    shared = keys.groupBy("key").count().where("count > 1").selectExpr("key", f"ceil(count / {slice_rows:d}) AS slices")
+    keys = fingerprints.repartition(tasks, "fingerprint").mapInArrow(_key_batches, _KEYS)
     forests = materialize(
-        attach(keys, shared, ["key"], "inner")
-        .selectExpr("*", "pmod(xxhash64(fingerprint), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
-        .selectExpr("xxhash64(key, least(own, other), greatest(own, other)) AS tile", "fingerprint")
-        .repartition(tasks, "tile")
-        .sortWithinPartitions("tile")
+        _bounded_buckets(keys, bucket_rows)
+        .repartition(tasks, "key")
+        .sortWithinPartitions("key")
         .mapInArrow(partial(_link_batches, max_distance), _LINKS)
         .distinct()
     )
@@ -136,15 +161,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
         raise ValueError("shingle_words must be positive")
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
     rows = materialize(
-        texts.mapInArrow(partial(_fingerprint_batches, shingle_words), f"doc_key {DOC_KEY_TYPE}, fingerprint bigint")
+        texts.mapInArrow(
+            partial(_fingerprint_batches, shingle_words), f"doc_key {DOC_KEY_TYPE}, fingerprint bigint"
+        )
     )
     distinct = materialize(
         rows.groupBy("fingerprint").agg(
-            F.expr("min(struct(doc_key.doc_id IS NULL AS lacks_id, doc_key)) AS first"), F.count("*").alias("n")
+            F.expr("min(struct(doc_key.doc_id IS NULL AS lacks_id, doc_key)) AS first"),
+            F.count("*").alias("n"),
         )
     )
     parents = link_fingerprints(distinct.select("fingerprint"), max_distance).toDF("fingerprint", "parent")
-    rooted = attach(distinct, parents, ["fingerprint"]).withColumn("root", F.coalesce("parent", "fingerprint"))
+    rooted = attach(distinct, parents, ["fingerprint"]).withColumn(
+        "root", F.coalesce("parent", "fingerprint")
+    )
     groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1")
     members = attach(rooted.select("fingerprint", "root"), groups, ["root"], "inner").drop("root")
     return (

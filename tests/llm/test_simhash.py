@@ -17,7 +17,9 @@ def simhash(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1)) if words]
     hashes = np.array([xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
+    return sum(
+        1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes)
+    )
 
 
 def least_reachable(prints: list[int], labels: list[float]) -> list[float]:
@@ -34,7 +36,9 @@ def test_the_code_is_perfect_and_gives_one_or_six_indices():
 
 
 def test_every_pattern_of_up_to_three_flipped_bits_keeps_a_key():
-    flips = np.array([sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)], np.uint64)
+    flips = np.array(
+        [sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)], np.uint64
+    )
     for original in np.random.default_rng(1).integers(-(2**63), 2**63, (6, 1)):
         owners, keys = golay.fuzzy_keys(original ^ flips.view(np.int64))
         assert len(np.unique(owners[np.isin(keys, golay.fuzzy_keys(original)[1])])) == len(flips)
@@ -42,15 +46,25 @@ def test_every_pattern_of_up_to_three_flipped_bits_keeps_a_key():
 
 def test_groups_of_stored_planted_and_odd_documents(spark, tables, stored):
     near = [(8000 + n, f"{prose(1, 900)} {prose(n, n % 12)}") for n in range(40)]
-    rows = [*stored("documents", "doc_id", "text"), *near, (8100, "A  É\tb"), (8101, "a É b"), (8102, "a é b"), *ODD_DOCUMENTS]
+    rows = [
+        *stored("documents", "doc_id", "text"),
+        *near,
+        (8100, "A  É\tb"),
+        (8101, "a É b"),
+        (8102, "a é b"),
+        *ODD_DOCUMENTS,
+    ]
     prints = [simhash(text) for _, text in rows]
     least = least_reachable(prints, [np.inf if doc_id is None else doc_id for doc_id, _ in rows])
-    expected = [(row[0], f"{own:016x}", int(root) if root < np.inf else None) for row, own, root in zip(rows, prints, least)]
+    expected = [
+        (row[0], f"{own:016x}", int(root) if root < np.inf else None)
+        for row, own, root in zip(rows, prints, least)
+    ]
     assert len({own for _, own, root in expected if root == 8000}) > 10
     assert_same_rows(queries.simhash_groups(spark, tables(documents=rows)).drop("group_size"), expected)
 
 
-def test_a_dense_cloud_and_long_chains_survive_small_tiles_and_chunks(spark):
+def test_a_dense_cloud_and_long_chains_survive_small_buckets_and_chunks(spark):
     chance = random.Random(4)
     prints = {0x0123456789ABCDEF ^ chance.getrandbits(9) << 18 for _ in range(80)}
     for step_bits in (3, 3, 4):
@@ -60,7 +74,7 @@ def test_a_dense_cloud_and_long_chains_survive_small_tiles_and_chunks(spark):
     prints = sorted(prints)
     roots = [prints[int(number)] for number in least_reachable(prints, range(len(prints)))]
     table = small_table(spark, [(own,) for own in prints], "fingerprint bigint")
-    links = link_fingerprints(table, slice_rows=16, chunk_links=400)
+    links = link_fingerprints(table, bucket_rows=16, chunk_links=400)
     assert_same_rows(links, [link for link in zip(prints, roots) if link[0] != link[1]])
 
 
