@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import decontamination, line_dedup, queries, segmentation, simhash, toxicity
 from gaugeline.sources.tables import load_table
-from gaugeline.storage import materialize
+from gaugeline.storage import materialize, scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet for the next to read."""
     docs = load_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result_path = scratch_folder(spark)
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), result_path)
     return docs

@@ -9,7 +9,9 @@ import pyarrow.compute as pc
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of ``column``, or one larger row more."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()

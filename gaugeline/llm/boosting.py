@@ -30,25 +30,34 @@ def _grow(features: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, d
     if not split:
         return float(-gradient / (curvature + _LEAF_RIDGE))
     is_low = features[:, split[0]] <= split[1]
-    return _Split(*split, *(_grow(features[side], gradients[side], curvatures[side], depth - 1) for side in (is_low, ~is_low)))
+    return _Split(
+        *split,
+        *(_grow(features[side], gradients[side], curvatures[side], depth - 1) for side in (is_low, ~is_low)),
+    )
 
 
 def _evaluate(tree: _Split | float, features: np.ndarray) -> np.ndarray | float:
     if isinstance(tree, float):
         return tree
-    return np.where(features[:, tree.feature] <= tree.limit, _evaluate(tree.low, features), _evaluate(tree.high, features))
+    return np.where(
+        features[:, tree.feature] <= tree.limit, _evaluate(tree.low, features), _evaluate(tree.high, features)
+    )
 
 
 def _as_sql(tree: _Split | float, names: Sequence[str]) -> str:
     if isinstance(tree, float):
         return f"{tree}D"
-    return f"IF({names[tree.feature]} <= {tree.limit}, {_as_sql(tree.low, names)}, {_as_sql(tree.high, names)})"
+    return (
+        f"IF({names[tree.feature]} <= {tree.limit}, {_as_sql(tree.low, names)}, {_as_sql(tree.high, names)})"
+    )
 
 
 class BoostedTrees:
     """A classifier over features that are small non-negative integers, fitted to the logistic loss."""
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, n_trees: int = 20, depth: int = 5, rate: float = 0.6):
+    def __init__(
+        self, features: np.ndarray, labels: np.ndarray, n_trees: int = 20, depth: int = 5, rate: float = 0.6
+    ):
         self._trees, self._rate = [], rate
         margins = np.zeros(len(labels))
         for _ in range(n_trees):

@@ -6,6 +6,7 @@ from collections.abc import Callable
 import numpy as np
 
 _MAX_MOVE = 2.0
+_MAX_HALVINGS = 30
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -38,7 +39,9 @@ def minimize(
         for (moved, bent), share in zip(history, reversed(shares)):
             move = move + (share - bent @ move / (moved @ bent)) * moved
         move /= max(np.abs(move).max() / _MAX_MOVE, 1)
-        while (trial := loss(point + move))[0] > value + 1e-4 * (gradient @ move) and np.abs(move).max() > 1e-9:
+        for _ in range(_MAX_HALVINGS):
+            if (trial := loss(point + move))[0] <= value + 1e-4 * (gradient @ move):
+                break
             move /= 2
         if value - trial[0] <= tolerance * abs(value):
             return point + move

@@ -80,7 +80,8 @@ class _Pass:
         """Sort one range of keys, together with the suffixes that it induces inside itself."""
         keys = self._keys[waiting]
         least, most = keys.min(), keys.max()
-        positions = waiting = waiting[np.argsort((keys - least).astype(np.min_scalar_type(most - least)), kind="stable")]
+        narrow_keys = (keys - least).astype(np.min_scalar_type(most - least))
+        positions = waiting = waiting[np.argsort(narrow_keys, kind="stable")]
         while True:
             before = self._previous_keys[positions]
             merged = np.concatenate([waiting, positions[(before < most) & (before & 1 == 0)] - 1])
@@ -98,7 +99,9 @@ class _Pass:
             if self._prefixes:
                 positions, lengths = positions >> _PREFIX_BITS, positions.astype(np.uint16)
                 unknown = np.flatnonzero(lengths == _UNKNOWN)
-                lengths[unknown] = self._prefixes(np.where(unknown, positions[unknown - 1], last), positions[unknown])
+                lengths[unknown] = self._prefixes(
+                    np.where(unknown, positions[unknown - 1], last), positions[unknown]
+                )
                 last = positions[-1]
             elif self._priorities is not None:
                 positions = self._settle(positions)
@@ -145,7 +148,8 @@ class _Level:
         """Return the positions of the valleys in the order of their suffixes."""
         valleys = np.flatnonzero(self._is_valley)
         roughly = self.induce(valleys[np.argsort(self._keys[valleys], kind="stable")])
-        by_stretch = np.concatenate([*(block[self._is_valley[block]] for block, _ in roughly), valleys[-1:]])[::-1]
+        found = [block[self._is_valley[block]] for block, _ in roughly]
+        by_stretch = np.concatenate([*found, valleys[-1:]])[::-1]
         numbers = (np.cumsum(self._is_valley, dtype=np.int32) - 1)[by_stretch]
         is_new = self._starts_new_stretch(by_stretch, np.diff(valleys, append=valleys[-1])[numbers])
         if is_new.all():

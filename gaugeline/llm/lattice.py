@@ -28,8 +28,13 @@ class Vocabulary:
         self.byte_ids = np.array(model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]), np.int32)
         if not model.is_byte(int(self.byte_ids[0])) or model.normalize("A  ﬁ") != "▁A▁▁ﬁ":
             raise ValueError("the model must have byte fallback, add a leading space and not normalise text")
-        is_special = np.any([test(ids) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)], 0)
-        texts = ["" if special else piece.replace("▁", " ") for piece, special in zip(model.id_to_piece(ids), is_special)]
+        is_special = np.any(
+            [test(ids) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)], 0
+        )
+        texts = [
+            "" if special else piece.replace("▁", " ")
+            for piece, special in zip(model.id_to_piece(ids), is_special)
+        ]
 
         scores = np.where(is_special, -np.inf, model.get_score(ids))
         if np.all(scores == np.round(scores)):
@@ -64,7 +69,9 @@ class Vocabulary:
             states = self._branches.get_indexer(states << _CODE_BITS | codes[starts + len(found)]) + 1
             pieces = self._leaves[states]
             known = pieces >= 0
-            found.append((starts[known], pieces[known]) if found else (starts, np.where(known, pieces, ~codes)))
+            found.append(
+                (starts[known], pieces[known]) if found else (starts, np.where(known, pieces, ~codes))
+            )
             goes_on = (states > 0) & (remaining[starts] > len(found))
             starts, states = starts[goes_on], states[goes_on]
         return found

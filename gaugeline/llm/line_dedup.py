@@ -53,7 +53,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _narrow_windows(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The short windows of distinct lines outside which they agree with some other line."""
     halves = with_shared_key(distinct.selectExpr("place", "explode(halves) AS half"), "half")
-    wanted = halves.groupBy("place.doc_key").agg(F.expr("collect_list(struct(place.line_no, half)) AS halves"))
+    wanted = halves.groupBy("place.doc_key").agg(
+        F.expr("collect_list(struct(place.line_no, half)) AS halves")
+    )
     short = "CAST(ceil(sqrt(width)) AS INT)"
     blocks = (
         attach(docs, wanted, ["doc_key"], "inner")
@@ -129,7 +131,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 1
             windows = whole.agg(F.min("place").alias("place"), F.lit(0).alias("context"))
         near = _near_repeats(materialize(windows), max_edits).withColumn("is_near", F.lit(True))
         verdicts = verdicts.unionByName(near, allowMissingColumns=True)
-    verdicts = verdicts.groupBy("line_key").agg(F.min("first").alias("first"), F.max("is_near").alias("is_near"))
+    verdicts = verdicts.groupBy("line_key").agg(
+        F.min("first").alias("first"), F.max("is_near").alias("is_near")
+    )
     return (
         attach(lines.drop("halves"), verdicts, ["line_key"], "inner")
         .withColumn("is_exact", F.expr("coalesce(first < place, false)"))
@@ -143,7 +147,8 @@ def _with_kept_text(rows: DataFrame, text: str, repeats: DataFrame) -> DataFrame
         F.expr("sort_array(collect_set(line_no)) AS removed_lines"),
         F.expr("size(collect_set(line_no) FILTER (WHERE NOT is_exact)) AS n_near"),
     )
-    kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed_lines), i -> lines[i]), '\n')"
+    kept_numbers = "array_except(sequence(0, size(lines) - 1), removed_lines)"
+    kept = rf"array_join(transform({kept_numbers}, i -> lines[i]), '\n')"
     rebuilt = let("lines", rf"split({text}, '\n')", kept)
     return attach(rows, removals, ["doc_key"]).withColumn(
         "kept_text", F.expr(f"IF(removed_lines IS NULL, {text}, {rebuilt})")

@@ -38,7 +38,9 @@ def _threshold(probabilities: np.ndarray, labels: np.ndarray, min_precision: flo
     return 2.0
 
 
-def fit_span_model(examples: DataFrame, max_candidates: int = 100_000, min_precision: float = 0.9) -> SpanModel:
+def fit_span_model(
+    examples: DataFrame, max_candidates: int = 100_000, min_precision: float = 0.9
+) -> SpanModel:
     """Learn from rows of ``doc_id``, ``text`` and true ``spans``, each with ``kind``, ``start`` and ``end``.
 
     At most ``max_candidates`` candidates are used, chosen by hash. Three quarters of them grow the trees.
@@ -79,7 +81,9 @@ def _selected_spans(candidates: DataFrame, model: SpanModel) -> DataFrame:
     rival = """struct(NOT is_base AS is_added, -probability AS doubt, start - end AS shortness,
         struct(start, kind_no, end, kind, is_base, probability) AS span)"""
     winners = """aggregate(rivals, slice(rivals, 1, 0), (won, span) ->
-        IF(span.is_base OR NOT exists(won, w -> w.start < span.end AND span.start < w.end), won || array(span), won))"""
+        IF(span.is_base OR NOT exists(won, w -> w.start < span.end AND span.start < w.end),
+            won || array(span), won))"""
+    public = "struct(s.kind, s.start, s.end, s.is_base, s.probability)"
     return (
         candidates.selectExpr(
             "doc_key",
@@ -97,7 +101,7 @@ def _selected_spans(candidates: DataFrame, model: SpanModel) -> DataFrame:
         .agg(F.expr(f"sort_array(collect_list({rival})).span AS rivals"))
         .groupBy("doc_key")
         .agg(F.expr(f"sort_array(flatten(collect_list({winners}))) AS spans"))
-        .selectExpr("doc_key", "transform(spans, s -> struct(s.kind, s.start, s.end, s.is_base, s.probability)) AS spans")
+        .withColumn("spans", F.expr(f"transform(spans, s -> {public})"))
     )
 
 
@@ -105,7 +109,8 @@ def _redacted() -> str:
     """SQL for ``text`` with each run of overlapping ``spans`` replaced by the kind of its first."""
     resumes = "IF(i = 0, 0, ends[i - 1])"
     stretch = f"array_join(slice(chars, int({resumes}) + 1, int(span.start - {resumes})), '')"
-    parts = f"transform(spans, (span, i) -> IF(span.start < {resumes}, '', {stretch} || '[' || upper(span.kind) || ']'))"
+    label = "'[' || upper(span.kind) || ']'"
+    parts = f"transform(spans, (span, i) -> IF(span.start < {resumes}, '', {stretch} || {label}))"
     whole = f"array_join({parts}, '') || substr(text, int(array_max(ends)) + 1)"
     return let("chars", "split(text, '')", let("ends", "sort_array(spans.end)", whole))
 
@@ -121,5 +126,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     texts = keyed(docs)
     spans = _selected_spans(materialize(candidate_spans(texts)), model)
     return attach(texts, spans, ["doc_key"]).selectExpr(
-        "doc_key.doc_id", "coalesce(spans, array()) AS spans", f"IF(spans IS NULL, text, {_redacted()}) AS redacted"
+        "doc_key.doc_id",
+        "coalesce(spans, array()) AS spans",
+        f"IF(spans IS NULL, text, {_redacted()}) AS redacted",
     )

@@ -4,6 +4,7 @@ Patterns use possessive repeats and start only where a run of their characters s
 the plain patterns would, without quadratic time or deep recursion on very long runs.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -21,7 +22,9 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 def luhn_remainder(digits: str) -> str:
     """Return SQL for the Luhn sum of a string of digits modulo 10, which is 0 for a card number."""
     doubled = "array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[ascii(digit) - 48]"
-    terms = f"transform(split(reverse({digits}), ''), (digit, i) -> IF(i % 2 = 0, ascii(digit) - 48, {doubled}))"
+    terms = (
+        f"transform(split(reverse({digits}), ''), (digit, i) -> IF(i % 2 = 0, ascii(digit) - 48, {doubled}))"
+    )
     return f"aggregate({terms}, 0, (total, term) -> (total + term) % 10)"
 
 
@@ -134,44 +137,46 @@ FEATURES = {
     "n_class_changes": "regexp_count(value, '[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])')",
     "is_hexadecimal": "value RLIKE '^[0-9A-Fa-f-]+$'",
     "has_brackets": "value RLIKE '[(+]'",
-    "has_own_cue": f"CASE kind {' '.join(f'WHEN {kind!r} THEN {_announced_by(cue)}' for kind, cue in _CUES.items())} END",
+    "has_own_cue": " OR ".join(f"kind = '{kind}' AND {_announced_by(cue)}" for kind, cue in _CUES.items()),
     "has_other_cue": _announced_by(_OTHER_CUES),
     "is_assigned": r"before RLIKE r'[=:] ?[\x22\x27]?$'",
     "is_inside_word": r"before RLIKE r'[\p{L}\d/]\z' OR after RLIKE r'^[\p{L}\d/]'",
 }
 
 
+def _matches(number: int, generator: Generator) -> str:
+    """SQL for a generator's matches in ``text``, each with its context and how far it ends after the last."""
+    pattern = f"r'{generator.pattern}'"
+    matches = f"IF({generator.needs}, regexp_extract_all(text, {pattern}, 0), array())"
+    gaps = f"IF(size(matches) > 0, split(text, {pattern}), NULL)"
+    found = f"""transform(matches, (value, i) -> struct({number} AS generator, i AS match_no, value,
+        length(gaps[i]) + length(value) AS advance, right(gaps[i], {_CONTEXT_CHARS}) AS before,
+        left(gaps[i + 1], {_CONTEXT_CHARS}) AS after))"""
+    return let("matches", matches, let("gaps", gaps, found))
+
+
+def _per_generator(field: str, as_sql: Callable = str) -> str:
+    cases = (f"WHEN {number} THEN {as_sql(getattr(own, field))}" for number, own in enumerate(GENERATORS))
+    return f"CASE generator {' '.join(cases)} END AS {field}"
+
+
 def candidate_spans(texts: DataFrame) -> DataFrame:
     """Return the spans that the generators propose in ``text``, once per ``doc_key``. They may overlap.
 
     Each has its ``kind``, ``start`` and ``end`` in code points, ``is_base``, and the ``FEATURES``.
     Matches of base generators that are not well formed are dropped.
     """
-    # The stretches between matches give both the context and, summed up, the offsets.
-    found = f"""transform(matches, (value, i) -> struct(NUMBER AS generator, i AS match_no, value,
-        length(gaps[i]) + length(value) AS advance, right(gaps[i], {_CONTEXT_CHARS}) AS before,
-        left(gaps[i + 1], {_CONTEXT_CHARS}) AS after))"""
-    proposals = (
-        let(
-            "matches",
-            f"IF({generator.needs}, regexp_extract_all(text, r'{generator.pattern}', 0), array())",
-            let("gaps", f"IF(size(matches) > 0, split(text, r'{generator.pattern}'), NULL)", found.replace("NUMBER", str(number))),
-        )
-        for number, generator in enumerate(GENERATORS)
-    )
-    matches = let("has_digit", "text RLIKE '[0-9]'", f"concat({', '.join(proposals)})")
-
-    def per_generator(field: str, as_sql=str) -> str:
-        cases = (f"WHEN {number} THEN {as_sql(getattr(own, field))}" for number, own in enumerate(GENERATORS))
-        return f"CASE generator {' '.join(cases)} END AS {field}"
-
+    proposals = ", ".join(_matches(number, generator) for number, generator in enumerate(GENERATORS))
+    matches = let("has_digit", "text RLIKE '[0-9]'", f"concat({proposals})")
+    in_order = Window.partitionBy("doc_key", "generator").orderBy("match_no")
+    verdicts = _per_generator("kind", repr), _per_generator("is_base"), _per_generator("well_formed")
     features = (f"IF(is_base, 0, least(CAST({sql} AS INT), 255)) AS {name}" for name, sql in FEATURES.items())
     return (
         texts.selectExpr("doc_key", "coalesce(text, '') AS text")
         .selectExpr("doc_key", f"inline({matches})")
         .distinct()
-        .withColumn("end", F.sum("advance").over(Window.partitionBy("doc_key", "generator").orderBy("match_no")))
-        .selectExpr("*", per_generator("kind", repr), per_generator("is_base"), per_generator("well_formed"))
+        .withColumn("end", F.sum("advance").over(in_order))
+        .selectExpr("*", *verdicts)
         .where("NOT is_base OR well_formed")
         .selectExpr("doc_key", "kind", "end - length(value) AS start", "end", "is_base", *features)
     )

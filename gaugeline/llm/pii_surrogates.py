@@ -15,32 +15,68 @@ _ALPHABETS = {
     "*": _DIGITS * 2 + _LETTERS + _LETTERS.upper(),
     "&": _DIGITS * 2 + _LETTERS.upper(),
 }
-_CARDS = "%##############!|%### #### #### ###!|%###-####-####-###!|%###.####.####.###!|37## ###### ####!|4###########!"
+_CARDS = (
+    "%##############!|%### #### #### ###!|%###-####-####-###!|%###.####.####.###!"
+    "|37## ###### ####!|4###########!"
+)
 _HEXADECIMAL = "|".join("~" * length for length in (24, 32, 40, 64))
 _OTHER_LEADS = "order |invoice no. |serial: |tracking number |ref |part |id="
 
 # The kind, or None for a look-alike; its layouts; and the words that may lead up to it.
+# Choices are separated by bars, and an empty one leaves the value unannounced.
 _RECIPES = (
-    ("email", "^^^^^ [at] ^^^^^^ [dot] ^^^|^^^.^^^^^(at)^^^^^.^^|^^^^## (at) ^^^^^^^^ (dot) ^^^", "|contact |e-mail: "),
-    ("ip", "2001:db8:~~~:~~~~:~~:~~~~:~~~:~~~#|2001:db8::~~~#|fe80::~~~~:~~~:~~~~:~~#", "|client |IP address: "),
+    (
+        "email",
+        "^^^^^ [at] ^^^^^^ [dot] ^^^|^^^.^^^^^(at)^^^^^.^^|^^^^## (at) ^^^^^^^^ (dot) ^^^",
+        "|contact |e-mail: ",
+    ),
+    (
+        "ip",
+        "2001:db8:~~~:~~~~:~~:~~~~:~~~:~~~#|2001:db8::~~~#|fe80::~~~~:~~~:~~~~:~~#",
+        "|client |IP address: ",
+    ),
     ("card", _CARDS, "||card |Visa: |credit card number "),
     ("card", "%### #### #### ####|%###############", "card |Visa: |credit card number "),
-    ("phone", "(%##) %##-####|%##-%##-####|%##.%##.####|0%# #### ####|+% (%##) %##-####|+%# %## ### ####", "||call |Tel: "),
+    (
+        "phone",
+        "(%##) %##-####|%##-%##-####|%##.%##.####|0%# #### ####|+% (%##) %##-####|+%# %## ### ####",
+        "||call |Tel: ",
+    ),
     ("phone", "%#########|0%#########", "call |Tel: |phone number |mobile "),
     ("national_id", "%##-%#-%###", "|SSN |social security number: "),
     ("national_id", "%##%#%###|%## %# %###", "SSN |social security number: |taxpayer "),
-    ("iban", "DE??##################|FR?? #### #### #### #### #### ###|GB?? WXYZ #### #### #### ##", "|IBAN |account: "),
-    ("secret", f"{_HEXADECIMAL}|{'*' * 24}|{'*' * 44}", 'token = "|api_key: |Bearer |SECRET=|password is |"key": "'),
+    (
+        "iban",
+        "DE??##################|FR?? #### #### #### #### #### ###|GB?? WXYZ #### #### #### ##",
+        "|IBAN |account: ",
+    ),
+    (
+        "secret",
+        f"{_HEXADECIMAL}|{'*' * 24}|{'*' * 44}",
+        'token = "|api_key: |Bearer |SECRET=|password is |"key": "',
+    ),
     ("secret", f"AKIA{'&' * 16}|ghp_{'*' * 36}|sk-{'*' * 32}|xoxb-##########-{'*' * 24}", '|token = "|key: '),
-    (None, "%###############|%### #### #### ####|%###-####-####-####|978##########", f"||||||||{_OTHER_LEADS}"),
+    (
+        None,
+        "%###############|%### #### #### ####|%###-####-####-####|978##########",
+        f"||||||||{_OTHER_LEADS}",
+    ),
     (None, "%###############|%############|%#################", ""),
     (None, "%##############!|%##-%##-####|%##-%#-%###", _OTHER_LEADS),
-    (None, f"1#########|%#########|%########|%##########|%###########|{'#' * 22}", f"||||time |total |{_OTHER_LEADS}"),
+    (
+        None,
+        f"1#########|%#########|%########|%##########|%###########|{'#' * 22}",
+        f"||||time |total |{_OTHER_LEADS}",
+    ),
     (None, "1#:%#:%#|~~:~#:~~:~~:~#:~~|#:##:#", "|time |from "),
     (None, "^^^^ (at) ^^^^^|^^^^^^^ [at] ^^^^", "|write "),
     (None, f"XK##{'&' * 14}|RR## #### #### ####", f"|{_OTHER_LEADS}"),
     (None, f"{_HEXADECIMAL}|~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~", '||commit |sha256: |checksum = "|id='),
-    (None, "^^^^^^-^^^^^-^^^^^^^-20##|^^^^^^^_^^^^^^^^_^^^^#|^^^^^^^^^^^^^^^^^^^^##", "|see /|name = |version "),
+    (
+        None,
+        "^^^^^^-^^^^^-^^^^^^^-20##|^^^^^^^_^^^^^^^^_^^^^#|^^^^^^^^^^^^^^^^^^^^##",
+        "|see /|name = |version ",
+    ),
 )
 
 
@@ -53,9 +89,9 @@ def _pick(choices: str, draw: str) -> str:
 
 
 def surrogate_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
-    """Return ``count`` rows of ``doc_id``, ``text`` and the ``spans`` of personal data in it, always the same."""
+    """Return ``count`` rows of ``doc_id``, ``text`` and its true ``spans``, the same on every call."""
     recipes = ", ".join(
-        f"struct({kind and repr(kind) or 'NULL'} AS kind, {_strings(layouts.split('|'))} AS layouts, "
+        f"struct({repr(kind) if kind else 'NULL'} AS kind, {_strings(layouts.split('|'))} AS layouts, "
         f"{_strings(leads.split('|'))} AS leads)"
         for kind, layouts, leads in _RECIPES
     )
@@ -67,6 +103,7 @@ def surrogate_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
     iban = iban_remainder("translate(drawn, '? ', '0')")
     openings = _strings(["", "As we said, the ", "It was noted on the page.\n", "and so ", "| "])
     closings = _strings(["", ".", " and so on", ", as before", '" ', "\n"])
+    is_shouted = "pmod(xxhash64(id, 'case'), 8) = 0 AND NOT contains(drawn, '-')"
     return (
         spark.range(count, numPartitions=2)
         .selectExpr("id", f"inline(array(array({recipes})[CAST(id % {len(_RECIPES)} AS INT)]))")
@@ -85,7 +122,7 @@ def surrogate_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
         )
         .selectExpr(
             "id AS doc_id",
-            "IF(pmod(xxhash64(id, 'case'), 8) = 0 AND NOT contains(drawn, '-'), upper(sentence), sentence) AS text",
+            f"IF({is_shouted}, upper(sentence), sentence) AS text",
             """IF(kind IS NULL, array(),
                 array(struct(kind, length(lead) AS start, length(lead) + length(drawn) AS end))) AS spans""",
         )

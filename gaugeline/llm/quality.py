@@ -31,7 +31,9 @@ class Rule(NamedTuple):
 def _share_rule(name: str, part: str, whole: str, good_below: float, bad_above: float, least: int) -> Rule:
     """A rule on the share of ``part`` in ``whole``, which abstains if the whole is under ``least``."""
     enough = f"{whole} >= {least}"
-    return Rule(name, f"{enough} AND {part} > {bad_above} * {whole}", f"{enough} AND {part} < {good_below} * {whole}")
+    return Rule(
+        name, f"{enough} AND {part} > {bad_above} * {whole}", f"{enough} AND {part} < {good_below} * {whole}"
+    )
 
 
 RULES = (
@@ -61,7 +63,9 @@ def _repeat_words() -> str:
     windows = """sort_array(transform(sequence(0, size(words) - 3),
         i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS phrase, i AS start)))"""
     has_twin = "phrases[i] = get(phrases, i - 1) OR phrases[i] = get(phrases, i + 1)"
-    starts = let("windows", windows, let("phrases", "windows.phrase", f"filter(windows.start, (s, i) -> {has_twin})"))
+    starts = let(
+        "windows", windows, let("phrases", "windows.phrase", f"filter(windows.start, (s, i) -> {has_twin})")
+    )
     covered = f"size(array_distinct(flatten(transform({starts}, s -> array(s, s + 1, s + 2)))))"
     return f"IF(size(words) < 3, 0, {covered})"
 
@@ -128,7 +132,9 @@ def _smoothed(right: float, wrong: float, belief: float) -> float:
     return (right + belief * _BELIEF_WEIGHT) / (right + wrong + _BELIEF_WEIGHT)
 
 
-def fit_label_model(ballots: DataFrame, n_rules: int, max_steps: int = 200, tolerance: float = 1e-7) -> LabelModel:
+def fit_label_model(
+    ballots: DataFrame, n_rules: int, max_steps: int = 200, tolerance: float = 1e-7
+) -> LabelModel:
     """Estimate the rules' accuracies from the arrays ``votes`` of all rows.
 
     Spark counts the distinct ballots, which is all that the likelihood depends on. An abstention is

@@ -81,7 +81,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash and the least id it reaches in steps of at most three bits."""
     return simhash.near_duplicate_groups(load_table(spark, data_dir, "documents")).selectExpr(
-        "doc_key.doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id", "group_size"
+        "doc_key.doc_id",
+        "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint",
+        "component_id",
+        "group_size",
     )
 
 
@@ -93,7 +96,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, with the offending spans and whether its label was held out."""
-    scores = toxicity.score_toxicity(load_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    scores = toxicity.score_toxicity(
+        load_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)
+    )
     return scores.select("doc_key.doc_id", "score", "spans").selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "CAST(score >= 0.5 AS INT) AS predicted", "spans"
     )
@@ -110,7 +115,7 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all bytes in 200-byte strings that occur twice, and sum up what each document loses and keeps."""
+    """Remove all bytes in 200-byte strings that occur twice, and sum up each document's loss."""
     return suffix_dedup.remove_repeats(load_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",

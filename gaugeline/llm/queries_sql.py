@@ -2,7 +2,8 @@
 
 ARCHIVED_PAGES = """
     WITH payloads AS (
-        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+            sha1(coalesce(html, '')) AS payload_digest,
             max(page_id) OVER (PARTITION BY html) AS response
         FROM pages)
     SELECT page_id, payload_bytes, payload_digest,

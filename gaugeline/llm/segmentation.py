@@ -48,7 +48,9 @@ class _Search:
     def _gumbel(self, log_mass: float, bound: float) -> float:
         return -float(np.logaddexp(-bound, math.log(self._random.expovariate(1) or math.ulp(0)) - log_mass))
 
-    def _push(self, bound: float, path: np.ndarray, costs: np.ndarray, low: int, high: int, taken: tuple = ()) -> None:
+    def _push(
+        self, bound: float, path: np.ndarray, costs: np.ndarray, low: int, high: int, taken: tuple = ()
+    ) -> None:
         if taken:
             share = sum(self._choices(self._node(taken[0]), taken).values())
         else:
@@ -75,7 +77,7 @@ class _Search:
         self._push(key, path, costs, fixed_steps, len(path))
 
     def advance(self, dive: np.ndarray, word_starts: np.ndarray) -> None:
-        """Emit the next sample, if one is left. Words that the search leaves open are spelled as in ``dive``."""
+        """Emit the next sample, if any is left. Words that the search leaves open follow ``dive``."""
         if not self.samples:
             self._emit(self._gumbel(0, math.inf), dive, 0)
             return
@@ -133,7 +135,9 @@ def _sample_batch(vocabulary: Vocabulary, k: int, batch: pa.RecordBatch) -> pa.R
     )
 
 
-def _sample_batches(vocabulary: Vocabulary, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_batches(
+    vocabulary: Vocabulary, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, "text", _BATCH_BYTES * 2 // max(k, 2)):
         yield _sample_batch(vocabulary, k, batch)
 

@@ -21,7 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import SubstringHasher, bounded_batches, offsets_of, places_in_runs, run_starts, scramble
+from gaugeline.llm.arrays import (
+    SubstringHasher,
+    bounded_batches,
+    offsets_of,
+    places_in_runs,
+    run_starts,
+    scramble,
+)
 from gaugeline.llm.corpus import DOC_KEY_TYPE, keyed, let, with_shared_key
 from gaugeline.llm.induced_sort import MAX_PREFIX, sorted_suffixes
 from gaugeline.llm.spilling import BlockStore
@@ -48,7 +55,9 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _fragment_batches(min_bytes: int, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fragment_batches(
+    min_bytes: int, choices: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut texts into fragments of at most ``choices`` windows, each of which has that many substrings."""
     hasher, gram = SubstringHasher(), min_bytes - choices + 1
     for batch in bounded_batches(batches, "data", _HASH_BATCH_BYTES):
@@ -68,7 +77,9 @@ def _fragment_batches(min_bytes: int, choices: int, batches: Iterator[pa.RecordB
         runs = np.repeat(np.arange(len(parts)), parts)
         starts, rows = cuts[runs] + choices * places_in_runs(parts), rows[runs]
         ends = np.minimum(starts + choices, cuts[runs + 1]) + min_bytes - 1
-        digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        digests = [
+            xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())
+        ]
         yield pa.record_batch(
             {
                 "doc_key": batch["doc_key"].take(rows),
@@ -107,7 +118,9 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
     yield from waiting
 
 
-def _repeat_batches(min_bytes: int, limits: Limits, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeat_batches(
+    min_bytes: int, limits: Limits, uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches, limits.shard_bytes):
         sizes = pc.binary_length(shard["data"]).to_numpy()
         parts = np.column_stack([sizes - min_bytes + 1, np.full(len(sizes), min_bytes - 1)])
@@ -128,18 +141,22 @@ def _repeat_batches(min_bytes: int, limits: Limits, uri: str, batches: Iterator[
 
 def _cut_out(texts: DataFrame, fragments: DataFrame) -> DataFrame:
     """Return the ``fragments`` of ``texts`` as texts of their own, with their anchors."""
-    wanted = fragments.groupBy("doc_key", "origin").agg(F.expr("collect_list(struct(anchor, start, length)) AS cuts"))
+    wanted = fragments.groupBy("doc_key", "origin").agg(
+        F.expr("collect_list(struct(anchor, start, length)) AS cuts")
+    )
     cut = "struct(cut.anchor, cut.start AS origin, substr(bytes, cut.start - origin + 1, cut.length) AS data)"
     pieces = let("bytes", "data", f"transform(cuts, cut -> {cut})")
-    return attach(texts, wanted, ["doc_key", "origin"], "inner").selectExpr("doc_key", f"inline({pieces})").distinct()
+    holders = attach(texts, wanted, ["doc_key", "origin"], "inner")
+    return holders.selectExpr("doc_key", f"inline({pieces})").distinct()
 
 
 def _repeated_ranges(texts: DataFrame, min_bytes: int, choices: int, limits: Limits) -> DataFrame:
-    """Find overlapping ranges that cover the repeats in ``data``, which begins at ``origin`` in its document."""
+    """Find ranges that cover the repeats in ``data``, which begins at ``origin`` in its document."""
     spark = texts.sparkSession
     fragments = materialize(
         texts.mapInArrow(
-            partial(_fragment_batches, min_bytes, choices), f"{_RANGES}, origin int, anchor bigint, digest bigint"
+            partial(_fragment_batches, min_bytes, choices),
+            f"{_RANGES}, origin int, anchor bigint, digest bigint",
         )
     )
     suspects = materialize(with_shared_key(fragments, "anchor"))
@@ -182,7 +199,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, limits: Limits = Limit
     if not 2 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must be between 2 and {MAX_PREFIX}")
     texts = keyed(docs).selectExpr("doc_key", "0 AS origin", "CAST(coalesce(text, '') AS BINARY) AS data")
-    ranges = _repeated_ranges(texts.where(f"length(data) >= {min_bytes:d}"), min_bytes, min_bytes // 2, limits)
+    ranges = _repeated_ranges(
+        texts.where(f"length(data) >= {min_bytes:d}"), min_bytes, min_bytes // 2, limits
+    )
     # With starts and ends sorted apart, the ranges leave a gap exactly where a start exceeds the end before.
     spans = (
         ranges.groupBy("doc_key")

@@ -48,8 +48,17 @@ def tokenize(texts: pa.Array, hasher: SubstringHasher) -> Tokens:
     examples = np.empty(len(hashes), np.int64)
     examples[words] = np.arange(len(words))
     first, last = starts[examples], ends[examples]
-    stems = [np.where(first + n < last, ~hasher(first, np.minimum(first + n, last)), NO_FEATURE) for n in STEM_LENGTHS]
+    stems = [
+        np.where(first + n < last, ~hasher(first, np.minimum(first + n, last)), NO_FEATURE)
+        for n in STEM_LENGTHS
+    ]
 
     offsets = offsets_of(list(map(len, decoded)))
     rows = np.repeat(np.arange(len(decoded)), np.diff(np.searchsorted(starts, offsets)))
-    return Tokens(rows, starts - offsets[rows], ends - offsets[rows], words, np.column_stack([hashes, *stems]).view(np.int64))
+    return Tokens(
+        rows,
+        starts - offsets[rows],
+        ends - offsets[rows],
+        words,
+        np.column_stack([hashes, *stems]).view(np.int64),
+    )

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import crf
-from gaugeline.llm.arrays import SubstringHasher, bounded_batches, offsets_of, places_in_runs, run_starts, scramble
+from gaugeline.llm.arrays import (
+    SubstringHasher,
+    bounded_batches,
+    offsets_of,
+    places_in_runs,
+    run_starts,
+    scramble,
+)
 from gaugeline.llm.corpus import DOC_KEY_TYPE, drop_documents, keyed
 from gaugeline.llm.fitting import fit_logistic, sigmoid
 from gaugeline.llm.tokens import NO_FEATURE, Tokens, tokenize
@@ -53,13 +60,16 @@ def _feature_numbers(known: np.ndarray, tokens: Tokens) -> np.ndarray:
 
 def _span_lists(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_owners: int) -> pa.Array:
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=n_owners)).astype(np.int32), spans)
+    return pa.ListArray.from_arrays(
+        offsets_of(np.bincount(owners, minlength=n_owners)).astype(np.int32), spans
+    )
 
 
 def _score_batches(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, tokens in _tokenized(batches):
         rows, continues = tokens.rows, tokens.continues
-        marginals = model.weights.chain(_feature_numbers(model.features, tokens), tokens.words, continues).marginals()
+        features = _feature_numbers(model.features, tokens)
+        marginals = model.weights.chain(features, tokens.words, continues).marginals()
         # Squaring keeps the faint marginals of a very long clean text from adding up.
         mass, peak = np.bincount(rows, marginals**2, len(batch)), np.zeros(len(batch))
         np.maximum.at(peak, rows, marginals)
@@ -109,14 +119,21 @@ def fit_tagger(passages: DataFrame, max_passages: int = 8000) -> ToxicityModel:
     tokens = tokenize(sample["text"], SubstringHasher())
     spans = sample["spans"].to_pylist()
     places = zip(tokens.rows.tolist(), tokens.starts.tolist(), tokens.ends.tolist())
-    tags = np.array([any(s["start"] < end and start < s["end"] for s in spans[row] or ()) for row, start, end in places], bool)
+    tags = np.array(
+        [any(s["start"] < end and start < s["end"] for s in spans[row] or ()) for row, start, end in places],
+        bool,
+    )
     known = np.setdiff1d(tokens.features[tokens.words[tags]], [NO_FEATURE])
-    return ToxicityModel(known, crf.fit(_feature_numbers(known, tokens), tokens.words, tokens.continues, tags, len(known)))
+    return ToxicityModel(
+        known, crf.fit(_feature_numbers(known, tokens), tokens.words, tokens.continues, tags, len(known))
+    )
 
 
 def _sample(rows: DataFrame, limit: int, by: str) -> DataFrame:
     """Up to ``limit`` toxic rows and as many others."""
-    toxic, clean = (rows.where(kind).orderBy(F.xxhash64(by), by).limit(limit) for kind in ("toxic", "NOT toxic"))
+    toxic, clean = (
+        rows.where(kind).orderBy(F.xxhash64(by), by).limit(limit) for kind in ("toxic", "NOT toxic")
+    )
     return toxic.union(clean)
 
 
@@ -136,7 +153,9 @@ def _with_copy_weights(examples: DataFrame) -> DataFrame:
     """Let near copies share one ``weight``, or every rare word of a much copied text would seem a cue."""
     probes = materialize(examples.mapInArrow(_minhash_batches, f"doc_key {DOC_KEY_TYPE}, minhash bigint"))
     copies = probes.join(probes.groupBy("minhash").count(), "minhash")
-    return attach(examples, copies.groupBy("doc_key").agg(F.expr("1D / max(count) AS weight")), ["doc_key"], "inner")
+    return attach(
+        examples, copies.groupBy("doc_key").agg(F.expr("1D / max(count) AS weight")), ["doc_key"], "inner"
+    )
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +166,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         weights, is_toxic = batch["weight"].to_numpy()[rows], batch["toxic"].to_numpy(False)[rows]
         numbers, features = pd.factorize(tokens.features.ravel())
         counts = (
-            np.bincount(numbers, np.repeat(np.bincount(words, weights * chosen, n_words), width)).astype(float)
+            np.bincount(numbers, np.repeat(np.bincount(words, weights * chosen, n_words), width))
+            .astype(float)
             for chosen in (is_toxic, ~is_toxic)
         )
         yield pa.record_batch([features, *counts], ["feature", "n_toxic", "n_clean"])
@@ -198,13 +218,19 @@ def _passage_batches(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
         yield pa.record_batch(
             {
                 "text": pa.array([texts[row][start:end] for row, start, end in cuts], pa.string()),
-                "spans": _span_lists(owners, tokens.starts[tagged] - origins, tokens.ends[tagged] - origins, len(firsts)),
+                "spans": _span_lists(
+                    owners, tokens.starts[tagged] - origins, tokens.ends[tagged] - origins, len(firsts)
+                ),
             }
         )
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_cues: int = 100_000, max_passages: int = 8000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 8000,
+    max_cues: int = 100_000,
+    max_passages: int = 8000,
 ) -> ToxicityModel:
     """Learn a model from ``labels``, which marks each ``doc_id`` as ``toxic`` (1) or not (0).
 
@@ -213,7 +239,9 @@ def fit_toxicity(
     Labels with a null are ignored, and conflicting ones count as toxic. An id with several texts lends
     its label to the least of them. Without examples of both kinds the model finds nothing toxic.
     """
-    verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(
+        F.col("doc_id").cast("long").alias("doc_id")
+    )
     chosen = _sample(verdicts.agg(F.expr("max(CAST(toxic AS INT)) > 0 AS toxic")), max_documents, "doc_id")
     examples = materialize(
         attach(keyed(docs).select("*", "doc_key.doc_id"), chosen, ["doc_id"], "inner")
@@ -223,10 +251,16 @@ def fit_toxicity(
         .repartition(min(task_count(docs.sparkSession), 64))
     )
     label_tokens = partial(_passage_batches, _cues(examples, max_cues))
-    passages = examples.mapInArrow(label_tokens, "text string, spans array<struct<start: bigint, end: bigint>>")
+    passages = examples.mapInArrow(
+        label_tokens, "text string, spans array<struct<start: bigint, end: bigint>>"
+    )
     model = fit_tagger(materialize(passages), max_passages)
+    if not len(model.features):
+        return model
 
-    judged = sorted(_scores(examples, model).join(examples.drop("text"), "doc_key").select("evidence", "toxic").collect())
+    judged = sorted(
+        _scores(examples, model).join(examples.drop("text"), "doc_key").select("evidence", "toxic").collect()
+    )
     evidence = np.array([row.evidence for row in judged]).reshape(-1, len(_PRIOR_CALIBRATION) - 1)
     is_toxic = np.array([row.toxic for row in judged], float)
-    return model._replace(calibration=fit_logistic(evidence, is_toxic, _PRIOR_CALIBRATION)) if len(model.features) else model
+    return model._replace(calibration=fit_logistic(evidence, is_toxic, _PRIOR_CALIBRATION))

@@ -48,7 +48,9 @@ def _field(name: str) -> str:
     return rf"nullif(regexp_extract(header, '\r\n{name}: ([^\r]*)'), '')"
 
 
-def warc_records(pages: DataFrame, min_revisit_bytes: int = 1000, captured_at: datetime | None = None) -> DataFrame:
+def warc_records(
+    pages: DataFrame, min_revisit_bytes: int = 1000, captured_at: datetime | None = None
+) -> DataFrame:
     """Turn each row of ``page_id``, ``url`` and ``html`` into a ``record_id`` and the bytes of a ``record``.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest ``page_id`` is a response
@@ -84,7 +86,7 @@ def warc_records(pages: DataFrame, min_revisit_bytes: int = 1000, captured_at: d
         .withColumn("is_revisit", F.expr("original IS NOT NULL AND NOT page_id <=> original.page_id"))
         .withColumn("record_id", F.expr(_record_id("page_id", "url_hash")))
         .withColumn("block", F.expr(f"{_header('HTTP/1.1 200 OK', http)} || IF(is_revisit, '', payload)"))
-        .selectExpr("record_id", rf"CAST({_header('WARC/1.1', warc)} || block || '\r\n\r\n' AS BINARY) AS record")
+        .selectExpr("record_id", rf"binary({_header('WARC/1.1', warc)} || block || '\r\n\r\n') AS record")
     )
 
 
@@ -117,7 +119,8 @@ def _write_bundles(
 def _read_frames(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the wanted records out of their frames, and part each into its WARC header and its payload."""
     files, folder = fs.FileSystem.from_uri(uri)
-    for bundle, wanted in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bundle")):
+    index = (entry for batch in batches for entry in batch.to_pylist())
+    for bundle, wanted in groupby(index, itemgetter("bundle")):
         with files.open_input_file(f"{folder}/{bundle}") as stream:
             reader = FrameReader(stream)
             for number, entries in groupby(wanted, itemgetter("frame")):
@@ -134,7 +137,9 @@ class Archive:
         self.spark, self.path = spark, path
         self._bundles = as_uri(Folder(spark, f"{path}/bundles").qualified_path())
 
-    def write(self, records: DataFrame, frame_bytes: int = 2**19, bundle_frames: int = 4096, level: int = 3) -> None:
+    def write(
+        self, records: DataFrame, frame_bytes: int = 2**19, bundle_frames: int = 4096, level: int = 3
+    ) -> None:
         """Store ``warc_records`` in an archive that has none yet. No record is split between frames."""
         writer = partial(_write_bundles, self._bundles, frame_bytes, bundle_frames, level)
         records.select("record_id", "record").mapInArrow(writer, _INDEX).write.parquet(f"{self.path}/index")
@@ -177,7 +182,7 @@ class Archive:
         """
         records = materialize(
             self.read()
-            .withColumns({"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")})
+            .selectExpr("*", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest")
             .drop("payload", "url", "captured_at")
         )
         responses = records.where("record_type = 'response'")

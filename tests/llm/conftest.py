@@ -8,7 +8,9 @@ import pytest
 from tests.llm.samples import CLASHING
 
 _COLUMNS = {
-    "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
+    "documents": {
+        "doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"
+    },
     "labels": {"doc_id": "int64", "toxic": "int32", "quality": "int32"},
     "benchmark": {"item_id": "int64", "text": "string"},
     "pages": {"page_id": "int64", "url": "string", "html": "string"},
@@ -22,7 +24,9 @@ def tables(tmp_path_factory) -> Callable[..., str]:
     def write(**rows: list[tuple]) -> str:
         folder = tmp_path_factory.mktemp("tables")
         for name, columns in _COLUMNS.items():
-            records = [dict(zip(columns, row)) | dict.fromkeys(CLASHING, "extra") for row in rows.get(name, [])]
+            records = [
+                dict(zip(columns, row)) | dict.fromkeys(CLASHING, "extra") for row in rows.get(name, [])
+            ]
             schema = pa.schema(columns | dict.fromkeys(CLASHING, "string"))
             pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
         return str(folder)

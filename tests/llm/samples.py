@@ -9,7 +9,20 @@ from pyspark.sql import functions as F
 from gaugeline.storage import small_table
 
 # Names that the operators use for their own working columns.
-CLASHING = ("doc_key", "row", "count", "salt", "words", "lines", "spans", "score", "position", "size", "origin", "seed")
+CLASHING = (
+    "doc_key",
+    "row",
+    "count",
+    "salt",
+    "words",
+    "lines",
+    "spans",
+    "score",
+    "position",
+    "size",
+    "origin",
+    "seed",
+)
 
 _SYLLABLES = "ba ke li mo nu pa re si to vu wä xé yo za".split()
 
@@ -38,6 +51,12 @@ ODD_DOCUMENTS = [
 ]
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id bigint, text string"
+) -> DataFrame:
     """Return the rows in several partitions, with extra columns that must not get in the way."""
-    return small_table(spark, list(rows), schema).withColumns(dict.fromkeys(CLASHING, F.lit("extra"))).repartition(3)
+    return (
+        small_table(spark, list(rows), schema)
+        .withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+        .repartition(3)
+    )

@@ -18,7 +18,11 @@ def shingles(text: str | None, width: int) -> frozenset:
 
 def contained(text: str | None, items: dict[frozenset, int], width: int, percent: int) -> list[tuple]:
     own = shingles(text, width)
-    return [(item_id, len(own & item) / len(item)) for item, item_id in items.items() if 100 * len(own & item) >= percent * len(item) > 0]
+    return [
+        (item_id, len(own & item) / len(item))
+        for item, item_id in items.items()
+        if 100 * len(own & item) >= percent * len(item) > 0
+    ]
 
 
 def test_contamination_of_stored_planted_and_odd_documents(spark, tables, stored):
@@ -39,8 +43,12 @@ def test_contamination_of_stored_planted_and_odd_documents(spark, tables, stored
     for doc_id, text in rows:
         found = sorted(contained(text, items, 5, 80), key=lambda leak: (-leak[1], leak[0]))
         expected.append((doc_id, bool(found), len(found), *(found[0] if found else (None, None))))
-    assert {(8003, True, 1, 703, 0.8), (8004, False, 0, None, None), (9004, True, 1, 702, 1.0)} <= set(expected)
-    assert_same_rows(queries.benchmark_contamination(spark, tables(documents=rows, benchmark=benchmark)), expected)
+    assert (
+        {(8003, True, 1, 703, 0.8), (8004, False, 0, None, None), (9004, True, 1, 702, 1.0)} <= set(expected)
+    )
+    assert_same_rows(
+        queries.benchmark_contamination(spark, tables(documents=rows, benchmark=benchmark)), expected
+    )
 
 
 def test_no_leak_is_missed_at_any_size_or_degree_of_damage(spark):
@@ -48,10 +56,14 @@ def test_no_leak_is_missed_at_any_size_or_degree_of_damage(spark):
     benchmark = [(size, prose(size, size)) for size in (3, 4, 5, 6, 9, 10, 11, 18, 19, 34, 35, 130, 600)]
     rows = []
     for doc_id in range(400):
-        damaged = (word if chance.random() > doc_id / 1500 else "x" for word in chance.choice(benchmark)[1].split())
+        damaged = (
+            word if chance.random() > doc_id / 1500 else "x" for word in chance.choice(benchmark)[1].split()
+        )
         rows.append((doc_id, " ".join([*damaged, prose(1000 + doc_id, chance.choice([0, 5, 300]))])))
     items = {shingles(text, 3): item_id for item_id, text in benchmark}
-    leaks = find_leaks(documents(spark, rows), documents(spark, benchmark, "item_id bigint, text string"), 3, 0.6)
+    leaks = find_leaks(
+        documents(spark, rows), documents(spark, benchmark, "item_id bigint, text string"), 3, 0.6
+    )
     expected = [(doc_id, *leak) for doc_id, text in rows for leak in contained(text, items, 3, 60)]
     assert 150 < len(expected) < 350
     assert_same_rows(leaks.select("doc_key.doc_id", "item_id", "containment"), expected)

@@ -25,7 +25,9 @@ def edited(line: str, chance: random.Random) -> str:
     return line[:at] + chance.choice(["", "a", "b", "😀"]) + line[at + chance.randint(0, 1) :]
 
 
-@pytest.mark.parametrize(("max_edits", "min_chars", "longest"), [(0, 1, 12), (1, 1, 90), (1, 6, 12), (2, 3, 9)])
+@pytest.mark.parametrize(
+    ("max_edits", "min_chars", "longest"), [(0, 1, 12), (1, 1, 90), (1, 6, 12), (2, 3, 9)]
+)
 def test_every_line_near_an_earlier_one_goes(spark, max_edits, min_chars, longest):
     chance = random.Random(longest)
     lines = ["".join(chance.choices("ab é", k=size)) for size in range(longest)]
@@ -57,5 +59,7 @@ def test_odd_rows_very_long_lines_and_a_crowd_of_variants(spark, tables):
     rows = [(1, long_line), (2, f"own line\n{long_line[:70_000]}{long_line[70_001:]}"), (3, prose(901, 60))]
     result = queries.deduplicated_lines(spark, tables(documents=[*rows, *crowd, *ODD_DOCUMENTS]))
     expected = [(*row, [], 0, 0) for row in (rows[0], crowd[0], *ODD_DOCUMENTS)]
-    expected += [(2, "own line", [1], 1, 1), (3, "", [0], 1, 0), *((doc_id, "", [0], 1, 1) for doc_id, _ in crowd[1:])]
+    expected += [
+        (2, "own line", [1], 1, 1), (3, "", [0], 1, 0), *((doc_id, "", [0], 1, 1) for doc_id, _ in crowd[1:])
+    ]
     assert_same_rows(result, expected)

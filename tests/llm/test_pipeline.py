@@ -16,14 +16,18 @@ def test_each_stage_removes_its_own_cases_also_when_nothing_may_be_broadcast(spa
     item, long_line = prose(500, 30), prose(501, 3000)
     clean = [*((n, prose(n, 60)) for n in range(100)), (100, long_line)]
     toxic = [(n, f"{prose(n, 30)} grumbleworm {prose(n + 1000, 30)} snarkfish") for n in range(200, 230)]
-    copy, near_copy, leak = (300, prose(1, 60)), (301, f"{long_line} and more"), (302, f"{prose(302, 90)} {item}")
+    copy, near_copy, leak = (300, prose(1, 60)), (301, f"{long_line} and more"), (
+        302, f"{prose(302, 90)} {item}"
+    )
     rows = [*clean, *toxic, copy, near_copy, leak, (303, f"{prose(2, 60)}!\n{prose(303, 9)}"), *ODD_DOCUMENTS]
     labels = [(doc_id, int(doc_id >= 200)) for doc_id, _ in clean + toxic]
     folder = tables(documents=rows, labels=labels, benchmark=[(1, item)])
 
     docs = source = load_table(spark, folder, "documents")
     wordless_or_repeated = [*ODD_DOCUMENTS[1:3], (None, None), ODD_DOCUMENTS[8]]
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [toxic, [copy], [near_copy, *wordless_or_repeated], [leak]]):
+    for (_, stage), gone in zip(
+        corpus_pipeline.STAGES, [toxic, [copy], [near_copy, *wordless_or_repeated], [leak]]
+    ):
         docs = materialize(stage(spark, docs, folder))
         for row in gone:
             rows.remove(row)
@@ -31,7 +35,9 @@ def test_each_stage_removes_its_own_cases_also_when_nothing_may_be_broadcast(spa
         assert_same_rows(docs.select("doc_id"), [row[:1] for row in rows])
     assert docs.where("doc_id = 303").select("text", "n_chars").first() == (prose(303, 9), len(prose(303, 9)))
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert_same_rows(encoded.where("sample_no = 0 AND decodes_to_text").select("doc_id"), [row[:1] for row in rows])
+    assert_same_rows(
+        encoded.where("sample_no = 0 AND decodes_to_text").select("doc_id"), [row[:1] for row in rows]
+    )
 
 
 @pytest.mark.parametrize(

@@ -20,7 +20,9 @@ def base_measures(text: str) -> tuple:
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
+    repeated = len(
+        {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    )
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * repeated > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -28,17 +30,29 @@ def base_measures(text: str) -> tuple:
 
 def test_measures_are_exact_and_verdicts_follow_labels_that_were_never_seen(spark, tables, stored):
     unfinished = "\n".join(prose(n, 30).rstrip(".") for n in range(4))
-    edges = [(8001, "a a a a"), (8002, "x\n \nx\n \nx\r\n"), (8003, prose(7, 49)), (8004, prose(7, 50)), (8005, unfinished)]
+    edges = [
+        (8001, "a a a a"),
+        (8002, "x\n \nx\n \nx\r\n"),
+        (8003, prose(7, 49)),
+        (8004, prose(7, 50)),
+        (8005, unfinished),
+    ]
     half_repeated = (8006, f"{prose(8, 15)} {prose(9, 30)} {prose(8, 15)}")
     rows = [*stored("documents", "doc_id", "text"), *edges, half_repeated, *ODD_DOCUMENTS]
     result = queries.quality_verdicts(spark, tables(documents=rows)).collect()
-    assert_same_rows((row[:7] for row in result), [(doc_id, *base_measures(text or "")) for doc_id, text in rows])
+    assert_same_rows(
+        (row[:7] for row in result), [(doc_id, *base_measures(text or "")) for doc_id, text in rows]
+    )
 
     verdicts = {row.doc_id: row for row in result}
     assert not any(row.kept and row.base_failed for row in result)
     assert verdicts[9001].quality_probability == 0 and verdicts[8004].kept
     assert verdicts[8005].objections == ["unfinished_lines"] and verdicts[8005].kept
-    judged = [(verdicts[doc_id], label) for doc_id, label in stored("labels", "doc_id", "quality") if label is not None]
+    judged = [
+        (verdicts[doc_id], label)
+        for doc_id, label in stored("labels", "doc_id", "quality")
+        if label is not None
+    ]
     agreeing = [row.kept == bool(label) for row, label in judged if not row.base_failed]
     assert sum(agreeing) >= 0.98 * len(agreeing)
 
@@ -46,7 +60,12 @@ def test_measures_are_exact_and_verdicts_follow_labels_that_were_never_seen(spar
 def test_accuracies_are_recovered_from_votes_alone(spark):
     chance, accuracies = random.Random(2), (0.95, 0.9, 0.8, 0.7, 0.5)
     ballots = [
-        ([ABSTAIN if chance.random() < 0.3 else truth if chance.random() < accuracy else -truth for accuracy in accuracies],)
+        (
+            [
+                ABSTAIN if chance.random() < 0.3 else truth if chance.random() < accuracy else -truth
+                for accuracy in accuracies
+            ],
+        )
         for truth in chance.choices([GOOD, BAD], [0.7, 0.3], k=20_000)
     ]
     model = fit_label_model(small_table(spark, ballots, "votes array<int>"), len(accuracies))

@@ -35,15 +35,21 @@ def vocabulary(model_path) -> Vocabulary:
 def all_segmentations(text: str, library, vocabulary: Vocabulary) -> dict[tuple, float]:
     def spellings(rest: str) -> list[tuple]:
         heads = ((library.piece_to_id(rest[:size]), rest[size:]) for size in range(1, len(rest) + 1))
-        return [(piece, *tail) for piece, left in heads if piece for tail in spellings(left)] if rest else [()]
+        return (
+            [(piece, *tail) for piece, left in heads if piece for tail in spellings(left)] if rest else [()]
+        )
 
-    weights = {ids: math.exp(vocabulary.scores[list(ids)].sum()) for ids in spellings(f" {text}".replace(" ", "▁"))}
+    weights = {
+        ids: math.exp(vocabulary.scores[list(ids)].sum()) for ids in spellings(f" {text}".replace(" ", "▁"))
+    }
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
 def test_asking_for_more_than_exist_gives_each_segmentation_once(spark, library, vocabulary):
     expected = all_segmentations("the  cat, ok", library, vocabulary)
-    samples = sample_segmentations(documents(spark, [(1, "the  cat, ok")]), vocabulary, len(expected) + 5).collect()
+    samples = (
+        sample_segmentations(documents(spark, [(1, "the  cat, ok")]), vocabulary, len(expected) + 5).collect()
+    )
     assert len(samples) == len(expected) > 100
     assert {tuple(row.piece_ids): math.exp(row.log_probability) for row in samples} == pytest.approx(expected)
     assert {row.inclusion_score for row in samples} == {0}
@@ -51,7 +57,9 @@ def test_asking_for_more_than_exist_gives_each_segmentation_once(spark, library,
 
 def test_samples_follow_the_law_of_drawing_without_replacement(spark, library, vocabulary):
     chances, n = all_segmentations("to be", library, vocabulary), 12_000
-    samples = sample_segmentations(spark.range(n).selectExpr("id AS doc_id", "'to be' AS text"), vocabulary, 3)
+    samples = sample_segmentations(
+        spark.range(n).selectExpr("id AS doc_id", "'to be' AS text"), vocabulary, 3
+    )
     drawn, estimates = Counter(), Counter()
     for _, number, ids, log_probability, inclusion_score, _ in rows_of(samples):
         drawn[number, tuple(ids)] += 1 / n
@@ -59,8 +67,15 @@ def test_samples_follow_the_law_of_drawing_without_replacement(spark, library, v
     for ids, p in chances.items():
         others = [q for other, q in chances.items() if other != ids]
         second = sum(q * p / (1 - q) for q in others)
-        third = sum(q * r / (1 - q) * p / (1 - q - r) for i, q in enumerate(others) for j, r in enumerate(others) if i != j)
-        assert [drawn[0, ids], drawn[1, ids], drawn[2, ids], estimates[ids]] == pytest.approx([p, second, third, p], abs=0.015)
+        third = sum(
+            q * r / (1 - q) * p / (1 - q - r)
+            for i, q in enumerate(others)
+            for j, r in enumerate(others)
+            if i != j
+        )
+        assert [drawn[0, ids], drawn[1, ids], drawn[2, ids], estimates[ids]] == pytest.approx(
+            [p, second, third, p], abs=0.015
+        )
 
 
 def test_samples_depend_on_the_row_key_and_not_on_the_batch(spark, vocabulary):
@@ -72,7 +87,9 @@ def test_samples_depend_on_the_row_key_and_not_on_the_batch(spark, vocabulary):
 
 
 def test_stored_and_odd_documents_come_back_from_both_decoders(spark, tables, stored, library, vocabulary):
-    unbroken = [(8001, "a" * 3000), (8002, " " * 500), (8003, "漢字𠀀" * 2000 + "ok"), (8004, "<s></s><unk><0x41>")]
+    unbroken = [
+        (8001, "a" * 3000), (8002, " " * 500), (8003, "漢字𠀀" * 2000 + "ok"), (8004, "<s></s><unk><0x41>")
+    ]
     rows = [*stored("documents", "doc_id", "text")[:150], *unbroken, *ODD_DOCUMENTS]
     samples = queries.sampled_segmentations(spark, tables(documents=rows))
     decoded, distinct = Counter(), defaultdict(set)
@@ -87,5 +104,7 @@ def test_stored_and_odd_documents_come_back_from_both_decoders(spark, tables, st
 
 def test_ids_that_spell_nothing_or_half_a_character(spark, library, vocabulary):
     given = [None, [], [1, *library.encode("Hi"), 2, None, -5, 10**6], [int(vocabulary.byte_ids[0xC3])]]
-    decoded = small_table(spark, list(zip(given)), "ids array<int>").select(decode_pieces(F.col("ids"), vocabulary))
+    decoded = small_table(spark, list(zip(given)), "ids array<int>").select(
+        decode_pieces(F.col("ids"), vocabulary)
+    )
     assert rows_of(decoded) == [(None,), ("",), ("Hi",), ("\N{REPLACEMENT CHARACTER}",)]

@@ -23,7 +23,9 @@ def imbalance(loads: pd.Series) -> float:
 
 def test_a_demand_goes_where_its_dot_product_is_highest_among_bins_with_room():
     capacities = np.array([[4.0, 1.0], [3.0, 5.0], [0.5, 9.0]])
-    assert pack(np.array([[1.0, 0.1], [1.0, 2.0], [0.5, 1.0], [9.0, 9.0]]), capacities).tolist() == [0, 1, 2, 0]
+    assert (
+        pack(np.array([[1.0, 0.1], [1.0, 2.0], [0.5, 1.0], [9.0, 9.0]]), capacities).tolist() == [0, 1, 2, 0]
+    )
 
 
 def test_stored_and_odd_documents_fill_all_shards_evenly(spark, tables, stored):
@@ -41,10 +43,16 @@ def test_stored_and_odd_documents_fill_all_shards_evenly(spark, tables, stored):
 
 def test_many_lanes_balance_all_three_dimensions_whatever_the_partitioning(spark):
     chance = random.Random(1)
-    texts = (prose(n, chance.choice([2, 20, 200])).replace(" ", chance.choice([" ", "_"])) for n in range(4000))
+    texts = (
+        prose(n, chance.choice([2, 20, 200])).replace(" ", chance.choice([" ", "_"])) for n in range(4000)
+    )
     docs = documents(spark, [*enumerate(texts), *((5000 + n, "copy") for n in range(300))])
-    first, second = (assign_shards(dealt, 4, lane_groups=700).toPandas() for dealt in (docs, docs.repartition(5)))
-    assert first.sort_values("doc_id", ignore_index=True).equals(second.sort_values("doc_id", ignore_index=True))
+    first, second = (
+        assign_shards(dealt, 4, lane_groups=700).toPandas() for dealt in (docs, docs.repartition(5))
+    )
+    assert first.sort_values("doc_id", ignore_index=True).equals(
+        second.sort_values("doc_id", ignore_index=True)
+    )
     assert_gapless(first)
     loads = first.groupby("shard").agg({"size": "sum", "n_tokens": "sum", "slot": "count"})
     assert imbalance(loads["size"]) < 0.01 and loads.apply(imbalance).max() < 0.05

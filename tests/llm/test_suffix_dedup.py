@@ -29,7 +29,9 @@ def assert_sorted(text: bytes, cap: int, store: BlockStore) -> None:
 
 def without_repeats(rows: list[tuple], width: int) -> list[tuple]:
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    counts = Counter(text[start : start + width] for _, text in texts for start in range(len(text) - width + 1))
+    counts = Counter(
+        text[start : start + width] for _, text in texts for start in range(len(text) - width + 1)
+    )
     results = []
     for doc_id, text in texts:
         removed = bytearray(len(text))
@@ -37,12 +39,17 @@ def without_repeats(rows: list[tuple], width: int) -> list[tuple]:
             if counts[text[start : start + width]] > 1:
                 removed[start : start + width] = b"x" * width
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", removed)]
-        results.append((doc_id, len(text), spans, bytes(byte for byte, goes in zip(text, removed) if not goes)))
+        results.append(
+            (doc_id, len(text), spans, bytes(byte for byte, goes in zip(text, removed) if not goes))
+        )
     return results
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"abaab" * 3]), min_size=1, max_size=40), st.integers(1, 300))
+@given(
+    st.lists(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"abaab" * 3]), min_size=1, max_size=40),
+    st.integers(1, 300),
+)
 def test_small_repetitive_texts_are_sorted(parts, cap):
     assert_sorted(b"".join(parts), cap, BlockStore("unused", 2**30))
 
@@ -81,7 +88,10 @@ def test_stored_planted_and_odd_documents(spark, tables, stored):
 def test_anchors_too_crowded_for_a_shard_are_dealt_again(spark, width):
     chance = random.Random(width)
     letters = "ab" if width > 3 else "abcdefghijklmnopqrstuvwxyz"
-    rows = [(n, "a phrase that everyone uses".join("".join(chance.choices(letters, k=20)) for _ in range(2))) for n in range(150)]
+    rows = [
+        (n, "a phrase that everyone uses".join("".join(chance.choices(letters, k=20)) for _ in range(2)))
+        for n in range(150)
+    ]
     rows += [(200 + n, (prose(n, 3)[: 1 + n % 9] * 99)[: width + n % 7]) for n in range(60)]
     result = remove_repeats(documents(spark, rows), width, Limits(shard_bytes=600, queue_bytes=3000))
     assert_same_rows(result, without_repeats(rows, width))

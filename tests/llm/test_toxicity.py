@@ -12,7 +12,9 @@ from gaugeline.llm.toxicity import fit_tagger, score_toxicity
 from gaugeline.storage import small_table
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 
-INSULTS = ("grumbleworm", "Snarkfish", *(f"blarg{ending}" for ending in ("er", "ish", "on", "est", "y", "ful")))
+INSULTS = (
+    "grumbleworm", "Snarkfish", *(f"blarg{ending}" for ending in ("er", "ish", "on", "est", "y", "ful"))
+)
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -33,12 +35,16 @@ def test_forward_backward_equals_summing_over_all_taggings():
     continues = np.concatenate([np.arange(len(emissions))[::-1] > 0 for emissions in sequences])
     chain = crf.Chain(np.concatenate(sequences), transition, continues)
     assert chain.marginals() == pytest.approx(marginals)
-    assert (chain.log_partition(), chain.expected_transitions()) == pytest.approx((log_partition, transitions))
+    assert (chain.log_partition(), chain.expected_transitions()) == pytest.approx(
+        (log_partition, transitions)
+    )
 
 
 def test_labelled_spans_teach_that_a_word_offends_only_next_to_another(spark):
     passages = [(f"you grumble worm {prose(n, 5)}", [{"start": 4, "end": 16}]) for n in range(60)]
-    passages += [(f"{prose(n, 2)} {('worm', 'grumble')[n % 2]} {prose(-n - 99, 3)}", None) for n in range(200)]
+    passages += [
+        (f"{prose(n, 2)} {('worm', 'grumble')[n % 2]} {prose(-n - 99, 3)}", None) for n in range(200)
+    ]
     model = fit_tagger(small_table(spark, passages, "text string, spans array<struct<start: int, end: int>>"))
     texts = ["😀 Such a GRUMBLE, worm!", "a worm does not grumble", "worm"]
     scored = score_toxicity(documents(spark, enumerate(texts)).coalesce(1).sort("doc_id"), model).collect()
@@ -55,11 +61,16 @@ def test_noisy_document_labels_teach_words_and_stems_but_held_out_ones_teach_not
         labels.append((doc_id, int(is_toxic != (doc_id % 97 == 1))))
     copied = prose(700, 200)
     rows += [(doc_id, f"{copied} grumbleworm blarger {doc_id}") for doc_id in range(700, 760)]
-    labels += [*((doc_id, 1) for doc_id in range(700, 760)), (None, 1), (9001, None), (9002, 0), (9006, 0), (0, 0)]
+    labels += [
+        *((doc_id, 1) for doc_id in range(700, 760)), (None, 1), (9001, None), (9002, 0), (9006, 0), (0, 0)
+    ]
     unseen = [(800, "é, Blargissimo blargette, snarkfish"), (801, copied)]
     rows += [*unseen, *ODD_DOCUMENTS]
 
-    flipped = [(doc_id, 1 - label if is_held_out(doc_id) and label is not None else label) for doc_id, label in labels]
+    flipped = [
+        (doc_id, 1 - label if is_held_out(doc_id) and label is not None else label)
+        for doc_id, label in labels
+    ]
     result, other = (
         queries.toxicity_scores(spark, tables(documents=rows, labels=given)).sort("doc_id", "score").collect()
         for given in (labels, flipped)

@@ -40,7 +40,9 @@ def test_every_page_is_read_back_with_its_full_payload(spark, tables, stored):
 def archive(spark, tmp_path) -> Archive:
     pages = documents(spark, [(n, f"http://example.com/{n}", prose(n % 50, 200)) for n in range(60)], PAGES)
     stored = Archive(spark, str(tmp_path))
-    stored.write(warc_records(pages, captured_at=datetime(2026, 6, 1, tzinfo=UTC)), frame_bytes=4000, bundle_frames=4)
+    stored.write(
+        warc_records(pages, captured_at=datetime(2026, 6, 1, tzinfo=UTC)), frame_bytes=4000, bundle_frames=4
+    )
     return stored
 
 
@@ -50,12 +52,18 @@ def test_bundles_are_ordinary_zstandard_and_the_index_points_into_their_frames(a
     for entry in entries:
         content = (tmp_path / "bundles" / entry.bundle).read_bytes()
         frames = FrameReader(pa.BufferReader(content))
-        plain = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True).read()
+        plain = (
+            zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True).read()
+        )
         assert plain == b"".join(frames[number] for number in range(len(frames)))
-        header, _, rest = frames[entry.frame][entry.offset : entry.offset + entry.length].partition(b"\r\n\r\n")
+        header, _, rest = (
+            frames[entry.frame][entry.offset : entry.offset + entry.length].partition(b"\r\n\r\n")
+        )
         version, *lines = header.decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines)
-        assert (version, fields["WARC-Record-ID"], fields["WARC-Date"]) == ("WARC/1.1", entry.record_id, "2026-06-01T00:00:00Z")
+        assert (version, fields["WARC-Record-ID"], fields["WARC-Date"]) == (
+            "WARC/1.1", entry.record_id, "2026-06-01T00:00:00Z"
+        )
         assert re.fullmatch(r"<urn:uuid:\w{8}(-\w{4}){3}-\w{12}>", entry.record_id)
         assert rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"
 
@@ -68,6 +76,8 @@ def test_fetching_reads_only_its_frame_and_leftovers_of_lost_tasks_are_ignored(a
     path = tmp_path / "bundles" / wanted.first().bundle
     path.write_bytes(bytes(40) + path.read_bytes()[40:])
     (record,) = archive.read(wanted).collect()
-    assert (record.url, record.payload.decode()) == (f"http://example.com/{record.page_id}", prose(record.page_id % 50, 200))
+    assert (record.url, record.payload.decode()) == (
+        f"http://example.com/{record.page_id}", prose(record.page_id % 50, 200)
+    )
     with pytest.raises(PythonException, match="Zstd"):
         archive.read().collect()
