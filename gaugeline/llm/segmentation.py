@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.arrays import bounded_batches, offsets_of, places_in_runs, scramble
 from gaugeline.llm.lattice import END, Lattice, Vocabulary, split_words
 
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**21
 _SAMPLES = """doc_id bigint, sample_no int, piece_ids array<int>, log_probability double,
     inclusion_score double, decodes_to_text boolean"""
 
