@@ -1,16 +1,20 @@
 """Words of a batch of texts, with their offsets and the features that a tagger sees."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from gaugeline.llm.arrays import SubstringHasher, offsets_of
+from gaugeline.llm.arrays import SubstringHasher, bounded_batches, offsets_of
 
 # A word's features are the word and its beginnings of these lengths, which carry over to other endings.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 9, 10)
 NO_FEATURE = 0
+SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
+
+_BATCH_BYTES = 2**20
 
 
 class Tokens(NamedTuple):
@@ -31,6 +35,11 @@ class Tokens(NamedTuple):
         """Whether another token of the same text follows."""
         return np.diff(self.rows, append=-1) == 0
 
+    @property
+    def word_hashes(self) -> np.ndarray:
+        """Each token's word as an unsigned hash, which is the same in every batch."""
+        return self.features[self.words, 0].view(np.uint64)
+
 
 def tokenize(texts: pa.Array, hasher: SubstringHasher) -> Tokens:
     """Find the runs of letters and digits in UTF-8 ``texts``, ignoring case. A null text has none."""
@@ -55,10 +64,18 @@ def tokenize(texts: pa.Array, hasher: SubstringHasher) -> Tokens:
 
     offsets = offsets_of(list(map(len, decoded)))
     rows = np.repeat(np.arange(len(decoded)), np.diff(np.searchsorted(starts, offsets)))
-    return Tokens(
-        rows,
-        starts - offsets[rows],
-        ends - offsets[rows],
-        words,
-        np.column_stack([hashes, *stems]).view(np.int64),
-    )
+    features = np.column_stack([hashes, *stems]).view(np.int64)
+    return Tokens(rows, starts - offsets[rows], ends - offsets[rows], words, features)
+
+
+def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    """Yield batches of bounded size, each with the tokens of its binary ``text``."""
+    hasher = SubstringHasher()
+    for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+        yield batch, tokenize(batch["text"], hasher)
+
+
+def span_lists(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_owners: int) -> pa.Array:
+    """Gather spans that come in the order of their ``owners`` into one list for each."""
+    offsets = offsets_of(np.bincount(owners, minlength=n_owners)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([starts, ends], ["start", "end"]))

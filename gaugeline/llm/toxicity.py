@@ -1,8 +1,7 @@
 """Tag toxic spans with a linear-chain conditional random field, and score documents by its marginals.
 
-The field learns from passages whose toxic tokens are labelled. Where only documents have labels, token
-labels are derived from them: a cue is a word or stem that is far more frequent in toxic documents than
-chance allows, and a token is labelled toxic if it has a cue and stands in a toxic document.
+The field learns from passages whose toxic tokens are labelled. Where only documents have labels,
+``toxic_cues`` derives such passages from them.
 """
 
 from collections.abc import Iterator
@@ -16,28 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import crf
-from gaugeline.llm.arrays import (
-    SubstringHasher,
-    bounded_batches,
-    offsets_of,
-    places_in_runs,
-    run_starts,
-    scramble,
-)
+from gaugeline.llm.arrays import SubstringHasher
 from gaugeline.llm.corpus import DOC_KEY_TYPE, drop_documents, keyed
 from gaugeline.llm.fitting import fit_logistic, sigmoid
-from gaugeline.llm.tokens import NO_FEATURE, Tokens, tokenize
+from gaugeline.llm.tokens import NO_FEATURE, SPANS_TYPE, Tokens, span_lists, tokenize, tokenized
+from gaugeline.llm.toxic_cues import labelled_passages
 from gaugeline.operators.joins import attach
 from gaugeline.storage import materialize, task_count
 
-_BATCH_BYTES = 2**20
-_PASSAGE_TOKENS = 12
-_MIN_CUE_LIFT = 15
-_COPY_PROBES = 4
+# The training sample is bounded, so more tasks than this would have too little to do.
+_MOST_TRAINING_TASKS = 64
 # Weights of 1 and of the three kinds of evidence before any label is seen: one sure token is toxic.
 _PRIOR_CALIBRATION = np.array([-4.0, 4.0, 2.0, 0.0])
-_SCORES = f"""doc_key {DOC_KEY_TYPE}, score double, spans array<struct<start: bigint, end: bigint>>,
-    evidence array<double>"""
+_SCORES = f"doc_key {DOC_KEY_TYPE}, score double, spans {SPANS_TYPE}, evidence array<double>"
 
 
 class ToxicityModel(NamedTuple):
@@ -48,25 +38,12 @@ class ToxicityModel(NamedTuple):
     calibration: np.ndarray = _PRIOR_CALIBRATION
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
-    hasher = SubstringHasher()
-    for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-        yield batch, tokenize(batch["text"], hasher)
-
-
 def _feature_numbers(known: np.ndarray, tokens: Tokens) -> np.ndarray:
     return pd.Index(known).get_indexer(tokens.features.ravel()).reshape(tokens.features.shape)
 
 
-def _span_lists(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_owners: int) -> pa.Array:
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    return pa.ListArray.from_arrays(
-        offsets_of(np.bincount(owners, minlength=n_owners)).astype(np.int32), spans
-    )
-
-
 def _score_batches(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, tokens in _tokenized(batches):
+    for batch, tokens in tokenized(batches):
         rows, continues = tokens.rows, tokens.continues
         features = _feature_numbers(model.features, tokens)
         marginals = model.weights.chain(features, tokens.words, continues).marginals()
@@ -83,7 +60,7 @@ def _score_batches(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> I
             {
                 "doc_key": batch["doc_key"],
                 "score": sigmoid(model.calibration[0] + evidence @ model.calibration[1:]).round(12),
-                "spans": _span_lists(rows[opens], tokens.starts[opens], tokens.ends[closes], len(batch)),
+                "spans": span_lists(rows[opens], tokens.starts[opens], tokens.ends[closes], len(batch)),
                 "evidence": evidence.tolist(),
             }
         )
@@ -124,9 +101,8 @@ def fit_tagger(passages: DataFrame, max_passages: int = 8000) -> ToxicityModel:
         bool,
     )
     known = np.setdiff1d(tokens.features[tokens.words[tags]], [NO_FEATURE])
-    return ToxicityModel(
-        known, crf.fit(_feature_numbers(known, tokens), tokens.words, tokens.continues, tags, len(known))
-    )
+    weights = crf.fit(_feature_numbers(known, tokens), tokens.words, tokens.continues, tags, len(known))
+    return ToxicityModel(known, weights)
 
 
 def _sample(rows: DataFrame, limit: int, by: str) -> DataFrame:
@@ -137,94 +113,6 @@ def _sample(rows: DataFrame, limit: int, by: str) -> DataFrame:
     return toxic.union(clean)
 
 
-def _minhash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, tokens in _tokenized(batches):
-        words = tokens.features[tokens.words, 0].view(np.uint64)
-        phrases, firsts = words, run_starts(tokens.rows)
-        for _ in range(4):
-            phrases = scramble(words + np.where(tokens.continues, np.roll(phrases, -1), 0))
-        for _ in range(_COPY_PROBES):
-            phrases = scramble(phrases)
-            least = np.minimum.reduceat(phrases, firsts).view(np.int64)
-            yield pa.record_batch({"doc_key": batch["doc_key"].take(tokens.rows[firsts]), "minhash": least})
-
-
-def _with_copy_weights(examples: DataFrame) -> DataFrame:
-    """Let near copies share one ``weight``, or every rare word of a much copied text would seem a cue."""
-    probes = materialize(examples.mapInArrow(_minhash_batches, f"doc_key {DOC_KEY_TYPE}, minhash bigint"))
-    copies = probes.join(probes.groupBy("minhash").count(), "minhash")
-    return attach(
-        examples, copies.groupBy("doc_key").agg(F.expr("1D / max(count) AS weight")), ["doc_key"], "inner"
-    )
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count per feature the distinct words of toxic and of clean documents that have it."""
-    for batch, tokens in _tokenized(batches):
-        n_words, width = tokens.features.shape
-        rows, words = np.divmod(pd.unique(tokens.rows * n_words + tokens.words), max(n_words, 1))
-        weights, is_toxic = batch["weight"].to_numpy()[rows], batch["toxic"].to_numpy(False)[rows]
-        numbers, features = pd.factorize(tokens.features.ravel())
-        counts = (
-            np.bincount(numbers, np.repeat(np.bincount(words, weights * chosen, n_words), width))
-            .astype(float)
-            for chosen in (is_toxic, ~is_toxic)
-        )
-        yield pa.record_batch([features, *counts], ["feature", "n_toxic", "n_clean"])
-
-
-def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The features whose lift in toxic documents is large and, among so many features, significant."""
-    counts = materialize(
-        _with_copy_weights(examples)
-        .mapInArrow(_count_batches, "feature bigint, n_toxic double, n_clean double")
-        .where(f"feature != {NO_FEATURE}")
-        .groupBy("feature")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-        .where("n_toxic + n_clean > 2.5")
-    )
-    toxic, clean, tests = counts.selectExpr("sum(n_toxic)", "sum(n_clean)", "count(*)").first()
-    if not toxic or not clean:
-        return np.zeros(0, np.int64)
-    log_likelihood_ratio = " + ".join(
-        f"IF({n} > 0, {n} * ln({n} / (n_toxic + n_clean) / {total / (toxic + clean)}D), 0)"
-        for n, total in (("n_toxic", toxic), ("n_clean", clean))
-    )
-    cues = (
-        counts.where(f"n_toxic / {toxic}D >= {_MIN_CUE_LIFT} * n_clean / {clean}D")
-        .withColumn("surprise", F.expr(log_likelihood_ratio))
-        .where(f"surprise > ln({tests})")
-        .orderBy(F.desc("surprise"), "feature")
-        .limit(max_cues)
-    )
-    return cues.toArrow()["feature"].to_numpy()
-
-
-def _passage_batches(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut documents into passages, and label those that hold a cue and a share of the others."""
-    for batch, tokens in _tokenized(batches):
-        has_cue = np.isin(tokens.features, cues).any(axis=1)[tokens.words]
-        is_first = places_in_runs(np.bincount(tokens.rows)) % _PASSAGE_TOKENS == 0
-        firsts, lasts = np.flatnonzero(is_first), np.flatnonzero(np.roll(is_first, -1))
-        draws = scramble(np.add.reduceat(tokens.features[tokens.words, 0].view(np.uint64), firsts))
-        chosen = np.logical_or.reduceat(has_cue, firsts) | (draws % 8 == 0)
-        firsts, lasts = firsts[chosen], lasts[chosen]
-
-        texts = [(text or b"").decode(errors="replace") for text in batch["text"].to_pylist()]
-        cuts = zip(tokens.rows[firsts].tolist(), tokens.starts[firsts].tolist(), tokens.ends[lasts].tolist())
-        tagged = np.flatnonzero(has_cue & batch["toxic"].to_numpy(False)[tokens.rows])
-        owners = np.searchsorted(firsts, tagged, "right") - 1
-        origins = tokens.starts[firsts[owners]]
-        yield pa.record_batch(
-            {
-                "text": pa.array([texts[row][start:end] for row, start, end in cuts], pa.string()),
-                "spans": _span_lists(
-                    owners, tokens.starts[tagged] - origins, tokens.ends[tagged] - origins, len(firsts)
-                ),
-            }
-        )
-
-
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -239,22 +127,20 @@ def fit_toxicity(
     Labels with a null are ignored, and conflicting ones count as toxic. An id with several texts lends
     its label to the least of them. Without examples of both kinds the model finds nothing toxic.
     """
-    verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(
-        F.col("doc_id").cast("long").alias("doc_id")
+    verdicts = (
+        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        .agg(F.expr("max(CAST(toxic AS INT)) > 0 AS toxic"))
     )
-    chosen = _sample(verdicts.agg(F.expr("max(CAST(toxic AS INT)) > 0 AS toxic")), max_documents, "doc_id")
+    chosen = _sample(verdicts, max_documents, "doc_id")
     examples = materialize(
         attach(keyed(docs).select("*", "doc_key.doc_id"), chosen, ["doc_id"], "inner")
         .groupBy("doc_id", "toxic")
         .agg(F.expr("min(struct(CAST(text AS BINARY) AS text, doc_key)) AS document"))
         .select("document.*", "toxic")
-        .repartition(min(task_count(docs.sparkSession), 64))
-    )
-    label_tokens = partial(_passage_batches, _cues(examples, max_cues))
-    passages = examples.mapInArrow(
-        label_tokens, "text string, spans array<struct<start: bigint, end: bigint>>"
+        .repartition(min(task_count(docs.sparkSession), _MOST_TRAINING_TASKS))
     )
-    model = fit_tagger(materialize(passages), max_passages)
+    model = fit_tagger(labelled_passages(examples, max_cues), max_passages)
     if not len(model.features):
         return model
 
