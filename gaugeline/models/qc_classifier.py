@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.models.linear import linear_response, training_rows
-from gaugeline.operators.joins import salted_join
+from gaugeline.operators.joins import balanced_join
 
 # Each feature is a distance and the scatter that it is measured in.
 _FEATURES = {
@@ -56,7 +56,7 @@ def with_features(readings: DataFrame) -> DataFrame:
             AS {name}"""
         for name, (distance, scatter) in _FEATURES.items()
     )
-    surrounded = salted_join(sliced, _surroundings(sliced), ["instrument_id", "slice"], salts=2)
+    surrounded = balanced_join(sliced, _surroundings(sliced), ["instrument_id", "slice"])
     return surrounded.selectExpr(*readings.columns, *features)
 
 
