@@ -13,6 +13,8 @@ from gaugeline.llm.arrays import offsets_of, places_in_runs, run_starts, scrambl
 
 END = 0
 _CODE_BITS = 21
+# A lattice is walked one character at a time, so a longer run without a certain boundary is given some.
+LONGEST_WORD = 4096
 
 
 class Vocabulary:
@@ -105,6 +107,10 @@ def split_words(texts: list[bytes], vocabulary: Vocabulary) -> tuple[pa.Dictiona
     is_cut[1:-1] = ~vocabulary.joins[pairs]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
+    for number in np.flatnonzero(np.diff(cuts) > LONGEST_WORD)[::-1]:
+        run = np.frombuffer(data, np.uint8)[cuts[number] : cuts[number + 1]]
+        characters = cuts[number] + np.flatnonzero(run & 0xC0 != 0x80)
+        cuts = np.insert(cuts, number + 1, characters[LONGEST_WORD::LONGEST_WORD])
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words.dictionary_encode(), np.searchsorted(cuts, bounds)
 

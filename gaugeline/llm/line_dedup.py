@@ -7,8 +7,8 @@ with the earliest only, and no group is ever expanded into pairs.
 
 With one edit, variants are emitted from coarse to fine. Two lines that differ in one character also
 agree after deleting the whole block around it, so only blocks whose deletion leaves something that
-another line shares are taken apart: first halves, then short blocks, then characters. That loses no
-match and spares nearly all variants of ordinary text.
+another line shares are taken apart: first halves, then ever shorter blocks, then characters. That loses
+no match and spares nearly all variants of ordinary text.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,9 @@ from gaugeline.storage import materialize
 
 _LINES = r"split(text, '\n')"
 _LINE_KEY = "struct(xxhash64(line) AS hash, crc32(line) AS checksum) AS line_key"
+# Deleting a block costs a pass over its window, so wide windows are narrowed in several steps.
+_MOST_BLOCKS = 32
+_WIDEST_WINDOW = 128
 
 
 def _block_deletions(context: str, window: str, width: str, missing: str, block: str) -> str:
@@ -56,19 +59,26 @@ def _narrow_windows(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     wanted = halves.groupBy("place.doc_key").agg(
         F.expr("collect_list(struct(place.line_no, half)) AS halves")
     )
-    short = "CAST(ceil(sqrt(width)) AS INT)"
-    blocks = (
+    return _shared_blocks(
         attach(docs, wanted, ["doc_key"], "inner")
         .selectExpr("doc_key", "halves", f"{_LINES} AS lines")
         .selectExpr("doc_key", "lines", "inline(halves)")
         .selectExpr("struct(doc_key, line_no) AS place", "half", "lines[line_no] AS line")
         .selectExpr("place", _LINE_KEY, "half", f"inline({_half_deletions()})")
         .where("context = half")
-        .selectExpr(
-            "place", "line_key", f"inline({_block_deletions('context', 'window', 'width', 'missing', short)})"
-        )
     )
-    return with_shared_key(materialize(blocks.drop("width", "missing")), "context")
+
+
+def _shared_blocks(windows: DataFrame) -> DataFrame:
+    """Narrow windows to the blocks outside which they agree with another window, until all are short."""
+    block = f"CAST(ceil(greatest(sqrt(width), width / {_MOST_BLOCKS})) AS INT)"
+    deletions = _block_deletions("context", "window", "width", "missing", block)
+    blocks = materialize(windows.selectExpr("place", "line_key", f"inline({deletions})"))
+    shared = with_shared_key(blocks, "context")
+    wide = shared.where(f"width > {_WIDEST_WINDOW}")
+    if wide.isEmpty():
+        return shared
+    return shared.where(f"width <= {_WIDEST_WINDOW}").unionByName(_shared_blocks(wide))
 
 
 def _near_repeats(windows: DataFrame, max_edits: int) -> DataFrame:

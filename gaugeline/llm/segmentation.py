@@ -152,6 +152,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, se
 
     Draws depend only on ``seed``, ``doc_id`` and the text, so repeated rows and retried tasks get equal
     samples. A null or empty text has one segmentation, without pieces. Invalid UTF-8 becomes U+FFFD.
+    Where pieces could overlap without a break, as in one endless letter, one ends every 4,096 characters.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -41,8 +41,9 @@ _RANGES = f"doc_key {DOC_KEY_TYPE}, start int, length int"
 
 
 class Limits(NamedTuple):
-    """How much text is sorted at a time, and how many bytes of queues a task may keep in memory."""
+    """How much of a document is hashed and how much text is sorted at a time, and the queues' memory."""
 
+    section_bytes: int = 2**20
     shard_bytes: int = 2**21
     queue_bytes: int = 2**25
 
@@ -188,6 +189,14 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, choices: int, limits: Lim
     return ranges.unionByName(_repeated_ranges(crowded, min_bytes, max(choices // 10, 1), limits))
 
 
+def _sections(texts: DataFrame, min_bytes: int, limits: Limits) -> DataFrame:
+    """Cut texts into overlapping sections of bounded length, so that every window lies in exactly one."""
+    origins = f"sequence(0, length(bytes) - {min_bytes:d}, {limits.section_bytes:d})"
+    section = f"struct(origin, substr(bytes, origin + 1, {limits.section_bytes + min_bytes - 1:d}) AS data)"
+    sections = let("bytes", "data", f"transform({origins}, origin -> {section})")
+    return texts.where(f"length(data) >= {min_bytes:d}").selectExpr("doc_key", f"inline({sections})")
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, limits: Limits = Limits()) -> DataFrame:
     """Return per row ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
@@ -198,10 +207,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, limits: Limits = Limit
     """
     if not 2 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must be between 2 and {MAX_PREFIX}")
-    texts = keyed(docs).selectExpr("doc_key", "0 AS origin", "CAST(coalesce(text, '') AS BINARY) AS data")
-    ranges = _repeated_ranges(
-        texts.where(f"length(data) >= {min_bytes:d}"), min_bytes, min_bytes // 2, limits
-    )
+    texts = keyed(docs).selectExpr("doc_key", "CAST(coalesce(text, '') AS BINARY) AS data")
+    ranges = _repeated_ranges(_sections(texts, min_bytes, limits), min_bytes, min_bytes // 2, limits)
     # With starts and ends sorted apart, the ranges leave a gap exactly where a start exceeds the end before.
     spans = (
         ranges.groupBy("doc_key")

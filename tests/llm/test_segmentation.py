@@ -88,7 +88,7 @@ def test_samples_depend_on_the_row_key_and_not_on_the_batch(spark, vocabulary):
 
 def test_stored_and_odd_documents_come_back_from_both_decoders(spark, tables, stored, library, vocabulary):
     unbroken = [
-        (8001, "a" * 3000), (8002, " " * 500), (8003, "漢字𠀀" * 2000 + "ok"), (8004, "<s></s><unk><0x41>")
+        (8001, "a" * 1_000_000), (8002, " " * 500), (8003, "漢字𠀀" * 2000 + "ok"), (8004, "<s></s><unk><0x41>")
     ]
     rows = [*stored("documents", "doc_id", "text")[:150], *unbroken, *ODD_DOCUMENTS]
     samples = queries.sampled_segmentations(spark, tables(documents=rows))

@@ -93,5 +93,6 @@ def test_anchors_too_crowded_for_a_shard_are_dealt_again(spark, width):
         for n in range(150)
     ]
     rows += [(200 + n, (prose(n, 3)[: 1 + n % 9] * 99)[: width + n % 7]) for n in range(60)]
-    result = remove_repeats(documents(spark, rows), width, Limits(shard_bytes=600, queue_bytes=3000))
+    limits = Limits(section_bytes=25, shard_bytes=600, queue_bytes=3000)
+    result = remove_repeats(documents(spark, rows), width, limits)
     assert_same_rows(result, without_repeats(rows, width))
