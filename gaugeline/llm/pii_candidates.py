@@ -101,8 +101,8 @@ GENERATORS = (
     ),
     Generator(
         "secret",
-        r"(?<![\w-])(?=[\w-]{20})[A-Za-z_-]*+\d[\w-]*+",
-        "has_digit",
+        r"(?<![\w-])(?=[A-Za-z_-]*+\d|AKIA)(?=[\d_-]*+[A-Za-z])[\w-]{8,}+",
+        "has_digit OR contains(text, 'AKIA')",
         "value RLIKE '^(?:AKIA|AIza|gh[opsu]_|sk[-_]|xox[abp]-)'",
     ),
 )
@@ -115,7 +115,7 @@ _CUES = {
     "phone": "phone|tel|call|mobile|fax",
     "national_id": "ssn|social security|taxpayer",
     "iban": "iban|account|transfer",
-    "secret": "token|key|secret|password|bearer|auth",
+    "secret": "token|key|secret|passw(?:or)?d|pwd|bearer|auth",
 }
 _OTHER_CUES = "order|invoice|serial|isbn|version|commit|sha[0-9]*|checksum|tracking|ref|part|time|total|id"
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.llm.pii_candidates import iban_remainder, luhn_remainder
 
 # In a layout, # is any digit, % a digit from 2 to 8, ~ a hexadecimal digit, ^ a small letter, * a letter or
-# digit, & a capital or digit, ! a Luhn check digit, and ?? the check digits of an IBAN.
+# digit, & a capital or digit, $ a base-32 digit, ! a Luhn check digit, and ?? the check digits of an IBAN.
 _LETTERS, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 _ALPHABETS = {
     "#": _DIGITS,
@@ -14,12 +14,14 @@ _ALPHABETS = {
     "^": _LETTERS,
     "*": _DIGITS * 2 + _LETTERS + _LETTERS.upper(),
     "&": _DIGITS * 2 + _LETTERS.upper(),
+    "$": _DIGITS[2:8] + _LETTERS.upper(),
 }
 _CARDS = (
     "%##############!|%### #### #### ###!|%###-####-####-###!|%###.####.####.###!"
     "|37## ###### ####!|4###########!"
 )
 _HEXADECIMAL = "|".join("~" * length for length in (24, 32, 40, 64))
+_SHORT_CODES = "|".join(mark * length for mark in "~*" for length in (8, 12, 18))
 _OTHER_LEADS = "order |invoice no. |serial: |tracking number |ref |part |id="
 
 # The kind, or None for a look-alike; its layouts; and the words that may lead up to it.
@@ -36,6 +38,7 @@ _RECIPES = (
         "|client |IP address: ",
     ),
     ("card", _CARDS, "||card |Visa: |credit card number "),
+    ("card", "%##############!", "|17 |555-0134 "),
     ("card", "%### #### #### ####|%###############", "card |Visa: |credit card number "),
     (
         "phone",
@@ -55,12 +58,14 @@ _RECIPES = (
         f"{_HEXADECIMAL}|{'*' * 24}|{'*' * 44}",
         'token = "|api_key: |Bearer |SECRET=|password is |"key": "',
     ),
-    ("secret", f"AKIA{'&' * 16}|ghp_{'*' * 36}|sk-{'*' * 32}|xoxb-##########-{'*' * 24}", '|token = "|key: '),
+    ("secret", _SHORT_CODES, 'password=|Password: |pwd = "|token=|secret: '),
+    ("secret", f"AKIA{'$' * 16}|ghp_{'*' * 36}|sk-{'*' * 32}|xoxb-##########-{'*' * 24}", '|token = "|key: '),
     (
         None,
         "%###############|%### #### #### ####|%###-####-####-####|978##########",
         f"||||||||{_OTHER_LEADS}",
     ),
+    (None, f"{_SHORT_CODES}|^^^^^^^##|&&&&-&&&&&", f"||||commit |name=|the key to |{_OTHER_LEADS}"),
     (None, "%###############|%############|%#################", ""),
     (None, "%##############!|%##-%##-####|%##-%#-%###", _OTHER_LEADS),
     (
