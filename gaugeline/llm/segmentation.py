@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import bounded_batches, offsets_of, places_in_runs, scramble
 from gaugeline.llm.lattice import END, Lattice, Vocabulary, split_words
+from gaugeline.llm.workers import map_texts
 
-_BATCH_BYTES = 2**21
+_BATCH_BYTES = 2**20
 _SAMPLES = """doc_id bigint, sample_no int, piece_ids array<int>, log_probability double,
     inclusion_score double, decodes_to_text boolean"""
 
@@ -161,7 +162,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, se
         "CAST(make_valid_utf8(coalesce(text, '')) AS BINARY) AS text",
         f"xxhash64({seed:d}L, CAST(doc_id AS BIGINT)) AS seed",
     )
-    return rows.mapInArrow(partial(_sample_batches, vocabulary, k), _SAMPLES)
+    return map_texts(rows, partial(_sample_batches, vocabulary, k), _SAMPLES)
 
 
 def decode_pieces(piece_ids: Column, vocabulary: Vocabulary) -> Column:

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from gaugeline.llm import golay
 from gaugeline.llm.arrays import run_starts
 from gaugeline.llm.corpus import DOC_KEY_TYPE, drop_documents, keyed, wrapped
+from gaugeline.llm.workers import map_texts
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.joins import attach
 from gaugeline.storage import materialize, task_count
 
 SHINGLE_SEED = 42
 
+_FINGERPRINTS = f"doc_key {DOC_KEY_TYPE}, fingerprint bigint"
 _KEYS = "fingerprint bigint, key bigint"
 _LINKS = "node bigint, parent bigint"
 _VOTE_BYTES = 8 * (2**16 - 1)
@@ -160,11 +162,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
-    rows = materialize(
-        texts.mapInArrow(
-            partial(_fingerprint_batches, shingle_words), f"doc_key {DOC_KEY_TYPE}, fingerprint bigint"
-        )
-    )
+    rows = materialize(map_texts(texts, partial(_fingerprint_batches, shingle_words), _FINGERPRINTS))
     distinct = materialize(
         rows.groupBy("fingerprint").agg(
             F.expr("min(struct(doc_key.doc_id IS NULL AS lacks_id, doc_key)) AS first"),

@@ -32,12 +32,14 @@ from gaugeline.llm.arrays import (
 from gaugeline.llm.corpus import DOC_KEY_TYPE, keyed, let, with_shared_key
 from gaugeline.llm.induced_sort import MAX_PREFIX, sorted_suffixes
 from gaugeline.llm.spilling import BlockStore
+from gaugeline.llm.workers import map_texts
 from gaugeline.operators.joins import attach, balanced_join
 from gaugeline.sources.folders import as_uri
 from gaugeline.storage import Folder, materialize, scratch_folder, task_count
 
 _HASH_BATCH_BYTES = 2**17
 _RANGES = f"doc_key {DOC_KEY_TYPE}, start int, length int"
+_FRAGMENTS = f"{_RANGES}, origin int, anchor bigint, digest bigint"
 
 
 class Limits(NamedTuple):
@@ -154,12 +156,7 @@ def _cut_out(texts: DataFrame, fragments: DataFrame) -> DataFrame:
 def _repeated_ranges(texts: DataFrame, min_bytes: int, choices: int, limits: Limits) -> DataFrame:
     """Find ranges that cover the repeats in ``data``, which begins at ``origin`` in its document."""
     spark = texts.sparkSession
-    fragments = materialize(
-        texts.mapInArrow(
-            partial(_fragment_batches, min_bytes, choices),
-            f"{_RANGES}, origin int, anchor bigint, digest bigint",
-        )
-    )
+    fragments = materialize(map_texts(texts, partial(_fragment_batches, min_bytes, choices), _FRAGMENTS))
     suspects = materialize(with_shared_key(fragments, "anchor"))
     distinct = materialize(
         suspects.groupBy("anchor", "digest")
@@ -176,13 +173,10 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, choices: int, limits: Lim
     undecided = attach(distinct, open_anchors, ["anchor"], "inner")
 
     spill_uri = as_uri(Folder(spark, scratch_folder(spark)).qualified_path())
-    ranges = (
-        _cut_out(texts, undecided.where("NOT is_hot"))
-        .repartition(task_count(spark), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_repeat_batches, min_bytes, limits, spill_uri), _RANGES)
-        .unionByName(identical.select("doc_key", "start", "length"))
-    )
+    dealt = _cut_out(texts, undecided.where("NOT is_hot")).repartition(task_count(spark), "anchor")
+    find_repeats = partial(_repeat_batches, min_bytes, limits, spill_uri)
+    partly = map_texts(dealt.sortWithinPartitions("anchor"), find_repeats, _RANGES)
+    ranges = partly.unionByName(identical.select("doc_key", "start", "length"))
     if open_anchors.where("is_hot").isEmpty():
         return ranges
     crowded = materialize(_cut_out(texts, undecided.where("is_hot")).drop("anchor"))

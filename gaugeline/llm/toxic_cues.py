@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.arrays import places_in_runs, run_starts, scramble
 from gaugeline.llm.corpus import DOC_KEY_TYPE
 from gaugeline.llm.tokens import NO_FEATURE, SPANS_TYPE, span_lists, tokenized
+from gaugeline.llm.workers import map_texts
 from gaugeline.operators.joins import attach
 from gaugeline.storage import materialize
 
@@ -43,7 +44,7 @@ def _minhash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _with_copy_weights(examples: DataFrame) -> DataFrame:
     """Let near copies share one ``weight``, or every rare word of a much copied text would seem a cue."""
-    probes = materialize(examples.mapInArrow(_minhash_batches, f"doc_key {DOC_KEY_TYPE}, minhash bigint"))
+    probes = materialize(map_texts(examples, _minhash_batches, f"doc_key {DOC_KEY_TYPE}, minhash bigint"))
     copies = probes.join(probes.groupBy("minhash").count(), "minhash")
     weights = copies.groupBy("doc_key").agg(F.expr("1D / max(count) AS weight"))
     return attach(examples, weights, ["doc_key"], "inner")
@@ -63,9 +64,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     """The features whose lift in toxic documents is large and, among so many features, significant."""
+    weighted = _with_copy_weights(examples)
     counts = materialize(
-        _with_copy_weights(examples)
-        .mapInArrow(_count_batches, "feature bigint, n_toxic double, n_clean double")
+        map_texts(weighted, _count_batches, "feature bigint, n_toxic double, n_clean double")
         .where(f"feature != {NO_FEATURE}")
         .groupBy("feature")
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
@@ -112,4 +113,4 @@ def _passage_batches(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
 def labelled_passages(examples: DataFrame, max_cues: int) -> DataFrame:
     """Cut rows of ``doc_key``, binary ``text`` and ``toxic`` into passages with their toxic ``spans``."""
     label = partial(_passage_batches, _cues(examples, max_cues))
-    return materialize(examples.mapInArrow(label, f"text string, spans {SPANS_TYPE}"))
+    return materialize(map_texts(examples, label, f"text string, spans {SPANS_TYPE}"))

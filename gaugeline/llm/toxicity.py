@@ -20,6 +20,7 @@ from gaugeline.llm.corpus import DOC_KEY_TYPE, drop_documents, keyed
 from gaugeline.llm.fitting import fit_logistic, sigmoid
 from gaugeline.llm.tokens import NO_FEATURE, SPANS_TYPE, Tokens, span_lists, tokenize, tokenized
 from gaugeline.llm.toxic_cues import labelled_passages
+from gaugeline.llm.workers import map_texts
 from gaugeline.operators.joins import attach
 from gaugeline.storage import materialize, task_count
 
@@ -68,7 +69,7 @@ def _score_batches(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> I
 
 def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     texts = docs.select("doc_key", F.col("text").cast("binary"))
-    return texts.mapInArrow(partial(_score_batches, model), _SCORES)
+    return map_texts(texts, partial(_score_batches, model), _SCORES)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
