@@ -9,6 +9,7 @@ import os
 import re
 from collections.abc import Iterator, Mapping
 from functools import cached_property, reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from gaugeline.sources.files import BLOCK_KEYS, FILE_KEYS, IS_CSV_FILE
 from gaugeline.storage import materialize, small_table, task_count
 
 _ENTRY = "tree_id bigint, root string, file_path string, size_bytes bigint, is_folder boolean"
+_LISTING_BATCH = 10_000
 _LINE_BREAK = re.compile(rb"[\r\n]")
 
 # Faults of the input. Any other error fails the task, so that Spark tries it again.
@@ -44,7 +46,7 @@ def _list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 found = files.get_file_info(fs.FileSelector(f"{root}/{folder['file_path']}"))
             except _NO_ACCESS:
                 continue
-            children = [
+            children = (
                 {
                     **folder,
                     "file_path": f"{folder['file_path']}/{child.base_name}".lstrip("/"),
@@ -53,8 +55,9 @@ def _list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 }
                 for child in found
                 if child.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_pylist(children, batch.schema)
+            )
+            for some in batched(children, _LISTING_BATCH):
+                yield pa.RecordBatch.from_pylist(some, batch.schema)
 
 
 def _next_line_start(stream: pa.NativeFile, offset: int) -> int:

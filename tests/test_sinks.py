@@ -4,8 +4,10 @@ import itertools
 import math
 from datetime import datetime
 
+from gaugeline.operators.cleaning import RAW_COLUMNS
 from gaugeline.sources import sinks
-from gaugeline.sources.exports import read_export
+from gaugeline.sources.folders import FolderFiles
+from gaugeline.sources.inventory import Inventory
 from gaugeline.storage import small_table
 from tests.support import assert_same_rows, read_parts
 
@@ -31,7 +33,8 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     sinks.write_csv(small_table(spark, rows, schema), str(tmp_path), "out")
     assert_same_rows(map(tuple, read_parts(tmp_path / "out")[1]), rows)
     assert_same_rows(sinks.read_csv(spark, str(tmp_path / "out"), schema), rows)
-    assert_same_rows(read_export(spark, str(tmp_path / "out")).rows.drop("record_no"), rows)
+    export = Inventory(FolderFiles(spark, {1: str(tmp_path / "out")}), as_export=True)
+    assert_same_rows(export.chosen_rows().select(*RAW_COLUMNS), rows)
 
 
 def test_writing_again_replaces_only_that_table_and_no_rows_leave_a_header(spark, tmp_path):
