@@ -3,12 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gaugeline.storage import Folder, materialize, scratch_folder, task_count
+from gaugeline.functions.sizes import row_bytes
+from gaugeline.storage import materialize, task_count
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 128 * 2**20
+_HASH_ENTRY_BYTES = 32
 _SLOTS_PER_TASK = 4
 
 
@@ -72,11 +74,14 @@ def fan_out(rows: DataFrame, recipients: DataFrame, keys: Sequence[str]) -> Data
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a large table to a lookup, without shuffling it if the lookup measures small.
 
-    The lookup is computed now. Up to ``BROADCAST_BYTES`` it is broadcast; beyond that it is salted.
+    The lookup is computed now, and measured in the same pass as the hash table it would make. Its files
+    would prove nothing, since repeated values compress without limit. Up to ``BROADCAST_BYTES`` it is
+    broadcast; beyond that it is salted.
     """
-    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
-    stored = materialize(lookup, folder.path)
-    if folder.size_bytes() <= BROADCAST_BYTES:
+    entry = f"{row_bytes(lookup.schema)} + {row_bytes(lookup.select(*keys).schema)} + {_HASH_ENTRY_BYTES}"
+    size = Observation()
+    stored = materialize(lookup.observe(size, F.expr(f"coalesce(sum({entry}), 0) AS n_bytes")))
+    if size.get["n_bytes"] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), how)
     return balanced_join(rows, stored, keys, how)
 
