@@ -1,7 +1,8 @@
 """Writing tables as plot-ready CSV: ISO times, six decimals, and blanks for all that is not finite.
 
 A table is a folder of part files, each with the header. Writers replace the table that they name
-within a results folder and never touch the rest of that folder.
+within a results folder and never touch the rest of that folder. They delete nothing: an earlier table of
+that name is kept under ``.superseded``.
 """
 
 import logging
@@ -52,8 +53,9 @@ def infinite_cells(table: DataFrame) -> DataFrame:
 
 def write_csv(table: DataFrame, results_dir: str, name: str) -> None:
     """Write ``table`` in its current order, with its header even if it has no rows."""
-    plot_ready(table).write.options(**CSV_OPTIONS).csv(f"{results_dir}/{name}", mode="overwrite")
-    Folder(table.sparkSession, f"{results_dir}/{name}").name_parts_in_order()
+    path = Folder(table.sparkSession, results_dir).vacate(name)
+    plot_ready(table).write.options(**CSV_OPTIONS).csv(path)
+    Folder(table.sparkSession, path).name_parts_in_order()
 
 
 def export_csv(table: DataFrame, results_dir: str, name: str) -> dict[str, int]:
@@ -80,10 +82,10 @@ def write_csv_per_key(
     Rows are range-partitioned, so a key with many rows gets many part files and many tasks.
     """
     (key,) = empty_keys.columns
-    path, tasks = f"{results_dir}/{name}", task_count(table.sparkSession)
+    path, tasks = Folder(table.sparkSession, results_dir).vacate(name), task_count(table.sparkSession)
     ordered = table.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order)
     writer = plot_ready(ordered.select(key, *columns)).write.options(**CSV_OPTIONS)
-    writer.partitionBy(key).csv(path, mode="overwrite")
+    writer.partitionBy(key).csv(path)
     # The header goes out as one cell; another separator keeps its commas from being quoted.
     headers = empty_keys.repartition(tasks, key).withColumn("header", F.lit(",".join(columns)))
     headers.write.partitionBy(key).csv(path, mode="append", sep="\t")
@@ -96,6 +98,6 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_parquet(table: DataFrame, results_dir: str, name: str) -> DataFrame:
     """Write ``table`` with its types and values unchanged, and return it as read back."""
-    path = f"{results_dir}/{name}"
-    table.write.parquet(path, mode="overwrite")
+    path = Folder(table.sparkSession, results_dir).vacate(name)
+    table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

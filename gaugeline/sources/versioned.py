@@ -86,11 +86,11 @@ class VersionedTable:
         if folded:
             changes = self._resolve(changes.unionByName(self._combined(folded)))
         first = folded[0].first if folded else version
-        added = _Segment(version, first, f"{self._folder.path}/updates-{first}-{version}")
+        added = _Segment(version, first, self._folder.vacate(f"updates-{first}-{version}"))
         if self._keys:
             changes = changes.withColumn("_slot", self._slot()).sortWithinPartitions("_slot", *self._keys)
         marked = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(added.path, mode="overwrite")
+        marked.parquet(added.path)
         self._written = [*segments, added]
 
     def _segments(self) -> list[_Segment]:

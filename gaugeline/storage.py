@@ -64,6 +64,14 @@ class Folder:
         if not self._files.rename(self._child(name), target):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
+    def vacate(self, name: str) -> str:
+        """Free a child's name and return its path. What had the name is kept in a hidden folder."""
+        if self._files.exists(self._child(name)):
+            kept = f".superseded/{uuid.uuid4().hex}/{name}"
+            self.move(name, kept)
+            logger.info("the earlier %s in %s is now %s", name, self.path, kept)
+        return f"{self.path}/{name}"
+
     def name_parts_in_order(self) -> None:
         """Make the name order of freshly written part files equal the order they were written in.
 

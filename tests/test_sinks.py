@@ -9,7 +9,7 @@ from gaugeline.sources import sinks
 from gaugeline.sources.folders import FolderFiles
 from gaugeline.sources.inventory import Inventory
 from gaugeline.storage import small_table
-from tests.support import assert_same_rows, read_parts
+from tests.support import assert_same_rows, read_parts, write_tree
 
 
 def test_times_and_numbers_are_formatted_and_infinities_reported(spark, tmp_path):
@@ -43,3 +43,11 @@ def test_writing_again_replaces_only_that_table_and_no_rows_leave_a_header(spark
         sinks.export_csv(small_table(spark, rows, "x double"), str(tmp_path), "out")
     assert read_parts(tmp_path / "out") == (["x"], [])
     assert (tmp_path / "notes.txt").read_text() == "keep"
+    (earlier,) = tmp_path.glob(".superseded/*/out")
+    assert read_parts(earlier) == (["x"], [["1.0"], ["2.0"]])
+
+
+def test_a_foreign_file_in_the_way_of_a_table_is_kept(spark, tmp_path):
+    write_tree(tmp_path, {"loads/first": b"mine"})
+    assert_same_rows(sinks.write_parquet(spark.range(2), str(tmp_path), "loads/first"), [(0,), (1,)])
+    assert [path.read_bytes() for path in tmp_path.glob(".superseded/*/loads/first")] == [b"mine"]
