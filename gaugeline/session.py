@@ -8,6 +8,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates several hundred classes. Spark keeps 100, so every batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, executors ask the submitting process for every name they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
