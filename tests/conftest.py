@@ -8,9 +8,12 @@ from gaugeline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone whose clocks change during the tables' weeks, which must not matter."""
+    """A session in a zone whose clocks change during the tables' weeks, which must not matter.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # Many short jobs gain nothing from the JVM's optimising compiler.
