@@ -26,6 +26,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The name of a part whose task number or file counter has outgrown Spark's padding.
+_OVERLONG_PART = "{part-?????[0-9]*,part-*.c???[0-9]*}"
 
 
 def double_columns(table: DataFrame) -> list[str]:
@@ -81,11 +83,13 @@ def write_csv_per_key(
 
     Rows are range-partitioned, so a key with many rows gets many part files and many tasks.
     """
-    (key,) = empty_keys.columns
-    path, tasks = Folder(table.sparkSession, results_dir).vacate(name), task_count(table.sparkSession)
+    (key,), spark = empty_keys.columns, table.sparkSession
+    path, tasks = Folder(spark, results_dir).vacate(name), task_count(spark)
     ordered = table.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order)
     writer = plot_ready(ordered.select(key, *columns)).write.options(**CSV_OPTIONS)
     writer.partitionBy(key).csv(path)
+    for crowded in {part.rpartition("/")[0] for part in Folder(spark, path).glob(f"*/{_OVERLONG_PART}")}:
+        Folder(spark, crowded).name_parts_in_order()
     # The header goes out as one cell; another separator keeps its commas from being quoted.
     headers = empty_keys.repartition(tasks, key).withColumn("header", F.lit(",".join(columns)))
     headers.write.partitionBy(key).csv(path, mode="append", sep="\t")

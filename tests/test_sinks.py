@@ -51,3 +51,11 @@ def test_a_foreign_file_in_the_way_of_a_table_is_kept(spark, tmp_path):
     write_tree(tmp_path, {"loads/first": b"mine"})
     assert_same_rows(sinks.write_parquet(spark.range(2), str(tmp_path), "loads/first"), [(0,), (1,)])
     assert [path.read_bytes() for path in tmp_path.glob(".superseded/*/loads/first")] == [b"mine"]
+
+
+def test_over_a_thousand_parts_of_one_key_are_named_in_row_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(sinks.CSV_OPTIONS, "maxRecordsPerFile", "1")
+    monkeypatch.setattr(sinks, "task_count", lambda _: 1)
+    table = spark.range(1010).selectExpr("1 AS run_id", "id")
+    sinks.write_csv_per_key(table, str(tmp_path), "out", ["id"], ["id"], table.select("run_id").limit(0))
+    assert read_parts(tmp_path / "out/run_id=1") == (["id"], [[str(number)] for number in range(1010)])
