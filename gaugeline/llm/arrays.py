@@ -27,6 +27,21 @@ def offsets_of(sizes) -> np.ndarray:
     return offsets
 
 
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the bytes of all ``texts`` without copying them, and the ``offsets_of`` the texts there."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Return the stretches of the bytes in ``data`` between consecutive ``offsets``, without copying."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Return the index of the first item of every run of equal values."""
     is_first = np.ones(len(values), bool)

@@ -13,6 +13,7 @@ _COLUMNS = {
     },
     "labels": {"doc_id": "int64", "toxic": "int32", "quality": "int32"},
     "benchmark": {"item_id": "int64", "text": "string"},
+    "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32())},
     "pages": {"page_id": "int64", "url": "string", "html": "string"},
 }
 

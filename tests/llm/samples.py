@@ -22,6 +22,10 @@ CLASHING = (
     "size",
     "origin",
     "seed",
+    "group",
+    "levels",
+    "vector",
+    "token_ids",
 )
 
 _SYLLABLES = "ba ke li mo nu pa re si to vu wä xé yo za".split()
