@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import (
+    byte_pairs,
+    collocations,
     decontamination,
     line_dedup,
     pii,
@@ -16,11 +18,12 @@ from gaugeline.llm import (
     suffix_dedup,
     toxicity,
     warc,
+    whitening,
 )
 from gaugeline.llm.lattice import Vocabulary
 from gaugeline.llm.pii_surrogates import surrogate_examples
 from gaugeline.sources.tables import load_table
-from gaugeline.storage import new_folder
+from gaugeline.storage import materialize, new_folder
 
 SHARDS = 24
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
@@ -104,9 +107,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """Return the path of a vocabulary in ``tokenizer_dir``, or else in the folder TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """Load the model of 32,000 pieces from ``tokenizer_dir``, or else from the folder in TOKENIZER_DIR."""
-    return Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Load the SentencePiece model of 32,000 pieces."""
+    return Vocabulary(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +148,64 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return pii.find_personal_data(load_table(spark, data_dir, "documents"), model).selectExpr(
         "doc_id", *counts, f"sha2({listing(base)}, 256) AS base_sha256", f"{listing('spans')} AS spans"
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each embedding its first 16 whitened coordinates, fitted on the distinct quantised vectors.
+
+    Entries are counted in 64ths from an offset of a million, and a vector with one that is null or does not
+    fit 64 bits is left out. ``deviation`` is the exact squared distance from the mean times the squared
+    count, or null where that overflows.
+    """
+    level = "IF(abs(entry) < 1e17, floor(64 * double(entry)) + 1000000, NULL)"
+    rows = materialize(
+        load_table(spark, data_dir, "embeddings").selectExpr(
+            "vec_id", f"transform(embedding, entry -> {level}) AS levels"
+        )
+    )
+    distinct = materialize(rows.select("levels").distinct())
+    model = whitening.fit_whitening(distinct, "levels", n_components=16)
+    sums = ", ".join("NULL" if total is None else f"{total}L" for total in model.sums)
+    gaps = f"zip_with(levels, array({sums}), (x, total) -> try_subtract(try_multiply({model.n}L, x), total))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap))) AS deviation"
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        rows.select("vec_id", F.expr(deviation), whitening.whitened("levels", model).alias("coordinates"))
+        .selectExpr("vec_id", "deviation", "posexplode_outer(coordinates) AS (place, whitened)")
+        .where("place IS NOT NULL")
+        .select(
+            "vec_id",
+            F.expr("place + 1 AS component"),
+            F.expr(f"{model.n}L AS n"),
+            "deviation",
+            "whitened",
+            F.get(shares, "place").alias("explained"),
+            F.lit(whitening.identity_error(distinct, "levels", model)).alias("identity_error"),
+        )
+    )
+
+
+def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document with byte-level BPE and decode it again; return the count and both digests."""
+    vocabulary = byte_pairs.BytePairVocabulary.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return byte_pairs.encode_texts(load_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.pack_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_ids("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two to four words that occur 30 times or more."""
+    found = collocations.find_collocations(load_table(spark, data_dir, "documents"), "coalesce(lang, 'und')")
+    return collocations.top_collocations(found, 2000).selectExpr(
+        "group AS lang",
+        "rank",
+        "phrase",
+        "n_phrase AS a",
+        "n_left AS l",
+        "n_right AS r",
+        "n_words AS n",
+        "score",
+    )

@@ -53,6 +53,9 @@ def test_each_stage_removes_its_own_cases_also_when_nothing_may_be_broadcast(spa
         queries.sampled_segmentations,
         queries.repeated_passages,
         queries.personal_data,
+        queries.whitened_embeddings,
+        queries.byte_pair_round_trips,
+        queries.phrase_collocations,
         corpus_pipeline.run,
     ],
 )
