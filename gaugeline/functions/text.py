@@ -1,4 +1,4 @@
-"""Trimming text and labelling instrument ids."""
+"""Quoting and binding in SQL text, trimming text and labelling instrument ids."""
 
 # The characters with the Unicode White_Space property, and the ASCII ones among them.
 ASCII_WHITE_SPACE = "\t\n\v\f\r "
@@ -22,6 +22,14 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """Return SQL for ``body`` in which ``name`` stands for ``value``, computed once per row.
+
+    A column would not do: the optimiser may inline it into a lambda, which computes it per element.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def last_bytes(text: str, count: int | str) -> str:
     """Return a text's ending, to be matched against ASCII. ``right`` would walk all characters twice."""
     return f"string(substr(binary({text}), -({count})))"

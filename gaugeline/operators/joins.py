@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.sizes import row_bytes
-from gaugeline.storage import materialize, task_count
+from gaugeline.storage import materialize_with_total, task_count
 
 BROADCAST_BYTES = 128 * 2**20
 _HASH_ENTRY_BYTES = 32
@@ -79,9 +79,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     broadcast; beyond that it is salted.
     """
     entry = f"{row_bytes(lookup.schema)} + {row_bytes(lookup.select(*keys).schema)} + {_HASH_ENTRY_BYTES}"
-    size = Observation()
-    stored = materialize(lookup.observe(size, F.expr(f"coalesce(sum({entry}), 0) AS n_bytes")))
-    if size.get["n_bytes"] <= BROADCAST_BYTES:
+    stored, n_bytes = materialize_with_total(lookup, entry)
+    if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), how)
     return balanced_join(rows, stored, keys, how)
 

@@ -13,7 +13,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,7 +33,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
         self._location = self._hadoop.Path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -72,6 +73,17 @@ class Folder:
             logger.info("the earlier %s in %s is now %s", name, self.path, kept)
         return f"{self.path}/{name}"
 
+    def splice(self, parts: Sequence[str], name: str) -> bool:
+        """Join files of this folder into a new one, if its file system can do so itself; tell if it did."""
+        if not self._files.hasPathCapability(self._location, "fs.capability.paths.concat"):
+            return False
+        sources = self._gateway.new_array(self._hadoop.Path, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = self._child(part)
+        self._files.create(self._child(name), False).close()
+        self._files.concat(self._child(name), sources)
+        return True
+
     def name_parts_in_order(self) -> None:
         """Make the name order of freshly written part files equal the order they were written in.
 
@@ -178,6 +190,13 @@ def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def materialize_with_total(table: DataFrame, amount: str) -> tuple[DataFrame, int]:
+    """``materialize`` a table, and add up the SQL ``amount`` over its rows in the same pass."""
+    observed = Observation()
+    stored = materialize(table.observe(observed, F.expr(f"coalesce(sum(bigint({amount})), 0) AS total")))
+    return stored, observed.get["total"]
+
+
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks to use where bytes understate the work, so AQE must not merge them."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))

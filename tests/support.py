@@ -72,6 +72,20 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.toArrow().columns), strict=True))
 
 
+def node_metrics(result: DataFrame, node: str, metric: str) -> list[int]:
+    """Return a metric of each node of one kind in the plan of a result that has been collected."""
+
+    def below(plan) -> list[int]:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(plan.plan() if kind.endswith("QueryStageExec") else plan.executedPlan())
+        children = (plan.children().apply(number) for number in range(plan.children().size()))
+        own = [plan.metrics().apply(metric).value()] if kind == node else []
+        return own + [value for child in children for value in below(child)]
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.8g}") for value in row if isinstance(value, float)]
