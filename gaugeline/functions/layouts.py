@@ -1,38 +1,70 @@
 """Reading timestamp text by layouts that its owner declares.
 
-A layout is written with ``YYYY``, ``YY`` (20YY), ``MM``, ``Mon`` (Jan to Dec), ``DD``, ``hh``, ``mm`` and
-``ss``. A lone ``M``, ``D`` or ``h`` takes one or two digits, ``AM`` stands for AM or PM, and ``+hh`` is a
-zone of either sign. All else is literal. ``seconds``, ``milliseconds`` and ``nanoseconds`` name the
-layouts of 10, 13 and 19 digits that count from 1970.
+A layout is written with these placeholders, each part at most once, and all else in it is literal:
+
+- ``YYYY`` or ``YY`` (20YY), ``MM``, ``DD``, ``hh``, ``mm`` and ``ss``. A lone ``M``, ``D`` or ``h`` takes one
+  or two digits.
+- ``Month`` (January) and ``Mon`` (Jan). A name that stands as a word of its own may be in any case.
+- ``f`` after ``ss.`` or ``ss,`` for a fraction of any length, which is cut to microseconds.
+- ``AM`` for AM or PM.
+- ``+hh:mm``, ``+hhmm`` and ``+hh`` for a zone of either sign and at most 18 hours.
+
+``seconds``, ``milliseconds`` and ``nanoseconds`` name the layouts of 10, 13 and 19 digits since 1970.
 """
 
 import re
 from collections.abc import Sequence
 
 from gaugeline.functions.text import literal
-from gaugeline.functions.time_text import MONTH_NAMES
+from gaugeline.functions.time_text import MONTH_NAMES, month_number
 from gaugeline.functions.timeline import from_epoch_micros
 
-_MONTHS = [name[:3] for name in MONTH_NAMES]
 _EPOCH_DIGITS = {"seconds": 10, "milliseconds": 13, "nanoseconds": 19}
 
 # Each placeholder, the part of a time that it gives, and the text that it takes.
-_PLACEHOLDERS = {
+PLACEHOLDERS = {
     "YYYY": ("year", r"(?!0000)\d{4}"),
-    "YY": ("short_year", r"\d\d"),
-    "Mon": ("month_name", "|".join(_MONTHS)),
+    "YY": ("year", r"\d\d"),
+    "Month": ("month", "|".join(MONTH_NAMES)),
+    "Mon": ("month", "|".join(name[:3] for name in MONTH_NAMES)),
     "MM": ("month", r"\d\d"),
     "M": ("month", r"\d\d?"),
     "DD": ("day", r"\d\d"),
     "D": ("day", r"\d\d?"),
-    "hh": ("hour", r"\d\d"),
-    "h": ("hour", r"\d\d?"),
-    "mm": ("minute", r"\d\d"),
+    "hh": ("hour", r"[01]\d|2[0-3]"),
+    "h": ("hour", r"2[0-3]|[01]?\d"),
+    "mm": ("minute", r"[0-5]\d"),
     "ss": ("second", r"[0-5]\d"),
+    "f": ("fraction", r"\d++"),
     "AM": ("half", "AM|PM"),
+    "+hh:mm": ("zone", r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"),
+    "+hhmm": ("zone", r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"),
     "+hh": ("zone", r"[+-](?:0\d|1[0-8])"),
 }
-_PLACEHOLDER = re.compile(f"({'|'.join(map(re.escape, _PLACEHOLDERS))})")
+_PLACEHOLDER = re.compile(
+    f"({'|'.join('(?<=ss[.,])f' if name == 'f' else re.escape(name) for name in PLACEHOLDERS)})"
+)
+
+
+def fraction_micros(digits: str) -> str:
+    """Return the whole microseconds in the digits of a fraction of a second."""
+    return f"int(rpad({digits}, 6, '0'))"
+
+
+def zone_minutes(zone: str) -> str:
+    """Return the signed minutes of a zone that is written with a sign, hours and perhaps minutes."""
+    number = f"int(rpad(replace({zone}, ':'), 5, '0'))"
+    return f"({number} div 100 * 60 + {number} % 100)"
+
+
+def _pattern(pieces: Sequence[str]) -> str:
+    """Return the regular expression of a layout's alternating literals and placeholders."""
+    shapes = list(map(re.escape, pieces))
+    for place in range(1, len(pieces), 2):
+        part, shape = PLACEHOLDERS[pieces[place]]
+        neighbours = "".join(pieces[:place])[-1:] + "".join(pieces[place + 1 :])[:1]
+        shapes[place] = f"((?i:{shape}))" if part == "month" and not neighbours.strip(" ,") else f"({shape})"
+    return literal(rf"^{''.join(shapes)}\z")
 
 
 def read_layout(text: str, layout: str) -> str:
@@ -41,26 +73,24 @@ def read_layout(text: str, layout: str) -> str:
         micros = f"bigint(rpad({text}, 16, '0'))"
         return rf"IF({text} RLIKE r'^\d{{{_EPOCH_DIGITS[layout]}}}\z', {from_epoch_micros(micros)}, NULL)"
 
-    pieces = _PLACEHOLDER.split(layout)
-    shapes = (
-        f"({_PLACEHOLDERS[piece][1]})" if piece in _PLACEHOLDERS else re.escape(piece) for piece in pieces
-    )
-    pattern = literal(rf"^{''.join(shapes)}\z")
-    parts = {
-        _PLACEHOLDERS[piece][0]: f"regexp_extract({text}, {pattern}, {group})"
-        for group, piece in enumerate(pieces[1::2], start=1)
-    }
-    if "short_year" in parts:
-        parts["year"] = f"'20' || {parts['short_year']}"
-    if "month_name" in parts:
-        parts["month"] = f"find_in_set({parts['month_name']}, '{','.join(_MONTHS)}')"
+    pieces = _PLACEHOLDER.split(re.sub("(?<=ss[.,]f)f+", "", layout))
+    pattern, parts = _pattern(pieces), {}
+    readers = {"YY": "'20' || {}".format, "Month": month_number, "Mon": month_number, "f": fraction_micros}
+    for group, name in enumerate(pieces[1::2], start=1):
+        if (part := PLACEHOLDERS[name][0]) in parts:
+            raise ValueError(f"the layout {layout!r} gives the {part} twice")
+        parts[part] = readers.get(name, str)(f"regexp_extract({text}, {pattern}, {group})")
     if not {"year", "month", "day"} <= parts.keys():
         raise ValueError(f"the layout {layout!r} needs a year, a month and a day")
     if "half" in parts:
         hour = f"int({parts.get('hour', 0)})"
         parts["hour"] = f"IF({hour} BETWEEN 1 AND 12, {hour} % 12 + IF({parts['half']} = 'PM', 12, 0), NULL)"
     numbers = (f"int({parts.get(name, 0)})" for name in ("year", "month", "day", "hour", "minute", "second"))
-    time = f"try_make_timestamp_ntz({', '.join(numbers)}) - INTERVAL 1 HOUR * int({parts.get('zone', 0)})"
+    time = f"try_make_timestamp_ntz({', '.join(numbers)})"
+    if "fraction" in parts:
+        time += f" + INTERVAL '0.000001' SECOND * {parts['fraction']}"
+    if "zone" in parts:
+        time += f" - INTERVAL 1 MINUTE * {zone_minutes(parts['zone'])}"
     return f"IF({text} RLIKE {pattern}, {time}, NULL)"
 
 

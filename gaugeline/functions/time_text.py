@@ -40,10 +40,15 @@ _DAY_THEN_NAME = rf"^(\d\d?) {_MONTH} ({_YEAR}){_CLOCK}"
 _NAME_THEN_DAY = rf"^{_MONTH} (\d\d?), ({_YEAR}){_CLOCK}"
 
 
+def has_iso_shape(text: str) -> str:
+    """Tell whether the text looks like an ISO-8601 date or time."""
+    return f"{text} RLIKE r'{_ISO_SHAPE}'"
+
+
 def shape_of(text: str) -> str:
     """Return which of ``SHAPES`` the text has."""
     return f"""CASE
-        WHEN {text} RLIKE r'{_ISO_SHAPE}' THEN 'iso8601'
+        WHEN {has_iso_shape(text)} THEN 'iso8601'
         WHEN {text} IS NULL OR {text} RLIKE r'{_BLANK_SHAPE}' THEN 'blank'
         WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN 'numeric'
         WHEN {text} RLIKE r'{_DAY_MONTH_SHAPE}' THEN 'day_month_ambiguous'
@@ -74,11 +79,16 @@ def iso_to_utc(wall_clock: str, zone_digits: str) -> str:
     return f"IF({zone_digits} = 0, {local}, {local} - INTERVAL 1 MINUTE * {minutes})"
 
 
-def mixed_date(text: str) -> str:
-    """Read a day/month or written-out date, month first unless the first number exceeds 12."""
+def month_number(text: str) -> str:
+    """Return the number of the month whose English name, in any case, gives a text its first letters."""
     name = f"regexp_extract({text}, '[A-Za-z]{{3}}', 0)"
     months = ",".join(month[:3].lower() for month in MONTH_NAMES)
-    month = f"find_in_set(translate({name}, '{ascii_uppercase}', '{ascii_lowercase}'), '{months}')"
+    return f"find_in_set(translate({name}, '{ascii_uppercase}', '{ascii_lowercase}'), '{months}')"
+
+
+def mixed_date(text: str) -> str:
+    """Read a day/month or written-out date, month first unless the first number exceeds 12."""
+    month = month_number(text)
     year_first = {
         _MONTH_FIRST: "'$3-$1-$2$4'",
         _DAY_FIRST: "'$3-$2-$1$4'",
