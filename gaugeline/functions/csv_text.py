@@ -46,9 +46,9 @@ def records(text: str) -> str:
     return rf"regexp_extract_all({text}, r'\G{_NEXT_RECORD}', 1)"
 
 
-def runs_of_records(text: str, length: int) -> str:
-    """Cut the text into pieces of ``length`` whole records."""
-    return rf"regexp_extract_all({text}, r'\G(?:{_NEXT_RECORD}){{1,{length:d}}}+', 0)"
+def first_record_stop(text: str) -> str:
+    """Return the byte offset at which the first record of a file's text ends, or 0 if there is none."""
+    return rf"octet_length(regexp_extract({text}, r'^\x{{FEFF}}?+{_NEXT_RECORD}', 0))"
 
 
 def ends_inside_quotes(text: str) -> str:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import csv_text
-from gaugeline.functions.numbers import DECIMAL_NUMBER
-from gaugeline.functions.text import strip
-from gaugeline.operators.cleaning import RAW_COLUMNS, READING_COLUMNS, compute_once
+from gaugeline.operators.cleaning import READING_COLUMNS, compute_once
 from gaugeline.operators.ordering import with_position, with_position_in_group, write_sorted
+from gaugeline.sources import csv_blocks
 from gaugeline.sources.files import BLOCK_KEYS, FILE_KEYS, FILE_NAME, IS_CSV_FILE, FileSet
 from gaugeline.storage import scratch_folder
 
@@ -37,66 +36,26 @@ def catalog(files: FileSet) -> DataFrame:
     )
 
 
-def header_names(header: str) -> list[str]:
-    """Return a header's names as ``written``, and trimmed and lower-cased as ``names``."""
-    written = f"transform({csv_text.fields(header)}, field -> {csv_text.unquote('field')})"
-    return [f"{written} AS written", f"transform({written}, name -> lower({strip('name')})) AS names"]
-
-
-def _with_records(blocks: DataFrame) -> DataFrame:
-    """Replace each block's text with its data ``records`` and the ``header_names``."""
-    records = f"slice({csv_text.records('text')}, IF(block_no = 0, 2, 1), {2**30}) AS records"
-    return blocks.selectExpr("* EXCEPT (text)", *header_names("header"), records)
-
-
-def _index_of(name: str) -> str:
-    return f"int(array_position(names, '{name}')) - 1"
-
-
-def _any_time_cell(condition: str) -> str:
-    """Tell whether a block has a time ``cell`` with a value that meets ``condition``.
-
-    The search stops at the first, which in all but numeric time columns is the first record.
-    """
-    field = f"get({csv_text.fields('record')}, {_index_of('timestamp')})"
-    return f"""array_contains(names, 'timestamp') AND exists(records, record -> exists(
-        array({csv_text.unquote(field)}), cell -> {csv_text.has_value("cell")} AND {condition}))"""
-
-
-def _inspect_blocks(blocks: DataFrame) -> DataFrame:
-    """Reduce each block to the few facts that its file is judged by."""
-    last_record = "coalesce(try_element_at(records, -1), header)"
-    is_text = f"{strip('cell')} NOT RLIKE r'{DECIMAL_NUMBER}'"
-    return _with_records(blocks).selectExpr(
-        *BLOCK_KEYS,
-        "size_bytes",
-        "written",
-        "names",
-        "is_inaccessible",
-        "records IS NULL AS is_garbled",
-        "header = '' AS is_empty",
-        f"{csv_text.ends_inside_quotes(last_record)} AS is_unclosed",
-        "bigint(array_size(records)) AS n_records",
-        f"array_max(transform(records, record -> {csv_text.field_count('record')})) AS most_fields",
-        f"{_any_time_cell('true')} AS has_time",
-        f"{_any_time_cell(is_text)} AS has_time_text",
-    )
+def census(files: FileSet) -> DataFrame:
+    """Validate all CSV files now, and return their ``judged_blocks``."""
+    return judged_blocks(csv_blocks.scan(files))
 
 
-def census(files: FileSet) -> DataFrame:
-    """Judge every CSV file; return one row per block, each with the verdict on its whole file.
+def judged_blocks(scanned: DataFrame) -> DataFrame:
+    """Return one row per block of a ``csv_blocks.scan``, each with the verdict on its whole file.
 
     ``status`` is ``unreadable`` (see ``cause`` and ``error``), ``ignored`` without a reading column,
     ``rejected`` if another required column is lacking, ``qc_output`` or ``candidate``. One bad record
     makes the whole file unreadable. ``is_epoch`` marks a time column that is wholly numeric.
     """
-    blocks = "PARTITION BY tree_id, file_path ORDER BY block_no ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    blocks = "PARTITION BY tree_id, file_path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
     earlier, whole = f"OVER ({blocks} 1 PRECEDING)", f"OVER ({blocks} UNBOUNDED FOLLOWING)"
     facts = ("is_inaccessible", "is_garbled", "is_unclosed", "most_fields", "has_time", "has_time_text")
+    inspected = csv_blocks.facts_of(scanned)
     return (
-        _inspect_blocks(files.csv_blocks())
-        .selectExpr(
+        inspected.selectExpr(
             f"* EXCEPT ({', '.join(facts)})",
+            *csv_blocks.header_names("header"),
             f"sum(n_records) {earlier} AS records_before",
             f"sum(n_records) {whole} AS n_rows",
             *(f"max({fact}) {whole} AS {fact}" for fact in facts),
@@ -106,7 +65,7 @@ def census(files: FileSet) -> DataFrame:
             f"array_except(array{READING_COLUMNS}, names) AS missing_columns",
             """CASE WHEN is_inaccessible THEN ('access', 'the file is gone or may not be read')
                     WHEN is_garbled THEN ('encoding', 'the bytes are not valid UTF-8')
-                    WHEN is_empty THEN ('empty', 'the file has no header')
+                    WHEN header = '' THEN ('empty', 'the file has no header')
                     WHEN is_unclosed THEN ('malformed', 'a quoted field never closes')
                     WHEN most_fields > size(names) THEN ('malformed', format_string(
                         'a record has %d fields but the header only %d', most_fields, size(names)))
@@ -114,6 +73,8 @@ def census(files: FileSet) -> DataFrame:
         )
         .selectExpr(
             *BLOCK_KEYS,
+            *{"examples"}.intersection(inspected.columns),
+            "stop",
             "size_bytes",
             "written",
             "names",
@@ -134,7 +95,7 @@ def census(files: FileSet) -> DataFrame:
 
 def per_file(blocks: DataFrame) -> DataFrame:
     """Reduce a ``census`` to one row per file."""
-    return blocks.where("block_no = 0").drop("block_no", "records_before")
+    return blocks.where("start = 0").drop("start", "stop", "records_before", "examples")
 
 
 def read_records(files: FileSet, blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -142,23 +103,13 @@ def read_records(files: FileSet, blocks: DataFrame, keep: Sequence[str] = ()) ->
 
     Columns are found by name in any order, the leftmost of equal names winning.
     """
-    wanted = blocks.select(*BLOCK_KEYS, "records_before", *keep)
-    indexes = [f"{_index_of(name)} AS raw_{name}_at" for name in READING_COLUMNS]
-    origin = [*FILE_KEYS, "record_no", *keep]
-    return (
-        compute_once(_with_records(files.csv_blocks(wanted)), "records")
-        .selectExpr(*wanted.columns, *indexes, "records")
-        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
-        .selectExpr("*", "records_before + place + 1 AS record_no", f"{csv_text.fields('record')} AS cells")
-        .selectExpr(*origin, *(f"get(cells, {name}_at) AS {name}" for name in RAW_COLUMNS))
-        .selectExpr(*origin, *(f"{csv_text.unquote(name)} AS {name}" for name in RAW_COLUMNS))
-        .selectExpr(*origin, *raw_values(RAW_COLUMNS))
+    wanted = blocks.selectExpr(*BLOCK_KEYS, "stop", "records_before", *keep, *csv_blocks.column_places())
+    return csv_blocks.with_raw_values(
+        compute_once(csv_blocks.with_records(files.csv_blocks(wanted)), "records")
+        .selectExpr("* EXCEPT (start, stop, text, records)", "posexplode(records) AS (place, record)")
+        .selectExpr(
+            "* EXCEPT (records_before, place, record)",
+            "records_before + place + 1 AS record_no",
+            f"{csv_text.fields('record')} AS cells",
+        )
     )
-
-
-def raw_values(cells: Sequence[str]) -> list[str]:
-    """Name three unquoted cells as ``RAW_COLUMNS``, null where they hold no value."""
-    return [
-        f"IF({csv_text.has_value(cell)}, {cell}, NULL) AS {name}"
-        for cell, name in zip(cells, RAW_COLUMNS, strict=True)
-    ]

@@ -1,16 +1,20 @@
 """Sets of input folders ("trees"), and trees whose files are stored in a table."""
 
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import csv_text
+from gaugeline.functions.text import let
 from gaugeline.operators.joins import attach
 from gaugeline.storage import task_count
 
 FILE_KEYS = ("tree_id", "file_path")
-BLOCK_KEYS = (*FILE_KEYS, "block_no")
+BLOCK_KEYS = (*FILE_KEYS, "start")
+
+# How much of a large file is searched for its header. One whose header ends later is not cut.
+HEAD_BYTES = 2**16
 
 FILE_NAME = "substring_index(file_path, '/', -1)"
 _IS_VISIBLE = "NOT startswith(file_path, '.') AND NOT contains(file_path, '/.')"
@@ -33,23 +37,42 @@ class FileSet(Protocol):
     def contents(self, condition: str) -> DataFrame:
         """Return ``tree_id``, ``file_path`` and ``file_bytes`` of the files whose path qualifies."""
 
+    def within(self, trees: DataFrame) -> Self:
+        """Return the files of those trees whose ``tree_id`` is in ``trees``."""
+
     def csv_blocks(self, wanted: DataFrame | None = None) -> DataFrame:
-        """Return the CSV files cut into blocks of whole records, so that many tasks share a file.
+        """Return the CSV files cut into blocks of whole lines, so that many tasks share a file.
 
-        Every file has a ``block_no`` 0, which starts with the header. Each block has the file's
-        ``size_bytes`` and ``header`` and its own ``text``, null if that is not UTF-8 or the file
-        ``is_inaccessible``. ``wanted`` selects blocks by ``BLOCK_KEYS`` and adds its other columns.
+        A block has the undecoded ``file_bytes`` from ``start`` up to ``stop``, null without access, and its
+        file's ``size_bytes``. Every file has a block at 0 with the whole header, and its other blocks are
+        told that ``header``. ``wanted`` names exact ranges instead, and gets ``file_bytes`` added.
         """
 
 
+def with_header(files: DataFrame, head: str) -> DataFrame:
+    """Given SQL for the first bytes of each file that may be cut, add its ``header`` and ``header_stop``.
+
+    No cut may fall at or before ``header_stop``, which for all other files is their size.
+    """
+    header = csv_text.first_record(csv_text.without_byte_order_mark("head"))
+    return (
+        files.selectExpr("*", f"string({head}) AS head")
+        .selectExpr("*", f"{header} AS header", f"{csv_text.first_record_stop('head')} AS found")
+        .selectExpr(
+            "* EXCEPT (head, found)",
+            "IF(found > 0 AND found < octet_length(head), found, size_bytes) AS header_stop",
+        )
+    )
+
+
 class StoredFiles:
-    """A ``FileSet`` held in a table with ``tree_id``, ``file_path`` and ``file_bytes``."""
+    """A ``FileSet`` held in a table with ``tree_id``, ``file_path`` and ``file_bytes``.
 
-    def __init__(self, table: DataFrame, records_per_block: int = 4096):
-        self._table = table
-        self._records_per_block = records_per_block
-        # Cutting costs a pass over the text, which files of about one block are spared.
-        self._is_large = f"size_bytes > {64 * records_per_block:d}"
+    The task that scans a large file only looks for line breaks in its bytes. Other tasks decode the blocks.
+    """
+
+    def __init__(self, table: DataFrame, block_bytes: int = 2**18):
+        self._table, self._block_bytes = table, block_bytes
 
     def trees(self) -> DataFrame:
         return self._table.select("tree_id").distinct()
@@ -60,36 +83,42 @@ class StoredFiles:
     def contents(self, condition: str) -> DataFrame:
         return self._table.where(condition).select(*FILE_KEYS, "file_bytes")
 
-    def csv_blocks(self, wanted: DataFrame | None = None) -> DataFrame:
-        files = self._table.where(IS_CSV_FILE).selectExpr(
-            *FILE_KEYS, "file_bytes", "bigint(length(file_bytes)) AS size_bytes", "false AS is_inaccessible"
-        )
-        if wanted is not None:
-            others = ", ".join(name for name in wanted.columns if name not in BLOCK_KEYS)
-            by_block = F.expr(f"map_from_entries(collect_list((block_no, struct({others})))) AS wanted")
-            files = attach(files, wanted.groupBy(*FILE_KEYS).agg(by_block), FILE_KEYS, "inner")
+    def within(self, trees: DataFrame) -> Self:
+        return type(self)(attach(self._table, trees, ["tree_id"], "left_semi"), self._block_bytes)
 
-        def blocks_of(some: DataFrame) -> DataFrame:
-            blocks = self._cut(some)
-            if wanted is None:
-                return blocks
-            return blocks.selectExpr("* EXCEPT (wanted)", "inline(array_compact(array(wanted[block_no])))")
+    def csv_blocks(self, wanted: DataFrame | None = None) -> DataFrame:
+        files, is_large = self.contents(IS_CSV_FILE), f"length(file_bytes) > {self._block_bytes:d}"
+        if wanted is None:
+            sized = files.selectExpr("*", "bigint(length(file_bytes)) AS size_bytes")
+            headed = with_header(sized, f"IF({is_large}, substr(file_bytes, 1, {HEAD_BYTES}), NULL)")
+            files = headed.selectExpr("* EXCEPT (header_stop)", f"{self._line_ranges()} AS ranges")
+        else:
+            others = [name for name in wanted.columns if name not in FILE_KEYS]
+            ranges = wanted.groupBy(*FILE_KEYS).agg(F.collect_list(F.struct(*others)).alias("ranges"))
+            files = attach(files, ranges, FILE_KEYS, "inner")
 
         spark = self._table.sparkSession
         # Files of one block stay in the task that scans them, unless that would leave cores idle.
         if self._table.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-            return blocks_of(files).repartition(task_count(spark), *BLOCK_KEYS)
-        spread = blocks_of(files.where(self._is_large)).repartition(task_count(spark), *BLOCK_KEYS)
-        return blocks_of(files.where(f"NOT {self._is_large}")).unionByName(spread)
-
-    def _cut(self, files: DataFrame) -> DataFrame:
-        runs = csv_text.runs_of_records("text", self._records_per_block)
-        return (
-            files.selectExpr("* EXCEPT (file_bytes)", "try_validate_utf8(string(file_bytes)) AS decoded")
-            .selectExpr("* EXCEPT (decoded)", f"{csv_text.without_byte_order_mark('decoded')} AS text")
-            .selectExpr("*", f"{csv_text.first_record('text')} AS header")
-            .selectExpr(
-                "* EXCEPT (text)",
-                f"posexplode(IF({self._is_large} AND header != '', {runs}, array(text))) AS (block_no, text)",
-            )
-        )
+            return _cut(files).repartition(task_count(spark), *BLOCK_KEYS)
+        spread = _cut(files.where(is_large)).repartition(task_count(spark), *BLOCK_KEYS)
+        return _cut(files.where(f"NOT {is_large}")).unionByName(spread)
+
+    def _line_ranges(self) -> str:
+        """SQL for the ranges between the first line starts from each multiple of the block size on."""
+        size = self._block_bytes
+        lengths = (f"octet_length(substring_index(chunk, '{end}', 1))" for end in (r"\n", r"\r"))
+        first_break = f"nullif(least({', '.join(lengths)}), octet_length(chunk))"
+        line_start = let("chunk", f"string(substr(bytes, int(mark), {size:d}))", f"mark + {first_break}")
+        marks = f"filter(sequence(0L, size_bytes, {size:d}L), mark -> mark > header_stop)"
+        cuts = let("bytes", "file_bytes", f"transform({marks}, mark -> {line_start})")
+        ranges = "zip_with(array(0L) || cuts, cuts || array(size_bytes), (a, b) -> (a AS start, b AS stop))"
+        return let("cuts", f"filter({cuts}, cut -> cut < size_bytes)", ranges)
+
+
+def _cut(files: DataFrame) -> DataFrame:
+    """Replace each file with its ``ranges``. Every mention of a binary column would copy all of it."""
+    part = "substr(bytes, int(wanted.start) + 1, int(wanted.stop - wanted.start))"
+    blocks = let("bytes", "file_bytes", f"transform(ranges, wanted -> (wanted, {part}))")
+    cut = files.selectExpr("* EXCEPT (file_bytes, ranges)", f"inline({blocks}) AS (block, content)")
+    return cut.selectExpr("* EXCEPT (block, content)", "block.*", "content AS file_bytes")

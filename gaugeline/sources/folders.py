@@ -4,26 +4,28 @@ Tasks list the folders and read byte ranges, so neither a wide tree nor a huge f
 process. Spark's own listing would leave out empty files and names that start with ``_``.
 """
 
-import codecs
 import os
 import re
 from collections.abc import Iterator, Mapping
-from functools import cached_property, reduce
-from itertools import batched
+from contextlib import suppress
+from copy import copy
+from functools import cache, cached_property, partial, reduce
+from itertools import batched, chain
+from typing import Self
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from gaugeline.functions import csv_text
-from gaugeline.sources.files import BLOCK_KEYS, FILE_KEYS, IS_CSV_FILE
-from gaugeline.storage import materialize, small_table, task_count
+from gaugeline.sources.files import FILE_KEYS, HEAD_BYTES, IS_CSV_FILE, with_header
+from gaugeline.storage import materialize_with_total, small_table, task_count
 
+# An entry of which only the name is known has a null ``is_folder``.
 _ENTRY = "tree_id bigint, root string, file_path string, size_bytes bigint, is_folder boolean"
-_LISTING_BATCH = 10_000
+_IS_FOLDER = {fs.FileType.Directory: True, fs.FileType.File: False, fs.FileType.Unknown: None}
+_IS_PENDING = "is_folder IS NOT FALSE"
 _LINE_BREAK = re.compile(rb"[\r\n]")
 
 # Faults of the input. Any other error fails the task, so that Spark tries it again.
@@ -37,33 +39,54 @@ def as_uri(root: str) -> str:
     return quote(re.sub("^s3[an]:", "s3:", root), safe="/:@")
 
 
-def _list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List what lies directly in each folder. One that is missing or may not be entered is empty."""
+def _examine(files: fs.FileSystem, path: str) -> fs.FileInfo:
+    """Look an entry up. One that may not be looked at, or whose name is not UTF-8, counts as missing."""
+    try:
+        return files.get_file_info(path)
+    except (*_NO_ACCESS, UnicodeError):
+        return fs.FileInfo("", fs.FileType.NotFound)
+
+
+def _children(files: fs.FileSystem, folder: str, page_entries: int) -> Iterator[fs.FileInfo]:
+    """Yield what lies directly in a folder. One that is missing or may not be entered is empty.
+
+    A mounted folder is read a page at a time, and only the entries of its first page are looked up.
+    """
+    with suppress(*_NO_ACCESS):
+        if not isinstance(files, fs.LocalFileSystem):
+            yield from files.get_file_info(fs.FileSelector(folder))
+            return
+        with os.scandir(folder) as entries:
+            for place, entry in enumerate(entries):
+                with suppress(UnicodeError):
+                    yield _examine(files, entry.path) if place < page_entries else fs.FileInfo(entry.path)
+
+
+def _explore(page_entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder with its children, and each bare name with what it turns out to be."""
+    open_root = cache(fs.FileSystem.from_uri)
+
+    def found_at(entry: dict) -> Iterator[dict]:
+        files, root = open_root(entry["root"])
+        path, parent = f"{root}/{entry['file_path']}", entry["file_path"]
+        if entry["is_folder"]:
+            found = _children(files, path, page_entries)
+        else:
+            found, parent = [_examine(files, path)], parent.rpartition("/")[0]
+        for info in found:
+            if info.type in _IS_FOLDER:
+                name = f"{parent}/{info.base_name}".lstrip("/")
+                yield entry | {"file_path": name, "size_bytes": info.size, "is_folder": _IS_FOLDER[info.type]}
+
     for batch in batches:
-        for folder in batch.to_pylist():
-            files, root = fs.FileSystem.from_uri(folder["root"])
-            try:
-                found = files.get_file_info(fs.FileSelector(f"{root}/{folder['file_path']}"))
-            except _NO_ACCESS:
-                continue
-            children = (
-                {
-                    **folder,
-                    "file_path": f"{folder['file_path']}/{child.base_name}".lstrip("/"),
-                    "size_bytes": child.size,
-                    "is_folder": not child.is_file,
-                }
-                for child in found
-                if child.type in (fs.FileType.File, fs.FileType.Directory)
-            )
-            for some in batched(children, _LISTING_BATCH):
-                yield pa.RecordBatch.from_pylist(some, batch.schema)
+        for page in batched(chain.from_iterable(map(found_at, batch.to_pylist())), page_entries):
+            yield pa.RecordBatch.from_pylist(page, batch.schema)
 
 
 def _next_line_start(stream: pa.NativeFile, offset: int) -> int:
     """Return the first offset from ``offset`` on at which a line starts, or the end of the file."""
     if offset == 0:
-        return len(codecs.BOM_UTF8) if stream.read_at(3, 0) == codecs.BOM_UTF8 else 0
+        return 0
     offset -= 1
     while chunk := stream.read_at(2**14, offset):
         if found := _LINE_BREAK.search(chunk):
@@ -73,30 +96,30 @@ def _next_line_start(stream: pa.NativeFile, offset: int) -> int:
 
 
 def _read_range(
-    files: fs.FileSystem, path: str, start: int, end: int, whole_lines: bool
+    files: fs.FileSystem, path: str, start: int, stop: int, whole_lines: bool
 ) -> tuple[int, bytes | None]:
     try:
         with files.open_input_file(path) as stream:
             if whole_lines:
-                start, end = _next_line_start(stream, start), _next_line_start(stream, end)
-            return start, stream.read_at(end - start, start)
+                start, stop = _next_line_start(stream, start), _next_line_start(stream, stop)
+            return start, stream.read_at(stop - start, start)
     except _NO_ACCESS:
         return start, None
 
 
-def _read_ranges(ranges: DataFrame, whole_lines: bool) -> DataFrame:
-    """Add ``file_bytes``, from ``start`` to ``end`` or null without access, and their ``offset``.
+def _read_ranges(ranges: DataFrame, whole_lines: bool = False) -> DataFrame:
+    """Add the ``file_bytes`` from ``start`` up to ``stop``, null without access.
 
-    With ``whole_lines``, a range gives the lines that start in it and no byte-order mark.
+    With ``whole_lines``, a range is first moved to cover the lines that start in it.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_root = cache(fs.FileSystem.from_uri)
         for batch in batches:
-            roots = {uri: fs.FileSystem.from_uri(uri) for uri in batch["root"].unique().to_pylist()}
             for index, wanted in enumerate(batch.to_pylist()):
-                files, root = roots[wanted["root"]]
+                files, root = open_root(wanted["root"])
                 path = f"{root}/{wanted['file_path']}"
-                start, content = _read_range(files, path, wanted["start"], wanted["end"], whole_lines)
+                start, content = _read_range(files, path, wanted["start"], wanted["stop"], whole_lines)
                 yield (
                     batch.slice(index, 1)
                     .append_column("offset", pa.array([start], pa.int64()))
@@ -105,48 +128,33 @@ def _read_ranges(ranges: DataFrame, whole_lines: bool) -> DataFrame:
 
     schema = StructType(list(ranges.schema)).add("offset", LongType()).add("file_bytes", BinaryType())
     spread = ranges.repartition(task_count(ranges.sparkSession), *FILE_KEYS, "start")
-    return spread.mapInArrow(read, schema)
-
-
-def _record_starts(pieces: DataFrame) -> DataFrame:
-    """Find where the first record starts in each piece of whole lines.
-
-    A line break may lie within a quoted field, and a piece cannot know whether it starts in one. So
-    each is scanned under both assumptions, and a window over the outcomes settles which was right
-    (the two-pass method of Ge et al., 2019). A piece either fixes the state after it, passes the
-    state through, or flips it.
-    """
-    reopened = """('"' || text)"""
-    has_quote = csv_text.has_quote("text")
-    so_far = "OVER (PARTITION BY tree_id, file_path ORDER BY start)"
-    fixed = "IF(open_if_outside = open_if_inside, open_if_outside != flipped, NULL)"
-    return (
-        pieces.selectExpr("* EXCEPT (file_bytes)", "string(file_bytes) AS text")
-        .selectExpr(
-            "* EXCEPT (text)",
-            "octet_length(text) AS length",
-            f"{csv_text.first_record('text')} = '' AS is_blank",
-            f"{csv_text.ends_inside_quotes('text')} AS open_if_outside",
-            f"NOT {has_quote} OR {csv_text.ends_inside_quotes(reopened)} AS open_if_inside",
-            f"IF({has_quote}, octet_length({csv_text.first_record(reopened)}) - 1, NULL) AS overhang",
-        )
-        .selectExpr("*", f"count_if(open_if_outside AND NOT open_if_inside) {so_far} % 2 = 1 AS flipped")
-        .selectExpr("*", f"coalesce(last({fixed}, true) {so_far}, false) != flipped AS ends_open")
-        .selectExpr("*", f"lag(ends_open, 1, false) {so_far} AS starts_open")
-        .where("IF(starts_open, overhang < length, NOT is_blank)")
-        .selectExpr(
-            *FILE_KEYS, "root", "size_bytes", "offset + IF(starts_open, overhang + 1, 0) AS start"
-        )
+    return spread.mapInArrow(read, schema).selectExpr(
+        "* EXCEPT (start, stop, offset)",
+        "offset AS start",
+        "coalesce(offset + length(file_bytes), stop) AS stop",
     )
 
 
 class FolderFiles:
-    """A ``FileSet`` of real folders, given by tree id. A missing folder is an empty tree."""
+    """A ``FileSet`` of real folders, given by tree id. A missing folder is an empty tree.
+
+    No task holds more than ``page_entries`` of a mounted folder, and all tasks share the work of looking up
+    a longer one's entries. Remote stores answer with a folder's direct children at once. Where those are too
+    many, pass ``paths``: the ``tree_id`` and ``file_path`` of every file, as in a store's inventory report.
+    Nothing is listed then.
+    """
 
-    def __init__(self, spark: SparkSession, roots: Mapping[int, str], block_bytes: int = 2 * 2**20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        roots: Mapping[int, str],
+        block_bytes: int = 2 * 2**20,
+        page_entries: int = 10_000,
+        paths: DataFrame | None = None,
+    ):
         entries = [(tree_id, as_uri(root), "", None, True) for tree_id, root in roots.items()]
         self._roots = small_table(spark, entries, _ENTRY)
-        self._block_bytes = block_bytes
+        self._block_bytes, self._page_entries, self._paths = block_bytes, page_entries, paths
 
     def trees(self) -> DataFrame:
         return self._roots.select("tree_id")
@@ -155,49 +163,45 @@ class FolderFiles:
         return self._files.drop("root")
 
     def contents(self, condition: str) -> DataFrame:
-        ranges = self._files.where(condition).selectExpr("*", "0L AS start", "size_bytes AS end")
-        return _read_ranges(ranges, whole_lines=False).select(*FILE_KEYS, "file_bytes")
+        ranges = self._files.where(condition).selectExpr("*", "0L AS start", "size_bytes AS stop")
+        return _read_ranges(ranges).select(*FILE_KEYS, "file_bytes")
+
+    def within(self, trees: DataFrame) -> Self:
+        some = copy(self)
+        some._roots = self._roots.join(trees, "tree_id", "left_semi")
+        vars(some).pop("_files", None)
+        return some
 
     def csv_blocks(self, wanted: DataFrame | None = None) -> DataFrame:
-        ranges = self._ranges if wanted is None else self._ranges.join(wanted, list(BLOCK_KEYS))
-        return (
-            _read_ranges(ranges, whole_lines=True)
-            .withColumn("is_inaccessible", F.isnull("file_bytes"))
-            .withColumn("text", F.expr("try_validate_utf8(string(file_bytes))"))
-            .withColumn("header", F.coalesce("header", F.expr(csv_text.first_record("text"))))
-            .drop("root", "start", "end", "offset", "file_bytes")
+        if wanted is not None:
+            return _read_ranges(wanted.join(self._roots.select("tree_id", "root"), "tree_id")).drop("root")
+        files, size = self._files.where(IS_CSV_FILE), self._block_bytes
+        heads = files.where(f"size_bytes > {size:d}").selectExpr("*", "0L AS start", f"{HEAD_BYTES}L AS stop")
+        large = with_header(_read_ranges(heads), "file_bytes").drop("start", "stop", "file_bytes")
+        small = files.where(f"size_bytes <= {size:d}").selectExpr("*", "size_bytes AS header_stop")
+        ranges = (
+            large.unionByName(small, allowMissingColumns=True)
+            .selectExpr("*", f"explode(sequence(0L, greatest(size_bytes - 1, 0), {size}L)) AS start")
+            .where("start = 0 OR start > header_stop")
+            .selectExpr(
+                "* EXCEPT (header_stop)",
+                f"least((greatest(start, header_stop) div {size} + 1) * {size}, size_bytes) AS stop",
+            )
         )
+        return _read_ranges(ranges, whole_lines=True).where("start = 0 OR start < stop").drop("root")
 
     @cached_property
     def _files(self) -> DataFrame:
         """Walk the trees one level per job."""
-        levels, folders = [], self._roots
-        while not levels or not folders.isEmpty():
-            tasks = task_count(folders.sparkSession)
-            spread = folders.repartition(tasks, *FILE_KEYS) if levels else folders
-            levels.append(materialize(spread.mapInArrow(_list_children, _ENTRY)))
-            folders = levels[-1].where("is_folder")
+        tasks, pending, levels, n_pending = task_count(self._roots.sparkSession), self._roots, [], 1
+        if self._paths is not None:
+            named = self._paths.join(self._roots.select("tree_id", "root"), "tree_id")
+            unknown = ("bigint(NULL) AS size_bytes", "boolean(NULL) AS is_folder")
+            pending = named.selectExpr("tree_id", "root", "file_path", *unknown)
+            pending = pending.repartition(tasks, *FILE_KEYS)
+        while n_pending:
+            explored = pending.mapInArrow(partial(_explore, self._page_entries), _ENTRY)
+            level, n_pending = materialize_with_total(explored, _IS_PENDING if self._paths is None else "0")
+            levels.append(level)
+            pending = level.where(_IS_PENDING).repartition(tasks, *FILE_KEYS)
         return reduce(DataFrame.unionByName, levels).where("NOT is_folder").drop("is_folder")
-
-    @cached_property
-    def _ranges(self) -> DataFrame:
-        """Plan the byte range of every block. Later blocks of a file are told its ``header``."""
-        files, size = self._files.where(IS_CSV_FILE), self._block_bytes
-        first_blocks = files.selectExpr("*", "0L AS start", "0 AS block_no")
-        large = files.where(f"size_bytes > {size:d}")
-        if large.isEmpty():
-            return first_blocks.selectExpr("*", "size_bytes AS end", "string(NULL) AS header")
-        pieces = large.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {size}L)) AS start")
-        pieces = pieces.selectExpr("*", f"least(start + {size}, size_bytes) AS end")
-        order = Window.partitionBy(*FILE_KEYS).orderBy("start")
-        # The first record is the header, and belongs to the block that starts with the file.
-        later_blocks = (
-            _record_starts(_read_ranges(pieces, whole_lines=True))
-            .withColumn("block_no", F.row_number().over(order) - 1)
-            .where("block_no > 0")
-        )
-        end = F.coalesce(F.lead("start").over(order), "size_bytes")
-        ranges = materialize(first_blocks.unionByName(later_blocks).withColumn("end", end))
-        leading = _read_ranges(ranges.where("block_no = 0 AND end < size_bytes"), whole_lines=True)
-        headers = leading.selectExpr(*FILE_KEYS, f"{csv_text.first_record('string(file_bytes)')} AS header")
-        return ranges.join(materialize(headers), list(FILE_KEYS), "left")

@@ -1,16 +1,16 @@
 """Everything that a set of input trees holds: its files, their verdicts and their readings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.cleaning import RAW_COLUMNS, compute_once, judge_rows, kept_rows
-from gaugeline.operators.joins import salted_join
+from gaugeline.operators.joins import attach, salted_join
 from gaugeline.operators.overlap import compare_points
 from gaugeline.operators.provenance import scrub
-from gaugeline.sources import csv_files, selection
+from gaugeline.sources import csv_blocks, csv_files, selection
 from gaugeline.sources.csv_files import HOLDS_READINGS
 from gaugeline.sources.files import FILE_KEYS, IS_MANIFEST_FILE, FileSet
 from gaugeline.storage import materialize
@@ -60,12 +60,23 @@ class Inventory:
         blocks = self._census.where(HOLDS_READINGS)
         return csv_files.read_records(self.files, blocks.where("is_epoch") if only_epoch else blocks)
 
-    def chosen_rows(self, trees: DataFrame | None = None, layouts: Sequence[str] = ()) -> DataFrame:
-        """Return the judged rows of the chosen files of every tree, or of those in ``trees``."""
+    def chosen_rows(self, layouts: Sequence[str] = ()) -> DataFrame:
+        """Return the judged rows of the chosen files."""
+        return self._judged(self._decided.where("is_chosen"), layouts)
+
+    def summarise_chosen(self, summarise: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """Validate the files and ``summarise`` their ``speculative_rows`` in the same pass, now.
+
+        Returns the summary of the chosen files, without what rested on a wrong guess, and their blocks.
+        """
+        scanned = csv_blocks.scan(self.files, lambda blocks: summarise(csv_blocks.speculative_rows(blocks)))
+        self._census = materialize(csv_files.judged_blocks(scanned))
+        vars(self).pop("_decided", None)
         blocks = self._decided.where("is_chosen")
-        return self._judged(
-            blocks if trees is None else salted_join(blocks, trees, ["tree_id"], "semi"), layouts
-        )
+        chosen = csv_files.per_file(blocks).select(*FILE_KEYS, "is_epoch")
+        rows = attach(scanned.where("facts.start IS NULL"), chosen, FILE_KEYS, "inner")
+        confirmed = rows.where("coalesce(assumes_epoch = is_epoch, true)")
+        return confirmed.drop("stretch", "facts", "assumes_epoch", "is_epoch"), blocks
 
     def compare_rivals(self) -> DataFrame:
         """Count the points that each passed-over file shares with, adds to or lacks from the source."""

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from gaugeline.plans.inputs import Inputs
 from gaugeline.queries import anomalies, cleaning, series
 from gaugeline.queries.inputs import input_trees
+from gaugeline.sources import csv_blocks
 from gaugeline.sources.files import StoredFiles
 from gaugeline.sources.inventory import Inventory
 from gaugeline.storage import materialize, small_table
@@ -68,12 +70,36 @@ def test_unwanted_files_are_not_decoded_and_only_files_of_several_blocks_are_shu
         "'a.csv' AS file_path",
         r"binary(repeat('reading\n', IF(id = 0, 100, 1))) AS file_bytes",
     )
-    wanted = [(0, "a.csv", 3, "large"), (1, "a.csv", 0, "small")]
-    blocks = StoredFiles(materialize(table), records_per_block=2).csv_blocks(
-        small_table(spark, wanted, "tree_id bigint, file_path string, block_no int, note string")
+    wanted = [(0, "a.csv", 16, 24, "large"), (1, "a.csv", 0, 8, "small")]
+    blocks = StoredFiles(materialize(table), block_bytes=128).csv_blocks(
+        small_table(spark, wanted, "tree_id bigint, file_path string, start bigint, stop bigint, note string")
     )
-    assert_same_rows(blocks.select("tree_id", "file_path", "block_no", "note"), wanted)
-    in_place, shuffled = executed_plan(blocks).split("- Exchange ")
+    decoded = csv_blocks.with_records(blocks).drop("records")
+    assert_same_rows(decoded, [(*block, "reading\n") for block in wanted])
+    in_place, shuffled = executed_plan(decoded).split("- Exchange ")
     assert "<= 128" in in_place and "> 128" in shuffled
-    for branch in (in_place, shuffled):
-        assert branch.rindex("tryValidateUTF8String") < branch.index("BroadcastHashJoin")
+    assert in_place.index("tryValidateUTF8String") < in_place.index("BroadcastHashJoin")
+    assert "BroadcastHashJoin" in shuffled and "tryValidateUTF8String" not in shuffled
+
+
+def test_a_large_stored_file_is_cut_before_any_of_it_is_decoded(spark):
+    table = spark.range(1).selectExpr(
+        "id AS tree_id", "'a.csv' AS file_path", r"binary(repeat('r\u00e9ading\r\n', 90000)) AS file_bytes"
+    )
+    blocks = StoredFiles(materialize(table), block_bytes=10_001).csv_blocks()
+    decoded = csv_blocks.with_records(blocks).selectExpr("octet_length(text)", "size(records)")
+    sizes, counts = zip(*decoded.collect())
+    assert max(sizes) <= 10_010 and sum(sizes) == 900_000 and sum(counts) == 89_999
+    assert "tryValidateUTF8String" not in executed_plan(decoded).rpartition("- Exchange ")[2]
+
+
+def test_the_pass_that_validates_and_tallies_scans_and_splits_once(spark, data_dir, monkeypatch, capsys):
+    passes, run = [], csv_blocks.materialize_with_total
+    monkeypatch.setattr(csv_blocks, "materialize_with_total", lambda *plan: passes.append(plan) or run(*plan))
+    Inputs.chosen(Inventory(input_trees(spark, data_dir)), "6H")
+    ((tallies, _),) = passes
+    plan = executed_plan(tallies)
+    assert plan.count("FileScan") == plan.count("tryValidateUTF8String") == 1 and "Python" not in plan
+    tallies.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD

@@ -42,7 +42,7 @@ def tangled_files() -> dict[str, bytes]:
 def test_files_read_the_same_however_small_their_blocks(spark, tmp_path, holder):
     files = tangled_files()
     if holder == "table":
-        inventory = Inventory(stored_files(spark, {1: files}, records_per_block=2))
+        inventory = Inventory(stored_files(spark, {1: files}, block_bytes=5))
     else:
         inventory = Inventory(FolderFiles(spark, {1: write_tree(tmp_path, files)}, block_bytes=5))
     tree = Tree(files)
