@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.cleaning import dropped_rows, judge_rows, kept_rows
 from gaugeline.operators.joins import attach
+from gaugeline.operators.layout_inference import declarations, infer_layouts
 from gaugeline.operators.quality import ROW_COUNTS, counts_of, layout_counts, layout_usage
 from gaugeline.sources.inventory import Inventory
 from gaugeline.sources.sinks import write_parquet
@@ -49,6 +50,13 @@ def reread_times(
     return times
 
 
+def write_inferred_layouts(raw: DataFrame, sender: str, results_dir: str) -> DataFrame:
+    """Write and return the ``inferred`` layouts, and write each sender's list of them to ``declarations``."""
+    inferred = write_parquet(infer_layouts(raw, sender), results_dir, "inferred")
+    write_parquet(declarations(inferred, sender), results_dir, "declarations")
+    return inferred
+
+
 class TreeStore:
     """The clean readings of many trees in one table, where each tree can be loaded again alone.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.operators import cleaning, quality
+from gaugeline.operators import cleaning, examples, quality
 from gaugeline.plans import loading
 from gaugeline.queries.inputs import raw_export
 from gaugeline.storage import new_folder
@@ -53,6 +53,12 @@ def recover_declared_layouts(
     )
 
 
+def infer_time_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out each gateway's time layouts from all its rows, and write them ready to be declared."""
+    raw, folder = raw_export(spark, data_dir), new_folder(spark, "layouts")
+    return loading.write_inferred_layouts(raw, "gateway", folder)
+
+
 def coerce_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn reading text into numbers, telling infinite values from junk and blanks."""
     parsed = cleaning.with_parsed_number(raw_export(spark, data_dir))
@@ -91,8 +97,7 @@ def timestamp_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first three examples of each doubtful timestamp shape, and how each was read."""
-    shaped = quality.with_shape(cleaning.with_time_text(raw_export(spark, data_dir)))
-    return quality.doubtful_examples(shaped, order="row_id")
+    return examples.merge_candidates(examples.candidates_per_task(raw_export(spark, data_dir), "row_id"))
 
 
 def offset_census(spark: SparkSession, data_dir: str) -> DataFrame:

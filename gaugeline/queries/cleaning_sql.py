@@ -1,7 +1,7 @@
 """The expected results of ``cleaning``, in DuckDB SQL."""
 
-from gaugeline.functions.time_text import SHAPES
-from gaugeline.queries.inputs_sql import CLEAN, IS_DOUBTFUL, JUDGED, LITERAL_UNKNOWN, ROW_COUNTS
+from gaugeline.functions.time_text import MONTH_NAMES, SHAPES
+from gaugeline.queries.inputs_sql import CLEAN, IS_DOUBTFUL, JUDGED, LITERAL_UNKNOWN, ROW_COUNTS, stripped
 
 PARSE_TIMESTAMPS = f"SELECT row_id, ts AS timestamp, time_status AS status FROM {JUDGED}"
 
@@ -41,3 +41,52 @@ TIMESTAMP_EXAMPLES = f"""
 OFFSET_CENSUS = f"""
     SELECT utc_offset, count(*) AS n, count(DISTINCT gateway) AS n_gateways
     FROM {JUDGED} WHERE utc_offset IS NOT NULL GROUP BY utc_offset"""
+
+_FULL_NAMES = "|".join(MONTH_NAMES)
+_SHORT_NAMES = "|".join(name[:3] for name in MONTH_NAMES if name != "May")
+# Each date layout with the text that it takes and its format for ``strptime``, month first before day first.
+_DATE_FORMS = [
+    ("YYYY-MM-DD", r"\d{4}-\d\d-\d\d", "%Y-%m-%d"),
+    ("YYYY/M/D", r"\d{4}/\d\d?/\d\d?", "%Y/%m/%d"),
+    *(
+        (sign.join([*order, "YYYY"]), rf"\d\d?[{sign}]\d\d?[{sign}]\d{{4}}", sign.join([*codes, "%Y"]))
+        for sign in "/.-"
+        for order, codes in (("MD", ("%m", "%d")), ("DM", ("%d", "%m")))
+    ),
+    ("D Month YYYY", rf"\d\d? (?i:{_FULL_NAMES}) \d{{4}}", "%d %B %Y"),
+    ("D Mon YYYY", rf"\d\d? (?i:{_SHORT_NAMES}) \d{{4}}", "%d %b %Y"),
+    ("Month D, YYYY", rf"(?i:{_FULL_NAMES}) \d\d?, \d{{4}}", "%B %d, %Y"),
+    ("Mon D, YYYY", rf"(?i:{_SHORT_NAMES}) \d\d?, \d{{4}}", "%b %d, %Y"),
+]
+_DATE_ATTEMPTS = ", ".join(
+    f"""{{place: {place}, form: '{form}',
+        midnight: if(regexp_full_match(part.day, '{shape}'), try_strptime(part.day, '{code}'), NULL)}}"""
+    for place, (form, shape, code) in enumerate(_DATE_FORMS)
+)
+INFER_TIME_LAYOUTS = rf"""
+    WITH split AS (
+        SELECT row_id, gateway, regexp_extract({stripped("ts")},
+            '^([^:]*\d)(?:([T ])(\d\d?):([0-5]\d)(:[0-5]\d)?(\.\d+)?( ?(?:[Zz]|([+-])(\d\d):?([0-5]\d)))?)?$',
+            ['day', 'joint', 'h', 'm', 's', 'f', 'zone', 'sign', 'zone_h', 'zone_m']) AS part
+        FROM raw_readings
+    ), attempts AS (
+        SELECT *, coalesce(TRY_CAST(part.zone_h AS INT) * 60 + TRY_CAST(part.zone_m AS INT), 0) AS ahead,
+            unnest([{_DATE_ATTEMPTS}], recursive := true)
+        FROM split WHERE NOT contains(part.day, '0000') AND (part.f = '' OR part.s != '')
+    ), fits AS (
+        SELECT row_id, gateway, place,
+            concat(form, part.joint, if(part.h = '', '', 'h:mm'), if(part.s = '', '', ':ss'),
+                if(part.f = '', '', '.f'), regexp_replace(part.zone, '[+-]..(:?)..', '+hh\1mm')) AS layout,
+            midnight + to_hours(('0' || part.h)::INT) + to_minutes(('0' || part.m)::INT)
+                + to_seconds(('0' || part.s[2:])::INT) + to_microseconds(rpad(part.f[2:7], 6, '0')::INT)
+                - to_minutes(if(part.sign = '-', -ahead, ahead)) AS moment
+        FROM attempts WHERE midnight IS NOT NULL AND ('0' || part.h)::INT < 24 AND ahead <= 18 * 60
+    ), chosen AS (
+        SELECT row_id, first(layout ORDER BY support DESC, place) AS layout,
+            first(moment ORDER BY support DESC, place) AS moment, count(DISTINCT moment) > 1 AS is_ambiguous
+        FROM (SELECT *, count(*) OVER (PARTITION BY gateway, layout) AS support FROM fits) GROUP BY row_id)
+    SELECT gateway, coalesce(layout, 'none') AS layout, count(*) AS n,
+        count(*) FILTER (is_ambiguous) AS n_ambiguous,
+        min(moment) FILTER (year(moment) BETWEEN 1900 AND 2199) AS first_timestamp,
+        max(moment) FILTER (year(moment) BETWEEN 1900 AND 2199) AS last_timestamp
+    FROM raw_readings LEFT JOIN chosen USING (row_id) GROUP BY 1, 2"""

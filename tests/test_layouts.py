@@ -2,16 +2,21 @@
 
 import re
 from datetime import datetime, timedelta
+from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline.functions.layouts import read_layout
-from gaugeline.operators.cleaning import raw_rows
-from gaugeline.plans.loading import reread_times
+from gaugeline.operators.cleaning import judge_rows, raw_rows
+from gaugeline.plans.loading import reread_times, write_inferred_layouts
 from gaugeline.queries.cleaning import DECLARED_LAYOUTS, parse_timestamps, recover_declared_layouts
+from gaugeline.queries.cleaning_sql import INFER_TIME_LAYOUTS
+from gaugeline.sources.tables import SCHEMAS
 from gaugeline.storage import small_table
 from tests.brute_force.text import parse_time, trimmed
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import START, assert_same_rows, rows_of, run_sql
 
 CASES = {
     "4/1/25 10:00": (3, "2025-04-01T10:00", "recovered"),
@@ -80,3 +85,78 @@ def test_without_layouts_nothing_changes(spark, data_dir):
 def test_a_layout_without_a_date_is_refused():
     with pytest.raises(ValueError, match="needs a year"):
         read_layout("text", "hh:mm")
+
+
+@pytest.mark.parametrize("layout", ["DD/MM/YYYY hh:mm -hh:mm", "YY YYYY M D", "D Mon YY M", "YYMMDD+hh+hhmm"])
+def test_a_layout_that_gives_a_part_twice_is_refused(layout):
+    with pytest.raises(ValueError, match="twice"):
+        read_layout("text", layout)
+
+
+def test_zone_minutes_fractions_and_month_names(spark):
+    cases = [
+        ("DD/MM/YYYY hh:mm +hh:mm", "01/04/2025 10:00 +05:30", "2025-04-01T04:30"),
+        ("DD/MM/YYYY hh:mm +hh:mm", "01/04/2025 10:45 +02:00", "2025-04-01T08:45"),
+        ("DD/MM/YYYY hh:mm +hh:mm", "01/04/2025 10:45 +18:01", None),
+        ("DD/MM/YYYY hh:mm+hhmm", "01/04/2025 23:45-0030", "2025-04-02T00:15"),
+        ("DD/MM/YYYY hh:mm+hhmm", "01/04/2025 23:45+0160", None),
+        ("DD.MM.YYYY hh:mm:ss.f", "01.04.2025 10:00:00.250", "2025-04-01T10:00:00.25"),
+        ("DD.MM.YYYY hh:mm:ss,fff", "01.04.2025 10:00:59,99999999", "2025-04-01T10:00:59.999999"),
+        ("D of Month, YYYY", "1 of SEPTEMBER, 2025", "2025-09-01"),
+        ("D of Month, YYYY", "1 of Sep, 2025", None),
+        ("Mon D YY", "apr 31 25", None),
+        ("Mon D YY", "apr 30 25", "2025-04-30"),
+    ]
+    row = small_table(spark, [([text for _, text, _ in cases],)], "texts array<string>")
+    times = row.selectExpr(*(read_layout(f"texts[{place}]", case[0]) for place, case in enumerate(cases)))
+    assert list(times.first()) == [time and datetime.fromisoformat(time) for _, _, time in cases]
+
+
+def test_day_and_month_are_settled_per_sender_and_the_written_layouts_can_be_declared(spark, tmp_path):
+    sent = {
+        "day": ["1/4/2025 9:00 +05:30", "13/4/2025 9:00 -00:30", "4/4/2025 9:00 +00:00", " 1.4.2025\n"],
+        "both": ["2-3-2025", "13-3-2025", "14-3-2025", "3-15-2025"],
+        None: [
+            "3 MAY 2025T1:02:03.1234567z",
+            "apr 3, 2025 1:02 Z",
+            "1899-12-31 23:00-0100",
+            "1899-12-31 1:00-0100",
+        ],
+        "junk": [None, "", "31/4/2025", "1/4/2025 24:00", "1/4/2025Z", "0000-01-01", "1/4.2025", "2025-4-1"],
+    }
+    expected = {
+        "day": [
+            ("D/M/YYYY h:mm +hh:mm", 3, 1, "2025-04-01T03:30", "2025-04-13T09:30"),
+            ("M.D.YYYY", 1, 1, "2025-01-04", "2025-01-04"),
+        ],
+        "both": [
+            ("D-M-YYYY", 3, 1, "2025-03-02", "2025-03-14"),
+            ("M-D-YYYY", 1, 0, "2025-03-15", "2025-03-15"),
+        ],
+        None: [
+            ("YYYY-MM-DD h:mm+hhmm", 2, 0, "1900-01-01", "1900-01-01"),
+            ("D Month YYYYTh:mm:ss.fz", 1, 0, "2025-05-03T01:02:03.123456", "2025-05-03T01:02:03.123456"),
+            ("Mon D, YYYY h:mm Z", 1, 0, "2025-04-03T01:02", "2025-04-03T01:02"),
+        ],
+    }
+    rows = [(text, "A", "1", gateway) for gateway, texts in sent.items() for text in texts]
+    table = small_table(spark, [(n, *row, START) for n, row in enumerate(rows)], SCHEMAS["raw_readings"])
+    found = [
+        (gateway, *counts, datetime.fromisoformat(first), datetime.fromisoformat(last))
+        for gateway, layouts in expected.items()
+        for *counts, first, last in layouts
+    ]
+    everything = [*found, ("junk", "none", 8, 0, None, None)]
+    assert_same_rows(write_inferred_layouts(raw_rows(table), "gateway", str(tmp_path)), everything)
+    pq.write_table(table.toArrow(), tmp_path / "raw_readings.parquet")
+    assert_same_rows(run_sql(str(tmp_path), INFER_TIME_LAYOUTS)[1], everything)
+
+    declared = dict(rows_of(spark.read.parquet(str(tmp_path / "declarations"))))
+    assert declared == {gateway: [row[0] for row in expected.get(gateway, [])] for gateway in sent}
+    for gateway, layouts in filter(itemgetter(1), declared.items()):
+        own = raw_rows(table.where(table["gateway"].eqNullSafe(gateway)))
+        read = judge_rows(own, layouts=layouts).groupBy("layout_no")
+        assert_same_rows(
+            read.agg(F.count("*"), F.min("timestamp"), F.max("timestamp")),
+            [(layouts.index(row[1]) + 1, row[2], *row[4:]) for row in found if row[0] == gateway],
+        )
