@@ -6,7 +6,8 @@ that name is kept under ``.superseded``.
 """
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# The name of a part whose task number or file counter has outgrown Spark's padding.
-_OVERLONG_PART = "{part-?????[0-9]*,part-*.c???[0-9]*}"
+# Spark pads task numbers and file counters in the names of parts only up to these.
+_PADDED_TASKS, _PADDED_FILES = 100_000, 1000
+_ROW_IDS_PER_TASK = 2**33
 
 
 def double_columns(table: DataFrame) -> list[str]:
@@ -71,6 +73,35 @@ def export_csv(table: DataFrame, results_dir: str, name: str) -> dict[str, int]:
     return blanked
 
 
+def _watching_for_crowded_keys(
+    ordered: DataFrame, key: str, tasks: int
+) -> tuple[DataFrame, Callable[[], set[int]]]:
+    """Let the write of rows in key order note the keys whose parts may outgrow the padding of their names.
+
+    Task numbers gain a digit within at most one key per power of ten. File counters do so only for a key with
+    so many rows in one task that it is met twice by sampling the task's rows at half that distance.
+    """
+    default = ordered.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")
+    stride = int(CSV_OPTIONS.get("maxRecordsPerFile", default)) * _PADDED_FILES // 2
+    widenings = (10**digits for digits in range(10) if _PADDED_TASKS <= 10**digits < tasks)
+    straddling = ", ".join(f"min(IF(_row_id >= {task * _ROW_IDS_PER_TASK}, {key}, NULL))" for task in widenings)
+    if stride <= 0 and not straddling:
+        return ordered, set
+    is_sampled = f"_row_id % {_ROW_IDS_PER_TASK} % {stride:d} = 0" if stride > 0 else "false"
+    noted = Observation()
+    watched = ordered.withColumn("_row_id", F.monotonically_increasing_id()).observe(
+        noted,
+        F.expr(f"array({straddling}) AS straddling"),
+        F.expr(f"collect_list(IF({is_sampled}, {key}, NULL)) AS sampled"),
+    )
+
+    def crowded_keys() -> set[int]:
+        met_twice = {value for value, times in Counter(noted.get["sampled"]).items() if times > 1}
+        return (met_twice | set(noted.get["straddling"])) - {None}
+
+    return watched, crowded_keys
+
+
 def write_csv_per_key(
     table: DataFrame,
     results_dir: str,
@@ -79,17 +110,18 @@ def write_csv_per_key(
     order: Sequence[str],
     empty_keys: DataFrame,
 ) -> None:
-    """Write one sorted table per key, at ``<name>/<key>=<value>``; ``empty_keys`` get just a header.
+    """Write one sorted table per integer key, at ``<name>/<key>=<value>``; ``empty_keys`` get just a header.
 
-    Rows are range-partitioned, so a key with many rows gets many part files and many tasks.
+    Rows are range-partitioned, so a key with many rows gets many part files and many tasks. Only the folders
+    that the write itself found crowded are looked at afterwards, however many keys there are.
     """
     (key,), spark = empty_keys.columns, table.sparkSession
     path, tasks = Folder(spark, results_dir).vacate(name), task_count(spark)
     ordered = table.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order)
-    writer = plot_ready(ordered.select(key, *columns)).write.options(**CSV_OPTIONS)
-    writer.partitionBy(key).csv(path)
-    for crowded in {part.rpartition("/")[0] for part in Folder(spark, path).glob(f"*/{_OVERLONG_PART}")}:
-        Folder(spark, crowded).name_parts_in_order()
+    watched, crowded_keys = _watching_for_crowded_keys(ordered, key, tasks)
+    plot_ready(watched.select(key, *columns)).write.options(**CSV_OPTIONS).partitionBy(key).csv(path)
+    for value in crowded_keys():
+        Folder(spark, f"{path}/{key}={value}").name_parts_in_order()
     # The header goes out as one cell; another separator keeps its commas from being quoted.
     headers = empty_keys.repartition(tasks, key).withColumn("header", F.lit(",".join(columns)))
     headers.write.partitionBy(key).csv(path, mode="append", sep="\t")

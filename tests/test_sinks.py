@@ -4,11 +4,13 @@ import itertools
 import math
 from datetime import datetime
 
+import pytest
+
 from gaugeline.operators.cleaning import RAW_COLUMNS
 from gaugeline.sources import sinks
 from gaugeline.sources.folders import FolderFiles
 from gaugeline.sources.inventory import Inventory
-from gaugeline.storage import small_table
+from gaugeline.storage import Folder, small_table
 from tests.support import assert_same_rows, read_parts, write_tree
 
 
@@ -59,3 +61,26 @@ def test_over_a_thousand_parts_of_one_key_are_named_in_row_order(spark, tmp_path
     table = spark.range(1010).selectExpr("1 AS run_id", "id")
     sinks.write_csv_per_key(table, str(tmp_path), "out", ["id"], ["id"], table.select("run_id").limit(0))
     assert read_parts(tmp_path / "out/run_id=1") == (["id"], [[str(number)] for number in range(1010)])
+
+
+@pytest.mark.parametrize("n_keys", [3, 300])
+def test_only_crowded_keys_are_visited_however_many_keys_there_are(spark, tmp_path, monkeypatch, n_keys):
+    listed, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda *where: listed.append(where[0].path) or glob(*where))
+    table = spark.range(n_keys + 2000).selectExpr(f"IF(id < {n_keys}, id, 1) AS run_id", "-id AS id")
+
+    def visited_by_a_write(name: str) -> list[str]:
+        listed.clear()
+        sinks.write_csv_per_key(table, str(tmp_path), name, ["id"], ["id"], table.select("run_id").limit(0))
+        ids = [int(record[0]) for record in read_parts(tmp_path / name / "run_id=1")[1]]
+        assert ids == sorted(ids) and len(ids) == 2001
+        return [path.rpartition("/")[2] for path in listed]
+
+    assert visited_by_a_write("plain") == []
+    with monkeypatch.context() as patch:
+        patch.setitem(sinks.CSV_OPTIONS, "maxRecordsPerFile", "20")
+        patch.setattr(sinks, "_PADDED_FILES", 10)
+        assert visited_by_a_write("many_files") == ["run_id=1"]
+    monkeypatch.setattr(sinks, "task_count", lambda _: 20)
+    monkeypatch.setattr(sinks, "_PADDED_TASKS", 10)
+    assert visited_by_a_write("many_tasks") == ["run_id=1"]
