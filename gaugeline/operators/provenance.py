@@ -1,11 +1,13 @@
 """Judging and unfolding the JSON manifests that earlier processing steps left.
 
-Manifests are scrubbed as text and parsed as variants. Only text that Spark's parser refuses, because it is
-broken or beyond that parser's limits, is handed to Python.
+Manifests are scrubbed as text and parsed as variants, once, and then routed by the outcome. Those that
+Spark's parser accepts stay in the JVM. Only text that it refuses, as broken or beyond its limits, takes a
+branch through Python, and without such text the plan has no such branch.
 """
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import json_text
 from gaugeline.operators.cleaning import compute_once
-from gaugeline.storage import materialize
+from gaugeline.storage import materialize_with_total
 
 _VERDICT = "status string, n_replaced bigint, step string, contents string"
 _STEPS = "array<struct<link string, depth int, path string, step string, is_origin boolean>>"
@@ -38,6 +40,12 @@ def _parsed(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def _routed(parsed: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Store parsed rows; return the accepted ones, and those with ``refused`` text if there are any."""
+    stored, n_refused = materialize_with_total(parsed, "refused IS NOT NULL")
+    return stored.where("refused IS NULL"), stored.where("refused IS NOT NULL") if n_refused else None
+
+
 def _is_object(value: str) -> str:
     return f"try_cast({value} AS struct<step: variant>) IS NOT NULL"
 
@@ -94,19 +102,16 @@ def scrub(rows: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
 
     @F.pandas_udf(_VERDICT)
     def judge(texts: pd.Series) -> pd.DataFrame:
-        refused = texts.dropna()
-        verdicts = pd.DataFrame(
-            list(map(_verdict, refused)), refused.index, ["status", "n_replaced", "step", "contents"]
-        )
-        return verdicts.reindex(texts.index)
+        return pd.DataFrame(map(_verdict, texts), columns=["status", "n_replaced", "step", "contents"])
 
-    verdict = f"""CASE WHEN refused IS NOT NULL THEN judged
-        WHEN node IS NULL
-        THEN struct('not_object' AS status, NULL AS n_replaced, NULL AS step, NULL AS contents)
-        ELSE struct(IF(n_replaced > 0, 'scrubbed', 'kept') AS status, n_replaced,
-            {_string_member("node", "step")} AS step, contents) END"""
-    judged = _parsed(rows, text).withColumn("judged", judge("refused"))
-    return judged.selectExpr(*keep, f"inline(array({verdict}))")
+    verdict = f"""IF(node IS NULL,
+        struct('not_object' AS status, NULL AS n_replaced, NULL AS step, NULL AS contents),
+        struct(IF(n_replaced > 0, 'scrubbed', 'kept') AS status, n_replaced,
+            {_string_member("node", "step")} AS step, contents))"""
+    accepted, refused = _routed(_parsed(rows, text).selectExpr(*keep, "refused", f"{verdict} AS verdict"))
+    if refused is not None:
+        accepted = accepted.unionByName(refused.withColumn("verdict", judge("refused")))
+    return accepted.select(*keep, "verdict.*")
 
 
 def _unfold_level(steps: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -130,22 +135,18 @@ def unfold(rows: DataFrame, text: str, path: str, keep: Sequence[str] = ()) -> D
 
     @F.pandas_udf(_STEPS)
     def list_steps(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series(
-            [list(_steps(text, path)) if text else [] for text, path in zip(texts, paths, strict=True)]
-        )
-
-    top = f"""struct('0' AS link, 0 AS depth, {path} AS path,
-        {_string_member("node", "step")} AS step, false AS is_origin)"""
-    steps = (
-        _parsed(rows, text)
-        .withColumn("listed", list_steps("refused", path))
-        .selectExpr(*keep, f"inline(IF(node IS NULL, listed, array({top})))", "node")
-    )
-    finished = None
-    while finished is None or not steps.isEmpty():
+        return pd.Series([list(_steps(text, path)) for text, path in zip(texts, paths, strict=True)])
+
+    accepted, refused = _routed(_parsed(rows, text).selectExpr(*keep, f"{path} AS path", "node", "refused"))
+    top = ("'0' AS link", "0 AS depth", "path", f"{_string_member('node', 'step')} AS step")
+    steps = accepted.where("node IS NOT NULL").selectExpr(*keep, *top, "false AS is_origin", "node")
+    finished, n_open = [], 1
+    while n_open:
         for _ in range(_LEVELS_PER_PASS):
             steps = _unfold_level(steps, keep)
-        stored = materialize(steps)
-        done, steps = stored.where("node IS NULL").drop("node"), stored.where("node IS NOT NULL")
-        finished = done if finished is None else finished.unionByName(done)
-    return finished
+        stored, n_open = materialize_with_total(steps, "node IS NOT NULL")
+        finished.append(stored.where("node IS NULL").drop("node"))
+        steps = stored.where("node IS NOT NULL")
+    if refused is not None:
+        finished.append(refused.select(*keep, F.inline(list_steps("refused", "path"))))
+    return reduce(DataFrame.unionByName, finished)

@@ -1,6 +1,7 @@
 """Scrubbing and unfolding the manifests of earlier steps."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,7 @@ from gaugeline.queries import provenance
 from gaugeline.sources.inventory import upstream_manifests
 from gaugeline.storage import small_table
 from tests.brute_force.manifests import judge, text_or_none, unfold
-from tests.support import assert_same_rows, rows_of, run_sql, stored_files, strict_json
+from tests.support import assert_same_rows, node_metrics, rows_of, run_sql, stored_files, strict_json
 
 # Manifests made up for the test, several of them broken on purpose.
 ODD_MANIFESTS = [
@@ -77,6 +78,19 @@ def test_ordinary_manifests_never_reach_python(spark):
     assert rows_of(refused) == [('{"a": NaN, "a": 1}',)]
 
 
+@pytest.mark.parametrize("operator", [operators.scrub, partial(operators.unfold, path="file")])
+def test_accepted_manifests_pass_through_no_python_node(spark, operator):
+    def rows_through_python(texts: list[str]) -> list[int]:
+        table = small_table(spark, [(text, "a") for text in texts], "text string, file string")
+        result = operator(table, "text")
+        assert len(result.collect()) == len(texts)
+        return node_metrics(result, "ArrowEvalPythonExec", "pythonNumRowsReceived")
+
+    accepted = ['{"step": "qc"}', '{"limit": NaN}'] * 20
+    assert rows_through_python(accepted) == []
+    assert rows_through_python([*accepted, '{"a": 1, "a": 2}']) == [1]
+
+
 @pytest.mark.parametrize("route", ["spark", "python"])
 def test_both_routes_judge_damaged_text_alike(spark, monkeypatch, route):
     chance = random.Random(1)
