@@ -60,13 +60,16 @@ def pooled_statistics() -> list[Column]:
 
 
 def resample(
-    readings: DataFrame, interval: str = DEFAULTS.resample_interval, by: Sequence[str] = ()
+    readings: DataFrame,
+    interval: str = DEFAULTS.resample_interval,
+    by: Sequence[str] = (),
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Return the mean, extremes and count of each series' readings per bucket."""
+    """Return the mean, extremes, count and ``extra`` aggregates of each series' readings per bucket."""
     return (
         readings.withColumn("timestamp", bucket_start(interval))
         .groupBy(*by, *BUCKET_KEYS)
-        .agg(*reading_statistics())
+        .agg(*reading_statistics(), *extra)
     )
 
 
@@ -103,6 +106,11 @@ def sliding_mean(window: int, by: Sequence[str] = ()) -> str:
     return f"avg(mean / {SUM_HEADROOM}) {frame} * {SUM_HEADROOM}"
 
 
+def any_in_window(condition: str, window: int) -> Column:
+    """Tell whether any of the buckets that a rolling mean covers meets ``condition``."""
+    return F.count_if(F.expr(condition)).over(in_time_order().rowsBetween(1 - window, 0)) > 0
+
+
 def bucket_no(by: Sequence[str] = ()) -> str:
     """Return SQL for a bucket's place in its series, from 1."""
     return f"row_number() {over_series(by, 'ORDER BY timestamp')}"

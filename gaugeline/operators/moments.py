@@ -56,9 +56,9 @@ def bucket_moments(readings: DataFrame, interval: str, by: Sequence[str] = ()) -
     return period_moments(readings, bucket_start(interval), by)
 
 
-def weekly_moments(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Return the moments per series and calendar week."""
-    return period_moments(readings, F.expr(week_start("timestamp")), by)
+def weekly_moments(readings: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """Return the moments and ``extra`` aggregates per series and calendar week."""
+    return period_moments(readings, F.expr(week_start("timestamp")), by, extra)
 
 
 def merge_moments(parts: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
@@ -81,9 +81,9 @@ def merge_moments(parts: DataFrame, keys: Sequence[str], extra: Sequence[Column]
     return centred.groupBy(*keys).agg(*pooled_statistics(), *map(F.expr, moments), *extra)
 
 
-def series_moments(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Return the moments of each whole series."""
-    return merge_moments(weekly_moments(readings, by), [*by, "instrument_id"])
+def series_moments(readings: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """Return the moments of each whole series, and ``extra`` aggregates that can merge their own results."""
+    return merge_moments(weekly_moments(readings, by, extra), [*by, "instrument_id"], extra)
 
 
 def with_trend(moments: DataFrame) -> DataFrame:

@@ -15,13 +15,15 @@ from gaugeline.functions.timeline import week_start
 from gaugeline.operators import buckets, moments
 from gaugeline.operators.buckets import BUCKET_KEYS, BUCKET_SCHEMA
 from gaugeline.parameters import DEFAULTS, Parameters
-from gaugeline.sources.bucket_history import buckets_with_lead_in, first_touched
 from gaugeline.sources.sinks import write_parquet
+from gaugeline.sources.timelines import TimelineTable
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.storage import publish_text, read_text, scratch_folder, scratch_scope
 
-# What a load is recognised by: its row count, and a checksum that no order of addition can change.
-_RECEIPT = "concat(sum(n), ' rows, checksum ', sum(bigint(hash(instrument_id, n, min + 0, max + 0))))"
+# A load is recognised by its row count and a checksum over all of every reading, in whatever order.
+_ROW_HASH = "CAST(xxhash64(instrument_id, timestamp, reading + 0) AS DECIMAL(19)) AS checksum"
+_CHECKSUM = "sum(checksum) AS checksum"
+_RECEIPT = "concat(sum(n), ' rows, checksum ', sum(checksum))"
 
 
 def _pending_loads(
@@ -29,7 +31,7 @@ def _pending_loads(
 ) -> Iterator[tuple[date, DataFrame]]:
     """Summarise and check the given loads in one scan, then yield those that ``table`` lacks in order."""
     spark, staged = readings.sparkSession, scratch_folder(readings.sparkSession)
-    loads = summarise(readings.selectExpr("*", f"date({week_start('received_at')}) AS load_week"))
+    loads = summarise(readings.selectExpr("*", _ROW_HASH, f"date({week_start('received_at')}) AS load_week"))
     loads.write.partitionBy("load_week").parquet(staged)
     loads = spark.read.schema(loads.schema).parquet(staged)
     receipts = dict(loads.groupBy("load_week").agg(F.expr(_RECEIPT)).collect())
@@ -41,7 +43,7 @@ def _pending_loads(
             raise ValueError(f"the load of {week} ({receipt}) is not the one that was applied ({earlier})")
     for week in sorted(receipts.keys() - applied):
         publish_text(spark, f"{receipts_dir}/{week}", receipts[week])
-        yield week, loads.where(F.col("load_week") == week)
+        yield week, loads.where(F.col("load_week") == week).drop("checksum")
 
 
 class BucketStore:
@@ -49,7 +51,7 @@ class BucketStore:
 
     def __init__(self, spark: SparkSession, folder: str, parameters: Parameters = DEFAULTS):
         schema = f"{BUCKET_SCHEMA}, rolling_mean double, n_loads bigint, last_load date"
-        self.table = VersionedTable(spark, f"{folder}/buckets", schema, BUCKET_KEYS)
+        self.table = TimelineTable(spark, f"{folder}/buckets", schema, BUCKET_KEYS)
         self._parameters, self._receipts = parameters, f"{folder}/bucket-receipts"
 
     def catch_up(self, readings: DataFrame) -> None:
@@ -59,12 +61,13 @@ class BucketStore:
                 self.table.update(week.toordinal(), self._changed_buckets(load))
 
     def _resample(self, readings: DataFrame) -> DataFrame:
-        return buckets.resample(readings, self._parameters.resample_interval, ["load_week"])
+        interval = self._parameters.resample_interval
+        return buckets.resample(readings, interval, ["load_week"], [F.expr(_CHECKSUM)])
 
     def _changed_buckets(self, load: DataFrame) -> DataFrame:
         """Return the buckets that a load touches and those whose rolling mean covers one."""
         window = self._parameters.rolling_window
-        stored = buckets_with_lead_in(self.table, first_touched(load), self._parameters)
+        stored = self.table.read_around(load, window - 1, window - 1)
         delivered = load.selectExpr("*", "1L AS n_loads", "load_week AS last_load")
         history = ("sum(n_loads) AS n_loads", "max(last_load) AS last_load", "count(load_week) AS new")
         merged = (
@@ -73,8 +76,8 @@ class BucketStore:
             .groupBy(*BUCKET_KEYS)
             .agg(*buckets.pooled_statistics(), *map(F.expr, history))
         )
-        covered = F.sum("new").over(buckets.in_time_order().rowsBetween(1 - window, 0))
-        return buckets.with_rolling_mean(merged, window).withColumn("new", covered).where("new > 0")
+        smoothed = buckets.with_rolling_mean(merged, window)
+        return smoothed.withColumn("is_changed", buckets.any_in_window("new > 0", window)).where("is_changed")
 
 
 class SummaryStore:
@@ -109,4 +112,4 @@ class SummaryStore:
 
     @staticmethod
     def _moments(readings: DataFrame) -> DataFrame:
-        return moments.series_moments(readings, ["load_week"])
+        return moments.series_moments(readings, ["load_week"], [F.expr(_CHECKSUM)])

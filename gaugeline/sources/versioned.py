@@ -4,8 +4,8 @@ An update is a new folder that holds only what changed, so its cost does not gro
 readers never see it half-written. Every 16th update folds in the 15 before it, every 256th the 255
 before it, and so on, which keeps the number of folders that a reader merges small.
 
-Files are sorted by a hash slot of the first key, then by the keys. A reader that names a few keys and a
-time has both pushed down to Parquet's statistics, and so reads only the pages that can hold them.
+Files are sorted by a hash slot of the first key, then by the keys. A reader that names a few keys has their
+slots pushed down to Parquet's statistics, and so reads only the pages that can hold them.
 """
 
 import re
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.functions.timeline import instant
 from gaugeline.storage import Folder, small_table
 
 _SLOTS = 4096
@@ -25,7 +24,7 @@ _SLOTS = 4096
 _MOST_RANGES = 64
 
 
-class _Segment(NamedTuple):
+class Segment(NamedTuple):
     last: int
     first: int
     path: str
@@ -51,19 +50,15 @@ class VersionedTable:
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _version bigint, _is_cleared boolean"
         self._keys, self._merge, self._fold_every = list(keys), merge, fold_every
-        self._written: list[_Segment] = []
+        self._written: list[Segment] = []
 
     def versions(self) -> list[int]:
         """Return the numbers of the completed updates, in order."""
         return [segment.last for segment in self._segments()]
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Return the rows, as they were ``before`` an update and only those ``matching`` some keys.
-
-        ``matching`` has the first key. If the second key is a time, it may also say ``since`` when.
-        """
-        segments = [each for each in self._segments() if before is None or each.last < before]
-        return self._combined(segments, matching).where("NOT _is_cleared").select(*self._columns)
+        """Return the rows as they were ``before`` an update, only those ``matching`` some first keys."""
+        return self._live(self._combined(self._current(before), matching))
 
     def update(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Apply an update unless it is already complete. Keys in ``cleared`` lose their old rows."""
@@ -84,16 +79,26 @@ class VersionedTable:
             span *= self._fold_every
         folded = segments[len(segments) + 1 - span :]
         if folded:
-            changes = self._resolve(changes.unionByName(self._combined(folded)))
+            changes = self._resolve(changes.unionByName(self._combined(self._unfolded(folded))))
         first = folded[0].first if folded else version
-        added = _Segment(version, first, self._folder.vacate(f"updates-{first}-{version}"))
+        added = Segment(version, first, self._folder.vacate(f"updates-{first}-{version}"))
+        self._store(changes, added)
+        self._written = [*segments, added]
+
+    def _store(self, changes: DataFrame, segment: Segment) -> None:
         if self._keys:
             changes = changes.withColumn("_slot", self._slot()).sortWithinPartitions("_slot", *self._keys)
-        marked = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(added.path)
-        self._written = [*segments, added]
+        self._complete(changes, segment)
+
+    @staticmethod
+    def _complete(content: DataFrame, segment: Segment) -> None:
+        content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(segment.path)
 
-    def _segments(self) -> list[_Segment]:
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._stored_schema}, _slot int")
+        return reader.parquet(*(segment.path for segment in segments))
+
+    def _segments(self) -> list[Segment]:
         """List the completed updates. A table has one writer, which need not look for them again."""
         if self._written:
             return self._written
@@ -101,39 +106,39 @@ class VersionedTable:
             re.fullmatch(r"(.*/updates-(\d+)-(\d+))/_SUCCESS", marker)
             for marker in self._folder.glob("updates-*/_SUCCESS")
         )
-        return sorted(_Segment(int(name[3]), int(name[2]), name[1]) for name in names)
+        return sorted(Segment(int(name[3]), int(name[2]), name[1]) for name in names)
+
+    def _current(self, before: int | None) -> list[Segment]:
+        return self._unfolded([each for each in self._segments() if before is None or each.last < before])
 
-    def _combined(self, segments: Sequence[_Segment], matching: DataFrame | None = None) -> DataFrame:
-        """Merge the segments that no later one has folded in or replaced."""
+    def _unfolded(self, segments: Sequence[Segment]) -> list[Segment]:
+        """Return the segments that no later one has folded in or replaced."""
         current = list(segments[-1:])
         for segment in reversed(segments if self._keys else []):
             if segment.last < current[-1].first:
                 current.append(segment)
-        if not current:
+        return current
+
+    def _combined(self, segments: Sequence[Segment], matching: DataFrame | None = None) -> DataFrame:
+        if not segments:
             return small_table(self._spark, [], self._stored_schema)
-        stored = self._spark.read.schema(f"{self._stored_schema}, _slot int").parquet(
-            *(each.path for each in current)
-        )
+        stored = self._scan(segments)
         if matching is not None:
             stored = self._matching(stored, matching)
-        return self._resolve(stored.drop("_slot")) if len(current) > 1 else stored.drop("_slot")
+        return self._resolve(stored.drop("_slot")) if len(segments) > 1 else stored.drop("_slot")
+
+    def _live(self, resolved: DataFrame) -> DataFrame:
+        return resolved.where("NOT _is_cleared").select(*self._columns)
 
     def _slot(self) -> Column:
         return F.pmod(F.hash(self._keys[0]), F.lit(_SLOTS))
 
     def _matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        key, time = self._keys[0], self._keys[1] if "since" in wanted.columns else None
-        earliest = F.min("since" if time else F.lit(0))
-        slots = sorted(wanted.groupBy(self._slot().alias("slot")).agg(earliest.alias("since")).collect())
+        slots = sorted(slot for (slot,) in wanted.select(self._slot()).distinct().collect())
         width = 1 if len(slots) <= _MOST_RANGES else _SLOTS // _MOST_RANGES
-        ranges = []
-        for _, neighbours in groupby(slots, lambda row: row.slot // width):
-            numbers, starts = zip(*neighbours)
-            is_recent = f" AND {time} >= {instant(min(starts).isoformat())}" if time else ""
-            ranges.append(f"_slot >= {numbers[0]} AND _slot <= {numbers[-1]}{is_recent}")
-        is_wanted = f"{key} = wanted_key" + (f" AND {time} >= since" if time else "")
-        pages = stored.where(" OR ".join(ranges) or "false")
-        return pages.join(wanted.withColumnRenamed(key, "wanted_key"), F.expr(is_wanted), "left_semi")
+        groups = (list(neighbours) for _, neighbours in groupby(slots, lambda slot: slot // width))
+        ranges = " OR ".join(f"_slot >= {group[0]} AND _slot <= {group[-1]}" for group in groups)
+        return stored.where(ranges or "false").join(wanted, self._keys[0], "left_semi")
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         if self._merge:

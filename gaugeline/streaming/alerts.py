@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from gaugeline.functions.timeline import instant
 from gaugeline.operators import scoring
 from gaugeline.operators.anomalies import flagged_buckets, top_anomalies
-from gaugeline.operators.buckets import BUCKET_KEYS, bucket_start, resample
+from gaugeline.operators.buckets import BUCKET_KEYS, any_in_window, resample
 from gaugeline.operators.cleaning import usable_readings
 from gaugeline.parameters import DEFAULTS, Parameters
-from gaugeline.sources.bucket_history import buckets_with_lead_in, first_touched
+from gaugeline.sources.timelines import TimelineTable
 from gaugeline.sources.versioned import VersionedTable
+from gaugeline.storage import materialize
 from gaugeline.streaming.coverage import bucket_table
 from gaugeline.streaming.job import UpdatingJob
 
@@ -61,18 +62,20 @@ class FixedScaleAlerts(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str, since: str, parameters: Parameters = DEFAULTS):
         super().__init__(folder)
-        self._since, self._parameters = since, parameters
-        self._buckets = bucket_table(spark, folder)
+        self._is_watched, self._parameters = f"NOT is_warmup AND timestamp >= {instant(since)}", parameters
+        self._buckets = bucket_table(spark, folder, TimelineTable)
         self._scales = VersionedTable(spark, f"{folder}/scales", self._SCALES, ["instrument_id"])
         self._alerts = VersionedTable(spark, f"{folder}/alerts", self._ALERTS, BUCKET_KEYS)
 
     def load_history(self, history: DataFrame) -> None:
-        """Store the history's buckets and scales, unless an earlier start already did."""
+        """Store the history's buckets, alerts and scales, unless an earlier start already did."""
         if self._scales.versions():
             return
         settings = self._parameters
         self._buckets.update(self._HISTORY, resample(usable_readings(history), settings.resample_interval))
         scored = scoring.score_buckets(self._buckets.read(), settings.rolling_window)
+        alerts = flagged_buckets(scored.where(self._is_watched), settings.anomaly_z)
+        self._alerts.update(self._HISTORY, alerts)
         self._scales.update(self._HISTORY, scoring.series_scales(scored).where("has_scale"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -81,19 +84,22 @@ class FixedScaleAlerts(UpdatingJob):
         return usable_readings(stream)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        settings = self._parameters
-        self._buckets.update(self._HISTORY + 1 + batch_id, resample(batch, settings.resample_interval))
-        touched = first_touched(batch.withColumn("timestamp", bucket_start(settings.resample_interval)))
-        buckets = buckets_with_lead_in(self._buckets, touched, settings)
-        scales = self._scales.read(matching=touched.drop("since")).join(touched, "instrument_id")
-        scored = (
-            scoring.with_residual(buckets, settings.rolling_window)
-            .join(scales, "instrument_id")
-            .where(f"NOT is_warmup AND timestamp >= greatest(since, {instant(self._since)})")
+        settings, version = self._parameters, self._HISTORY + 1 + batch_id
+        window = settings.rolling_window
+        delivered = materialize(resample(batch, settings.resample_interval))
+        self._buckets.update(version, delivered)
+        touched = delivered.selectExpr(*BUCKET_KEYS, "true AS is_touched")
+        around = self._buckets.read_around(touched, window - 1, window - 1)
+        changed = materialize(
+            scoring.with_residual(around.join(touched, list(BUCKET_KEYS), "left"), window)
+            .withColumn("is_changed", any_in_window("is_touched", window))
+            .where(f"is_changed AND {self._is_watched}")
+            .join(self._scales.read(matching=touched), "instrument_id")
             .withColumn("robust_z", F.expr(scoring.robust_z()))
         )
-        revised = self._alerts.read(before=batch_id, matching=touched).select(*BUCKET_KEYS)
-        self._alerts.update(batch_id, flagged_buckets(scored, settings.anomaly_z), cleared=revised)
+        standing = self._alerts.read(before=version, matching=touched).select(*BUCKET_KEYS)
+        revised = standing.join(changed, list(BUCKET_KEYS), "left_semi")
+        self._alerts.update(version, flagged_buckets(changed, settings.anomaly_z), cleared=revised)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -9,17 +9,16 @@ from gaugeline.operators import buckets
 from gaugeline.operators.buckets import BUCKET_KEYS, BUCKET_SCHEMA
 from gaugeline.operators.cleaning import usable_readings
 from gaugeline.parameters import INTERVAL_HOURS
-from gaugeline.sources.bucket_history import first_touched
 from gaugeline.sources.sinks import write_parquet
+from gaugeline.sources.timelines import TimelineTable
 from gaugeline.sources.versioned import VersionedTable
+from gaugeline.storage import materialize
 from gaugeline.streaming.job import UpdatingJob, store_changed_rows
 
 
-def bucket_table(spark: SparkSession, folder: str) -> VersionedTable:
+def bucket_table[Table](spark: SparkSession, folder: str, kind: type[Table] = VersionedTable) -> Table:
     """Return a job's table of buckets, to which each update adds its readings' statistics."""
-    return VersionedTable(
-        spark, f"{folder}/buckets", BUCKET_SCHEMA, BUCKET_KEYS, merge=buckets.pooled_statistics()
-    )
+    return kind(spark, f"{folder}/buckets", BUCKET_SCHEMA, BUCKET_KEYS, merge=buckets.pooled_statistics())
 
 
 class LiveResample(UpdatingJob):
@@ -99,7 +98,7 @@ class CoverageSessions(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 12):
         super().__init__(folder)
-        self._sessions = VersionedTable(spark, f"{folder}/sessions", self._SCHEMA, self._KEYS)
+        self._sessions = TimelineTable(spark, f"{folder}/sessions", self._SCHEMA, self._KEYS)
         self._gap_hours = gap_hours
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -112,13 +111,15 @@ class CoverageSessions(UpdatingJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Readings within one period of the gap's length always share a session, so they are reduced
         # to one fragment before anything is ordered by instrument.
-        fragments = (
+        fragments = materialize(
             batch.groupBy("instrument_id", "period")
             .agg(*map(F.expr, self._EXTENT), *buckets.reading_statistics())
             .drop("period")
         )
-        within_reach = first_touched(batch).withColumn("since", F.expr(f"since - {hours(self._gap_hours)}"))
-        stored = self._sessions.read(before=batch_id, matching=within_reach)
+        # Sessions lie more than a gap apart, so a fragment joins at most the first three within its reach.
+        earliest_end = F.expr(f"first_timestamp - {hours(self._gap_hours)}")
+        reach = fragments.withColumn("last_timestamp", earliest_end)
+        stored = self._sessions.read_around(reach, earlier=0, later=3, before=batch_id)
         self._sessions.update(
             batch_id, self._join_up(fragments.unionByName(stored)), stored.select(*self._KEYS)
         )

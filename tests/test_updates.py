@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.buckets import resample, with_rolling_mean
 from gaugeline.operators.cleaning import usable_readings
-from gaugeline.parameters import DEFAULTS
 from gaugeline.plans.incremental import BucketStore, SummaryStore
-from gaugeline.sources.bucket_history import buckets_with_lead_in
 from gaugeline.sources.tables import SCHEMAS
 from gaugeline.sources.versioned import VersionedTable
 from gaugeline.storage import small_table
 from gaugeline.streaming.alerts import AnomalyLeaderboard, FixedScaleAlerts
-from gaugeline.streaming.coverage import CoverageSessions, InstrumentStatus, LiveResample, bucket_table
+from gaugeline.streaming.coverage import CoverageSessions, InstrumentStatus, LiveResample
 from gaugeline.streaming.ingest import CleanIngest, QualityMonitor
 from tests.support import START, assert_same_rows, at, rows_of, write_tree
 
@@ -108,6 +106,22 @@ def test_a_changed_or_overtaken_load_is_refused_and_nothing_is_applied(spark, tm
     assert len(store.table.versions()) == 1
 
 
+@pytest.mark.parametrize("store_type", [BucketStore, SummaryStore])
+def test_a_load_is_recognised_by_every_value_and_time_in_any_order(spark, tmp_path, store_type):
+    store = store_type(spark, str(tmp_path))
+
+    def catch_up(*points):
+        rows = [("A", hour, value, 30) for hour, value in points]
+        store.catch_up(usable_readings(delivered(spark, rows), keep=["received_at"]))
+
+    catch_up((0, 1), (1, 2), (2, 9))
+    catch_up((2, 9), (0, 1), (1, 2))
+    for changed in ([(0, 1), (1, 8), (2, 9)], [(24, 1), (25, 2), (26, 9)], [(0, 2), (1, 1), (2, 9)]):
+        with pytest.raises(ValueError, match="is not the one that was applied"):
+            catch_up(*changed)
+    assert rows_of(store.table.read().select("n", "mean")) == [(3, 4.0)]
+
+
 def test_late_rows_and_long_outages_smooth_as_in_one_run(spark, tmp_path):
     chance = random.Random(7)
     rows = [
@@ -126,31 +140,6 @@ def test_late_rows_and_long_outages_smooth_as_in_one_run(spark, tmp_path):
     )
 
 
-def rows_scanned(plan) -> int:
-    """Add up what the file scans of a finished physical plan put out."""
-    kind = plan.getClass().getSimpleName()
-    if kind == "FileSourceScanExec":
-        return plan.metrics().apply("numOutputRows").value()
-    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
-        return rows_scanned(plan.plan() if kind.endswith("QueryStageExec") else plan.executedPlan())
-    return sum(rows_scanned(plan.children().apply(number)) for number in range(plan.children().size()))
-
-
-def test_one_touched_bucket_reads_a_small_part_of_a_large_table(spark, tmp_path):
-    stored = spark.range(1_500_000, numPartitions=1).selectExpr(
-        "concat('I', id % 3000) AS instrument_id",
-        f"TIMESTAMP_NTZ '{START}' + INTERVAL 6 HOURS * (id div 3000) AS timestamp",
-        *(f"1D AS {name}" for name in ("mean", "min", "max")),
-        "1L AS n",
-    )
-    table = bucket_table(spark, str(tmp_path))
-    table.update(0, stored)
-    touched = small_table(spark, [("I7", at(6 * 499))], "instrument_id string, since timestamp_ntz")
-    needed = buckets_with_lead_in(table, touched, DEFAULTS)
-    assert 4 <= len(needed.collect()) <= 16
-    assert 0 < rows_scanned(needed._jdf.queryExecution().executedPlan()) < 45_000
-
-
 def test_only_rows_past_their_own_bucket_deadline_are_late(spark, tmp_path):
     job = LiveResample(spark, str(tmp_path))
     deliver_and_crash(job, delivered(spark, [("A", 0, 1, 0), ("A", 900_000, 9, 0)]))
@@ -186,6 +175,12 @@ def test_later_rows_withdraw_leaders_and_alerts(spark, tmp_path):
         assert job.result().isEmpty()
 
 
+def test_a_bucket_that_the_history_dates_into_the_watched_time_alerts_untouched(spark, tmp_path):
+    alerts = FixedScaleAlerts(spark, str(tmp_path), since=at(120).isoformat())
+    alerts.load_history(delivered(spark, [*CALM, ("A", 90_000, 50, 100)]))
+    assert rows_of(alerts.result().select("timestamp")) == [(at(90_000),)]
+
+
 def test_hourly_counts_add_up_across_batches_whatever_the_collector_clock_says(spark, tmp_path):
     job = QualityMonitor(spark, str(tmp_path))
     for arrivals in ((-900_000, 0.25), (0.75, 264), (1,)):
