@@ -1,59 +1,97 @@
-"""Replaying the analysis as it would have run at the end of each day."""
+"""Replaying the analysis as it would have run at the end of each day.
 
+Each day's deliveries are reduced to buckets and shuffled once, to their series. A task then replays that
+series' nights in order, holding only its current buckets, so more nights add nothing to copy or store.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.buckets import BUCKET_KEYS, over_series, pooled_statistics, resample
-from gaugeline.operators.scoring import is_flagged, score_buckets
+from gaugeline.functions.numbers import SUM_HEADROOM
+from gaugeline.operators.buckets import resample
+from gaugeline.operators.scoring import MAD_PER_SIGMA, ROUNDING_NOISE
 from gaugeline.parameters import DEFAULTS, Parameters
-from gaugeline.storage import materialize, small_table
+from gaugeline.storage import materialize
+
+_HISTORY = """instrument_id string, timestamp timestamp_ntz,
+    first_seen_day date, first_flagged_day date, last_flagged_day date,
+    n_runs_flagged bigint, n_withdrawals bigint, first_z double, final_z double"""
+
+
+def _median(values: np.ndarray) -> float:
+    ordered = np.sort(values)
+    return ordered[(len(values) - 1) // 2] / 2 + ordered[len(values) // 2] / 2
+
+
+def _scores(means: np.ndarray, window: int) -> np.ndarray:
+    """Score one series' buckets after the warm-up, as ``scoring.score_buckets`` does."""
+    rolling = np.convolve(means / SUM_HEADROOM, np.ones(window), "valid") / window * SUM_HEADROOM
+    residuals = means[window - 1 :] - rolling
+    deviations = residuals - _median(residuals)
+    distances = np.abs(deviations)
+    mad = _median(np.where(distances <= ROUNDING_NOISE * np.abs(rolling), 0, distances))
+    return MAD_PER_SIGMA * deviations / mad if 0 < mad < np.inf else np.zeros(len(residuals))
 
 
-def _nights(deliveries: DataFrame) -> DataFrame:
-    """Number the days on which anything arrived. The calendar bounds how many there are."""
-    days = sorted(day for (day,) in deliveries.select("day").distinct().collect())
-    rows = [(day, len(days) - number, days[number - 1], days[-1]) for number, day in enumerate(days)]
-    return small_table(
-        deliveries.sparkSession, rows, "day date, runs_left bigint, day_before date, last_day date"
+def _replay(deliveries: pa.Table, nights: np.ndarray, window: int, threshold: float) -> pa.Table:
+    """Score a series on each night that brought it something. That result stands until its next one."""
+    deliveries = deliveries.sort_by("day")
+    days, times, mean, least, most, n = (
+        deliveries[name].to_numpy() for name in ("day", "timestamp", "mean", "min", "max", "n")
     )
+    starts, first_rows, buckets = np.unique(times, return_index=True, return_inverse=True)
+    own_nights, edges = np.unique(np.searchsorted(nights, days), return_index=True)
+    sums, counts, scores, first_z = np.zeros((4, len(starts)))
+    lows, highs = np.full(len(starts), np.inf), np.full(len(starts), -np.inf)
+    first_night, last_night, n_flagged, n_withdrawals = np.zeros((4, len(starts)), np.int64)
+    was_flagged = np.zeros(len(starts), bool)
+    for night, next_night, rows in zip(
+        own_nights, [*own_nights[1:], len(nights)], map(slice, edges, [*edges[1:], None]), strict=True
+    ):
+        own = buckets[rows]
+        sums[own] += mean[rows] / SUM_HEADROOM * n[rows]
+        counts[own] += n[rows]
+        lows[own], highs[own] = np.minimum(lows[own], least[rows]), np.maximum(highs[own], most[rows])
+        if len(seen := np.flatnonzero(counts)) < window:
+            continue
+        means = np.minimum(np.maximum(sums / counts * SUM_HEADROOM, lows), highs)
+        scores[seen[window - 1 :]] = _scores(means[seen], window)
+        is_flagged = np.abs(scores) >= threshold
+        is_first = is_flagged & (n_flagged == 0)
+        first_night[is_first], first_z[is_first] = night, scores[is_first]
+        last_night[is_flagged] = next_night - 1
+        n_flagged[is_flagged] += next_night - night
+        n_withdrawals += was_flagged & ~is_flagged
+        was_flagged = is_flagged
+    history = {
+        "instrument_id": pa.repeat(deliveries["instrument_id"][0], len(starts)),
+        "timestamp": starts,
+        "first_seen_day": days[first_rows],
+        "first_flagged_day": nights[first_night],
+        "last_flagged_day": nights[last_night],
+        "n_runs_flagged": n_flagged,
+        "n_withdrawals": n_withdrawals,
+        "first_z": first_z,
+        "final_z": scores,
+    }
+    return pa.table(history).filter(n_flagged > 0)
 
 
 def replay_nightly_runs(readings: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Return each bucket that some night's run flags: when it was first seen, flagged and withdrawn.
 
-    There is a run for every day in ``received_at``, and it sees what had arrived by then. A series is
-    scored only for the days that brought it something; that ``version`` stands until its next one.
+    There is a run for every day in ``received_at``, and it sees what had arrived by then. The calendar
+    bounds how many there are.
     """
     dated = readings.withColumn("day", F.expr("date(received_at)"))
     deliveries = materialize(resample(dated, parameters.resample_interval, ["day"]))
-    later = over_series(frame="ORDER BY runs_left RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    span = f"""struct(day AS first_day, coalesce(min(day_before) {later}, last_day) AS last_day,
-        runs_left - coalesce(max(runs_left) {later}, 0) AS n_runs)"""
-    age = f"dense_rank() {over_series(frame='ORDER BY runs_left')}"
-    versions = (
-        deliveries.join(F.broadcast(_nights(deliveries)), "day")
-        .selectExpr("*", f"{span} AS span", f"{age} AS age")
-        .selectExpr("*", "explode(sequence(-age, -1)) AS version")
-        .repartition("version", "instrument_id")
-        .groupBy("version", *BUCKET_KEYS)
-        .agg(*pooled_statistics(), F.expr("min(day) AS first_seen_day"), F.expr("max(span) AS span"))
-        .withColumn("span", F.expr(f"max(span) {over_series(['version'])}"))
-    )
-    was_flagged = f"lag(is_flagged) OVER (PARTITION BY {', '.join(BUCKET_KEYS)} ORDER BY version)"
-    history = (
-        "min(first_seen_day) AS first_seen_day",
-        "min(span.first_day) FILTER (WHERE is_flagged) AS first_flagged_day",
-        "max(span.last_day) FILTER (WHERE is_flagged) AS last_flagged_day",
-        "sum(span.n_runs) FILTER (WHERE is_flagged) AS n_runs_flagged",
-        "count_if(was_flagged AND NOT is_flagged) AS n_withdrawals",
-        "min_by(robust_z, version) FILTER (WHERE is_flagged) AS first_z",
-        "max_by(robust_z, version) AS final_z",
-    )
-    return (
-        score_buckets(versions, parameters.rolling_window, ["version"])
-        .withColumn("is_flagged", is_flagged(parameters.anomaly_z))
-        .withColumn("was_flagged", F.expr(was_flagged))
-        .groupBy(*BUCKET_KEYS)
-        .agg(*map(F.expr, history))
-        .where("n_runs_flagged > 0")
-    )
+    nights = np.sort(deliveries.select("day").distinct().toArrow()["day"].to_numpy())
+    window, threshold = parameters.rolling_window, parameters.anomaly_z
+
+    def replay(series: pa.Table) -> pa.Table:
+        with np.errstate(all="ignore"):
+            return _replay(series, nights, window, threshold)
+
+    return deliveries.groupBy("instrument_id").applyInArrow(replay, _HISTORY)
