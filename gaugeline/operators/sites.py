@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,10 +118,11 @@ def _link_tile(tile: Tile, fewest_shared: int) -> pa.Table:
     linked = np.zeros((len(flagged), len(flagged)), dtype=bool)
     shared = flagged[tile.low] @ flagged[tile.high].T
     is_own_pair = tile.is_own_pair
-    if (meeting_slot := tile.rows["site"][0]["slot"].as_py()) is not None:
-        # A pair meets at every bucket that it shares, and counts at the first.
-        slots = tile.rows["slots"].combine_chunks().flatten().to_numpy()
-        earlier = tile.matrix(slots < meeting_slot, absent=np.float32(0))
+    if tile.rows["site"][0]["slot"].is_valid:
+        # A pair can meet at several buckets that it shares, and counts at the first.
+        sizes = pc.list_value_length(tile.rows["slots"]).to_numpy()
+        meeting_places = np.repeat(np.cumsum(sizes) - sizes + tile.rows["place"].to_numpy(), sizes)
+        earlier = tile.matrix(np.arange(sizes.sum()) < meeting_places, absent=np.float32(0))
         is_own_pair = is_own_pair & (earlier[tile.low] @ earlier[tile.high].T == 0)
     linked[np.ix_(tile.low, tile.high)] = is_own_pair & (shared >= fewest_shared)
     linked |= linked.T
@@ -131,12 +133,22 @@ def _link_tile(tile: Tile, fewest_shared: int) -> pa.Table:
 
 
 def _meetings(patterns: DataFrame, fewest_shared: int, block_series: int) -> DataFrame:
-    """Split each site of more than one block by flagged bucket, so patterns that share none never meet."""
+    """Split each site of more than one block by flagged bucket, so patterns that share none never meet.
+
+    A pattern's last buckets cannot be the first of enough shared ones. Its ``slots`` are put in order from
+    the site's rarest to its most crowded, so a wave that the whole site shares brings no two together.
+    """
     large = patterns.groupBy("site").count().where(f"count > {block_series:d}")
-    # A pattern's last buckets cannot be the first of enough shared ones.
-    slots = f"IF(count IS NULL, array(NULL), slice(slots, 1, size(slots) - {fewest_shared - 1:d}))"
-    met = attach(patterns, large, ["site"]).selectExpr("*", f"explode({slots}) AS slot")
-    return met.selectExpr("struct(site, slot) AS site", "* EXCEPT (site, slot, count)")
+    sized = materialize(attach(patterns, large, ["site"]))
+    small = sized.where("count IS NULL").selectExpr("* EXCEPT (count)", "0 AS place", "bigint(NULL) AS slot")
+    flags = sized.where("count IS NOT NULL").selectExpr("* EXCEPT (count, slots)", "explode(slots) AS slot")
+    met = (
+        attach(flags, flags.groupBy("site", "slot").count(), ["site", "slot"])
+        .groupBy("site", "instrument_id", "n_alike")
+        .agg(F.expr("sort_array(collect_list(struct(count, slot))).slot AS slots"))
+        .selectExpr("*", f"posexplode(slice(slots, 1, size(slots) - {fewest_shared - 1:d})) AS (place, slot)")
+    )
+    return small.unionByName(met).selectExpr("struct(site, slot) AS site", "* EXCEPT (site, slot)")
 
 
 def co_anomaly_groups(
