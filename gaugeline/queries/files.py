@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.functions.time_text import from_epoch_nanos
 from gaugeline.operators.cleaning import RAW_COLUMNS, READING_COLUMNS, with_time_text
+from gaugeline.plans.consolidation import consolidate
 from gaugeline.plans.findings import file_findings
 from gaugeline.plans.loading import TreeStore
 from gaugeline.queries.inputs import input_trees
 from gaugeline.sources import csv_files, selection
 from gaugeline.sources.files import FILE_KEYS, FileSet
 from gaugeline.sources.inventory import Inventory
+from gaugeline.sources.tables import load_table
 from gaugeline.storage import new_folder
 
 
@@ -90,3 +92,9 @@ def load_chosen_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def rival_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each passed-over file holds that the analysed file lacks or contradicts."""
     return Inventory(input_trees(spark, data_dir)).compare_rivals()
+
+
+def consolidate_folder_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all trees' exports into one history, in which the newest wins and says what it replaced."""
+    inventory, landings = Inventory(input_trees(spark, data_dir)), load_table(spark, data_dir, "input_files")
+    return consolidate(inventory, landings, new_folder(spark, "history")).history
