@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.functions.timeline import instant
+from gaugeline.operators.cleaning import usable_readings
 from gaugeline.plans.incremental import BucketStore, SummaryStore
+from gaugeline.plans.withdrawals import RevisableAnalysis
 from gaugeline.queries.inputs import feed
 from gaugeline.sources.tables import load_table
 from gaugeline.storage import new_folder
@@ -27,6 +29,14 @@ def incremental_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history()
 
 
+def withdraw_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take what the quality check dropped back out of a stored analysis, and list the buckets that change."""
+    checked = load_table(spark, data_dir, "qc_flags")
+    analysis = RevisableAnalysis(spark, new_folder(spark, "revisable"))
+    analysis.load(usable_readings(checked, keep=["flag_id", "qc_reason"]))
+    return analysis.withdraw(checked.where("qc_status = 'dropped'"))
+
+
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving text rows into a typed table and a quarantine, each landing exactly once."""
     job = CleanIngest(spark, new_folder(spark, "clean-ingest"))

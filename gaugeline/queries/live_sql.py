@@ -13,6 +13,7 @@ from gaugeline.queries.inputs_sql import (
     scored,
     smoothed,
     top_list,
+    usable,
 )
 
 _LOADED = f"(SELECT *, date_trunc('week', received_at)::DATE AS week FROM {FEED})"
@@ -33,6 +34,24 @@ INCREMENTAL_SUMMARY_MERGE = f"""
     FROM loaded JOIN (SELECT DISTINCT instrument_id, week AS load_week FROM loaded) USING (instrument_id)
     WHERE week <= load_week GROUP BY 1, 2"""
 
+_CHECKED = usable("qc_flags")
+_UNDROPPED = f"(FROM {_CHECKED} WHERE qc_status IS DISTINCT FROM 'dropped')"
+WITHDRAW_DROPPED_READINGS = f"""
+    WITH compared AS (
+        SELECT instrument_id, timestamp, former.n - coalesce(fresh.n, 0) AS n_withdrawn,
+            coalesce(fresh.n, 0) AS n, fresh.mean, fresh.min, fresh.max, fresh.rolling_mean, fresh.robust_z,
+            coalesce(abs(former.robust_z) >= 3, false) AS was_flagged,
+            coalesce(abs(fresh.robust_z) >= 3, false) AS is_flagged
+        FROM {scored(buckets(_CHECKED))} AS former
+        LEFT JOIN {scored(buckets(_UNDROPPED))} AS fresh USING (instrument_id, timestamp))
+    SELECT instrument_id, timestamp,
+        CASE WHEN n = 0 THEN 'deleted' WHEN n_withdrawn > 0 THEN 'reduced'
+             WHEN sum(n_withdrawn) OVER (PARTITION BY instrument_id ORDER BY timestamp ROWS 3 PRECEDING) > 0
+             THEN 'resmoothed'
+             WHEN was_flagged != is_flagged THEN 'reflagged' END AS change,
+        * EXCLUDE (instrument_id, timestamp)
+    FROM compared QUALIFY change IS NOT NULL"""
+
 STREAM_CLEAN_INGEST = f"""
     SELECT row_id, if(is_usable, 'clean', 'quarantine') AS destination,
         if(is_usable, ts, NULL) AS timestamp, if(is_usable, instrument_id, NULL) AS instrument_id,
