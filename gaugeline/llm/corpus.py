@@ -31,11 +31,3 @@ def with_shared_key(rows: DataFrame, key: str) -> DataFrame:
     """Return the rows whose ``key`` also occurs in another row."""
     shared = rows.groupBy(key).count().where("count > 1").select(key)
     return attach(rows, shared, [key], "left_semi")
-
-
-def let(name: str, value: str, body: str) -> str:
-    """Return SQL for ``body`` in which ``name`` stands for ``value``, computed once per row.
-
-    A column would not do: the optimiser may inline it into a lambda, which computes it per element.
-    """
-    return f"transform(array({value}), {name} -> {body})[0]"

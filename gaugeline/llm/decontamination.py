@@ -9,40 +9,64 @@ all sizes. Items and documents are therefore partitioned by their shingle counts
 - A document's sketch holds its least hashes, as far up as the signatures reach in those item
   partitions that fit into a document of its own partition.
 
+An item with fewer words than a shingle is one shingle of its own width. Such items have partitions of their
+own, and a document has a sketch for each width that some item uses.
+
 Pairs that agree on enough MinHash values are verified on their whole shingle sets.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gaugeline.llm.corpus import drop_documents, keyed, let
+from gaugeline.functions.text import let
+from gaugeline.llm.corpus import drop_documents, keyed
+from gaugeline.operators.cleaning import compute_once
 from gaugeline.operators.joins import attach
 from gaugeline.storage import materialize
 
-_WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
+# Scripts that are written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}"
+    r"\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORDS = f"regexp_extract_all(lower(text), r'[{_LETTER}&&[^{_UNSPACED}]]+|[{_LETTER}]', 0)"
 _PARTITION = "CAST(ceil(log2(greatest(size(shingles), 1))) AS INT)"
 _PARTITIONS = 32
 # Signature values beyond those a document may lack. Several keep one stock phrase from making a candidate.
 _SPARE_VALUES = 2
 
 
-def _shingles(width: int) -> str:
-    """SQL for the distinct shingle hashes of ``text``. Fewer than ``width`` words make one shingle."""
-    window = ", ".join(f"get(words, i + {offset})" for offset in range(width))
-    hashes = f"transform(sequence(0, greatest(size(words) - {width:d}, 0)), i -> xxhash64({window}))"
-    return let("words", _WORDS, f"IF(size(words) > 0, array_distinct({hashes}), array())")
+def _shingle_at(start: str, width: int) -> str:
+    """SQL for the hash of up to ``width`` of the ``words``. Those beyond the last do not change it."""
+    return f"xxhash64({', '.join(f'get(words, {start} + {offset})' for offset in range(width))})"
+
+
+def _shingles_of_words(width: int) -> str:
+    hashes = f"transform(sequence(0, size(words) - {width:d}), i -> {_shingle_at('i', width)})"
+    return f"IF(size(words) >= {width:d}, array_distinct({hashes}), array())"
+
+
+def _shingles(widths: Sequence[int]) -> str:
+    """SQL for the distinct shingle hashes of ``text``, in one array per width."""
+    return let("words", _WORDS, f"array({', '.join(map(_shingles_of_words, widths))})")
 
 
 def _signed_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """One row per distinct shingle set, with its size ``partition`` and its ``signature``."""
+    """One row per distinct shingle set, with its ``width``, its size ``partition`` and its ``signature``."""
     share = f"CAST({threshold!r} AS DECIMAL(10, 9))"
     length = f"CAST(floor((1 - {share}) * shiftleft(1L, partition)) AS INT) + {_SPARE_VALUES}"
+    shingles = f"IF(size(words) < {width:d}, array({_shingle_at('0', width)}), {_shingles_of_words(width)})"
     return (
-        benchmark.selectExpr("CAST(item_id AS BIGINT)", f"sort_array({_shingles(width)}) AS shingles")
-        .groupBy("shingles")
+        compute_once(benchmark.selectExpr("CAST(item_id AS BIGINT)", f"{_WORDS} AS words"), "words")
+        .where("size(words) > 0")
+        .selectExpr("*", f"least(size(words), {width:d}) AS width", f"sort_array({shingles}) AS shingles")
+        .groupBy("width", "shingles")
         .agg(F.min("item_id").alias("item_id"))
-        .where("size(shingles) > 0")
         .selectExpr(
+            "width",
             "struct(item_id, xxhash64(shingles) AS shingles_hash) AS item_key",
             "shingles AS item_shingles",
             f"{_PARTITION} AS partition",
@@ -52,27 +76,30 @@ def _signed_items(benchmark: DataFrame, width: int, threshold: float) -> DataFra
     )
 
 
-def _sketch_limit(items: DataFrame) -> str:
-    """SQL for the largest hash that the sketch of a document with ``shingles`` must hold."""
-    reaches = items.groupBy("partition").agg(F.min("shingles_needed"), F.max(F.array_max("signature")))
-    partitions = reaches.collect()
+def _sketch_limits(reaches: Sequence[Row], width: int) -> str:
+    """SQL for the largest hash that a sketch of one width must hold, by the partition of its document."""
+    own = [row for row in reaches if row.width == width]
     limits = (
-        max((reach for _, needed, reach in partitions if needed <= 2**partition), default="NULL")
+        max((row.reach for row in own if row.needed <= 2**partition), default="NULL")
         for partition in range(_PARTITIONS)
     )
-    return f"CAST(array({', '.join(map(str, limits))}) AS ARRAY<BIGINT>)[{_PARTITION}]"
+    return f"CAST(array({', '.join(map(str, limits))}) AS ARRAY<BIGINT>)"
 
 
-def _candidates(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def _candidates(
+    docs: DataFrame, items: DataFrame, reaches: Sequence[Row], widths: Sequence[int]
+) -> DataFrame:
     """Pairs of ``doc_key`` and ``item_key`` whose common MinHash values allow containment."""
     signatures = items.selectExpr(
         "item_key",
         "size(signature) - (size(item_shingles) - shingles_needed) AS values_needed",
         "explode(signature) AS minhash",
     )
+    limits = ", ".join(_sketch_limits(reaches, width) for width in widths)
     sketches = (
-        docs.selectExpr("doc_key", f"{_shingles(width)} AS shingles")
-        .selectExpr("doc_key", "shingles", f"{_sketch_limit(items)} AS sketch_limit")
+        docs.selectExpr("doc_key", f"{_shingles(widths)} AS by_width")
+        .selectExpr("doc_key", "posexplode_outer(by_width) AS (width_no, shingles)")
+        .selectExpr("doc_key", "shingles", f"array({limits})[width_no][{_PARTITION}] AS sketch_limit")
         .selectExpr("doc_key", "sketch_limit", "explode_outer(shingles) AS minhash")
         .where("minhash <= sketch_limit")
     )
@@ -91,22 +118,26 @@ def find_leaks(
     """Return ``doc_key``, ``item_id`` and ``containment`` for every item that a document contains.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so
-    layout and punctuation hide nothing. Items with equal shingles appear under their least id. An item
-    shorter than a shingle matches only documents of exactly its words. Null and wordless texts match
-    nothing, and repeated rows on either side give their pairs once.
+    layout and punctuation hide nothing; in scripts without spaces, every character is a word. An item
+    shorter than a shingle is found wherever its words stand in a row, however common they are. Items with
+    equal shingles appear under their least id. Null and wordless texts match nothing, and repeated rows on
+    either side give their pairs once. A very long text is shingled whole.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     texts = keyed(docs)
     items = materialize(_signed_items(benchmark, shingle_words, threshold))
+    extent = ("min(shingles_needed) AS needed", "max(array_max(signature)) AS reach")
+    reaches = items.groupBy("width", "partition").agg(*map(F.expr, extent)).collect()
+    widths = sorted({row.width for row in reaches} or {shingle_words})
     suspects = (
-        _candidates(texts, items, shingle_words)
+        _candidates(texts, items, reaches, widths)
         .groupBy("doc_key")
         .agg(F.collect_list("item_key").alias("item_keys"))
     )
     pairs = (
         attach(texts, suspects, ["doc_key"], "inner")
-        .selectExpr("doc_key", "item_keys", f"{_shingles(shingle_words)} AS shingles")
+        .selectExpr("doc_key", "item_keys", f"flatten({_shingles(widths)}) AS shingles")
         .selectExpr("doc_key", "shingles", "explode(item_keys) AS item_key")
     )
     return (

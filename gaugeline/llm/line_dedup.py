@@ -14,7 +14,8 @@ no match and spares nearly all variants of ordinary text.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.corpus import WORD, keyed, let, with_shared_key, wrapped
+from gaugeline.functions.text import let
+from gaugeline.llm.corpus import WORD, keyed, with_shared_key, wrapped
 from gaugeline.operators.joins import attach
 from gaugeline.storage import materialize
 
@@ -109,14 +110,14 @@ def _near_repeats(windows: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 16) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 0) -> DataFrame:
     """Return ``doc_key``, ``line_no`` from 0 and ``is_exact`` for each line that repeats an earlier one.
 
     Lines end at line feeds. They are ordered by ``doc_id`` with null first, then by a hash of the text
     for a tied id, then by number. A line repeats any earlier one, kept or not, that is equal or at most
-    ``max_edits`` character insertions, deletions or substitutions away. One edit changes the meaning
-    of a very short line, so lines under ``min_fuzzy_chars`` must be equal. Blank lines never repeat.
-    Rows that repeat both id and text are one document.
+    ``max_edits`` character insertions, deletions or substitutions away, at any length. A caller for whom
+    one edit changes the meaning of a short line can ask that lines under ``min_fuzzy_chars`` be equal. Blank
+    lines never repeat. Rows that repeat both id and text are one document.
 
     Beyond one edit a line of n characters has about ``(2n) ** max_edits`` variants, which suits short
     lines such as titles only.

@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.text import let
 from gaugeline.llm.boosting import BoostedTrees
-from gaugeline.llm.corpus import DOC_KEY, keyed, let
+from gaugeline.llm.corpus import DOC_KEY, keyed
 from gaugeline.llm.fitting import fit_logistic, sigmoid
 from gaugeline.llm.pii_candidates import FEATURES, KINDS, candidate_spans
 from gaugeline.operators.joins import attach

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.text import let
 from gaugeline.llm.arrays import (
     SubstringHasher,
     bounded_batches,
@@ -29,7 +30,7 @@ from gaugeline.llm.arrays import (
     run_starts,
     scramble,
 )
-from gaugeline.llm.corpus import DOC_KEY_TYPE, keyed, let, with_shared_key
+from gaugeline.llm.corpus import DOC_KEY_TYPE, keyed, with_shared_key
 from gaugeline.llm.induced_sort import MAX_PREFIX, sorted_suffixes
 from gaugeline.llm.spilling import BlockStore
 from gaugeline.llm.workers import map_texts

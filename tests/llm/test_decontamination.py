@@ -12,12 +12,12 @@ from tests.support import assert_same_rows
 
 
 def shingles(text: str | None, width: int) -> frozenset:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+    words = re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
     return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words)
 
 
 def contained(text: str | None, items: dict[frozenset, int], width: int, percent: int) -> list[tuple]:
-    own = shingles(text, width)
+    own = frozenset().union(*(shingles(text, size) for size in range(1, width + 1)))
     return [
         (item_id, len(own & item) / len(item))
         for item, item_id in items.items()
@@ -69,6 +69,17 @@ def test_no_leak_is_missed_at_any_size_or_degree_of_damage(spark):
     assert_same_rows(leaks.select("doc_key.doc_id", "item_id", "containment"), expected)
 
 
+def test_items_of_one_to_four_words_and_unspaced_ones_are_found_inside_long_texts(spark, tables):
+    items = ["Zorblax?", "name Quux", "the third moon", "Who wrote Frobnitz Wibble?", "谁写了这本关于月亮的书？", "月球"]
+    rows = [(n, f"{prose(n, 2000)} 他问{item}然后 {prose(-n, 50)}") for n, item in enumerate(items)]
+    clean = [(10, "Zorblaxes name the Quux third moon"), (11, "Who wrote Frobnitz? 谁写了这本小说，球月")]
+    folder = tables(documents=rows + clean, benchmark=list(enumerate(items)))
+    assert_same_rows(
+        queries.benchmark_contamination(spark, folder),
+        [*((n, True, 1, n, 1.0) for n, _ in rows), *((n, False, 0, None, None) for n, _ in clean)],
+    )
+
+
 def test_a_threshold_outside_the_unit_interval_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         find_leaks(documents(spark, []), documents(spark, []), threshold=0)

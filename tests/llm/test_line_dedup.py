@@ -26,9 +26,9 @@ def edited(line: str, chance: random.Random) -> str:
 
 
 @pytest.mark.parametrize(
-    ("max_edits", "min_chars", "longest"), [(0, 1, 12), (1, 1, 90), (1, 6, 12), (2, 3, 9)]
+    ("max_edits", "min_chars", "longest"), [(0, 1, 12), (1, 1, 90), (1, 1, 16), (1, 6, 12), (2, 3, 9)]
 )
-def test_every_line_near_an_earlier_one_goes(spark, max_edits, min_chars, longest):
+def test_every_line_near_an_earlier_one_goes(spark, tables, max_edits, min_chars, longest):
     chance = random.Random(longest)
     lines = ["".join(chance.choices("ab é", k=size)) for size in range(longest)]
     for _ in range(400):
@@ -49,8 +49,12 @@ def test_every_line_near_an_earlier_one_goes(spark, max_edits, min_chars, longes
         kept = "\n".join(line for number, line in enumerate(own) if number not in removed)
         expected.append((doc_id, kept, removed, len(removed), n_near))
     assert sum(row[-1] for row in expected) >= 20 * max_edits
-    docs = documents(spark, enumerate(map("\n".join, texts)))
-    assert_same_rows(dedup_lines(docs, max_edits=max_edits, min_fuzzy_chars=min_chars), expected)
+    rows = list(enumerate(map("\n".join, texts)))
+    if (max_edits, min_chars) == (1, 1):
+        assert_same_rows(queries.deduplicated_lines(spark, tables(documents=rows)), expected)
+    else:
+        docs = documents(spark, rows)
+        assert_same_rows(dedup_lines(docs, max_edits=max_edits, min_fuzzy_chars=min_chars), expected)
 
 
 def test_odd_rows_very_long_lines_and_a_crowd_of_variants(spark, tables):
