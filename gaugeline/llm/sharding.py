@@ -1,7 +1,8 @@
 """Deal documents into shards that balance bytes, tokens and rows, by vector bin packing.
 
 Equal texts form a group, whose demand is a vector of those three totals. Each group goes where the dot
-product of its demand with the shard's residual capacity is highest, and large groups go first.
+product of its demand with the shard's residual capacity is highest, and large groups go first. A group is
+never cut: one with more bytes than a shard gets a shard to itself, and the others balance the rest.
 
 Placing is sequential by nature, so groups are cut into tiers by size and each tier into lanes of bounded
 length. The lanes of a tier are packed in parallel, each into its share of the capacity that the larger
@@ -13,19 +14,17 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.corpus import WORD
 from gaugeline.operators.ordering import with_position, write_sorted
-from gaugeline.storage import materialize, scratch_folder
+from gaugeline.storage import materialize, scratch_folder, small_table
 
 ROW_OVERHEAD_BYTES = 8
 
 _DIMENSIONS = ("n_bytes", "n_tokens", "n_rows")
 _TIER_RATIO = 256
-# A group too large for any shard is cut into pieces of this share of one, which leaves room to even out.
-_PIECE_SHARE = 0.25
 # Groups of more than this share of a lane's bin are placed before all others.
 _BULKY_SHARE = 0.25
 _STRIPE_ROWS = 64
@@ -77,23 +76,28 @@ def _pack_lane(capacity: np.ndarray, residual: np.ndarray, groups: pa.Table) ->
     return groups.append_column("shard", pa.array(shards)).append_column("lane_slot", pa.array(slots))
 
 
-def _groups(rows: DataFrame, capacity: np.ndarray) -> DataFrame:
-    """One row per group, or piece of an oversized one: its ``first`` position, demand and ``tier``."""
-    shares = ", ".join(f"{name} / {limit:f}D" for name, limit in zip(_DIMENSIONS, capacity))
-    piece = f"greatest(floor({capacity[0] * _PIECE_SHARE:f}D / size), 1)"
-    return (
-        rows.groupBy("text_digest", "size", "n_tokens")
-        .agg(F.min("position").alias("start"), F.count("*").alias("copies"))
-        .withColumn("step", F.expr(f"IF(copies * size > {capacity[0]:f}D, {piece}, copies)"))
-        .selectExpr("*", "explode(sequence(start, start + copies - 1, step)) AS first")
-        .withColumn("n_rows", F.expr("least(step, start + copies - first)"))
-        .selectExpr("first", "size * n_rows AS n_bytes", "n_tokens * n_rows AS n_tokens", "n_rows")
-        .withColumn("tier", F.expr(f"CAST(-log({_TIER_RATIO}, least(greatest({shares}), 1)) AS INT)"))
-    )
+def _groups(rows: DataFrame) -> DataFrame:
+    """One row per group with its ``first`` position and its demand."""
+    demand = ("sum(size) AS n_bytes", "sum(n_tokens) AS n_tokens", "count(*) AS n_rows")
+    groups = rows.groupBy("text_digest").agg(F.min("position").alias("first"), *map(F.expr, demand))
+    return groups.drop("text_digest")
+
+
+def _oversized(groups: DataFrame, total_bytes: int, n_shards: int) -> list[Row]:
+    """The groups, largest first, that exceed an even share of what the larger ones leave."""
+    found = []
+    for group in groups.orderBy(F.desc("n_bytes"), "first").take(n_shards - 1):
+        if group.n_bytes * (n_shards - len(found)) <= total_bytes:
+            break
+        found.append(group)
+        total_bytes -= group.n_bytes
+    return found
 
 
 def _place(groups: DataFrame, capacity: np.ndarray, n_shards: int, lane_groups: int) -> DataFrame:
     """Give every group its ``shard`` and the ``slot`` of its first row."""
+    shares = ", ".join(f"{name} / {limit:f}D" for name, limit in zip(_DIMENSIONS, capacity))
+    groups = groups.withColumn("tier", F.expr(f"int(-log({_TIER_RATIO}, least(greatest({shares}), 1)))"))
     residual = np.ones((n_shards, len(_DIMENSIONS)))
     tiers = []
     for tier, n_groups in sorted(groups.groupBy("tier").count().collect()) or [(0, 1)]:
@@ -125,8 +129,9 @@ def assign_shards(
     that counts words by default. Shards get nearly equal bytes, and tokens and rows as even as that
     allows. Slots count from 0 in each shard without gaps; within a group they follow ``doc_id``.
 
-    Equal texts share a shard, unless together they exceed a shard's bytes. A null text is an empty one,
-    and each repeated row has its own slot. The result does not depend on how ``docs`` is partitioned.
+    Equal texts always share a shard. A group or a very long text that exceeds a shard's bytes has one of the
+    last shards to itself. A null text is an empty one, and each repeated row has its own slot. The result
+    does not depend on how ``docs`` is partitioned.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
@@ -139,10 +144,17 @@ def assign_shards(
             "unhex(md5(text)) AS text_digest",
         )
     )
-    totals = measured.selectExpr("sum(size)", "sum(n_tokens)", "count(*)").first()
-    capacity = np.array([total or 1 for total in totals]) / n_shards
     rows = with_position(write_sorted(measured, ["text_digest", "doc_id"], scratch_folder(docs.sparkSession)))
-    placed = _place(materialize(_groups(rows, capacity)), capacity, n_shards, lane_groups)
+    groups = materialize(_groups(rows))
+    totals = groups.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in _DIMENSIONS)).first()
+    oversized = _oversized(groups, totals.n_bytes, n_shards)
+    n_shared = n_shards - len(oversized)
+    remaining = [totals[name] - sum(group[name] for group in oversized) or 1 for name in _DIMENSIONS]
+    others = groups.where(~F.col("first").isin([group.first for group in oversized]))
+    alone = [(own.first, own.first + own.n_rows - 1, n, 0) for n, own in enumerate(oversized, n_shared)]
+    placed = _place(others, np.array(remaining) / n_shared, n_shared, lane_groups).unionByName(
+        small_table(docs.sparkSession, alone, "first bigint, last bigint, shard int, slot bigint")
+    )
     # A group is a range of positions. Joining on short stripes of them spreads a hot group over tasks.
     stripes = f"explode(sequence(first DIV {_STRIPE_ROWS}, last DIV {_STRIPE_ROWS}))"
     return (

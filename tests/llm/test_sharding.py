@@ -1,5 +1,6 @@
 """The laws of shard assignment."""
 
+import hashlib
 import random
 import zlib
 
@@ -58,11 +59,31 @@ def test_many_lanes_balance_all_three_dimensions_whatever_the_partitioning(spark
     assert imbalance(loads["size"]) < 0.01 and loads.apply(imbalance).max() < 0.05
 
 
-def test_only_a_group_larger_than_a_shard_is_split(spark):
-    rows = [*((n, prose(n, 20)) for n in range(1, 600)), *[(0, prose(0, 20))] * 300]
+def test_groups_larger_than_a_shard_stay_whole_and_the_rest_is_balanced(spark):
+    rows = [(n, prose(n, 20)) for n in range(2, 600)]
+    rows += [(0, prose(0, 20))] * 300 + [(1, prose(1, 20))] * 75
     placed = assign_shards(documents(spark, rows), 12).toPandas()
     assert_gapless(placed)
-    assert len(placed) == len(rows) and imbalance(placed.groupby("shard")["size"].sum()) < 0.05
+    assert len(placed) == len(rows) and placed.groupby("text_crc32")["shard"].nunique().max() == 1
+    alone = placed.query("shard >= 10").value_counts(["shard", "doc_id"])
+    assert alone.to_dict() == {(10, 0): 300, (11, 1): 75}
+    assert imbalance(placed.query("shard < 10").groupby("shard")["size"].sum()) < 0.05
+
+
+def test_large_groups_are_placed_as_a_plain_loop_places_them(spark):
+    texts = [prose(n, 40 + 3 * n).replace(" ", "_", 5 * n % 23) for n in range(12)]
+    copies = [3 + n % 3 - n // 6 for n in range(12)]
+    demands = np.array([[len(text.encode()) + 8, len(text.split()), 1] for text in texts]) * np.c_[copies]
+    demands, residuals, expected = 5 * demands / demands.sum(axis=0), np.ones((5, 3)), []
+    digests = [hashlib.md5(text.encode()).digest() for text in texts]
+    for group in sorted(range(12), key=lambda group: (-max(demands[group]), digests[group])):
+        demand = demands[group]
+        roomy = [shard for shard in range(5) if residuals[shard][0] >= demand[0]]
+        shard = max(roomy, key=lambda shard: residuals[shard] @ demand, default=int(residuals[:, 0].argmax()))
+        residuals[shard] -= demand
+        expected += [(group, shard)] * copies[group]
+    docs = documents(spark, [(group, texts[group]) for group, _ in expected])
+    assert_same_rows(assign_shards(docs, 5).select("doc_id", "shard"), expected)
 
 
 def test_a_text_larger_than_a_shard_gets_one_to_itself(spark):
