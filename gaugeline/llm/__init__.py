@@ -5,7 +5,7 @@ They take a DataFrame with an integer ``doc_id`` and a string ``text`` and share
 - Other columns are ignored, whatever their names.
 - A document is an id together with a text. An id may be null, and may recur with another text.
 - An empty table gives an empty result with the usual columns.
-- Texts are processed whole, at any length.
+- Texts are processed whole. Operators that work in Python take a long one in sections.
 
 Each operator's docstring says what it makes of null and empty texts, ties and repeated rows.
 """

@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the operators that work on batches inside tasks."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +21,15 @@ def bounded_batches(
             yield batch.slice(start, end - start)
 
 
+def section_bounds(text: bytes | memoryview, size: int, boundary: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Cut a text where a ``boundary`` ends, into sections of at least ``size`` bytes but for the last."""
+    start = 0
+    while len(text) - start >= 2 * size and (found := boundary.search(text, start + size, len(text) - 1)):
+        yield start, found.end()
+        start = found.end()
+    yield start, len(text)
+
+
 def offsets_of(sizes) -> np.ndarray:
     """Return where items of these sizes start when laid end to end, and then their total."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -6,6 +6,7 @@ bit distance, and pass on a spanning forest instead of pairs.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import golay
-from gaugeline.llm.arrays import run_starts
+from gaugeline.llm.arrays import run_starts, section_bounds
 from gaugeline.llm.corpus import DOC_KEY_TYPE, drop_documents, keyed, wrapped
 from gaugeline.llm.workers import map_texts
 from gaugeline.operators.components import connected_components
@@ -29,7 +30,8 @@ SHINGLE_SEED = 42
 _FINGERPRINTS = f"doc_key {DOC_KEY_TYPE}, fingerprint bigint"
 _KEYS = "fingerprint bigint, key bigint"
 _LINKS = "node bigint, parent bigint"
-_VOTE_BYTES = 8 * (2**16 - 1)
+_SECTION_BYTES = 2**15
+_SPACE = re.compile(rb"\s")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -38,15 +40,15 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     A to Z are lower-cased and words end at ASCII white space. A bit is set if more than half of the
     shingles have it in their XXH64. Fewer words than a shingle make one shingle, and none make 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8").view(np.uint8)
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _VOTE_BYTES):
-        votes += (
-            np.unpackbits(hashes[start : start + _VOTE_BYTES]).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        )
-    return int.from_bytes(np.packbits(2 * votes > len(hashes) // 8), "little", signed=True)
+    votes, n_shingles, words = np.zeros(64, np.int64), 0, []
+    for start, end in section_bounds(text, _SECTION_BYTES, _SPACE):
+        words += text[start:end].lower().split()
+        width = shingle_words if n_shingles or end < len(text) else min(shingle_words, len(words))
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles, words = n_shingles + len(hashes), words[len(hashes) :]
+    return int.from_bytes(np.packbits(2 * votes > n_shingles), "little", signed=True)
 
 
 def _fingerprint_batches(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +159,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints at most ``max_distance`` bits apart are linked, and a group is all that links reach.
     ``component_id`` is its least ``doc_id``. Its first document has that id, and a hash of the text
     breaks a tie. Null ids come last. Null, empty and blank texts have fingerprint 0 and are linked like
-    any other. Repeated rows each count in ``group_size`` and get equal results.
+    any other. Repeated rows each count in ``group_size`` and get equal results. Long texts are read in
+    sections.
     """
+    return _groups(keyed(docs), shingle_words, max_distance)
+
+
+def _groups(texts: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
-    texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = texts.withColumn("text", F.col("text").cast("binary"))
     rows = materialize(map_texts(texts, partial(_fingerprint_batches, shingle_words), _FINGERPRINTS))
     distinct = materialize(
         rows.groupBy("fingerprint").agg(
@@ -198,3 +205,18 @@ def drop_near_duplicates(docs: DataFrame, **matching) -> DataFrame:
         .agg(F.expr("min_by(row, CAST(row AS STRING)) AS row"))
     )
     return drop_documents(docs, surplus).union(repeated_firsts.select("row.*"))
+
+
+def drop_remnants_of_near_duplicates(docs: DataFrame, originals: DataFrame, **matching) -> DataFrame:
+    """Return the rows of ``docs``, but for those that were near duplicates before lines were removed.
+
+    Removing repeated lines leaves of a near copy just the lines in which it differed, which resemble nothing.
+    So each document is grouped by the text among ``originals`` that has its id and all its lines, and the
+    first of each group stays. A document without such an original stays too, and so do its repeated rows.
+    """
+    line_hashes = r"transform(split(text, '\n'), line -> xxhash64(line))"
+    kept = keyed(docs).selectExpr("doc_key.doc_id", "doc_key", f"{line_hashes} AS kept_lines")
+    namesakes = attach(keyed(originals).select("doc_key.doc_id", "text"), kept, ["doc_id"], "inner")
+    before = namesakes.where(f"size(array_except(kept_lines, {line_hashes})) = 0").select("doc_key", "text")
+    standing = _groups(before, **matching).groupBy("doc_key").agg(F.bool_or("is_first").alias("is_first"))
+    return drop_documents(docs, standing.where("NOT is_first"))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import binary_array, bounded_batches, flat_bytes, scramble
+from gaugeline.llm.arrays import binary_array, bounded_batches, flat_bytes, scramble, section_bounds
 from gaugeline.llm.workers import Batches, map_texts
 from gaugeline.storage import materialize
 
@@ -62,12 +62,9 @@ def sections(batches: Batches, seed: int, section_bytes: int) -> Iterator[Sectio
     """Read rows from ``grouped_texts`` as one stream, cut between words about every ``section_bytes``."""
     for batch in bounded_batches(batches, "text", section_bytes):
         data, offsets = flat_bytes(batch["text"])
-        groups, start = batch["group"].cast(pa.binary()).dictionary_encode(), 0
-        while start < len(data):
-            is_last = len(data) - start < 2 * section_bytes
-            end = len(data) if is_last else _END_OF_WORD.search(data.data, start + section_bytes).end()
+        groups = batch["group"].cast(pa.binary()).dictionary_encode()
+        for start, end in section_bounds(data.data, section_bytes, _END_OF_WORD):
             yield _section(data[start:end].tobytes(), offsets[1:] - start, groups, seed)
-            start = end
 
 
 def grouped_texts(docs: DataFrame, group: str) -> DataFrame:
