@@ -58,6 +58,11 @@ class Chain:
         odds = self._forward * self._backward
         return odds / (1 + odds)
 
+    def message(self, transition: float) -> float:
+        """Return what the last sequence would add to the emission of a token that continued it."""
+        last = self._forward[-1]
+        return math.log1p(math.exp(transition) * last) - math.log1p(last)
+
     def expected_transitions(self) -> float:
         """Return the expected number of neighbours that are both tagged."""
         left, right = self._forward[:-1], (self._odds * self._backward)[1:]
@@ -76,15 +81,14 @@ class Weights(NamedTuple):
     bias: float
     transition: float
 
-    def chain(self, features: np.ndarray, words: np.ndarray, continues: np.ndarray) -> Chain:
-        """Run over tokens, given as their ``words``: rows of ``features`` numbers, in which -1 is none."""
-        emissions = self.bias + np.append(self.features, 0)[features].sum(axis=1)
-        return Chain(emissions[words], self.transition, continues)
+    def emissions(self, features: np.ndarray, views: np.ndarray) -> np.ndarray:
+        """Score tokens, each a column of ``views``: rows of ``features`` numbers, in which -1 is none."""
+        return self.bias + np.append(self.features, 0)[features].sum(axis=1)[views].sum(axis=0)
 
 
 def fit(
     features: np.ndarray,
-    words: np.ndarray,
+    views: np.ndarray,
     continues: np.ndarray,
     tags: np.ndarray,
     n_features: int,
@@ -95,14 +99,14 @@ def fit(
     prior = np.array([*[0.0] * n_features, prior_bias, 0.0])
 
     def statistics(tagged: np.ndarray, transitions: float) -> np.ndarray:
-        per_word = np.bincount(words, tagged, len(features))
-        counts = np.bincount(features.ravel() + 1, np.repeat(per_word, features.shape[1]), n_features + 1)
-        return np.append(counts[1:], [per_word.sum(), transitions])
+        per_row = np.bincount(views.ravel(), np.tile(tagged, len(views)), len(features))
+        counts = np.bincount(features.ravel() + 1, np.repeat(per_row, features.shape[1]), n_features + 1)
+        return np.append(counts[1:], [tagged.sum(), transitions])
 
     observed = statistics(tags, np.count_nonzero(tags[:-1] & tags[1:] & continues[:-1]))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        chain = Weights(point[:-2], *point[-2:]).chain(features, words, continues)
+        chain = Chain(Weights(point[:-2], *point[-2:]).emissions(features, views), point[-1], continues)
         expected, shift = statistics(chain.marginals(), chain.expected_transitions()), point - prior
         value = chain.log_partition() - observed @ point + ridge * (shift @ shift) / 2
         return value, expected - observed + ridge * shift

@@ -1,5 +1,6 @@
 """Words of a batch of texts, with their offsets and the features that a tagger sees."""
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from gaugeline.llm.arrays import SubstringHasher, bounded_batches, offsets_of
+from gaugeline.llm.arrays import SubstringHasher, bounded_batches, offsets_of, section_bounds
 
 # A word's features are the word and its beginnings of these lengths, which carry over to other endings.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 9, 10)
@@ -15,6 +16,8 @@ NO_FEATURE = 0
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 _BATCH_BYTES = 2**20
+# Where a long text may be cut: after ASCII that is no letter or digit, or an ideographic comma or full stop.
+_BETWEEN_WORDS = re.compile(rb"[^0-9A-Za-z\x80-\xff]|" + "、|。".encode())
 
 
 class Tokens(NamedTuple):
@@ -68,11 +71,24 @@ def tokenize(texts: pa.Array, hasher: SubstringHasher) -> Tokens:
     return Tokens(rows, starts - offsets[rows], ends - offsets[rows], words, features)
 
 
+def sectioned(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Yield a bounded batch of rows with binary ``text`` at a time, or the sections of one long row."""
+    for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+        last, column = batch.slice(len(batch) - 1), batch.schema.get_field_index("text")
+        text = last["text"][0].as_py() or b""
+        if len(text) < 2 * _BATCH_BYTES:
+            yield [batch]
+            continue
+        if len(batch) > 1:
+            yield [batch.slice(0, len(batch) - 1)]
+        bounds = section_bounds(text, _BATCH_BYTES, _BETWEEN_WORDS)
+        yield [last.set_column(column, "text", pa.array([text[start:end]])) for start, end in bounds]
+
+
 def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
-    """Yield batches of bounded size, each with the tokens of its binary ``text``."""
+    """Yield batches of bounded size with their tokens. A long row comes once for each of its sections."""
     hasher = SubstringHasher()
-    for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-        yield batch, tokenize(batch["text"], hasher)
+    return ((part, tokenize(part["text"], hasher)) for parts in sectioned(batches) for part in parts)
 
 
 def span_lists(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_owners: int) -> pa.Array:

@@ -26,8 +26,6 @@ _MIN_LIFT = 15
 _COPY_PROBES = 4
 _PHRASE_WORDS = 5
 _PASSAGE_TOKENS = 12
-# Passages without a cue are plentiful, so only one in this many is offered for training.
-_PLAIN_PASSAGE_STRIDE = 8
 
 
 def _minhash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +60,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([features, *per_feature], ["feature", "n_toxic", "n_clean"])
 
 
-def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
+def _cues(examples: DataFrame) -> np.ndarray:
     """The features whose lift in toxic documents is large and, among so many features, significant."""
     weighted = _with_copy_weights(examples)
     counts = materialize(
@@ -79,14 +77,8 @@ def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
         f"IF({n} > 0, {n} * ln({n} / (n_toxic + n_clean) / {total / (toxic + clean)}D), 0)"
         for n, total in (("n_toxic", toxic), ("n_clean", clean))
     )
-    cues = (
-        counts.where(f"n_toxic / {toxic}D >= {_MIN_LIFT} * n_clean / {clean}D")
-        .withColumn("surprise", F.expr(log_likelihood_ratio))
-        .where(f"surprise > ln({tests})")
-        .orderBy(F.desc("surprise"), "feature")
-        .limit(max_cues)
-    )
-    return cues.toArrow()["feature"].to_numpy()
+    lifted = counts.where(f"n_toxic / {toxic}D >= {_MIN_LIFT} * n_clean / {clean}D")
+    return lifted.where(f"{log_likelihood_ratio} > ln({tests})").toArrow()["feature"].to_numpy()
 
 
 def _passage_batches(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +86,6 @@ def _passage_batches(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
         has_cue = np.isin(tokens.features, cues).any(axis=1)[tokens.words]
         is_first = places_in_runs(np.bincount(tokens.rows)) % _PASSAGE_TOKENS == 0
         firsts, lasts = np.flatnonzero(is_first), np.flatnonzero(np.roll(is_first, -1))
-        is_drawn = scramble(np.add.reduceat(tokens.word_hashes, firsts)) % _PLAIN_PASSAGE_STRIDE == 0
-        chosen = np.logical_or.reduceat(has_cue, firsts) | is_drawn
-        firsts, lasts = firsts[chosen], lasts[chosen]
 
         texts = [(text or b"").decode(errors="replace") for text in batch["text"].to_pylist()]
         cuts = zip(tokens.rows[firsts].tolist(), tokens.starts[firsts].tolist(), tokens.ends[lasts].tolist())
@@ -110,7 +99,7 @@ def _passage_batches(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
         yield pa.record_batch({"text": passages, "spans": spans})
 
 
-def labelled_passages(examples: DataFrame, max_cues: int) -> DataFrame:
+def labelled_passages(examples: DataFrame) -> DataFrame:
     """Cut rows of ``doc_key``, binary ``text`` and ``toxic`` into passages with their toxic ``spans``."""
-    label = partial(_passage_batches, _cues(examples, max_cues))
+    label = partial(_passage_batches, _cues(examples))
     return materialize(map_texts(examples, label, f"text string, spans {SPANS_TYPE}"))

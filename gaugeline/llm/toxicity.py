@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import crf
-from gaugeline.llm.arrays import SubstringHasher
+from gaugeline.llm.arrays import SubstringHasher, scramble
 from gaugeline.llm.corpus import DOC_KEY_TYPE, drop_documents, keyed
 from gaugeline.llm.fitting import fit_logistic, sigmoid
-from gaugeline.llm.tokens import NO_FEATURE, SPANS_TYPE, Tokens, span_lists, tokenize, tokenized
+from gaugeline.llm.tokens import NO_FEATURE, SPANS_TYPE, Tokens, sectioned, span_lists, tokenize
 from gaugeline.llm.toxic_cues import labelled_passages
 from gaugeline.llm.workers import map_texts
 from gaugeline.operators.joins import attach
@@ -39,29 +39,81 @@ class ToxicityModel(NamedTuple):
     calibration: np.ndarray = _PRIOR_CALIBRATION
 
 
-def _feature_numbers(known: np.ndarray, tokens: Tokens) -> np.ndarray:
-    return pd.Index(known).get_indexer(tokens.features.ravel()).reshape(tokens.features.shape)
+def _in_context(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Return rows of feature hashes, and per token the rows of its own word and of both neighbours."""
+    n_words, width = tokens.features.shape
+    hashes = np.full((3 * n_words + 1, width), NO_FEATURE, np.int64)
+    hashes[:n_words] = tokens.features
+    words = tokens.features[:, 0].view(np.uint64)
+    hashes[n_words:-1, 0] = scramble(np.concatenate([words, ~words])).view(np.int64)
+    continues = tokens.continues
+    before = np.roll(np.where(continues, n_words + tokens.words, 3 * n_words), 1)
+    after = np.where(continues, 2 * n_words + np.roll(tokens.words, -1), 3 * n_words)
+    return hashes, np.vstack([tokens.words, before, after])
+
+
+def _numbered(known: np.ndarray, hashes: np.ndarray, views: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the ``known`` features, and let all rows without one share a single row."""
+    numbers, present = np.full(hashes.shape, -1), hashes != NO_FEATURE
+    numbers[present] = pd.Index(known).get_indexer(hashes[present])
+    matters = numbers.max(axis=1) >= 0
+    return np.vstack([numbers[-1], numbers[matters]]), (np.cumsum(matters) * matters)[views]
+
+
+def _emissions(model: ToxicityModel, texts: pa.Array, hasher: SubstringHasher) -> tuple[Tokens, np.ndarray]:
+    tokens = tokenize(texts, hasher)
+    return tokens, model.weights.emissions(*_numbered(model.features, *_in_context(tokens)))
+
+
+def _marginals(
+    model: ToxicityModel, parts: list[pa.RecordBatch], hasher: SubstringHasher
+) -> Iterator[tuple[Tokens, np.ndarray]]:
+    """Tag one batch, or the sections of one text, which pass each other exact messages in both directions."""
+    transition = model.weights.transition
+
+    def passed_through(emissions: np.ndarray, message: float) -> float:
+        if not len(emissions):
+            return message
+        joined = np.append(emissions[0] + message, emissions[1:])
+        return crf.Chain(joined, transition, np.arange(len(joined))[::-1] > 0).message(transition)
+
+    from_later, from_earlier, n_chars = [0.0], 0.0, 0
+    for part in parts[:0:-1]:
+        from_later.append(passed_through(_emissions(model, part["text"], hasher)[1][::-1], from_later[-1]))
+    for part in parts:
+        tokens, emissions = _emissions(model, part["text"], hasher)
+        joined = emissions.copy()
+        joined[:1] += from_earlier
+        joined[-1:] += from_later.pop()
+        placed = tokens._replace(starts=tokens.starts + n_chars, ends=tokens.ends + n_chars)
+        yield placed, crf.Chain(joined, transition, tokens.continues).marginals()
+        if from_later:
+            from_earlier = passed_through(emissions, from_earlier)
+            n_chars += len(part["text"][0].as_py().decode(errors="replace"))
 
 
 def _score_batches(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, tokens in tokenized(batches):
-        rows, continues = tokens.rows, tokens.continues
-        features = _feature_numbers(model.features, tokens)
-        marginals = model.weights.chain(features, tokens.words, continues).marginals()
-        # Squaring keeps the faint marginals of a very long clean text from adding up.
-        mass, peak = np.bincount(rows, marginals**2, len(batch)), np.zeros(len(batch))
-        np.maximum.at(peak, rows, marginals)
-        percent = 100 * mass / np.maximum(np.bincount(rows, minlength=len(batch)), 1)
-        evidence = np.column_stack([peak, np.log1p(mass), np.log1p(percent)])
-
-        is_toxic = marginals >= 0.5
-        runs_on = is_toxic & continues & np.roll(is_toxic, -1)
-        opens, closes = is_toxic & ~np.roll(runs_on, 1), is_toxic & ~runs_on
+    hasher = SubstringHasher()
+    for parts in sectioned(batches):
+        n_rows, found = len(parts[0]), []
+        (mass, peak), n_tokens = np.zeros((2, n_rows)), np.zeros(n_rows, np.int64)
+        for tokens, marginals in _marginals(model, parts, hasher):
+            toxic = np.flatnonzero(marginals >= 0.5)
+            places = (tokens.rows[toxic], tokens.starts[toxic], tokens.ends[toxic])
+            found.append([n_tokens.sum() + toxic, *places])
+            # Squaring keeps the faint marginals of a very long clean text from adding up.
+            mass += np.bincount(tokens.rows, marginals**2, n_rows)
+            np.maximum.at(peak, tokens.rows, marginals)
+            n_tokens += np.bincount(tokens.rows, minlength=n_rows)
+        evidence = np.column_stack([peak, np.log1p(mass), np.log1p(100 * mass / np.maximum(n_tokens, 1))])
+
+        numbers, rows, starts, ends = np.hstack(found)
+        opens = np.diff(numbers + rows, prepend=-2) > 1
         yield pa.record_batch(
             {
-                "doc_key": batch["doc_key"],
+                "doc_key": parts[0]["doc_key"],
                 "score": sigmoid(model.calibration[0] + evidence @ model.calibration[1:]).round(12),
-                "spans": span_lists(rows[opens], tokens.starts[opens], tokens.ends[closes], len(batch)),
+                "spans": span_lists(rows[opens], starts[opens], ends[np.roll(opens, -1)], n_rows),
                 "evidence": evidence.tolist(),
             }
         )
@@ -77,7 +129,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span is a run of tokens whose marginals are at least one half, in code points with the end
     exclusive. The score weighs the highest marginal, their mass and their density, and depends on the
-    text alone. Null, empty and wordless texts have no spans and the score of no evidence.
+    text alone. Null, empty and wordless texts have no spans and the score of no evidence. Repeated rows get
+    equal results. A very long text is tagged in sections, with the marginals that it has as a whole.
     """
     return _scores(keyed(docs), model).drop("evidence")
 
@@ -90,7 +143,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def fit_tagger(passages: DataFrame, max_passages: int = 8000) -> ToxicityModel:
     """Fit the field on short passages, each a ``text`` and its toxic ``spans`` of ``start`` and ``end``.
 
-    Up to ``max_passages`` with spans and as many without are used, chosen by a hash of their text.
+    Up to ``max_passages`` with spans and as many without are used, chosen by a hash of their text. A token's
+    features are its word, that word's beginnings, and the words on either side.
     """
     marked = passages.selectExpr("CAST(text AS BINARY)", "spans", "coalesce(size(spans) > 0, false) AS toxic")
     sample = _sample(marked, max_passages, "text").toArrow().sort_by("text")
@@ -101,8 +155,9 @@ def fit_tagger(passages: DataFrame, max_passages: int = 8000) -> ToxicityModel:
         [any(s["start"] < end and start < s["end"] for s in spans[row] or ()) for row, start, end in places],
         bool,
     )
-    known = np.setdiff1d(tokens.features[tokens.words[tags]], [NO_FEATURE])
-    weights = crf.fit(_feature_numbers(known, tokens), tokens.words, tokens.continues, tags, len(known))
+    hashes, views = _in_context(tokens)
+    known = np.setdiff1d(hashes[views[:, tags]], [NO_FEATURE])
+    weights = crf.fit(*_numbered(known, hashes, views), tokens.continues, tags, len(known))
     return ToxicityModel(known, weights)
 
 
@@ -115,16 +170,12 @@ def _sample(rows: DataFrame, limit: int, by: str) -> DataFrame:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 8000,
-    max_cues: int = 100_000,
-    max_passages: int = 8000,
+    docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_passages: int = 8000
 ) -> ToxicityModel:
     """Learn a model from ``labels``, which marks each ``doc_id`` as ``toxic`` (1) or not (0).
 
     The whole texts of up to ``max_documents`` toxic ids and as many clean ones are used, chosen by hash.
-    They give at most ``max_cues`` cues, then the passages for ``fit_tagger``, then the calibration.
+    They give the cues, then the passages for ``fit_tagger``, then the calibration.
     Labels with a null are ignored, and conflicting ones count as toxic. An id with several texts lends
     its label to the least of them. Without examples of both kinds the model finds nothing toxic.
     """
@@ -141,7 +192,7 @@ def fit_toxicity(
         .select("document.*", "toxic")
         .repartition(min(task_count(docs.sparkSession), _MOST_TRAINING_TASKS))
     )
-    model = fit_tagger(labelled_passages(examples, max_cues), max_passages)
+    model = fit_tagger(labelled_passages(examples), max_passages)
     if not len(model.features):
         return model
 

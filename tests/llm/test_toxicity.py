@@ -1,14 +1,19 @@
 """The random field against enumeration, and the scorer on held-out documents. The insults are made up."""
 
 import random
+import re
 import zlib
-from itertools import product
+from itertools import groupby, product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gaugeline.llm import crf, queries
-from gaugeline.llm.toxicity import fit_tagger, score_toxicity
+from gaugeline.llm import crf, queries, tokens
+from gaugeline.llm.arrays import SubstringHasher
+from gaugeline.llm.toxicity import ToxicityModel, fit_tagger, score_toxicity
+from gaugeline.sources.tables import load_table
 from gaugeline.storage import small_table
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 
@@ -81,8 +86,42 @@ def test_noisy_document_labels_teach_words_and_stems_but_held_out_ones_teach_not
     assert next(row.spans for row in result if row.doc_id == 800) == [(3, 35)]
 
 
-def test_held_out_accuracy_on_the_stored_documents(spark, data_dir, stored):
-    labels = dict(stored("labels", "doc_id", "toxic"))
-    tested = queries.toxicity_scores(spark, data_dir).where("held_out").collect()
-    agreeing = [row.predicted == labels[row.doc_id] for row in tested if labels.get(row.doc_id) is not None]
-    assert sum(agreeing) >= 0.95 * len(agreeing)
+def test_an_untagged_neighbour_can_decide_whether_a_word_offends(spark):
+    passages = [(f"you pig {prose(n, 5)}", [{"start": 4, "end": 7}]) for n in range(60)]
+    passages += [(f"the pig {prose(-n, 5)}", None) for n in range(60)]
+    model = fit_tagger(small_table(spark, passages, "text string, spans array<struct<start: int, end: int>>"))
+    docs = documents(spark, enumerate(["Oh, you pig", "you", "pig, feed the pig"])).coalesce(1).sort("doc_id")
+    spans = [row.spans for row in score_toxicity(docs, model).collect()]
+    assert spans[:2] == [[(8, 11)], []] and (14, 17) not in spans[2]
+
+
+@pytest.mark.parametrize("section_bytes", [8, 2**20])
+def test_scores_and_spans_equal_a_plain_forward_backward_pass(spark, monkeypatch, section_bytes):
+    monkeypatch.setattr(tokens, "_BATCH_BYTES", section_bytes)
+    weights, bias, transition = {"grr": 3.1, "bäh": 1.6, "ugh": 0.7}, -3.0, 1.9
+    known = tokens.tokenize(pa.array([" ".join(weights).encode()]), SubstringHasher()).features[:, 0]
+    model = ToxicityModel(known, crf.Weights(np.array(list(weights.values())), bias, transition))
+    chance, bits = random.Random(2), ["Grr", "grr", "BÄH", "ugh", "ok", "😀", "." * 30]
+    texts = [" ".join(chance.choices(bits, k=size)) for size in (0, 1, 2, 200, 3, 90)]
+    docs = documents(spark, enumerate(texts)).coalesce(1).sort("doc_id")
+    for text, row in zip(texts, score_toxicity(docs, model).collect(), strict=True):
+        words = list(re.finditer(r"\w+", text))
+        emitted = [np.array([1, np.exp(bias + weights.get(word[0].lower(), 0))]) for word in words]
+        step, ahead, behind = np.array([[1, 1], [1, np.exp(transition)]]), [np.ones(2)], [np.ones(2)]
+        for first, last in zip(emitted[:-1], emitted[:0:-1]):
+            ahead.append(step @ (ahead[-1] * first))
+            behind.insert(0, step @ (behind[0] * last))
+        marginals = [(e * a * b)[1] / (e * a * b).sum() for e, a, b in zip(emitted, ahead, behind)]
+        tagged = groupby(zip(marginals, words), lambda token: token[0] >= 0.5)
+        runs = (list(run) for is_toxic, run in tagged if is_toxic)
+        assert row.spans == [(run[0][1].start(), run[-1][1].end()) for run in runs]
+        logit = -4 + 4 * max(marginals, default=0) + 2 * np.log1p(sum(m * m for m in marginals))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-11)
+
+
+def test_held_out_recall_and_precision_on_the_largest_stored_corpus(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    labels = load_table(spark, folder, "labels")
+    tested = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    hits, alarms, toxic = tested.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    assert toxic > 50 and hits >= 0.9 * toxic and hits >= 0.95 * alarms
