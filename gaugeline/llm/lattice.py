@@ -1,6 +1,7 @@
 """A SentencePiece vocabulary, and the lattice of all ways in which it can spell some words."""
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,12 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from gaugeline.llm.arrays import offsets_of, places_in_runs, run_starts, scramble
+from gaugeline.llm.arrays import binary_array, flat_bytes, offsets_of, places_in_runs, run_starts, scramble
 
 END = 0
 _CODE_BITS = 21
-# A lattice is walked one character at a time, so a longer run without a certain boundary is given some.
-LONGEST_WORD = 4096
+# Words are walked side by side, a character at a time. The rare longer ones are walked on their own.
+_LONGEST_SIDE_BY_SIDE = 256
 
 
 class Vocabulary:
@@ -45,9 +46,9 @@ class Vocabulary:
         self.scores = alpha * np.where(is_special, scores[~is_special].min(), scores)
 
         spellings = [text.encode() for text in texts]
-        self.joins = np.zeros(2**16, bool)
-        self.joins[[left << 8 | right for spelling in spellings for left, right in pairwise(spelling)]] = True
-        self.joins.reshape(256, 256)[:, 0x80:0xC0] = True
+        self._joins = np.zeros(2**16, bool)
+        self._joins[[left << 8 | right for piece in spellings for left, right in pairwise(piece)]] = True
+        self._joins.reshape(256, 256)[:, 0x80:0xC0] = True
         for byte, piece in enumerate(self.byte_ids):
             spellings[piece] = bytes([byte])
         self._spellings = pa.array(spellings, pa.large_binary())
@@ -88,29 +89,39 @@ class Vocabulary:
         ids = np.insert(pieces, after + 1, self.byte_ids[raw[follows]])
         return pa.ListArray.from_arrays((offsets + np.searchsorted(after, offsets)).astype(np.int32), ids)
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """Return the UTF-8 text of each list of ids. Control, unknown and null ids spell nothing."""
+    def spell(self, ids: pa.Array) -> pa.Array:
+        """Return the bytes of each list of ids. Control, unknown and null ids spell nothing."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         spelled = self._spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._spellings))))
-        _, ends, data = spelled.buffers()
-        bounds = np.frombuffer(ends, np.int64)[offsets_of(pc.list_value_length(ids).fill_null(0))]
-        texts = [data[start:end].to_pybytes().removeprefix(b" ") for start, end in pairwise(bounds.tolist())]
+        data, offsets = flat_bytes(spelled)
+        return binary_array(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0))])
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """Return the UTF-8 text of each list of ids, without the space that encoding puts first."""
+        texts = [text.removeprefix(b" ") for text in self.spell(ids).to_pylist()]
         return pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(False))
 
+    def is_boundary(self, data: bytes) -> np.ndarray:
+        """Tell for each byte but the last whether no piece can reach from it to the next."""
+        return ~self._joins[np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=1)]
+
+
+def split_sections(text: bytes, vocabulary: Vocabulary, size: int) -> Iterator[bytes]:
+    """Put a space before a text, and cut it about every ``size`` bytes where no piece can reach across."""
+    text, start = b" " + text if text else b"", 0
+    for mark in range(size, len(text) - size, size):
+        if (is_boundary := vocabulary.is_boundary(text[mark : mark + size])).any():
+            yield text[start : (start := mark + 1 + int(is_boundary.argmax()))]
+    yield text[start:]
+
 
-def split_words(texts: list[bytes], vocabulary: Vocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts wherever no piece can reach across. Return the words and each text's offset among them."""
-    texts = [b" " + text if text else b"" for text in texts]
-    data, bounds = b"".join(texts), offsets_of(list(map(len, texts)))
-    pairs = np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=1)
+def split_words(sections: list[bytes], vocabulary: Vocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut wherever no piece can reach across. Return the words and each section's offset among them."""
+    data, bounds = b"".join(sections), offsets_of(list(map(len, sections)))
     is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = ~vocabulary.joins[pairs]
+    is_cut[1:-1] = vocabulary.is_boundary(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    for number in np.flatnonzero(np.diff(cuts) > LONGEST_WORD)[::-1]:
-        run = np.frombuffer(data, np.uint8)[cuts[number] : cuts[number + 1]]
-        characters = cuts[number] + np.flatnonzero(run & 0xC0 != 0x80)
-        cuts = np.insert(cuts, number + 1, characters[LONGEST_WORD::LONGEST_WORD])
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words.dictionary_encode(), np.searchsorted(cuts, bounds)
 
@@ -130,7 +141,8 @@ class Lattice:
         order = np.argsort(remaining.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
         nodes = np.zeros(len(codes) + 1, np.int32)
         nodes[order] = np.arange(1, len(codes) + 1)
-        self.starts = nodes[offsets_of(lengths)[:-1]]
+        self._nodes, self._word_offsets = nodes, offsets_of(lengths)
+        self._remaining = np.append(0, remaining[order]).view(np.uint64)
 
         matches = vocabulary.matches(codes, remaining)
         degrees = np.zeros(len(codes), np.int32)
@@ -150,35 +162,61 @@ class Lattice:
     def _costs(self, vocabulary: Vocabulary, levels: np.ndarray) -> np.ndarray:
         costs = -vocabulary.scores[np.where(self.piece < 0, vocabulary.byte_ids[0], self.piece)]
         to_finish = np.zeros(len(self.first) - 1)
+        levels = levels[: _LONGEST_SIDE_BY_SIDE + 1]
         for low, high in pairwise(levels):
             edges = slice(self.first[low], self.first[high])
             owners = np.repeat(np.arange(high - low), np.diff(self.first[low : high + 1]))
             totals = costs[edges] + to_finish[self.target[edges]]
             least = np.minimum.reduceat(totals, run_starts(owners))
             to_finish[low:high] = least - np.log(np.bincount(owners, np.exp(least[owners] - totals)))
-            costs[edges] = totals - to_finish[low:high][owners]
-        return costs
+        first, target, cost, finish = map(memoryview, (self.first, self.target, costs, to_finish))
+        for node in range(levels[-1], len(finish)):
+            totals = [cost[edge] + finish[target[edge]] for edge in range(first[node], first[node + 1])]
+            least = min(totals)
+            finish[node] = least - math.log(sum(math.exp(least - total) for total in totals))
+        return costs + to_finish[self.target] - np.repeat(to_finish, np.diff(self.first))
+
+    def _choose(self, nodes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """Draw an edge out of each node. A draw depends only on the seed and the node's place in its word."""
+        edges = self.first[nodes]
+        noise = scramble(seeds + self._remaining[nodes]) >> np.uint64(40)
+        draws = noise.astype(np.float32) / 2**24 - self._chance[edges]
+        undecided = np.flatnonzero(draws >= 0)
+        while len(undecided):
+            edges[undecided] = tried = edges[undecided] + 1
+            draws[undecided] = left = draws[undecided] - self._chance[tried]
+            undecided = undecided[left >= 0]
+        return edges
+
+    def _dive_alone(self, word: int, seed: np.uint64) -> np.ndarray:
+        """Draw an edge out of every node of a long word at once, and follow them from its start."""
+        nodes = self._nodes[self._word_offsets[word] : self._word_offsets[word + 1]]
+        edges = self._choose(nodes, seed)
+        following, visited = memoryview(len(nodes) - self._remaining[self.target[edges]]), [0]
+        while (place := following[visited[-1]]) < len(nodes):
+            visited.append(place)
+        return edges[visited]
 
     def dive(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path through each of ``words``. Return all their edges, and each path's offset."""
-        walkers, nodes, steps = np.arange(len(words)), self.starts[words], []
+        nodes, seeds = self._nodes[self._word_offsets[words]], scramble(seeds)
+        is_long = self._remaining[nodes] > _LONGEST_SIDE_BY_SIDE
+        alone = {walker: self._dive_alone(words[walker], seeds[walker]) for walker in np.flatnonzero(is_long)}
         lengths = np.empty(len(words), np.int64)
+        lengths[is_long] = list(map(len, alone.values()))
+        walkers, steps = np.flatnonzero(~is_long), []
+        nodes, seeds = nodes[walkers], seeds[walkers]
         while len(walkers):
-            seeds = scramble(seeds)
-            edges = self.first[nodes]
-            draws = (seeds >> np.uint64(40)).astype(np.float32) / 2**24 - self._chance[edges]
-            undecided = np.flatnonzero(draws >= 0)
-            while len(undecided):
-                edges[undecided] = tried = edges[undecided] + 1
-                draws[undecided] = left = draws[undecided] - self._chance[tried]
-                undecided = undecided[left >= 0]
+            edges = self._choose(nodes, seeds)
             steps.append((walkers, edges))
             lengths[walkers] = len(steps)
             nodes = self.target[edges]
             goes_on = np.flatnonzero(nodes != END)
             walkers, nodes, seeds = walkers[goes_on], nodes[goes_on], seeds[goes_on]
         offsets = offsets_of(lengths)
-        path = np.empty(offsets[-1], np.int64)
+        path = np.empty(offsets[-1], np.int32)
         for step, (walkers, edges) in enumerate(steps):
             path[offsets[walkers] + step] = edges
+        for walker, edges in alone.items():
+            path[offsets[walker] : offsets[walker + 1]] = edges
         return path, offsets

@@ -5,14 +5,20 @@ without replacement (Kool et al., 2019). An A-star search finds those without li
 holds sets of segmentations, each keyed by the best perturbed score in it, which is a Gumbel variable
 around the set's total probability, truncated at the key of the set it was split from. The lattice knows
 those totals exactly, so the search dives from every set it takes straight to a segmentation.
+
+A long text is cut into sections where no piece can reach across, which loses no segmentation. The search
+chooses a section by its total cost before it looks inside, so only one section's lattice exists at a time.
 """
 
 import heapq
 import math
 import random
-from collections.abc import Iterator
-from functools import partial
-from itertools import count, pairwise
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from itertools import accumulate, count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +26,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import bounded_batches, offsets_of, places_in_runs, scramble
-from gaugeline.llm.lattice import END, Lattice, Vocabulary, split_words
+from gaugeline.llm.arrays import bounded_batches, offsets_of, places_in_runs, run_starts, scramble
+from gaugeline.llm.lattice import END, Lattice, Vocabulary, split_sections, split_words
 from gaugeline.llm.workers import map_texts
 
-_BATCH_BYTES = 2**20
+_SECTION_BYTES = 2**20
 _SAMPLES = """doc_id bigint, sample_no int, piece_ids array<int>, log_probability double,
     inclusion_score double, decodes_to_text boolean"""
 
@@ -34,70 +40,111 @@ def _log_share(cost: float) -> float:
     return math.log(-math.expm1(-cost))
 
 
-class _Search:
-    """The perturbed A-star search through one text.
+class _Path(NamedTuple):
+    """A segmentation, as its edges and their total cost in each section."""
+
+    edges: list[np.ndarray]
+    totals: list[float]
+
+
+class _Deviations(NamedTuple):
+    """The segmentations that follow a ``path`` at first and leave it from ``low`` to below ``high``.
 
-    A queued set holds the segmentations that follow an emitted ``path`` at first and leave it at a step
-    from ``low`` to below ``high``. If ``taken`` names edges, they leave at ``low`` by any other edge.
+    Those count sections, or else the steps within one ``section``. Following the path up to one of them costs
+    ``base`` plus its entry in ``costs``. If ``taken`` names edges, they leave at ``low`` by any other edge.
     """
 
-    def __init__(self, lattice: Lattice, seed: int):
-        self._lattice, self._random = lattice, random.Random(seed)
+    path: _Path
+    section: int | None
+    base: float
+    costs: list[float] | np.ndarray
+    low: int
+    high: int
+    taken: tuple = ()
+
+    def between(self, low: int, high: int, taken: tuple = ()) -> "_Deviations":
+        return _Deviations(*self[:4], low, high, taken)
+
+
+def _choices(lattice: Lattice, node: int, taken: tuple = ()) -> dict[int, float]:
+    edges = range(lattice.first[node], lattice.first[node + 1])
+    return {edge: math.exp(-lattice.cost[edge]) for edge in edges if edge not in taken}
+
+
+def _other_choices(lattice: Lattice, taken: tuple) -> dict[int, float]:
+    return _choices(lattice, lattice.first.searchsorted(taken[0], "right") - 1, taken)
+
+
+class _Search:
+    """The perturbed A-star search through one text."""
+
+    def __init__(self, lattice_of: Callable[[int], Lattice], seed: int):
+        self._lattice_of, self._random = lattice_of, random.Random(seed)
         self._queue, self._ties = [], count()
-        self.samples: list[tuple[np.ndarray, float]] = []
+        self.samples: list[_Path] = []
 
     def _gumbel(self, log_mass: float, bound: float) -> float:
         return -float(np.logaddexp(-bound, math.log(self._random.expovariate(1) or math.ulp(0)) - log_mass))
 
-    def _push(
-        self, bound: float, path: np.ndarray, costs: np.ndarray, low: int, high: int, taken: tuple = ()
-    ) -> None:
-        if taken:
-            share = sum(self._choices(self._node(taken[0]), taken).values())
+    def _push(self, bound: float, others: _Deviations) -> None:
+        if others.taken:
+            share = sum(_other_choices(self._lattice_of(others.section), others.taken).values())
         else:
-            share = -math.expm1(costs[low] - costs[high])
+            share = -math.expm1(others.costs[others.low] - others.costs[others.high])
         if share > 0:
-            key = self._gumbel(math.log(share) - costs[low], bound)
-            heapq.heappush(self._queue, (-key, next(self._ties), path, costs, low, high, taken))
-
-    def _node(self, edge: int) -> int:
-        return self._lattice.first.searchsorted(edge, "right") - 1
-
-    def _choices(self, node: int, taken: tuple = ()) -> dict[int, float]:
-        edges = range(self._lattice.first[node], self._lattice.first[node + 1])
-        return {edge: math.exp(-self._lattice.cost[edge]) for edge in edges if edge not in taken}
-
-    def _draw(self, node: int, taken: tuple = ()) -> int:
-        choices = self._choices(node, taken)
+            key = self._gumbel(math.log(share) - others.base - others.costs[others.low], bound)
+            heapq.heappush(self._queue, (-key, next(self._ties), others))
+
+    def _narrow(self, key: float, found: _Deviations) -> int:
+        """Draw where the best of a set leaves its path, and queue those that leave earlier or later."""
+        costs, low, high = found.costs, found.low, found.high
+        reach = costs[low] - math.log1p(self._random.random() * math.expm1(costs[low] - costs[high]))
+        place = min(bisect_right(costs, reach), bisect_left(costs, costs[high])) - 1
+        self._push(key, found.between(low, place))
+        self._push(key, found.between(place + 1, high))
+        return place
+
+    def _within(self, path: _Path, section: int, first_step: int) -> _Deviations:
+        edges = path.edges[section]
+        costs = np.zeros(len(edges) + 1)
+        np.cumsum(self._lattice_of(section).cost[edges], out=costs[1:])
+        return _Deviations(path, section, sum(path.totals[:section]), costs, first_step, len(edges))
+
+    def _draw(self, choices: dict[int, float]) -> int:
         return self._random.choices(list(choices), choices.values())[0]
 
-    def _emit(self, key: float, path: np.ndarray, fixed_steps: int) -> None:
-        costs = np.zeros(len(path) + 1)
-        np.cumsum(self._lattice.cost[path], out=costs[1:])
-        self.samples.append((path, 0 - costs[-1]))
-        self._push(key, path, costs, fixed_steps, len(path))
+    def _emit(self, key: float, path: _Path, fixed_sections: int) -> None:
+        self.samples.append(path)
+        costs = list(accumulate(path.totals, initial=0.0))
+        self._push(key, _Deviations(path, None, 0.0, costs, fixed_sections, len(path.totals)))
 
-    def advance(self, dive: np.ndarray, word_starts: np.ndarray) -> None:
+    def advance(self, dive: _Path) -> None:
         """Emit the next sample, if any is left. Words that the search leaves open follow ``dive``."""
         if not self.samples:
             self._emit(self._gumbel(0, math.inf), dive, 0)
             return
         if not self._queue:
             return
-        negated, _, path, costs, low, high, taken = heapq.heappop(self._queue)
-        step = low
-        if not taken:
-            reach = costs[low] - math.log1p(self._random.random() * math.expm1(costs[low] - costs[high]))
-            step = min(costs.searchsorted(reach, "right"), costs.searchsorted(costs[high])) - 1
-            self._push(-negated, path, costs, low, step)
-            self._push(-negated, path, costs, step + 1, high)
-            taken = (path[step],)
-        detour = [self._draw(self._node(path[step]), taken)]
-        self._push(-negated, path, costs, step, step + 1, (*taken, detour[0]))
-        while (node := self._lattice.target[detour[-1]]) != END:
-            detour.append(self._draw(node))
-        next_word = np.count_nonzero(self._lattice.target[path[:step]] == END) + 1
-        self._emit(-negated, np.concatenate([path[:step], detour, dive[word_starts[next_word] :]]), step + 1)
+        negated, _, found = heapq.heappop(self._queue)
+        if found.section is None:
+            found = self._within(found.path, self._narrow(-negated, found), 0)
+        section, step = found.section, found.low if found.taken else self._narrow(-negated, found)
+        lattice, edges = self._lattice_of(section), found.path.edges[section]
+        taken = found.taken or (int(edges[step]),)
+        detour = [self._draw(_other_choices(lattice, taken))]
+        self._push(-negated, found.between(step, step + 1, (*taken, detour[0])))
+        while (node := lattice.target[detour[-1]]) != END:
+            detour.append(self._draw(_choices(lattice, node)))
+
+        word = np.count_nonzero(lattice.target[edges[:step]] == END)
+        rest = dive.edges[section][np.flatnonzero(lattice.target[dive.edges[section]] == END)[word] + 1 :]
+        edges = np.concatenate([edges[:step], detour, rest], dtype=np.int32)
+        path = _Path(
+            [*found.path.edges[:section], edges, *dive.edges[section + 1 :]],
+            [*found.path.totals[:section], lattice.cost[edges].sum(), *dive.totals[section + 1 :]],
+        )
+        self._push(-negated, self._within(path, section, step + 1))
+        self._emit(-negated, path, section + 1)
 
     def inclusion_score(self, log_probability: float) -> float:
         """The log-probability that a segmentation's perturbed score beats the best one not emitted."""
@@ -105,25 +152,76 @@ class _Search:
         return margin if margin < -40 else _log_share(math.exp(min(margin, 40)))
 
 
+class _Sections:
+    """The sections of a batch of texts. Neighbours share a lattice, and ordinary batches need only one."""
+
+    def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
+        by_row = [list(split_sections(text.as_py(), vocabulary, _SECTION_BYTES)) for text in texts]
+        self._vocabulary, self._counts = vocabulary, np.array(list(map(len, by_row)))
+        self._texts = sections = [section for own in by_row for section in own]
+        self._places = [(row, number) for row, own in enumerate(by_row) for number in range(len(own))]
+        self._first_of_row = offsets_of(self._counts).tolist()
+        starts = run_starts(offsets_of(list(map(len, sections)))[:-1] // _SECTION_BYTES)
+        self._bounds = bounds = [*starts.tolist(), len(sections)]
+
+        @lru_cache(maxsize=1)
+        def build(group: int) -> tuple[Lattice, np.ndarray, np.ndarray]:
+            words, offsets = split_words(sections[bounds[group] : bounds[group + 1]], vocabulary)
+            return Lattice(words.dictionary, vocabulary), words.indices.to_numpy(), offsets
+
+        self._build = build
+
+    def lattice_of(self, row: int, section: int) -> Lattice:
+        """Return the lattice that the edges of one of a text's sections belong to."""
+        return self._build(bisect_right(self._bounds, self._first_of_row[row] + section) - 1)[0]
+
+    def dives(self, seeds: np.ndarray, k: int) -> list[list[_Path]]:
+        """Draw ``k`` independent paths through each text."""
+        paths = [[_Path([], []) for _ in range(k)] for _ in seeds]
+        seeds = np.repeat(seeds, self._counts) + places_in_runs(self._counts).view(np.uint64)
+        for group, (low, high) in enumerate(pairwise(self._bounds)):
+            (lattice, words, offsets), own_seeds = self._build(group), seeds[low:high]
+            places = places_in_runs(np.diff(offsets)).view(np.uint64)
+            for number in range(k):
+                own_seeds = scramble(own_seeds)
+                edges, starts = lattice.dive(words, np.repeat(own_seeds, np.diff(offsets)) + places)
+                for (row, _), (start, end) in zip(self._places[low:high], pairwise(starts[offsets].tolist())):
+                    paths[row][number].edges.append(edges[start:end])
+                    paths[row][number].totals.append(lattice.cost[edges[start:end]].sum())
+        return paths
+
+    def piece_ids(self, samples: list[list[_Path]]) -> tuple[pa.Array, list[bool]]:
+        """Return the ids of all texts' samples in turn, and whether each spells its text."""
+        parts, wrong = defaultdict(list), set()
+        for group, (low, high) in enumerate(pairwise(self._bounds)):
+            owners, edges, texts = zip(*(
+                ((row, number), path.edges[section], text)
+                for (row, section), text in zip(self._places[low:high], self._texts[low:high])
+                for number, path in enumerate(samples[row])
+            ))
+            pieces = self._build(group)[0].piece[np.concatenate(edges)]
+            ids = self._vocabulary.spell_out(pieces, offsets_of(list(map(len, edges))))
+            differs = pc.not_equal(self._vocabulary.spell(ids), pa.array(texts))
+            wrong.update(owners[place] for place in np.flatnonzero(differs))
+            for owner, own in zip(owners, ids.to_numpy(False)):
+                parts[owner].append(own)
+        offsets = offsets_of([sum(map(len, own)) for own in parts.values()]).astype(np.int32)
+        ids = np.concatenate([part for own in parts.values() for part in own])
+        return pa.ListArray.from_arrays(offsets, ids), [owner not in wrong for owner in parts]
+
+
 def _sample_batch(vocabulary: Vocabulary, k: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    words, bounds = split_words(batch["text"].to_pylist(), vocabulary)
-    lattice = Lattice(words.dictionary, vocabulary)
-    seeds, sizes = batch["seed"].to_numpy().view(np.uint64), np.diff(bounds)
-    searches = [_Search(lattice, seed) for seed in seeds.tolist()]
-    places = places_in_runs(sizes).view(np.uint64)
-    for _ in range(k):
-        seeds = scramble(seeds)
-        dive, starts = lattice.dive(words.indices.to_numpy(), np.repeat(seeds, sizes) + places)
-        for search, (low, high) in zip(searches, pairwise(bounds.tolist())):
-            search.advance(dive[starts[low] : starts[high]], starts[low : high + 1] - starts[low])
-
-    found = (
-        (row, number, path, log_probability, search.inclusion_score(log_probability))
-        for row, search in enumerate(searches)
-        for number, (path, log_probability) in enumerate(search.samples)
-    )
-    rows, numbers, paths, log_probabilities, inclusion_scores = map(list, zip(*found))
-    ids = vocabulary.spell_out(lattice.piece[np.concatenate(paths)], offsets_of(list(map(len, paths))))
+    sections, seeds = _Sections(batch["text"], vocabulary), batch["seed"].to_numpy().view(np.uint64)
+    samples, found = [], []
+    for row, (seed, dives) in enumerate(zip(seeds.tolist(), sections.dives(seeds, k))):
+        search = _Search(partial(sections.lattice_of, row), seed)
+        for dive in dives:
+            search.advance(dive)
+        samples.append(search.samples)
+        for number, log_probability in enumerate(0 - sum(path.totals) for path in search.samples):
+            found.append((row, number, log_probability, search.inclusion_score(log_probability)))
+    rows, numbers, log_probabilities, inclusion_scores = map(list, zip(*found))
+    ids, decodes_to_text = sections.piece_ids(samples)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(rows),
@@ -131,7 +229,7 @@ def _sample_batch(vocabulary: Vocabulary, k: int, batch: pa.RecordBatch) -> pa.R
             "piece_ids": ids,
             "log_probability": log_probabilities,
             "inclusion_score": inclusion_scores,
-            "decodes_to_text": pc.equal(vocabulary.decode(ids), batch["text"].take(rows)),
+            "decodes_to_text": decodes_to_text,
         }
     )
 
@@ -139,7 +237,7 @@ def _sample_batch(vocabulary: Vocabulary, k: int, batch: pa.RecordBatch) -> pa.R
 def _sample_batches(
     vocabulary: Vocabulary, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, "text", _BATCH_BYTES * 2 // max(k, 2)):
+    for batch in bounded_batches(batches, "text", math.ceil(_SECTION_BYTES * 2 / max(k, 2))):
         yield _sample_batch(vocabulary, k, batch)
 
 
@@ -153,7 +251,8 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, se
 
     Draws depend only on ``seed``, ``doc_id`` and the text, so repeated rows and retried tasks get equal
     samples. A null or empty text has one segmentation, without pieces. Invalid UTF-8 becomes U+FFFD.
-    Where pieces could overlap without a break, as in one endless letter, one ends every 4,096 characters.
+    A very long text is sampled exactly, in memory for a few copies of its ids. Only a run in which pieces
+    could overlap without any break, such as one endless letter, needs its whole lattice at once.
     """
     if k < 1:
         raise ValueError("k must be positive")

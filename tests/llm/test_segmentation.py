@@ -5,11 +5,12 @@ import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from gaugeline.llm import queries
+from gaugeline.llm import lattice, queries, segmentation
 from gaugeline.llm.lattice import Vocabulary
 from gaugeline.llm.segmentation import decode_pieces, sample_segmentations
 from gaugeline.storage import small_table
@@ -32,6 +33,16 @@ def vocabulary(model_path) -> Vocabulary:
     return Vocabulary(model_path, alpha=0.15)
 
 
+@pytest.fixture(params=["whole", "in_sections"])
+def any_length(request, monkeypatch):
+    """Also treat tiny texts as very long ones are, with sections and with words that are walked alone."""
+    if request.param == "in_sections":
+        cut = segmentation.split_sections
+        monkeypatch.setattr(segmentation, "split_sections", lambda text, pieces, _: cut(text, pieces, 2))
+        monkeypatch.setattr(segmentation, "_SECTION_BYTES", 2000)
+        monkeypatch.setattr(lattice, "_LONGEST_SIDE_BY_SIDE", 2)
+
+
 def all_segmentations(text: str, library, vocabulary: Vocabulary) -> dict[tuple, float]:
     def spellings(rest: str) -> list[tuple]:
         heads = ((library.piece_to_id(rest[:size]), rest[size:]) for size in range(1, len(rest) + 1))
@@ -45,6 +56,7 @@ def all_segmentations(text: str, library, vocabulary: Vocabulary) -> dict[tuple,
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
+@pytest.mark.usefixtures("any_length")
 def test_asking_for_more_than_exist_gives_each_segmentation_once(spark, library, vocabulary):
     expected = all_segmentations("the  cat, ok", library, vocabulary)
     samples = (
@@ -55,6 +67,7 @@ def test_asking_for_more_than_exist_gives_each_segmentation_once(spark, library,
     assert {row.inclusion_score for row in samples} == {0}
 
 
+@pytest.mark.usefixtures("any_length")
 def test_samples_follow_the_law_of_drawing_without_replacement(spark, library, vocabulary):
     chances, n = all_segmentations("to be", library, vocabulary), 12_000
     samples = sample_segmentations(
@@ -78,6 +91,22 @@ def test_samples_follow_the_law_of_drawing_without_replacement(spark, library, v
         )
 
 
+@pytest.mark.parametrize("text", ["a" * 10_000, prose(1, 1500)], ids=["one_unbroken_run", "many_lattices"])
+def test_probabilities_are_exact_over_long_texts(spark, monkeypatch, library, vocabulary, text):
+    monkeypatch.setattr(segmentation, "_SECTION_BYTES", 1000)
+    spelled, log_totals = f" {text}".replace(" ", "▁"), [0.0]
+    for end in range(1, len(spelled) + 1):
+        pieces = {start: library.piece_to_id(spelled[start:end]) for start in range(max(end - 16, 0), end)}
+        ways = [log_totals[start] + vocabulary.scores[piece] for start, piece in pieces.items() if piece]
+        log_totals.append(np.logaddexp.reduce(ways))
+    samples = sample_segmentations(documents(spark, [(1, text), (2, text)]), vocabulary, 3).collect()
+    assert len({tuple(row.piece_ids) for row in samples}) == 6
+    for row in samples:
+        exact = vocabulary.scores[row.piece_ids].sum() - log_totals[-1]
+        assert row.log_probability == pytest.approx(exact, rel=1e-10)
+        assert row.decodes_to_text and library.decode(row.piece_ids) == text
+
+
 def test_samples_depend_on_the_row_key_and_not_on_the_batch(spark, vocabulary):
     docs = documents(spark, [(n, prose(n % 10, 30)) for n in range(20)])
     together = sorted(rows_of(sample_segmentations(docs.coalesce(1), vocabulary)))
