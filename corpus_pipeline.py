@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop what is toxic, repeated or leaked from benchmarks, then encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the tables.
-All but the last return the columns they were given, whatever their names. An empty table stays empty.
+All but the last return the columns they were given, whatever their names. An empty table stays empty, and
+very long texts are judged and encoded whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,18 @@ from gaugeline.storage import materialize, scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores as toxic under a model of the stored labels. Null and empty texts stay."""
+    """Drop what scores as toxic, one half included, under a model of the stored labels.
+
+    Null and empty texts stay. Repeated rows stay or go together. Long texts are tagged in sections.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines within one edit of an earlier one, and documents that lose all their words by it.
 
-    ``n_chars`` is counted anew. Null and empty texts stay, and so do repeated rows.
+    ``n_chars`` is counted anew. Null and empty texts stay, and so do repeated rows. Lines of any length are
+    compared, and of two texts with one id a hash decides which is the earlier.
     """
     kept = line_dedup.drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
@@ -29,17 +34,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each SimHash group. Null and empty texts form one group."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    """Keep one row, that of the least id, of each SimHash group. A hash of the text breaks a tie.
+
+    The stage before this one strips the lines that near copies share. So documents are grouped by their
+    stored texts first, and those that stay by the texts they have now. Null and empty texts form one group,
+    of repeated rows one stays, and long texts are fingerprinted in sections.
+    """
+    matching = {"shingle_words": 3, "max_distance": 3}
+    whole = simhash.drop_remnants_of_near_duplicates(docs, load_table(spark, sf_dir, "documents"), **matching)
+    return simhash.drop_near_duplicates(materialize(whole), **matching)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with 80% of the five-word shingles of a benchmark item. Null and empty texts stay."""
+    """Drop documents with 80% or more of the five-word shingles of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Repeated rows stay or go together, and long texts are searched whole.
+    """
     return decontamination.decontaminate(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return two distinct sampled segmentations per document. A null or empty text gets one, of no ids."""
+    """Return two distinct sampled segmentations per document. A null or empty text gets one, of no ids.
+
+    Repeated rows get equal samples, noise breaks all ties, and long texts are encoded in sections.
+    """
     return segmentation.sample_segmentations(docs, queries.default_vocabulary())
 
 
