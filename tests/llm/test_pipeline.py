@@ -7,7 +7,7 @@ from gaugeline.llm import queries
 from gaugeline.operators import joins
 from gaugeline.sources.tables import load_table
 from gaugeline.storage import materialize
-from tests.llm.samples import ODD_DOCUMENTS, prose
+from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows
 
 
@@ -40,6 +40,21 @@ def test_each_stage_removes_its_own_cases_also_when_nothing_may_be_broadcast(spa
     )
 
 
+def test_a_whole_run_drops_near_copies_whose_shared_lines_are_already_gone(spark, tables):
+    originals = [(n, "\n".join(prose(1000 * n + line, 40) for line in range(60))) for n in range(1, 21)]
+    near_copies = [(100 + n, text.replace(" ", " quite other ", 1)) for n, text in originals]
+    quoting = (200, f"{prose(1001, 40)}\n{prose(7, 300)}")
+    encoded = corpus_pipeline.run(spark, tables(documents=[*originals, *near_copies, quoting]))
+    kept = encoded.where("sample_no = 0 AND decodes_to_text").select("doc_id")
+    assert_same_rows(kept, [row[:1] for row in (*originals, quoting)])
+
+
+def test_documents_that_only_share_ids_with_stored_copies_stay(spark, tables):
+    folder = tables(documents=[(1, prose(1, 99)), (2, prose(1, 99))])
+    others = documents(spark, [(1, prose(2, 99)), (2, prose(3, 99))])
+    assert corpus_pipeline.drop_near_duplicates(spark, others, folder).count() == 2
+
+
 @pytest.mark.parametrize(
     "job",
     [
