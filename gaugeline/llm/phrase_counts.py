@@ -1,8 +1,8 @@
 """Count every frequent phrase of a corpus exactly, with a HAT-trie in each task.
 
-When a task's trie is full, whole subtrees leave it as sorted runs. Runs are cut by prefix partition and
-shuffled as blocks, and each partition's runs are merged into final counts. A prefix is a phrase's first
-word, lengthened for as long as it is frequent enough to crowd a partition, so no hot word makes a hot task.
+When a task's trie is full, whole subtrees leave it as sorted runs. Runs are cut by prefix partition, a spill
+sends each partition one block, and each partition's runs are merged into final counts. A prefix is a phrase's
+first word, lengthened while it is frequent enough to crowd a partition, so no hot word makes a hot task.
 
 A phrase cannot occur more often than a part of it. Words are therefore counted first, then pairs, then all
 longer phrases, and each pass skips what a Bloom filter of the one before rules out. The filter has a bounded
@@ -89,20 +89,26 @@ class _Pass(NamedTuple):
             keys[:length] = ids[starts + np.arange(length)[:, None]]
             yield keys
 
-    def sorted_run(self, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """Sort a subtree, and cut it into a block of rows of ids and count for each prefix partition."""
+    def partitions_of(self, keys: np.ndarray) -> np.ndarray:
+        """Return each phrase's prefix partition."""
         prefixes, goes_on = keys[0], True
         for length, ids in enumerate(keys[1:], start=1):
             if length <= self.known:
                 goes_on &= self.crowding.may_hold(prefixes)
             prefixes = np.where(goes_on, extend_digest(prefixes, ids), prefixes)
-        partitions = prefixes % self.n_partitions
-        order = np.argsort(_sortable(np.vstack([partitions, keys]).T))
-        entries = np.column_stack([keys.T, counts]).take(order, axis=0)
-        starts = run_starts(partitions[order])
+        return (prefixes % self.n_partitions).astype(np.min_scalar_type(self.n_partitions))
+
+    def spill(self, trie: HatTrie, keep: int) -> Batches:
+        """Sort spilled subtrees into runs of ids and count, and bundle all that go to one partition."""
+        runs = [np.column_stack([keys.T, n])[np.argsort(_sortable(keys.T))] for keys, n in trie.spill(keep)]
+        if not runs:
+            return
+        partitions = np.concatenate([self.partitions_of(run[:, :-1].T) for run in runs])
+        order = np.argsort(partitions, kind="stable")
+        entries, starts = np.vstack(runs).take(order, axis=0), run_starts(partitions[order])
         offsets = np.append(starts, len(order)) * entries[0].nbytes
         blocks = binary_array(entries.ravel().view(np.uint8), offsets)
-        return pa.record_batch({"partition": partitions[order[starts]], "block": blocks})
+        yield pa.record_batch({"partition": partitions[order[starts]].astype(np.int64), "block": blocks})
 
     def runs(self, batches: Batches) -> Batches:
         """Count a task's texts. Whenever its trie is full, half of it leaves as sorted runs."""
@@ -113,8 +119,8 @@ class _Pass(NamedTuple):
             for keys in self.candidates(ids, self.longest):
                 trie.add(keys, np.ones(keys.shape[1], np.int64))
                 if trie.size > most_keys:
-                    yield from (self.sorted_run(*subtree) for subtree in trie.spill(most_keys // 2))
-        yield from (self.sorted_run(*subtree) for subtree in trie.spill())
+                    yield from self.spill(trie, keep=most_keys // 2)
+        yield from self.spill(trie, keep=0)
 
 
 def _merged(runs: list[np.ndarray]) -> np.ndarray:

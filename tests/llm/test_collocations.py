@@ -111,9 +111,9 @@ def test_a_hot_word_is_spread_over_the_partitions_and_a_rare_one_stays_together(
     hot, rare = 0x1234_5678_9ABC, 0x0FED_CBA9_8765
     crowding = _BloomFilter(spark.range(hot, hot + 1).toDF("digest"), 8)
     counting = _Pass(1, 2, crowding, crowding, 50, 0, Limits())
-    for first, n_blocks in ((hot, 50), (rare, 1)):
+    for first, n_partitions in ((hot, 50), (rare, 1)):
         keys = np.array([[first] * 5000, range(1, 5001)])
-        assert len(counting.sorted_run(keys, np.ones(5000, np.int64))) == n_blocks
+        assert len(set(counting.partitions_of(keys))) == n_partitions
 
 
 def test_two_frequent_words_with_one_id_are_hashed_anew(spark, monkeypatch):
