@@ -65,6 +65,12 @@ def places_in_runs(sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
 
 
+def rows_at(items: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Return a row of ``width`` consecutive items for each of ``starts``."""
+    rows = np.ndarray(len(items) - width + 1, f"V{width * items.itemsize}", items, strides=items.itemsize)
+    return rows[starts].view(items.dtype).reshape(-1, width)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit integers one to one to seemingly random ones, by a SplitMix64 step."""
     values = values + np.uint64(_GOLDEN)

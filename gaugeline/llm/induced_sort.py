@@ -6,176 +6,325 @@ small suffix after a large one. Given the order of the valleys, one ascending pa
 the large suffixes, and one descending pass that of the small ones. The valleys are sorted by naming the
 stretches between them and sorting the string of names in the same way.
 
-There is no suffix array in memory. Suffixes wait in queues as tuples of a position and the length of
-the prefix shared with the tuple before, and they are handled a block at a time. The text and the strings
-of names do stay in memory.
+Nothing as long as the text is in memory. The text and the strings of names lie on tapes. A suffix waits in a
+queue as a tuple that brings along the symbols before it, so a pass goes back to the tape only for a stretch
+that outlasts them. In the last two passes a tuple also carries the prefix it shares with the one before.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import closing
+from operator import itemgetter
 
 import numpy as np
 
-from gaugeline.llm.arrays import run_starts
-from gaugeline.llm.spilling import BlockQueue, BlockStore
+from gaugeline.llm.arrays import rows_at, run_starts
+from gaugeline.llm.spilling import BlockQueue, BlockStore, Tape, sorted_by
+
+MAX_PREFIX = 2**16 - 2
+MAX_TEXT_BYTES = 2**31 - 2**17
 
-_PREFIX_BITS = 16
 # In place of a prefix length that induction cannot know, because the tuple before came in another block.
-_UNKNOWN = 2**_PREFIX_BITS - 1
-MAX_PREFIX = _UNKNOWN - 1
+_UNKNOWN = -1
+# How many ranges the keys of a string of names are cut into at least.
+_KEY_RANGES = 16
+# How many symbols of one, two or four bytes fill a tuple up to 32 or 64 bytes.
+_CONTEXT_SYMBOLS = {1: 15, 2: 7, 4: 11}
+_PAIR = np.dtype([("place", np.int32), ("value", np.int32)])
+
 
-_BLOCK = 2**18
-_KEY_RANGES = 24
+def _tuple_type(symbols: np.dtype) -> np.dtype:
+    """A suffix: its ``key`` in this pass, that of the suffix ``before`` it, and a ``mark``.
+
+    The mark is a class while stretches are named, and a prefix length at the end. The suffix's own symbol
+    is in its ``context``, with ``left`` symbols before it.
+    """
+    numbers = [(name, np.int32) for name in ("position", "key", "before", "mark")]
+    return np.dtype([*numbers, ("left", symbols), ("context", symbols, _CONTEXT_SYMBOLS[symbols.itemsize])])
 
 
-class _Prefixes:
-    """Compares suffixes of a text directly, eight bytes at a time and up to ``cap`` bytes."""
+def _pairs(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.column_stack([places, values]).astype(np.int32).view(_PAIR).ravel()
 
-    def __init__(self, text: bytes, cap: int):
-        self._words = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=1)
-        self._size, self.cap = len(text), cap
 
-    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        limits = np.minimum(self._size - np.maximum(left, right), self.cap)
-        lengths, tied, depth = limits.copy(), np.arange(len(left)), 0
-        while len(tied):
-            differing = self._words[left[tied] + depth] ^ self._words[right[tied] + depth]
-            differs = differing != 0
-            lowest_bits = differing[differs] & -differing[differs]
-            lengths[tied[differs]] = (np.bitwise_count(lowest_bits - np.uint64(1)) >> 3) + np.int64(depth)
-            tied, depth = tied[~differs], depth + 8
-            tied = tied[limits[tied] > depth]
-        return np.minimum(lengths, limits)
+def _common_prefixes(text: Tape, left: np.ndarray, right: np.ndarray, cap: int) -> np.ndarray:
+    """Compare suffixes directly, up to ``cap`` bytes: one machine word at first, and then eight at a time."""
+    limits = np.minimum(text.size - np.maximum(left, right), cap)
+    excerpts = [text.excerpt(starts, cap + 64) for starts in (left, right)]
+    lengths, tied, depth, width = limits.copy(), np.arange(len(left)), 0, 8
+    while len(tied) and depth < cap:
+        ones, others = (rows_at(items, places[tied] + depth, width).view("<u8") for items, places in excerpts)
+        differing = (ones ^ others).ravel()
+        words = np.flatnonzero(differing != 0)
+        words = words[run_starts(words // (width // 8))]
+        rows, offsets = np.divmod(8 * words, width)
+        below_lowest_bit = (differing[words] & -differing[words]) - np.uint64(1)
+        lengths[tied[rows]] = depth + offsets + (np.bitwise_count(below_lowest_bit) >> 3)
+        tied, depth, width = np.delete(tied, rows), depth + width, 64
+    return np.minimum(lengths, limits)
 
 
 class _Pass:
-    """One induction pass, in the order of ``keys``. Taking out a suffix queues the one before it if that
-    has an even key.
+    """One induction pass. A key is twice a symbol's rank in the pass's direction, plus one for a seed.
 
-    With ``prefixes``, each key is a priority of its own and prefix lengths are induced too. Strings of
-    names have too many keys for that, so there a priority is a range of keys that is sorted when taken out.
+    Taking out a suffix queues the one before it, unless that would have a lower key. Bytes have a priority
+    per key. Names have too many keys for that, so between ``splitters`` a priority is a range of keys that is
+    sorted when it is taken out.
     """
 
-    def __init__(self, keys: np.ndarray, store: BlockStore, prefixes: _Prefixes | None):
-        self._keys, self._queue, self._prefixes = keys, BlockQueue(store), prefixes
-        self._previous_keys = np.roll(keys, 1)
-        self._previous_keys[0] = 1
-        self._priorities = None
-        if keys.max() >= 2**10:
-            counts, size = np.bincount(keys), np.clip(len(keys) // _KEY_RANGES, 2**11, _BLOCK // 2)
-            opens_range = (np.diff((np.cumsum(counts) - counts) // size, prepend=0) > 0) | (counts >= size)
-            self._priorities = np.cumsum(opens_range).astype(np.min_scalar_type(opens_range.sum()))
-
-    def _push(self, positions: np.ndarray, keys: np.ndarray, lengths: np.ndarray | None = None) -> None:
-        """Queue tuples that are already grouped by priority."""
-        priorities = keys if self._priorities is None else self._priorities[keys]
-        starts = run_starts(priorities)
-        if lengths is not None:
-            positions = positions << _PREFIX_BITS | lengths
-            positions[starts] |= _UNKNOWN
-        bounds = [*starts.tolist(), len(positions)]
-        for priority, start, end in zip(priorities[starts].tolist(), bounds, bounds[1:]):
-            self._queue.push(priority, positions[start:end])
+    def __init__(self, level: "_Level", is_descending: bool):
+        self._level, self._is_descending, priority_of = level, is_descending, itemgetter("key")
+        if level.splitters is not None:
+            bounds, times = np.unique(self._key_of(level.splitters), return_counts=True)
+            # A name that is frequent enough to be a splitter twice has a priority for each of its keys.
+            bounds = np.union1d(bounds, bounds[times > 1, None] + np.array([1, 2], np.int32))
+
+            def priority_of(tuples: np.ndarray) -> np.ndarray:
+                return np.searchsorted(bounds, tuples["key"], "right")
+
+        self._queue = BlockQueue(level.store, level.tuple_type, priority_of)
+
+    def run(self, seeds: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """Yield, in blocks and in order, the ``seeds`` and all that they induce."""
+        for tuples in seeds:
+            tuples["key"] = self._key_at(tuples, 0) * (tuples["position"] < self._level.symbols.size) + 1
+            self._push(self._looking_back(tuples))
+        while self._queue:
+            tuples = self._settle(self._queue.pop(self._level.store.block_items))
+            self._mark(tuples, is_final=True)
+            self._push(self._induced(tuples, np.flatnonzero(tuples["before"] >= tuples["key"][-1])))
+            yield tuples
+
+    def handed_on(self, tuples: np.ndarray) -> np.ndarray:
+        """Return the seeds that a block of this pass gives the pass in the other direction."""
+        return tuples.take(np.flatnonzero(tuples["key"] & 1 == 0))
+
+    def _key_of(self, symbols: np.ndarray) -> np.ndarray:
+        symbols = symbols.astype(np.int32)
+        return 2 * (self._level.alphabet - symbols if self._is_descending else symbols + 1)
+
+    def _key_at(self, tuples: np.ndarray, steps_back: int) -> np.ndarray:
+        flat = tuples.view(self._level.symbols.dtype)
+        first = tuples.dtype.fields["context"][1] // flat.itemsize - steps_back
+        rows = np.arange(first, len(flat), tuples.itemsize // flat.itemsize)
+        return self._key_of(flat[rows + tuples["left"]])
+
+    def _looking_back(self, tuples: np.ndarray) -> np.ndarray:
+        """Fill in ``before``, which is 0 for the first suffix."""
+        if len(spent := np.flatnonzero(tuples["left"] == 0)):
+            self._level.load_contexts(tuples, spent)
+        tuples["before"] = self._key_at(tuples, 1) * (tuples["position"] > 0)
+        return tuples
+
+    def _induced(self, tuples: np.ndarray, inducers: np.ndarray) -> np.ndarray:
+        induced = tuples.take(inducers)
+        induced["key"] = induced["before"]
+        induced["position"] -= 1
+        induced["left"] -= 1
+        return self._looking_back(induced)
 
     def _settle(self, waiting: np.ndarray) -> np.ndarray:
         """Sort one range of keys, together with the suffixes that it induces inside itself."""
-        keys = self._keys[waiting]
-        least, most = keys.min(), keys.max()
-        narrow_keys = (keys - least).astype(np.min_scalar_type(most - least))
-        positions = waiting = waiting[np.argsort(narrow_keys, kind="stable")]
-        while True:
-            before = self._previous_keys[positions]
-            merged = np.concatenate([waiting, positions[(before < most) & (before & 1 == 0)] - 1])
-            if len(merged) == len(positions):
-                return positions
-            positions = merged[np.argsort(self._keys[merged], kind="stable")]
-
-    def run(self, seeds: Iterable[tuple]) -> Iterator[tuple]:
-        """Yield blocks of positions and prefix lengths: the sorted ``seeds`` and all that they induce."""
-        for positions, lengths in seeds:
-            self._push(positions, self._keys[positions], lengths)
-        last, lengths = len(self._keys) - 1, None
-        while self._queue:
-            positions = self._queue.pop(_BLOCK)
-            if self._prefixes:
-                positions, lengths = positions >> _PREFIX_BITS, positions.astype(np.uint16)
-                unknown = np.flatnonzero(lengths == _UNKNOWN)
-                lengths[unknown] = self._prefixes(
-                    np.where(unknown, positions[unknown - 1], last), positions[unknown]
-                )
-                last = positions[-1]
-            elif self._priorities is not None:
-                positions = self._settle(positions)
-            yield positions, lengths
-
-            before = self._previous_keys[positions]
-            inducers = np.flatnonzero((before & 1 == 0) & (before >= self._keys[positions[-1]]))
-            grouping = before[inducers] if self._priorities is None else self._priorities[before[inducers]]
-            inducers = inducers[np.argsort(grouping, kind="stable")]
-            induced = None
-            if self._prefixes:
-                # Neighbours share their first symbol, and then the least prefix between their inducers.
-                least = np.roll(np.minimum.reduceat(np.append(lengths, lengths[:1]), inducers + 1), 1)
-                induced = np.minimum(least + 1, self._prefixes.cap)
-            self._push(positions[inducers] - 1, before[inducers], induced)
+        if self._level.splitters is None or (least := waiting["key"].min()) == (most := waiting["key"].max()):
+            return waiting
+        plain, narrow = f"V{waiting.itemsize}", np.min_scalar_type(most - least)
+
+        def merged(*parts: np.ndarray) -> np.ndarray:
+            tuples = np.concatenate([part.view(plain) for part in parts]).view(waiting.dtype)
+            return tuples.take(np.argsort((tuples["key"] - least).astype(narrow), kind="stable"))
+
+        def inducing(tuples: np.ndarray) -> np.ndarray:
+            before = tuples["before"]
+            return tuples.take(np.flatnonzero((before >= tuples["key"]) & (before < most)))
+
+        # Only the few that induce inside the range are sorted again and again, until no new one turns up.
+        first, induced = inducing(waiting), waiting[:0]
+        while len(inducers := merged(first, inducing(induced))) > len(induced):
+            self._mark(inducers, is_final=False)
+            induced = self._induced(inducers, np.arange(len(inducers)))
+        return merged(waiting, induced)
+
+    def _push(self, tuples: np.ndarray) -> None:
+        self._queue.push(tuples)
+
+    def _mark(self, tuples: np.ndarray, is_final: bool) -> None:
+        """Turn the marks that sorted tuples were queued with into their own."""
+
+
+class _NamingPass(_Pass):
+    """A pass whose marks number the classes of suffixes that are equal as far as their seeds."""
+
+    _last_key = _last_inducer = _last_class = 0
+
+    def handed_on(self, tuples: np.ndarray) -> np.ndarray:
+        """Only valleys are named, so a suffix that induces nothing on the way back is of no more use."""
+        return tuples.take(np.flatnonzero((tuples["key"] & 1 == 0) & (tuples["before"] < tuples["key"])))
+
+    def _mark(self, tuples: np.ndarray, is_final: bool) -> None:
+        keys = np.append(self._last_key, tuples["key"])
+        inducers = np.append(self._last_inducer, tuples["mark"])
+        is_new = (keys[1:] != keys[:-1]) | (inducers[1:] != inducers[:-1])
+        tuples["mark"] = self._last_class + np.cumsum(is_new)
+        if is_final:
+            self._last_key, self._last_inducer, self._last_class = keys[-1], inducers[-1], tuples["mark"][-1]
+
+
+class _PrefixPass(_Pass):
+    """A pass over bytes whose marks are how many, up to ``cap``, a suffix shares with the one before it."""
+
+    def __init__(self, level: "_Level", is_descending: bool, cap: int):
+        super().__init__(level, is_descending)
+        self._cap, self._last_position = cap, level.symbols.size
+
+    def handed_on(self, tuples: np.ndarray) -> np.ndarray:
+        """On the way back, a suffix comes after the one that follows it now."""
+        tuples["mark"] = np.append(tuples["mark"][1:], _UNKNOWN)
+        return super().handed_on(tuples)
+
+    def _push(self, tuples: np.ndarray) -> None:
+        tuples["mark"][run_starts(tuples["key"])] = _UNKNOWN
+        super()._push(tuples)
+
+    def _mark(self, tuples: np.ndarray, is_final: bool) -> None:
+        positions, text = tuples["position"], self._level.symbols
+        if len(unknown := np.flatnonzero(tuples["mark"] == _UNKNOWN)):
+            previous = np.where(unknown, positions[unknown - 1], self._last_position)
+            tuples["mark"][unknown] = _common_prefixes(text, previous, positions[unknown], self._cap)
+        self._last_position = positions[-1]
+
+    def _induced(self, tuples: np.ndarray, inducers: np.ndarray) -> np.ndarray:
+        """Neighbours share their first symbol, and then the least prefix between their inducers."""
+        inducers = inducers[np.argsort(tuples["before"][inducers].astype(np.uint16), kind="stable")]
+        induced, lengths = super()._induced(tuples, inducers), np.append(tuples["mark"], 0).astype(np.uint16)
+        induced["mark"][1:] = np.minimum(np.minimum.reduceat(lengths, inducers + 1)[:-1] + 1, self._cap)
+        return induced
 
 
 class _Level:
-    """A string of symbols that ends in its only 0, with its suffixes classified."""
-
-    def __init__(self, symbols: np.ndarray, store: BlockStore):
-        starts = run_starts(symbols)
-        rises = np.append(symbols[starts[:-1]] < symbols[starts[1:]], True)
-        is_small = np.repeat(rises, np.diff(starts, append=len(symbols)))
-        # Among suffixes with one first symbol, the large ones sort first.
-        self._keys = symbols.astype(np.min_scalar_type(2 * int(symbols.max()) + 1)) * 2 + is_small
-        self._is_valley = is_small & ~np.append(True, is_small[:-1])
-        self._store = store
-
-    def induce(self, valleys: np.ndarray, prefixes: _Prefixes | None = None) -> Iterator[tuple]:
-        """Yield all suffixes but the final 0 in descending order, as induced from ascending ``valleys``."""
-        shared = prefixes(np.roll(valleys, 1), valleys) if prefixes else None
-        large = []
-        for positions, lengths in _Pass(self._keys, self._store, prefixes).run([(valleys, shared)]):
-            is_large = self._keys[positions] & 1 == 0
-            if prefixes:
-                positions = positions << _PREFIX_BITS | np.roll(lengths, -1)
-            large.append(self._store.put(positions[is_large][::-1]))
-        blocks = (self._store.take(large.pop()) for _ in range(len(large)))
-        seeds = ((block >> _PREFIX_BITS, block & _UNKNOWN) if prefixes else (block, None) for block in blocks)
-        return _Pass((self._keys.max() | 1) - self._keys, self._store, prefixes).run(seeds)
-
-    def sorted_valleys(self) -> np.ndarray:
-        """Return the positions of the valleys in the order of their suffixes."""
-        valleys = np.flatnonzero(self._is_valley)
-        roughly = self.induce(valleys[np.argsort(self._keys[valleys], kind="stable")])
-        found = [block[self._is_valley[block]] for block, _ in roughly]
-        by_stretch = np.concatenate([*found, valleys[-1:]])[::-1]
-        numbers = (np.cumsum(self._is_valley, dtype=np.int32) - 1)[by_stretch]
-        is_new = self._starts_new_stretch(by_stretch, np.diff(valleys, append=valleys[-1])[numbers])
-        if is_new.all():
-            return by_stretch
-        names = np.empty(len(valleys), np.uint32)
-        names[numbers] = np.cumsum(is_new) - 1
-        deeper = _Level(names, self._store)
-        descending = [block for block, _ in deeper.induce(deeper.sorted_valleys())]
-        return valleys[np.concatenate([*descending, [len(names) - 1]])[::-1]]
-
-    def _starts_new_stretch(self, starts: np.ndarray, spans: np.ndarray) -> np.ndarray:
-        """Tell for each stretch from a valley to the next whether it differs from the one before it."""
-        is_new = np.diff(spans, prepend=-1) != 0
-        tied, depth = np.flatnonzero(~is_new), 0
-        while len(tied):
-            differs = self._keys[starts[tied] + depth] != self._keys[starts[tied - 1] + depth]
-            is_new[tied[differs]] = True
-            tied, depth = tied[~differs & (spans[tied] > depth)], depth + 1
-        return is_new
-
-
-def sorted_suffixes(text: bytes, cap: int, store: BlockStore) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the suffixes of ``text`` in descending order, in blocks.
+    """A string of ``symbols`` below ``alphabet``. The empty suffix at its end is the least valley."""
+
+    def __init__(self, symbols: Tape, alphabet: int, splitters: np.ndarray | None, store: BlockStore):
+        self.symbols, self.alphabet, self.splitters, self.store = symbols, alphabet, splitters, store
+        self.tuple_type = _tuple_type(symbols.dtype)
+
+    def load_contexts(self, tuples: np.ndarray, rows: np.ndarray | slice) -> None:
+        """Give some tuples as many of the symbols up to their positions as they can hold."""
+        width = self.tuple_type["context"].shape[0]
+        excerpt = self.symbols.excerpt(tuples["position"][rows] - (width - 1), width)
+        tuples["context"][rows] = rows_at(*excerpt, width)
+        tuples["left"][rows] = width - 1
+
+    def induce(self, valleys: Iterable[np.ndarray], kind: type[_Pass], *options) -> Iterator[np.ndarray]:
+        """Yield the suffixes in descending order, as induced from ascending ``valleys``."""
+        return kind(self, True, *options).run(self._large_suffixes(kind(self, False, *options), valleys))
+
+    def sorted_valleys(self) -> Iterator[np.ndarray]:
+        """Yield the valleys in ascending order, with their rank as ``mark``."""
+        return sorted_by(self.store, self._ranked_valleys(), itemgetter("mark"))
+
+    def _large_suffixes(self, ascending: _Pass, valleys: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """Run the ascending pass, and yield in reverse what the descending one needs of it."""
+        stack = BlockQueue(self.store, self.tuple_type, itemgetter("key"))
+        depth, n_held = 2 * self.symbols.size // self.store.block_items + 2, 0
+        for large in map(ascending.handed_on, ascending.run(valleys)):
+            if n_held + len(large) > self.store.block_items:
+                depth, n_held = depth - 1, 0
+            large["key"], n_held = depth, n_held + len(large)
+            stack.push(large)
+        while stack:
+            large = stack.pop(self.store.block_items)
+            yield large.take(np.arange(len(large) - 1, -1, -1))
+
+    def _valleys(self) -> Iterator[np.ndarray]:
+        """Yield the valleys in text order within each block, the last block first."""
+        size, step, ends_small = self.symbols.size, 2 * self.store.block_items, True
+        for last in range(size, 0, -step):
+            first = max(last - step, 0)
+            symbols = self.symbols.read(first, last + 1).astype(np.int32)
+            symbols[size - first :] = -1
+            starts = run_starts(symbols)
+            rises = np.append(symbols[starts[:-1]] < symbols[starts[1:]], ends_small)
+            is_small = np.repeat(rises, np.diff(starts, append=len(symbols)))
+            positions, ends_small = first + 1 + np.flatnonzero(is_small[1:] & ~is_small[:-1]), is_small[0]
+            if len(positions):
+                tuples = np.zeros(len(positions), self.tuple_type)
+                tuples["position"] = positions
+                self.load_contexts(tuples, slice(None))
+                yield tuples
+
+    def _ranked_valleys(self) -> Iterator[np.ndarray]:
+        with closing(self._valley_ranks()) as ranks:
+            stop = ranks.size + 1
+            for tuples in self._valleys():
+                tuples["mark"], stop = ranks.read(stop - len(tuples), stop), stop - len(tuples)
+                yield tuples
+
+    def _valley_ranks(self) -> Tape:
+        """Return the rank from 1 of every valley but the last, in text order."""
+        spacing = min(max(self.symbols.size // 3 // _KEY_RANGES, 2**12), self.store.block_items // 2)
+        splitters, n_named, n_names, last_class = [], 0, 0, 0
+
+        def named() -> Iterator[np.ndarray]:
+            nonlocal n_named, n_names, last_class
+            for tuples in self.induce(self._valleys(), _NamingPass):
+                keys, before = tuples["key"], tuples["before"]
+                if len(valleys := np.flatnonzero((keys & 1 == 0) & (0 < before) & (before < keys))):
+                    classes = tuples["mark"][valleys]
+                    from_top = n_names + np.cumsum(np.diff(classes, prepend=last_class) != 0)
+                    splitters.extend(from_top[-n_named % spacing :: spacing].tolist())
+                    n_named, n_names, last_class = n_named + len(valleys), int(from_top[-1]), classes[-1]
+                    yield _pairs(tuples["position"][valleys], from_top)
+
+        def in_text_order(pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+            return (block["value"] for block in sorted_by(self.store, pairs, itemgetter("place")))
+
+        def ranked(deeper: _Level) -> Iterator[np.ndarray]:
+            rank = n_named
+            for tuples in deeper.induce(deeper.sorted_valleys(), _Pass):
+                yield _pairs(tuples["position"], rank - np.arange(len(tuples)))
+                rank -= len(tuples)
+
+        from_top = in_text_order(named())
+        names = Tape(self.store, (n_names + 1 - own for own in from_top), np.min_scalar_type(n_names))
+        if n_names == n_named:
+            return names
+        with closing(names):
+            deeper = _Level(names, n_names + 1, n_names + 1 - np.array(splitters), self.store)
+            return Tape(self.store, in_text_order(ranked(deeper)), np.uint32)
+
+
+def _with_common_prefixes(level: _Level, cap: int) -> Iterator[np.ndarray]:
+    """Yield the sorted valleys with the prefix that each shares with the one before as its ``mark``.
+
+    Neighbours are queued by the two pages of text that they lie in, so the text is read a page at a time.
+    """
+    text, store = level.symbols, level.store
+    n_pages = text.size // store.page_bytes + 1
+
+    def pages_of(tuples: np.ndarray) -> np.ndarray:
+        own, other = (tuples[field] // store.page_bytes for field in ("position", "before"))
+        return own * np.int64(n_pages) + other
+
+    def compared() -> Iterator[np.ndarray]:
+        queue, last = BlockQueue(store, level.tuple_type, pages_of), text.size
+        for tuples in level.sorted_valleys():
+            tuples["before"], last = np.append(last, tuples["position"][:-1]), tuples["position"][-1]
+            queue.push(tuples)
+        while queue:
+            tuples = queue.pop(store.block_items)
+            tuples["key"] = tuples["mark"]
+            tuples["mark"] = _common_prefixes(text, tuples["before"], tuples["position"], cap)
+            yield tuples
+
+    return sorted_by(store, compared(), itemgetter("key"))
+
+
+def sorted_suffixes(text: Tape, cap: int, store: BlockStore) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the suffixes of the bytes on a tape in descending order, in blocks.
 
     A block has their positions and how many bytes, up to ``cap``, each shares with the one before.
     """
-    if text:
-        level = _Level(np.append(np.frombuffer(text, np.uint8) + np.uint16(1), np.uint16(0)), store)
-        yield from level.induce(level.sorted_valleys(), _Prefixes(text, cap))
+    if text.size > MAX_TEXT_BYTES:
+        raise ValueError(f"a text may have at most {MAX_TEXT_BYTES} bytes")
+    level = _Level(text, 256, None, store)
+    for tuples in level.induce(_with_common_prefixes(level, cap), _PrefixPass, cap):
+        yield tuples["position"], tuples["mark"]

@@ -1,75 +1,201 @@
-"""A priority queue of array blocks that moves to files once it outgrows its memory."""
+"""Arrays and priority queues that move to files in a shared folder once they outgrow their memory."""
 
-import heapq
 import uuid
 from collections import defaultdict, deque
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from itertools import chain, count, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
+from gaugeline.llm.arrays import run_starts
 
-class _Spilled(NamedTuple):
-    path: str
-    dtype: np.dtype
+# A queue has few enough buckets for each to buffer about this much.
+_LEAST_FILE_BYTES = 2**13
+_ARRAY_OVERHEAD_BYTES = 128
 
 
 class BlockStore:
-    """Keeps arrays in memory up to ``memory_bytes``, and further ones in files of its own under ``uri``."""
+    """Numbered files of its own under ``uri``, and the sizes that follow from one queue's ``memory_bytes``.
+
+    Items are worked on ``block_items`` at a time, and an array of up to ``page_bytes`` stays in memory.
+    """
 
     def __init__(self, uri: str, memory_bytes: int):
-        self._uri, self._free = uri, memory_bytes
-        self._files = self._folder = None
-        self.spilled_bytes = 0
-
-    def put(self, block: np.ndarray) -> np.ndarray | _Spilled:
-        """Store ``block`` and return what ``take`` needs to get it back."""
-        if block.nbytes <= self._free:
-            self._free -= block.nbytes
-            return block.copy()
-        if not self._files:
-            self._files, self._folder = fs.FileSystem.from_uri(self._uri)
-            self._files.create_dir(self._folder)
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        with self._files.open_output_stream(path) as stream:
-            stream.write(block.tobytes())
-        self.spilled_bytes += block.nbytes
-        return _Spilled(path, block.dtype)
-
-    def take(self, ticket: np.ndarray | _Spilled) -> np.ndarray:
-        """Return a stored block and free its room."""
-        if isinstance(ticket, np.ndarray):
-            self._free += ticket.nbytes
-            return ticket
-        with self._files.open_input_stream(ticket.path) as stream:
-            block = np.frombuffer(stream.read(), ticket.dtype)
-        self._files.delete_file(ticket.path)
-        return block
+        self._uri, self._numbers, self.spilled_bytes = uri, count(), 0
+        self.memory_bytes, self.page_bytes = memory_bytes, memory_bytes // 4
+        self.block_items = min(max(memory_bytes // 128, 2), 2**16)
+
+    @cached_property
+    def _location(self) -> tuple[fs.FileSystem, str]:
+        files, folder = fs.FileSystem.from_uri(self._uri)
+        files.create_dir(folder)
+        return files, f"{folder}/{uuid.uuid4().hex}"
+
+    def write(self, blocks: Iterable[np.ndarray]) -> int:
+        """Write blocks end to end to a new file, and return its number."""
+        (files, prefix), number = self._location, next(self._numbers)
+        with files.open_output_stream(f"{prefix}-{number}", compression=None) as stream:
+            self.spilled_bytes += sum(stream.write(block.view(np.uint8)) for block in blocks)
+        return number
+
+    def open(self, number: int) -> pa.NativeFile:
+        """Open a file for reading at any offset."""
+        files, prefix = self._location
+        return files.open_input_file(f"{prefix}-{number}")
+
+    def delete(self, number: int) -> None:
+        """Remove a file that this store wrote."""
+        files, prefix = self._location
+        files.delete_file(f"{prefix}-{number}")
+
+
+class Tape:
+    """An array that is written once from ``blocks`` and then read in ranges. Closing it frees its file."""
+
+    def __init__(self, store: BlockStore, blocks: Iterable[np.ndarray], dtype: type):
+        self._store, self.dtype, self._file = store, np.dtype(dtype), None
+        blocks, held, self.size = (block.astype(dtype, copy=False) for block in blocks), [], 0
+        for block in blocks:
+            held.append(block)
+            self.size += len(block)
+            if self.size * self.dtype.itemsize > store.page_bytes:
+                self._number = store.write(chain(held, blocks))
+                self._file = store.open(self._number)
+                self.size = self._file.size() // self.dtype.itemsize
+                return
+        self._values = np.concatenate([np.zeros(0, dtype), *held])
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+            self._store.delete(self._number)
+
+    def read(self, start: int, stop: int) -> np.ndarray:
+        """Return a range of items, with zeros for those before the first and after the last."""
+        low, high, width = max(start, 0), min(stop, self.size), self.dtype.itemsize
+        if self._file is None and high - low == stop - start:
+            return self._values[low:high]
+        items = np.zeros(stop - start, self.dtype)
+        if self._file is None:
+            items[low - start : high - start] = self._values[low:high]
+        elif low < high:
+            content = self._file.read_at((high - low) * width, low * width)
+            items[low - start : high - start] = np.frombuffer(content, self.dtype)
+        return items
+
+    def excerpt(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return items that hold ``width`` from each of ``starts`` on, and where in them each begins."""
+        low, high = int(starts.min()), int(starts.max())
+        worth_one_read = min(self._store.page_bytes, len(starts) * _LEAST_FILE_BYTES)
+        if self._file is None or (high - low) * self.dtype.itemsize <= worth_one_read:
+            return self.read(low, high + width), starts - low
+        parts = [self.read(start, start + width) for start in starts.tolist()]
+        return np.concatenate(parts), np.arange(len(starts)) * width
+
+
+class _Bucket:
+    """First in, first out: at most one block that is being taken, then files, then blocks in memory."""
+
+    def __init__(self):
+        self.stored, self.buffered, self.buffered_bytes = deque(), deque(), 0
+
+    def __bool__(self) -> bool:
+        return bool(self.stored or self.buffered)
 
 
 class BlockQueue:
-    """A bucket queue: the least priority comes out first, and within it what went in first."""
+    """A radix heap of records: the least priority comes out first, and within it what went in first.
 
-    def __init__(self, store: BlockStore):
-        self._store = store
-        self._buckets: dict[int, deque] = defaultdict(deque)
-        self._priorities: list[int] = []
+    Nothing may be pushed below the last priority that was popped. Priorities far ahead of that one share a
+    bucket, which is dealt out more finely when its turn comes, so files stay large however many there are.
+    """
+
+    def __init__(self, store: BlockStore, dtype: np.dtype, priority_of: Callable[[np.ndarray], np.ndarray]):
+        self._store, self._dtype, self._priority_of = store, dtype, priority_of
+        self._digit_bits = max((store.memory_bytes // _LEAST_FILE_BYTES).bit_length(), 3)
+        self._buckets: dict[int, _Bucket] = defaultdict(_Bucket)
+        self._floor = self._buffered_bytes = 0
 
     def __bool__(self) -> bool:
-        return bool(self._priorities)
-
-    def push(self, priority: int, block: np.ndarray) -> None:
-        """Add items that share a priority."""
-        if priority not in self._buckets:
-            heapq.heappush(self._priorities, priority)
-        self._buckets[priority].append(self._store.put(block))
-
-    def pop(self, enough: int) -> np.ndarray:
-        """Remove blocks of the least priority until they hold ``enough`` items or none is left."""
-        bucket, blocks = self._buckets[self._priorities[0]], []
-        while bucket and enough > 0:
-            blocks.append(self._store.take(bucket.popleft()))
-            enough -= len(blocks[-1])
-        if not bucket:
-            del self._buckets[heapq.heappop(self._priorities)]
-        return np.concatenate(blocks)
+        return bool(self._buckets)
+
+    def push(self, items: np.ndarray) -> None:
+        """Add records of any priorities."""
+        if not len(items):
+            return
+        bounds = np.ascontiguousarray(self._priority_of(items))
+        if (int(bounds.max()) ^ self._floor) >> self._digit_bits:
+            highest_difference = np.frexp(bounds ^ self._floor | 1)[1] - 1
+            ignored = highest_difference // self._digit_bits * self._digit_bits
+            bounds = bounds >> ignored << ignored
+        # NumPy moves records much faster as plain bytes than field by field.
+        items = items.view(f"V{self._dtype.itemsize}")
+        bounds = bounds.astype(np.min_scalar_type(bounds.max()))
+        order = np.argsort(bounds, kind="stable")
+        starts = run_starts(bounds := bounds[order])
+        for bound, (start, end) in zip(bounds[starts].tolist(), pairwise([*starts.tolist(), len(items)])):
+            bucket = self._buckets[bound]
+            bucket.buffered.append(items.take(order[start:end]))
+            bucket.buffered_bytes += (end - start) * items.itemsize + _ARRAY_OVERHEAD_BYTES
+        self._buffered_bytes += items.nbytes + len(starts) * _ARRAY_OVERHEAD_BYTES
+        if self._buffered_bytes > self._store.memory_bytes:
+            self._spill()
+
+    def pop(self, most: int) -> np.ndarray:
+        """Remove up to ``most`` records of the least priority."""
+        while ((least := min(self._buckets)) ^ self._floor) >> self._digit_bits:
+            coarse, self._floor = self._buckets.pop(least), least
+            while coarse:
+                self.push(self._take(coarse, self._store.block_items))
+        items, self._floor = self._take(self._buckets[least], most), least
+        if not self._buckets[least]:
+            del self._buckets[least]
+        return items
+
+    def _spill(self) -> None:
+        """Write out the fullest buffers until half the memory is free."""
+        for bucket in sorted(self._buckets.values(), key=lambda bucket: -bucket.buffered_bytes):
+            if 2 * self._buffered_bytes <= self._store.memory_bytes or not bucket.buffered:
+                return
+            bucket.stored.append(self._store.write([np.concatenate(bucket.buffered)]))
+            bucket.buffered.clear()
+            self._buffered_bytes, bucket.buffered_bytes = self._buffered_bytes - bucket.buffered_bytes, 0
+
+    def _take(self, bucket: _Bucket, most: int) -> np.ndarray:
+        blocks = []
+        while bucket and most > 0:
+            if not bucket.stored:
+                block = bucket.buffered.popleft()
+                bucket.buffered_bytes -= block.nbytes + _ARRAY_OVERHEAD_BYTES
+                self._buffered_bytes -= block.nbytes + _ARRAY_OVERHEAD_BYTES
+            elif isinstance(block := bucket.stored.popleft(), int):
+                with self._store.open(number := block) as file:
+                    block = np.frombuffer(file.read(), f"V{self._dtype.itemsize}")
+                self._store.delete(number)
+            if len(block) > most:
+                bucket.stored.appendleft(block[most:])
+            blocks.append(block[:most])
+            most -= len(block)
+        is_whole = len(blocks) == 1 and blocks[0].flags.writeable
+        return (blocks[0] if is_whole else np.concatenate(blocks)).view(self._dtype)
+
+
+def sorted_by(
+    store: BlockStore, blocks: Iterable[np.ndarray], value_of: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[np.ndarray]:
+    """Take in all records now, and return them in blocks sorted by distinct values, such as positions."""
+    queue, size = None, store.block_items
+    for block in blocks:
+        if queue is None:
+            queue = BlockQueue(store, block.dtype, lambda items: value_of(items) // size)
+        queue.push(block)
+
+    def in_order() -> Iterator[np.ndarray]:
+        while queue:
+            items = queue.pop(size)
+            yield items.take(np.argsort((value_of(items) % size).astype(np.uint16), kind="stable"))
+
+    return in_order()

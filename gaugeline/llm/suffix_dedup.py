@@ -4,19 +4,22 @@ A window is a run of ``min_bytes`` bytes inside one document. Its anchor is the
 shorter substrings, so equal windows have equal anchors wherever they stand. Consecutive windows with one
 anchor make a fragment, and sharding fragments by anchor brings every window together with all its equals.
 
-Spark settles what counting can settle before any text is shuffled: a fragment with an anchor of its own
-has no repeat, and identical fragments are repeated throughout and travel as one. The rest is sorted by
-external induced sorting, and neighbouring suffixes that share a whole window are the repeats. An anchor
-with too much text for one shard is dealt again by longer substrings, in the end by whole windows.
+Hashes only decide what is sorted together. Every repeat is found by external induced sorting, as neighbouring
+suffixes that share a whole window. A fragment with an anchor of its own can have none and is not shuffled.
+Of fragments with equal digests, the first and the last are sorted as a pair, joined with their neighbours
+into passages, and the others follow that verdict. An anchor with too much text for one shard is dealt again
+by longer substrings, in the end by whole windows.
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from gaugeline.functions.text import let
 from gaugeline.llm.arrays import (
     SubstringHasher,
     bounded_batches,
+    flat_bytes,
     offsets_of,
     places_in_runs,
     run_starts,
@@ -32,22 +36,23 @@ from gaugeline.llm.arrays import (
 )
 from gaugeline.llm.corpus import DOC_KEY_TYPE, keyed, with_shared_key
 from gaugeline.llm.induced_sort import MAX_PREFIX, sorted_suffixes
-from gaugeline.llm.spilling import BlockStore
+from gaugeline.llm.spilling import BlockStore, Tape, sorted_by
 from gaugeline.llm.workers import map_texts
-from gaugeline.operators.joins import attach, balanced_join
+from gaugeline.operators.joins import attach
 from gaugeline.sources.folders import as_uri
 from gaugeline.storage import Folder, materialize, scratch_folder, task_count
 
 _HASH_BATCH_BYTES = 2**17
 _RANGES = f"doc_key {DOC_KEY_TYPE}, start int, length int"
 _FRAGMENTS = f"{_RANGES}, origin int, anchor bigint, digest bigint"
+_REPEATS = f"{_RANGES}, anchor bigint"
 
 
 class Limits(NamedTuple):
-    """How much of a document is hashed and how much text is sorted at a time, and the queues' memory."""
+    """How much of a document is hashed and how much text is sorted at a time, and each queue's memory."""
 
     section_bytes: int = 2**20
-    shard_bytes: int = 2**21
+    shard_bytes: int = 2**20
     queue_bytes: int = 2**25
 
 
@@ -96,62 +101,105 @@ def _fragment_batches(
         )
 
 
-def repeated_windows(text: bytes, may_start: np.ndarray, min_bytes: int, store: BlockStore) -> np.ndarray:
-    """Tell for each position whether its window equals another. Only those that ``may_start`` one count."""
-    is_repeated = np.zeros(len(text), bool)
-    starts = classes = np.zeros(0, np.int64)
-    n_classes = 0
+def _repeated_windows(
+    text: Tape, ends: np.ndarray, min_bytes: int, store: BlockStore
+) -> Iterator[np.ndarray]:
+    """Yield, in no order, each position whose window equals another. No window crosses one of ``ends``."""
+    last_start, last_class, was_reported, n_classes = 0, -1, False, 0
     for positions, shared in sorted_suffixes(text, min_bytes, store):
-        numbers = n_classes + np.cumsum(shared < min_bytes)
-        counts, n_classes = may_start[positions], numbers[-1]
-        starts, classes = np.append(starts[-1:], positions[counts]), np.append(classes[-1:], numbers[counts])
-        twins = np.flatnonzero(classes[1:] == classes[:-1])
-        is_repeated[starts[twins]] = is_repeated[starts[twins + 1]] = True
-    return is_repeated
-
-
-def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup fragments that come sorted by anchor into shards that part no anchor."""
-    waiting = []
-    for batch in bounded_batches(batches, "data", shard_bytes):
-        rows = pa.concat_batches([*waiting, batch])
-        last = run_starts(rows["anchor"].to_numpy())[-1] if rows["data"].nbytes >= shard_bytes else 0
-        waiting = [rows.slice(last)]
-        if last:
-            yield rows.slice(0, last)
-    yield from waiting
+        opens_class = shared < min_bytes
+        numbers = n_classes + np.cumsum(opens_class)
+        rows = np.flatnonzero(~(opens_class & np.append(opens_class[1:], False)))
+        rows = rows[ends[np.searchsorted(ends, positions[rows], "right")] - positions[rows] >= min_bytes]
+        starts, classes = np.append(last_start, positions[rows]), np.append(last_class, numbers[rows])
+        follows_twin = np.append(was_reported, classes[1:] == classes[:-1])
+        is_new = follows_twin | np.append(follows_twin[1:], False)
+        is_new[0] &= not was_reported
+        yield starts[is_new]
+        last_start, last_class = starts[-1], classes[-1]
+        was_reported, n_classes = follows_twin[-1], numbers[-1]
+
+
+def repeats_in_shard(shard: Iterator[pa.RecordBatch], min_bytes: int, store: BlockStore) -> pa.RecordBatch:
+    """Return the ranges of repeated windows in a shard, whose rows' ``data`` is streamed to a tape."""
+    rows, sizes = [], []
+
+    def contents() -> Iterator[np.ndarray]:
+        for batch in shard:
+            data, offsets = flat_bytes(batch["data"])
+            rows.append(batch.drop_columns("data").take(np.arange(len(batch))))
+            sizes.append(np.diff(offsets))
+            yield data
+
+    with closing(Tape(store, contents(), np.uint8)) as text:
+        offsets, edges = offsets_of(np.concatenate(sizes)), [np.zeros(0, np.int64)]
+        for starts in sorted_by(store, _repeated_windows(text, offsets[1:], min_bytes, store), np.asarray):
+            edges.append(np.setxor1d(starts, starts + 1, assume_unique=True))
+    # A run that goes on in the next block has one edge from each.
+    edges, counts = np.unique(np.concatenate(edges), return_counts=True)
+    starts, ends = edges[counts == 1].reshape(-1, 2).T
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    found = pa.concat_batches(rows).take(owners)
+    return pa.record_batch(
+        {
+            "doc_key": found["doc_key"],
+            "start": (starts - offsets[owners] + found["origin"].to_numpy()).astype(np.int32),
+            "length": (ends - starts + min_bytes - 1).astype(np.int32),
+            "anchor": found["anchor"],
+        }
+    )
+
+
+def _in_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Number texts that come sorted by anchor by their shard, which ends with the anchor that fills it."""
+    number, n_bytes, last_anchor = 0, 0, None
+    for batch in bounded_batches(batches, "data", -(-shard_bytes // 4)):
+        anchors = batch["anchor"].to_numpy()
+        if n_bytes >= shard_bytes and (cut := np.searchsorted(anchors, last_anchor, "right")) < len(batch):
+            yield number, batch.slice(0, cut)
+            number, n_bytes, batch = number + 1, 0, batch.slice(cut)
+        yield number, batch
+        n_bytes, last_anchor = n_bytes + batch["data"].nbytes, anchors[-1]
 
 
 def _repeat_batches(
     min_bytes: int, limits: Limits, uri: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for shard in _shards(batches, limits.shard_bytes):
-        sizes = pc.binary_length(shard["data"]).to_numpy()
-        parts = np.column_stack([sizes - min_bytes + 1, np.full(len(sizes), min_bytes - 1)])
-        may_start = np.repeat(np.tile([True, False], len(sizes)), parts.ravel())
-        text = b"".join(shard["data"].to_pylist())
-        is_repeated = repeated_windows(text, may_start, min_bytes, BlockStore(uri, limits.queue_bytes))
-        starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-        offsets = offsets_of(sizes)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        yield pa.record_batch(
-            {
-                "doc_key": shard["doc_key"].take(rows),
-                "start": (starts - offsets[rows] + shard["origin"].to_numpy()[rows]).astype(np.int32),
-                "length": (ends - starts + min_bytes - 1).astype(np.int32),
-            }
-        )
+    store = BlockStore(uri, limits.queue_bytes)
+    for _, shard in groupby(_in_shards(batches, limits.shard_bytes), itemgetter(0)):
+        yield repeats_in_shard(map(itemgetter(1), shard), min_bytes, store)
 
 
 def _cut_out(texts: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Return the ``fragments`` of ``texts`` as texts of their own, with their anchors."""
+    """Return the ``fragments`` of ``texts`` as texts of their own, with their anchors and sides."""
     wanted = fragments.groupBy("doc_key", "origin").agg(
-        F.expr("collect_list(struct(anchor, start, length)) AS cuts")
+        F.expr("collect_list(struct(anchor, side, start, length)) AS cuts")
     )
-    cut = "struct(cut.anchor, cut.start AS origin, substr(bytes, cut.start - origin + 1, cut.length) AS data)"
+    data = "substr(bytes, cut.start - origin + 1, cut.length) AS data"
+    cut = f"struct(cut.anchor, cut.side, cut.start AS origin, {data})"
     pieces = let("bytes", "data", f"transform(cuts, cut -> {cut})")
     holders = attach(texts, wanted, ["doc_key", "origin"], "inner")
-    return holders.selectExpr("doc_key", f"inline({pieces})").distinct()
+    return holders.selectExpr("doc_key", f"inline({pieces})")
+
+
+def _paired(copied: DataFrame, min_bytes: int) -> DataFrame:
+    """Give one ``pair`` to fragments that follow each other in both their ``first`` and ``last`` copy."""
+    diagonal = "first.doc_key, first.origin, last.doc_key, last.origin, last.start - first.start"
+    so_far = f"OVER (PARTITION BY {diagonal} ORDER BY first.start)"
+    goes_on = f"lag(first.start + first.length - {min_bytes - 1:d}) {so_far} = first.start"
+    return (
+        copied.selectExpr("*", f"IF({goes_on}, NULL, first.start) AS opening")
+        .selectExpr("* EXCEPT (opening)", f"xxhash64({diagonal}, max(opening) {so_far}) AS pair")
+    )
+
+
+def _passages(paired: DataFrame) -> DataFrame:
+    """Both sides of each pair as one fragment each, anchored on the pair."""
+    sides = paired.selectExpr("pair AS anchor", "posexplode(array(first, last)) AS (side, copy)")
+    return sides.groupBy("anchor", "side", "copy.doc_key", "copy.origin").agg(
+        F.expr("min(copy.start) AS start"),
+        F.expr("max(copy.start + copy.length) - min(copy.start) AS length"),
+    )
 
 
 def _repeated_ranges(texts: DataFrame, min_bytes: int, choices: int, limits: Limits) -> DataFrame:
@@ -159,28 +207,35 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, choices: int, limits: Lim
     spark = texts.sparkSession
     fragments = materialize(map_texts(texts, partial(_fragment_batches, min_bytes, choices), _FRAGMENTS))
     suspects = materialize(with_shared_key(fragments, "anchor"))
-    distinct = materialize(
-        suspects.groupBy("anchor", "digest")
-        .agg(F.count("*").alias("copies"), F.expr("min(struct(doc_key, start, length, origin)) AS first"))
-        .select("anchor", "digest", "copies", "first.*")
-    )
-    identical = balanced_join(suspects, distinct.where("copies > 1"), ["anchor", "digest"], "left_semi")
+    place = "struct(doc_key, start, length, origin)"
+    copies = ("count(*) AS copies", f"min({place}) AS first", f"max({place}) AS last")
+    distinct = materialize(suspects.groupBy("anchor", "digest").agg(*map(F.expr, copies)))
+    paired = materialize(_paired(distinct.where("copies > 1"), min_bytes))
     open_anchors = materialize(
         distinct.groupBy("anchor")
-        .agg(F.min("copies").alias("fewest"), F.sum("length").alias("n_bytes"))
+        .agg(F.min("copies").alias("fewest"), F.sum("first.length").alias("n_bytes"))
         .where("fewest = 1")
         .selectExpr("anchor", f"n_bytes > {limits.shard_bytes:d} AND {choices:d} > 1 AS is_hot")
     )
-    undecided = attach(distinct, open_anchors, ["anchor"], "inner")
+    undecided = attach(distinct, open_anchors, ["anchor"], "inner").selectExpr(
+        "anchor", "0 AS side", "first.*", "is_hot"
+    )
 
     spill_uri = as_uri(Folder(spark, scratch_folder(spark)).qualified_path())
-    dealt = _cut_out(texts, undecided.where("NOT is_hot")).repartition(task_count(spark), "anchor")
+    wanted = undecided.where("NOT is_hot").drop("is_hot").unionByName(_passages(paired))
+    dealt = _cut_out(texts, wanted).repartition(task_count(spark), "anchor").distinct()
     find_repeats = partial(_repeat_batches, min_bytes, limits, spill_uri)
-    partly = map_texts(dealt.sortWithinPartitions("anchor"), find_repeats, _RANGES)
-    ranges = partly.unionByName(identical.select("doc_key", "start", "length"))
+    repeats = materialize(map_texts(dealt.sortWithinPartitions("anchor"), find_repeats, _REPEATS))
+    covers_first = """pair = found_in AND doc_key = first.doc_key
+        AND start <= first.start AND start + length >= first.start + first.length"""
+    confirmed = paired.where("copies > 2").join(
+        repeats.withColumnRenamed("anchor", "found_in"), F.expr(covers_first), "left_semi"
+    )
+    members = attach(suspects, confirmed.select("anchor", "digest"), ["anchor", "digest"], "left_semi")
+    ranges = repeats.drop("anchor").unionByName(members.select("doc_key", "start", "length"))
     if open_anchors.where("is_hot").isEmpty():
         return ranges
-    crowded = materialize(_cut_out(texts, undecided.where("is_hot")).drop("anchor"))
+    crowded = materialize(_cut_out(texts, undecided.where("is_hot")).drop("anchor", "side").distinct())
     return ranges.unionByName(_repeated_ranges(crowded, min_bytes, max(choices // 10, 1), limits))
 
 
@@ -198,7 +253,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, limits: Limits = Limit
     A byte goes if it lies in a window of ``min_bytes`` UTF-8 bytes that also starts anywhere else, even
     in the same document or overlapping it. No occurrence is spared, so a repeated row loses what a copy
     would. Spans are maximal, in bytes with the end exclusive, and may cut a character, which is why
-    ``kept`` is binary. A null text is an empty one.
+    ``kept`` is binary. A null text is an empty one, and a very long one is searched in sections.
     """
     if not 2 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must be between 2 and {MAX_PREFIX}")

@@ -4,23 +4,27 @@ import hashlib
 import os.path
 import random
 import re
+import tracemalloc
 from collections import Counter
-from itertools import pairwise
+from contextlib import closing
+from itertools import islice, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gaugeline.llm import induced_sort, queries
-from gaugeline.llm.spilling import BlockStore
-from gaugeline.llm.suffix_dedup import Limits, remove_repeats
+from gaugeline.llm import induced_sort, queries, suffix_dedup
+from gaugeline.llm.spilling import BlockStore, Tape
+from gaugeline.llm.suffix_dedup import Limits, remove_repeats, repeats_in_shard
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows
 
 
 def assert_sorted(text: bytes, cap: int, store: BlockStore) -> None:
-    positions, shared = map(np.concatenate, zip(*induced_sort.sorted_suffixes(text, cap, store)))
+    with closing(Tape(store, [np.frombuffer(text, np.uint8)], np.uint8)) as tape:
+        positions, shared = map(np.concatenate, zip(*induced_sort.sorted_suffixes(tape, cap, store)))
     expected = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     assert positions.tolist() == expected
     heads = (text[start : start + cap] for start in expected)
@@ -54,12 +58,36 @@ def test_small_repetitive_texts_are_sorted(parts, cap):
     assert_sorted(b"".join(parts), cap, BlockStore("unused", 2**30))
 
 
-def test_queues_far_larger_than_their_memory_spill_and_clean_up(tmp_path, monkeypatch):
-    monkeypatch.setattr(induced_sort, "_BLOCK", 2**9)
+def test_queues_far_larger_than_their_memory_spill_and_clean_up(tmp_path):
     noise = bytes(random.Random(1).choices(b"abcdefgh", k=9000))
-    store = BlockStore(tmp_path.as_uri(), memory_bytes=2000)
-    assert_sorted(noise + b"ab" * 300 + noise[500:4000], 200, store)
-    assert store.spilled_bytes > 100 * 2000 and not any(tmp_path.iterdir())
+    store = BlockStore(tmp_path.as_uri(), memory_bytes=8000)
+    assert_sorted(noise + b"ab" * 300 + b"z" * 70 + bytes(range(90)) + noise[500:4000], 200, store)
+    assert store.spilled_bytes > 100 * 8000 and not any(tmp_path.iterdir())
+
+
+def test_a_shard_is_searched_in_far_less_memory_than_it_has_bytes(tmp_path):
+    n_texts, text_bytes = 250, 16_000
+
+    def shard():
+        for number in range(n_texts):
+            words = np.random.default_rng(number % (n_texts - 1)).integers(97, 105, (text_bytes // 8, 8))
+            data = np.sort(words).astype(np.uint8).tobytes()
+            yield pa.record_batch({"doc_key": [number], "anchor": [0], "origin": [0], "data": [data]})
+
+    store = BlockStore(tmp_path.as_uri(), memory_bytes=2**18)
+    repeats_in_shard(islice(shard(), 1), 200, store)
+    tracemalloc.start()
+    repeats = repeats_in_shard(shard(), 200, store)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(row["doc_key"], row["length"]) for row in repeats.to_pylist()] == [(0, 16_000), (249, 16_000)]
+    assert peak < n_texts * text_bytes / 2 and not any(tmp_path.iterdir())
+
+
+def test_without_the_sorter_nothing_is_removed(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", lambda *_: iter(()))
+    docs = documents(spark, [*((n, prose(1, 300)) for n in range(5)), (5, "ha " * 400)])
+    assert remove_repeats(docs).where("size(spans) > 0").isEmpty()
 
 
 def test_stored_planted_and_odd_documents(spark, tables, stored):
