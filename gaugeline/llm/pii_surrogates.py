@@ -1,8 +1,10 @@
 """Labelled sentences with invented personal data and look-alikes, to train on before a corpus has labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.llm.pii_candidates import iban_remainder, luhn_remainder
+from gaugeline.operators.ordering import first_rows
 
 # In a layout, # is any digit, % a digit from 2 to 8, ~ a hexadecimal digit, ^ a small letter, * a letter or
 # digit, & a capital or digit, $ a base-32 digit, ! a Luhn check digit, and ?? the check digits of an IBAN.
@@ -132,3 +134,21 @@ def surrogate_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
                 array(struct(kind, length(lead) AS start, length(lead) + length(drawn) AS end))) AS spans""",
         )
     )
+
+
+def planted_in(examples: DataFrame, docs: DataFrame, max_passages: int = 3000) -> DataFrame:
+    """Put the first ``surrogate_examples`` in the middle of up to ``max_passages`` passages of a corpus.
+
+    Passages are chosen by hash among those of plain words only, which hold no unlabelled personal data.
+    """
+    words = r"((?:\p{L}{1,30}+[,.]?\s){6})"
+    sides = (rf"regexp_extract(text, r'(?<!\S){words}{words}', {group})" for group in (1, 2))
+    passages = docs.selectExpr(*sides).toDF("before", "after").where("before != ''")
+    chosen = first_rows(passages, (), [F.xxhash64("before", "after")], max_passages)
+    shift = "coalesce(length(before), 0)"
+    moved = f"struct(span.kind, span.start + {shift} AS start, span.end + {shift} AS end)"
+    return examples.join(chosen, F.expr("doc_id = position - 1"), "left").selectExpr(
+        "doc_id",
+        "coalesce(concat(before, text, ' ', after), text) AS text",
+        f"transform(spans, span -> {moved}) AS spans",
+    )

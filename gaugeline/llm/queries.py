@@ -21,7 +21,7 @@ from gaugeline.llm import (
     whitening,
 )
 from gaugeline.llm.lattice import Vocabulary
-from gaugeline.llm.pii_surrogates import surrogate_examples
+from gaugeline.llm.pii_surrogates import planted_in, surrogate_examples
 from gaugeline.sources.tables import load_table
 from gaugeline.storage import materialize, new_folder
 
@@ -138,14 +138,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's spans of personal data, and count and digest the base ones."""
-    model = pii.fit_span_model(surrogate_examples(spark))
+    docs = load_table(spark, data_dir, "documents")
+    model = pii.fit_span_model(materialize(planted_in(surrogate_examples(spark), docs)))
     base = "filter(spans, span -> span.is_base)"
     listing = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
     counts = (
         f"CAST(size(filter({base}, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}"
         for kind in ("email", "ip", "card", "phone")
     )
-    return pii.find_personal_data(load_table(spark, data_dir, "documents"), model).selectExpr(
+    return pii.find_personal_data(docs, model).selectExpr(
         "doc_id", *counts, f"sha2({listing(base)}, 256) AS base_sha256", f"{listing('spans')} AS spans"
     )
 
