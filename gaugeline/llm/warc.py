@@ -56,7 +56,8 @@ def warc_records(
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest ``page_id`` is a response
     and the others revisit it. A null id is the least, and rows that tie for the largest are all
     responses. Repeated rows give equal records. Null html is an empty payload and a null url is
-    ``about:blank``. Spaces and line breaks in a url are percent-encoded. Other columns are ignored.
+    ``about:blank``. Spaces and line breaks in a url are percent-encoded. A very long page is one
+    record, whose frame grows to hold it, and an empty table gives no records. Other columns are ignored.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     url = r"replace(replace(replace(coalesce(url, 'about:blank'), ' ', '%20'), '\r', '%0D'), '\n', '%0A')"

@@ -4,12 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from gaugeline.llm import queries
-from gaugeline.llm.quality import ABSTAIN, BAD, GOOD, fit_label_model
+from gaugeline.llm.quality import ABSTAIN, BAD, GOOD, Rule, fit_label_model, score_quality
 from gaugeline.storage import small_table
-from tests.llm.samples import ODD_DOCUMENTS, prose
+from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,3 +73,31 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
     assert model.good_share == pytest.approx(0.7, abs=0.02)
     assert model.accuracy_on_good == pytest.approx(accuracies, abs=0.03)
     assert model.accuracy_on_bad == pytest.approx(accuracies, abs=0.03)
+
+
+def test_posteriors_equal_those_of_expectation_maximisation_row_by_row(spark):
+    chance = random.Random(3)
+    rules = [
+        Rule("length", bad="n_words < 9", good="n_words > 14"),
+        Rule("symbols", bad="n_symbols > 2", good="n_symbols = 0"),
+        Rule("lines", bad="n_dup_lines > 1", good="n_dup_lines = 0"),
+    ]
+    sizes = [
+        (chance.randint(7, 30), chance.choice([0, 0, 0, 0, 1, 3]), chance.choice([0, 0, 0, 0, 0, 1, 2]))
+        if n % 4 else (chance.randint(4, 15), chance.randint(0, 7), chance.randint(0, 2))
+        for n in range(600)
+    ]
+    texts = [
+        "w " * (words - repeats - 2) + "w" + "#" * symbols + "\nx" * (repeats + 1)
+        for words, symbols, repeats in sizes
+    ]
+    pro, con = (np.array(sizes) * [-1, 1, 1] < [-14, 1, 1], np.array(sizes) * [-1, 1, 1] > [-9, 2, 1])
+    share, on_good, on_bad = 0.8, np.full(3, 0.95), np.full(3, 0.4)
+    for _ in range(200):
+        if_good = share * (on_good**pro * (1 - on_good) ** con).prod(axis=1)
+        good = if_good / (if_good + (1 - share) * (on_bad**con * (1 - on_bad) ** pro).prod(axis=1))
+        share = (good.sum() + 8) / (len(good) + 10)
+        on_good = (good @ pro + 9.5) / (good @ (pro | con) + 10)
+        on_bad = ((1 - good) @ con + 4) / ((1 - good) @ (pro | con) + 10)
+    scored = score_quality(documents(spark, enumerate(texts)), rules).sort("doc_id").collect()
+    assert [row.quality_probability for row in scored] == pytest.approx(good, abs=1e-4)

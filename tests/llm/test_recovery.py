@@ -1,10 +1,14 @@
-"""Jobs give the same rows when tasks die midway and are tried again, as after a lost executor."""
+"""Jobs give the same rows when tasks die midway and are tried again, as after a lost executor.
+
+The insults and addresses are made up.
+"""
 
 import re
 
 import pytest
 from pyspark import TaskContext
 
+import corpus_pipeline
 from gaugeline.llm import queries
 from tests.llm.samples import prose
 from tests.support import assert_same_rows, rows_of
@@ -30,7 +34,8 @@ def fail_first_attempts(spark, monkeypatch, witness: str) -> None:
         return unreliable_map(table, iter, table.schema)
 
     monkeypatch.setattr(frame, "mapInArrow", unreliable_map)
-    monkeypatch.setattr(queries, "load_table", unreliable_table)
+    for module in (queries, corpus_pipeline):
+        monkeypatch.setattr(module, "load_table", unreliable_table)
 
 
 @pytest.fixture
@@ -47,16 +52,31 @@ def retrying_spark(spark):
     [
         queries.archived_pages,
         queries.balanced_shards,
+        queries.benchmark_contamination,
+        queries.byte_pair_round_trips,
         queries.deduplicated_lines,
+        queries.personal_data,
+        queries.phrase_collocations,
+        queries.quality_verdicts,
         queries.repeated_passages,
         queries.sampled_segmentations,
         queries.simhash_groups,
+        queries.toxicity_scores,
+        queries.whitened_embeddings,
+        corpus_pipeline.run,
     ],
 )
 def test_retried_tasks_lose_and_double_nothing(retrying_spark, tables, monkeypatch, tmp_path, job):
     texts = [(n, f"{prose(n % 25, 300)}{'!' * (n % 2)}\n{prose(100 + n % 3, 50)}") for n in range(200)]
-    folder = tables(documents=texts, pages=[(n, f"https://example.org/{n}", text) for n, text in texts])
+    texts += [(n, f"{prose(n, 60)} grumbleworm, mail a{n}@example.org") for n in range(200, 240)]
+    folder = tables(
+        documents=texts,
+        labels=[(n, int(n >= 200)) for n, _ in texts],
+        benchmark=[(1, prose(3, 20))],
+        embeddings=[(n, [n % 7, n % 11 / 3, n % 3 / 9]) for n, _ in texts],
+        pages=[(n, f"https://example.org/{n}", text) for n, text in texts],
+    )
     undisturbed = rows_of(job(retrying_spark, folder))
     fail_first_attempts(retrying_spark, monkeypatch, str(tmp_path / "failed"))
     assert_same_rows(job(retrying_spark, folder), undisturbed)
-    assert (tmp_path / "failed").exists()
+    assert undisturbed and (tmp_path / "failed").exists()

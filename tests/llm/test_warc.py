@@ -1,5 +1,6 @@
 """Round trips through archives. The odd pages are made up for the tests."""
 
+import hashlib
 import io
 import re
 from datetime import UTC, datetime
@@ -28,12 +29,20 @@ ODD_PAGES = [
 
 
 def test_every_page_is_read_back_with_its_full_payload(spark, tables, stored):
-    folder = tables(pages=[*stored("pages", "page_id", "url", "html"), *ODD_PAGES])
-    columns, expected = run_sql(folder, queries_sql.ARCHIVED_PAGES)
+    pages = [*stored("pages", "page_id", "url", "html"), *ODD_PAGES]
+    expected = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        largest = max((other for other, _, same in pages if same == html and other is not None), default=None)
+        kind = ("revisit", largest) if len(payload) >= 1000 and page_id != largest else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind, True))
     assert [row[4] for row in expected if row[3] == "revisit"] == [9007] * 3
+    folder = tables(pages=pages)
+    columns, by_sql = run_sql(folder, queries_sql.ARCHIVED_PAGES)
     result = queries.archived_pages(spark, folder)
     assert result.columns == columns
     assert_same_rows(result, expected)
+    assert_same_rows(by_sql, expected)
 
 
 @pytest.fixture
