@@ -25,6 +25,10 @@ _CLOSED_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
 _LINE_WITHOUT_QUOTES = r'(?>[^"\r\n]*)(?!")'
 _NEXT_RECORD = rf"{_BLANK_LINES}(?![ \t]*+\z)({_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)"
 
+# Text from anywhere in a file up to a point at which a record is sure to start. A single quote after ordinary
+# text either closes a field or is plain text itself, so what follows it is outside quotes in any case.
+UP_TO_CERTAIN_RECORD = rf'(?s)^(?>.*?[^",\r\n]"(?!")){_PLAIN}(?:,{_CLOSED_FIELD})*+[\r\n]'
+
 
 def without_byte_order_mark(text: str) -> str:
     """Drop a leading byte-order mark."""

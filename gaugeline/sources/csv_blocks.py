@@ -4,9 +4,9 @@ A task that holds a block cannot know whether its first line continues a quoted
 spoils the file, or whether the file's whole time column is numeric. It goes ahead on the likely answers and
 reports ``facts`` by which all three are settled afterwards. So each byte is read and split once.
 
-Only a wrong cut needs new work. A block says how it would end if it had started inside quotes, and a window
-over a file's blocks then tells where records really start (Ge et al., 2019). The stretch of the file around
-a wrong cut is read again.
+Only a wrong cut needs new work, and a cut can be wrong only if no field closes shortly after it. A block says
+how it would end if it had started inside quotes, and a window over a file's blocks then tells where records
+really start (Ge et al., 2019). The stretch of the file around a wrong cut is read again.
 """
 
 from collections.abc import Callable

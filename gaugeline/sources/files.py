@@ -1,5 +1,6 @@
 """Sets of input folders ("trees"), and trees whose files are stored in a table."""
 
+from copy import copy
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ BLOCK_KEYS = (*FILE_KEYS, "start")
 
 # How much of a large file is searched for its header. One whose header ends later is not cut.
 HEAD_BYTES = 2**16
+# How far a cut looks ahead for a quote that shows where a record starts, before it settles for any line.
+LOOK_AHEAD_BYTES = 2**12
 
 FILE_NAME = "substring_index(file_path, '/', -1)"
 _IS_VISIBLE = "NOT startswith(file_path, '.') AND NOT contains(file_path, '/.')"
@@ -72,7 +75,8 @@ class StoredFiles:
     """
 
     def __init__(self, table: DataFrame, block_bytes: int = 2**18):
-        self._table, self._block_bytes = table, block_bytes
+        self._table = self._whole_table = table
+        self._block_bytes = block_bytes
 
     def trees(self) -> DataFrame:
         return self._table.select("tree_id").distinct()
@@ -84,7 +88,9 @@ class StoredFiles:
         return self._table.where(condition).select(*FILE_KEYS, "file_bytes")
 
     def within(self, trees: DataFrame) -> Self:
-        return type(self)(attach(self._table, trees, ["tree_id"], "left_semi"), self._block_bytes)
+        some = copy(self)
+        some._table = attach(self._table, trees, ["tree_id"], "left_semi")
+        return some
 
     def csv_blocks(self, wanted: DataFrame | None = None) -> DataFrame:
         files, is_large = self.contents(IS_CSV_FILE), f"length(file_bytes) > {self._block_bytes:d}"
@@ -99,19 +105,22 @@ class StoredFiles:
 
         spark = self._table.sparkSession
         # Files of one block stay in the task that scans them, unless that would leave cores idle.
-        if self._table.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        if self._whole_table.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
             return _cut(files).repartition(task_count(spark), *BLOCK_KEYS)
         spread = _cut(files.where(is_large)).repartition(task_count(spark), *BLOCK_KEYS)
         return _cut(files.where(f"NOT {is_large}")).unionByName(spread)
 
     def _line_ranges(self) -> str:
-        """SQL for the ranges between the first line starts from each multiple of the block size on."""
+        """SQL for the ranges between the likeliest record starts after each multiple of the block size."""
         size = self._block_bytes
+        ahead = f"decode(substr(bytes, int(mark), {min(size, LOOK_AHEAD_BYTES):d}), 'ISO-8859-1')"
+        certain = f"nullif(length(regexp_extract({ahead}, r'{csv_text.UP_TO_CERTAIN_RECORD}', 0)), 0)"
         lengths = (f"octet_length(substring_index(chunk, '{end}', 1))" for end in (r"\n", r"\r"))
         first_break = f"nullif(least({', '.join(lengths)}), octet_length(chunk))"
-        line_start = let("chunk", f"string(substr(bytes, int(mark), {size:d}))", f"mark + {first_break}")
+        likely = let("chunk", f"string(substr(bytes, int(mark), {size:d}))", first_break)
         marks = f"filter(sequence(0L, size_bytes, {size:d}L), mark -> mark > header_stop)"
-        cuts = let("bytes", "file_bytes", f"transform({marks}, mark -> {line_start})")
+        cut = f"mark + coalesce({certain} - 1, {likely})"
+        cuts = let("bytes", "file_bytes", f"transform({marks}, mark -> {cut})")
         ranges = "zip_with(array(0L) || cuts, cuts || array(size_bytes), (a, b) -> (a AS start, b AS stop))"
         return let("cuts", f"filter({cuts}, cut -> cut < size_bytes)", ranges)
 

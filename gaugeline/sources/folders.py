@@ -19,7 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from gaugeline.sources.files import FILE_KEYS, HEAD_BYTES, IS_CSV_FILE, with_header
+from gaugeline.functions.csv_text import UP_TO_CERTAIN_RECORD
+from gaugeline.sources.files import FILE_KEYS, HEAD_BYTES, IS_CSV_FILE, LOOK_AHEAD_BYTES, with_header
 from gaugeline.storage import materialize_with_total, small_table, task_count
 
 # An entry of which only the name is known has a null ``is_folder``.
@@ -27,6 +28,7 @@ _ENTRY = "tree_id bigint, root string, file_path string, size_bytes bigint, is_f
 _IS_FOLDER = {fs.FileType.Directory: True, fs.FileType.File: False, fs.FileType.Unknown: None}
 _IS_PENDING = "is_folder IS NOT FALSE"
 _LINE_BREAK = re.compile(rb"[\r\n]")
+_UP_TO_CERTAIN_RECORD = re.compile(UP_TO_CERTAIN_RECORD.encode())
 
 # Faults of the input. Any other error fails the task, so that Spark tries it again.
 _NO_ACCESS = (FileNotFoundError, NotADirectoryError, PermissionError)
@@ -83,11 +85,13 @@ def _explore(page_entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield pa.RecordBatch.from_pylist(page, batch.schema)
 
 
-def _next_line_start(stream: pa.NativeFile, offset: int) -> int:
-    """Return the first offset from ``offset`` on at which a line starts, or the end of the file."""
+def _next_cut(stream: pa.NativeFile, offset: int, look_ahead: int) -> int:
+    """Return a certain record start shortly after ``offset``, else the next line start or the end."""
     if offset == 0:
         return 0
     offset -= 1
+    if certain := _UP_TO_CERTAIN_RECORD.match(stream.read_at(look_ahead, offset)):
+        return offset + certain.end()
     while chunk := stream.read_at(2**14, offset):
         if found := _LINE_BREAK.search(chunk):
             return offset + found.end()
@@ -96,21 +100,21 @@ def _next_line_start(stream: pa.NativeFile, offset: int) -> int:
 
 
 def _read_range(
-    files: fs.FileSystem, path: str, start: int, stop: int, whole_lines: bool
+    files: fs.FileSystem, path: str, start: int, stop: int, look_ahead: int
 ) -> tuple[int, bytes | None]:
     try:
         with files.open_input_file(path) as stream:
-            if whole_lines:
-                start, stop = _next_line_start(stream, start), _next_line_start(stream, stop)
+            if look_ahead:
+                start, stop = (_next_cut(stream, offset, look_ahead) for offset in (start, stop))
             return start, stream.read_at(stop - start, start)
     except _NO_ACCESS:
         return start, None
 
 
-def _read_ranges(ranges: DataFrame, whole_lines: bool = False) -> DataFrame:
+def _read_ranges(ranges: DataFrame, look_ahead: int = 0) -> DataFrame:
     """Add the ``file_bytes`` from ``start`` up to ``stop``, null without access.
 
-    With ``whole_lines``, a range is first moved to cover the lines that start in it.
+    With ``look_ahead``, both ends of a range are first moved on to their ``_next_cut``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +123,7 @@ def _read_ranges(ranges: DataFrame, whole_lines: bool = False) -> DataFrame:
             for index, wanted in enumerate(batch.to_pylist()):
                 files, root = open_root(wanted["root"])
                 path = f"{root}/{wanted['file_path']}"
-                start, content = _read_range(files, path, wanted["start"], wanted["stop"], whole_lines)
+                start, content = _read_range(files, path, wanted["start"], wanted["stop"], look_ahead)
                 yield (
                     batch.slice(index, 1)
                     .append_column("offset", pa.array([start], pa.int64()))
@@ -188,7 +192,8 @@ class FolderFiles:
                 f"least((greatest(start, header_stop) div {size} + 1) * {size}, size_bytes) AS stop",
             )
         )
-        return _read_ranges(ranges, whole_lines=True).where("start = 0 OR start < stop").drop("root")
+        blocks = _read_ranges(ranges, min(size, LOOK_AHEAD_BYTES))
+        return blocks.where("start = 0 OR start < stop").drop("root")
 
     @cached_property
     def _files(self) -> DataFrame:

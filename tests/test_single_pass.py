@@ -74,7 +74,7 @@ def test_wrong_guesses_about_quotes_epochs_and_soundness_leave_no_trace(export_o
 
 
 def test_a_run_reads_each_byte_once(spark, tmp_path, bytes_read):
-    large = HEADER + b'2026-06-01,"A,B",1\n' * 50_000
+    large = HEADER + b'2026-06-01,"A,\n""B""\nC",1\n' * 50_000
     files = {"large.csv": large, "small.csv": HEADER + ROW, "bad.csv": b"\xff"}
     folder = FolderFiles(spark, {1: write_tree(tmp_path / "input", files)}, block_bytes=100_000)
     run = runs.run_per_tree(Inventory(folder, as_export=True))
@@ -83,6 +83,13 @@ def test_a_run_reads_each_byte_once(spark, tmp_path, bytes_read):
     assert bytes_read.value == sum(map(len, files.values())) + HEAD_BYTES
 
 
+def test_cuts_avoid_line_breaks_in_short_quoted_fields(export_of):
+    record = '2026-06-01,"é\n2026-06-01,""B"",1\r\nC",1\n'.encode()
+    blocks = export_of({"a.csv": HEADER + (record + ROW) * 500}, block_bytes=211).files.csv_blocks()
+    starts = [start - len(HEADER) for (start,) in rows_of(blocks.where("start > 0").select("start"))]
+    assert len(starts) > 100 and {start % len(record + ROW) for start in starts} <= {0, len(record)}
+
+
 def test_a_cut_inside_quotes_has_only_its_own_stretch_read_again(spark, tmp_path, bytes_read, monkeypatch):
     monkeypatch.setattr(csv_blocks, "STRETCH_BYTES", 50_000)
     content = HEADER + ROW * 21_000 + b'2026-06-01,"' + b"x\n" * 6000 + b'",1\n' + ROW * 20_000
