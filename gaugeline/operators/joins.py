@@ -71,15 +71,24 @@ def fan_out(rows: DataFrame, recipients: DataFrame, keys: Sequence[str]) -> Data
     return salted.join(_copies(recipients, salts).hint("shuffle_hash"), [*keys, "salt"]).drop("salt")
 
 
+def entry_bytes(lookup: DataFrame, keys: Sequence[str]) -> str:
+    """Return SQL for the bytes that a row of ``lookup`` takes in a hash table by ``keys``."""
+    return f"{row_bytes(lookup.schema)} + {row_bytes(lookup.select(*keys).schema)} + {_HASH_ENTRY_BYTES}"
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a large table to a lookup, without shuffling it if the lookup measures small.
 
     The lookup is computed now, and measured in the same pass as the hash table it would make. Its files
-    would prove nothing, since repeated values compress without limit. Up to ``BROADCAST_BYTES`` it is
-    broadcast; beyond that it is salted.
+    would prove nothing, since repeated values compress without limit.
     """
-    entry = f"{row_bytes(lookup.schema)} + {row_bytes(lookup.select(*keys).schema)} + {_HASH_ENTRY_BYTES}"
-    stored, n_bytes = materialize_with_total(lookup, entry)
+    return attach_measured(rows, *materialize_with_total(lookup, entry_bytes(lookup, keys)), keys, how)
+
+
+def attach_measured(
+    rows: DataFrame, stored: DataFrame, n_bytes: int, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join to a stored lookup of known ``entry_bytes``: broadcast up to ``BROADCAST_BYTES``, else salted."""
     if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), how)
     return balanced_join(rows, stored, keys, how)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.cleaning import RAW_COLUMNS, compute_once, judge_rows, kept_rows
-from gaugeline.operators.joins import attach, salted_join
+from gaugeline.operators.joins import attach_measured, entry_bytes, salted_join
 from gaugeline.operators.overlap import compare_points
 from gaugeline.operators.provenance import scrub
 from gaugeline.sources import csv_blocks, csv_files, selection
 from gaugeline.sources.csv_files import HOLDS_READINGS
 from gaugeline.sources.files import FILE_KEYS, IS_MANIFEST_FILE, FileSet
-from gaugeline.storage import materialize
+from gaugeline.storage import materialize, materialize_with_total
 
 
 def upstream_manifests(files: FileSet) -> DataFrame:
@@ -70,11 +70,12 @@ class Inventory:
         Returns the summary of the chosen files, without what rested on a wrong guess, and their blocks.
         """
         scanned = csv_blocks.scan(self.files, lambda blocks: summarise(csv_blocks.speculative_rows(blocks)))
-        self._census = materialize(csv_files.judged_blocks(scanned))
-        vars(self).pop("_decided", None)
+        decided, lookup = self._with_outcomes(csv_files.judged_blocks(scanned)), [*FILE_KEYS, "is_epoch"]
+        size = f"IF(is_chosen AND start = 0, {entry_bytes(decided.select(lookup), FILE_KEYS)}, 0)"
+        self._decided, n_bytes = materialize_with_total(decided, size)
         blocks = self._decided.where("is_chosen")
-        chosen = csv_files.per_file(blocks).select(*FILE_KEYS, "is_epoch")
-        rows = attach(scanned.where("facts.start IS NULL"), chosen, FILE_KEYS, "inner")
+        chosen = csv_files.per_file(blocks).select(lookup)
+        rows = attach_measured(scanned.where("facts.start IS NULL"), chosen, n_bytes, FILE_KEYS, "inner")
         confirmed = rows.where("coalesce(assumes_epoch = is_epoch, true)")
         return confirmed.drop("stretch", "facts", "assumes_epoch", "is_epoch"), blocks
 
@@ -86,14 +87,15 @@ class Inventory:
 
     @cached_property
     def _census(self) -> DataFrame:
-        return materialize(csv_files.census(self.files))
+        return csv_files.census(self.files)
 
     @cached_property
     def _decided(self) -> DataFrame:
-        choices = selection.choose_sources(csv_files.per_file(self._census)).drop("n_rows")
-        return materialize(
-            selection.with_outcome(salted_join(self._census, choices, ["tree_id"]), self.as_export)
-        )
+        return materialize(self._with_outcomes(self._census))
+
+    def _with_outcomes(self, census: DataFrame) -> DataFrame:
+        choices = selection.choose_sources(csv_files.per_file(census)).drop("n_rows")
+        return selection.with_outcome(salted_join(census, choices, ["tree_id"]), self.as_export)
 
     def _judged(self, blocks: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
         records = csv_files.read_records(self.files, blocks, keep=["is_epoch", "is_chosen"])

@@ -83,8 +83,9 @@ def _watching_for_crowded_keys(
     """
     default = ordered.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")
     stride = int(CSV_OPTIONS.get("maxRecordsPerFile", default)) * _PADDED_FILES // 2
-    widenings = (10**digits for digits in range(10) if _PADDED_TASKS <= 10**digits < tasks)
-    straddling = ", ".join(f"min(IF(_row_id >= {task * _ROW_IDS_PER_TASK}, {key}, NULL))" for task in widenings)
+    wider_tasks = (10**digits for digits in range(10) if _PADDED_TASKS <= 10**digits < tasks)
+    first_ids = (task * _ROW_IDS_PER_TASK for task in wider_tasks)
+    straddling = ", ".join(f"min(IF(_row_id >= {first_id}, {key}, NULL))" for first_id in first_ids)
     if stride <= 0 and not straddling:
         return ordered, set
     is_sampled = f"_row_id % {_ROW_IDS_PER_TASK} % {stride:d} = 0" if stride > 0 else "false"
