@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import crf
 from gaugeline.llm.arrays import SubstringHasher, scramble
-from gaugeline.llm.corpus import DOC_KEY_TYPE, drop_documents, keyed
+from gaugeline.llm.corpus import DOC_KEY_TYPE, keyed
 from gaugeline.llm.fitting import fit_logistic, sigmoid
 from gaugeline.llm.tokens import NO_FEATURE, SPANS_TYPE, Tokens, sectioned, span_lists, tokenize
 from gaugeline.llm.toxic_cues import labelled_passages
-from gaugeline.llm.workers import map_texts
+from gaugeline.llm.workers import filter_texts, map_texts
 from gaugeline.operators.joins import attach
 from gaugeline.storage import materialize, task_count
 
@@ -111,7 +111,7 @@ def _score_batches(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> I
         opens = np.diff(numbers + rows, prepend=-2) > 1
         yield pa.record_batch(
             {
-                "doc_key": parts[0]["doc_key"],
+                **{name: parts[0][name] for name in parts[0].column_names if name != "text"},
                 "score": sigmoid(model.calibration[0] + evidence @ model.calibration[1:]).round(12),
                 "spans": span_lists(rows[opens], starts[opens], ends[np.roll(opens, -1)], n_rows),
                 "evidence": evidence.tolist(),
@@ -137,7 +137,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Return the rows of ``docs`` that score below ``threshold``, with all their columns."""
-    return drop_documents(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+
+    def is_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+        return (pa.array(scored["score"].to_numpy() < threshold) for scored in _score_batches(model, batches))
+
+    return filter_texts(docs, is_clean)
 
 
 def fit_tagger(passages: DataFrame, max_passages: int = 8000) -> ToxicityModel:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -19,18 +20,34 @@ def _release_free_memory() -> None:
         c_library.malloc_trim(0)
 
 
-def map_texts(texts: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Apply ``mapInArrow`` to rows that may be long.
+def _bound_batches(texts: DataFrame) -> None:
+    """Spark's default batches would take tens of megabytes, several times over, outside the executor's heap.
 
-    Spark's default batches would take tens of megabytes, several times over, outside the executor's heap.
-    So the session gets a lower limit, unless it has one of its own.
+    Only the session can set a lower limit, so it gets one unless it has one of its own.
     """
     settings = texts.sparkSession.conf
     if settings.get(_BATCH_LIMIT_SETTING, None) is None:
         settings.set(_BATCH_LIMIT_SETTING, _BATCH_LIMIT)
 
+
+def map_texts(texts: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Apply ``mapInArrow`` to rows that may be long."""
+    _bound_batches(texts)
+
     def run(batches: Batches) -> Batches:
         yield from function(batches)
         _release_free_memory()
 
     return texts.mapInArrow(run, schema)
+
+
+def filter_texts(docs: DataFrame, verdicts: Callable[[Batches], Iterator[pa.Array]]) -> DataFrame:
+    """Keep the rows for whose binary ``text`` a function says true. They are neither joined nor shuffled."""
+    _bound_batches(docs)
+
+    @F.arrow_udf("boolean")
+    def stays(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from verdicts(pa.record_batch({"text": some}) for some in texts)
+        _release_free_memory()
+
+    return docs.where(stays(F.col("text").cast("string").cast("binary")))

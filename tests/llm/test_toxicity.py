@@ -12,7 +12,7 @@ import pytest
 
 from gaugeline.llm import crf, queries, tokens
 from gaugeline.llm.arrays import SubstringHasher
-from gaugeline.llm.toxicity import ToxicityModel, fit_tagger, score_toxicity
+from gaugeline.llm.toxicity import ToxicityModel, drop_toxic, fit_tagger, score_toxicity
 from gaugeline.sources.tables import load_table
 from gaugeline.storage import small_table
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
@@ -94,6 +94,11 @@ def test_an_untagged_neighbour_can_decide_whether_a_word_offends(spark):
     spans = [row.spans for row in score_toxicity(docs, model).collect()]
     assert spans[:2] == [[(8, 11)], []] and (14, 17) not in spans[2]
 
+    texts = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 'you pig', repeat('ok ', id)) AS text")
+    kept = drop_toxic(texts.coalesce(1), model).select("id")
+    assert [row.id for row in kept.collect()] == [n for n in range(3000) if n % 3]
+    assert not re.search("Exchange|Join", kept._jdf.queryExecution().executedPlan().toString())
+
 
 @pytest.mark.parametrize("section_bytes", [8, 2**20])
 def test_scores_and_spans_equal_a_plain_forward_backward_pass(spark, monkeypatch, section_bytes):
