@@ -6,6 +6,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows can be whole files or documents, and each batch is held several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run generates several hundred classes. Spark keeps 100, so every batch would compile them anew.
