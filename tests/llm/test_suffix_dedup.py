@@ -53,9 +53,12 @@ def without_repeats(rows: list[tuple], width: int) -> list[tuple]:
 @given(
     st.lists(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"abaab" * 3]), min_size=1, max_size=40),
     st.integers(1, 300),
+    st.sampled_from([2, 3, 7, 30, 2**16]),
 )
-def test_small_repetitive_texts_are_sorted(parts, cap):
-    assert_sorted(b"".join(parts), cap, BlockStore("unused", 2**30))
+def test_small_repetitive_texts_are_sorted_in_blocks_of_any_size(parts, cap, block_items):
+    store = BlockStore("unused", 2**30)
+    store.block_items = block_items
+    assert_sorted(b"".join(parts), cap, store)
 
 
 def test_queues_far_larger_than_their_memory_spill_and_clean_up(tmp_path):
