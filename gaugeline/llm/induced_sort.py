@@ -11,7 +11,7 @@ queue as a tuple that brings along the symbols before it, so a pass goes back to
 that outlasts them. In the last two passes a tuple also carries the prefix it shares with the one before.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from operator import itemgetter
 
@@ -31,6 +31,9 @@ _KEY_RANGES = 16
 _CONTEXT_SYMBOLS = {1: 15, 2: 7, 4: 11}
 _PAIR = np.dtype([("place", np.int32), ("value", np.int32)])
 
+# Given where some stretches start and stop, tells which of them hold a suffix of interest.
+Wanted = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def _tuple_type(symbols: np.dtype) -> np.dtype:
     """A suffix: its ``key`` in this pass, that of the suffix ``before`` it, and a ``mark``.
@@ -217,9 +220,9 @@ class _Level:
         """Yield the suffixes in descending order, as induced from ascending ``valleys``."""
         return kind(self, True, *options).run(self._large_suffixes(kind(self, False, *options), valleys))
 
-    def sorted_valleys(self) -> Iterator[np.ndarray]:
-        """Yield the valleys in ascending order, with their rank as ``mark``."""
-        return sorted_by(self.store, self._ranked_valleys(), itemgetter("mark"))
+    def sorted_valleys(self, is_wanted: Wanted | None = None) -> Iterator[np.ndarray]:
+        """Yield the valleys that end a wanted stretch in ascending order, with their rank as ``mark``."""
+        return sorted_by(self.store, self._ranked_valleys(is_wanted), itemgetter("mark"))
 
     def _large_suffixes(self, ascending: _Pass, valleys: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """Run the ascending pass, and yield in reverse what the descending one needs of it."""
@@ -251,11 +254,14 @@ class _Level:
                 self.load_contexts(tuples, slice(None))
                 yield tuples
 
-    def _ranked_valleys(self) -> Iterator[np.ndarray]:
+    def _ranked_valleys(self, is_wanted: Wanted | None) -> Iterator[np.ndarray]:
         with closing(self._valley_ranks()) as ranks:
             stop = ranks.size + 1
             for tuples in self._valleys():
                 tuples["mark"], stop = ranks.read(stop - len(tuples), stop), stop - len(tuples)
+                if is_wanted:
+                    ends = tuples["position"]
+                    tuples = tuples.take(np.flatnonzero(is_wanted(np.append(0, ends[:-1]), ends)))
                 yield tuples
 
     def _valley_ranks(self) -> Tape:
@@ -292,39 +298,52 @@ class _Level:
             return Tape(self.store, in_text_order(ranked(deeper)), np.uint32)
 
 
-def _with_common_prefixes(level: _Level, cap: int) -> Iterator[np.ndarray]:
-    """Yield the sorted valleys with the prefix that each shares with the one before as its ``mark``.
+def _with_common_prefixes(level: _Level, valleys: Iterable[np.ndarray], cap: int) -> Iterator[np.ndarray]:
+    """Give sorted valleys the prefix that each shares with the one before as its ``mark``.
 
     Neighbours are queued by the two pages of text that they lie in, so the text is read a page at a time.
     """
     text, store = level.symbols, level.store
     n_pages = text.size // store.page_bytes + 1
 
+    def with_neighbours() -> Iterator[np.ndarray]:
+        last = text.size
+        for tuples in valleys:
+            tuples["before"], last = np.append(last, tuples["position"][:-1]), tuples["position"][-1]
+            tuples["key"] = tuples["mark"]
+            yield tuples
+
+    def compared(tuples: np.ndarray) -> np.ndarray:
+        tuples["mark"] = _common_prefixes(text, tuples["before"], tuples["position"], cap)
+        return tuples
+
     def pages_of(tuples: np.ndarray) -> np.ndarray:
         own, other = (tuples[field] // store.page_bytes for field in ("position", "before"))
         return own * np.int64(n_pages) + other
 
-    def compared() -> Iterator[np.ndarray]:
-        queue, last = BlockQueue(store, level.tuple_type, pages_of), text.size
-        for tuples in level.sorted_valleys():
-            tuples["before"], last = np.append(last, tuples["position"][:-1]), tuples["position"][-1]
+    def by_pages() -> Iterator[np.ndarray]:
+        queue = BlockQueue(store, level.tuple_type, pages_of)
+        for tuples in with_neighbours():
             queue.push(tuples)
         while queue:
-            tuples = queue.pop(store.block_items)
-            tuples["key"] = tuples["mark"]
-            tuples["mark"] = _common_prefixes(text, tuples["before"], tuples["position"], cap)
-            yield tuples
+            yield queue.pop(store.block_items)
 
-    return sorted_by(store, compared(), itemgetter("key"))
+    if n_pages == 1:
+        return map(compared, with_neighbours())
+    return sorted_by(store, map(compared, by_pages()), itemgetter("key"))
 
 
-def sorted_suffixes(text: Tape, cap: int, store: BlockStore) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def sorted_suffixes(
+    text: Tape, cap: int, store: BlockStore, is_wanted: Wanted | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the suffixes of the bytes on a tape in descending order, in blocks.
 
-    A block has their positions and how many bytes, up to ``cap``, each shares with the one before.
+    A block has their positions and how many bytes, up to ``cap``, each shares with the one before. A valley
+    induces only its own stretch, so the last two passes leave out the stretches that are not wanted.
     """
     if text.size > MAX_TEXT_BYTES:
         raise ValueError(f"a text may have at most {MAX_TEXT_BYTES} bytes")
     level = _Level(text, 256, None, store)
-    for tuples in level.induce(_with_common_prefixes(level, cap), _PrefixPass, cap):
+    valleys = _with_common_prefixes(level, level.sorted_valleys(is_wanted), cap)
+    for tuples in level.induce(valleys, _PrefixPass, cap):
         yield tuples["position"], tuples["mark"]

@@ -52,7 +52,7 @@ class Limits(NamedTuple):
     """How much of a document is hashed and how much text is sorted at a time, and each queue's memory."""
 
     section_bytes: int = 2**20
-    shard_bytes: int = 2**20
+    shard_bytes: int = 2**21
     queue_bytes: int = 2**25
 
 
@@ -105,12 +105,17 @@ def _repeated_windows(
     text: Tape, ends: np.ndarray, min_bytes: int, store: BlockStore
 ) -> Iterator[np.ndarray]:
     """Yield, in no order, each position whose window equals another. No window crosses one of ``ends``."""
+
+    def starts_a_window(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        own_ends = ends[np.searchsorted(ends, starts, "right")]
+        return (own_ends - starts >= min_bytes) | (stops > own_ends)
+
     last_start, last_class, was_reported, n_classes = 0, -1, False, 0
-    for positions, shared in sorted_suffixes(text, min_bytes, store):
+    for positions, shared in sorted_suffixes(text, min_bytes, store, starts_a_window):
         opens_class = shared < min_bytes
         numbers = n_classes + np.cumsum(opens_class)
         rows = np.flatnonzero(~(opens_class & np.append(opens_class[1:], False)))
-        rows = rows[ends[np.searchsorted(ends, positions[rows], "right")] - positions[rows] >= min_bytes]
+        rows = rows[starts_a_window(positions[rows], positions[rows] + 1)]
         starts, classes = np.append(last_start, positions[rows]), np.append(last_class, numbers[rows])
         follows_twin = np.append(was_reported, classes[1:] == classes[:-1])
         is_new = follows_twin | np.append(follows_twin[1:], False)
