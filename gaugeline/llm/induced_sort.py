@@ -4,7 +4,8 @@ This is the induced sorting of Nong, Zhang and Chan (2009) in the external form
 Osipov (2013). A suffix is small if it sorts before the next one and large otherwise, and a valley is a
 small suffix after a large one. Given the order of the valleys, one ascending pass induces the order of
 the large suffixes, and one descending pass that of the small ones. The valleys are sorted by naming the
-stretches between them and sorting the string of names in the same way.
+stretches between them and sorting the string of names in the same way, until one is short enough to be
+ranked in memory.
 
 Nothing as long as the text is in memory. The text and the strings of names lie on tapes. A suffix waits in a
 queue as a tuple that brings along the symbols before it, so a pass goes back to the tape only for a stretch
@@ -27,6 +28,8 @@ MAX_TEXT_BYTES = 2**31 - 2**17
 _UNKNOWN = -1
 # How many ranges the keys of a string of names are cut into at least.
 _KEY_RANGES = 16
+# The recursion ends at a string of names no longer than this many blocks.
+_BASE_BLOCKS = 6
 # How many symbols of one, two or four bytes fill a tuple up to 32 or 64 bytes.
 _CONTEXT_SYMBOLS = {1: 15, 2: 7, 4: 11}
 _PAIR = np.dtype([("place", np.int32), ("value", np.int32)])
@@ -49,6 +52,17 @@ def _pairs(places: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.column_stack([places, values]).astype(np.int32).view(_PAIR).ravel()
 
 
+def _ranks_by_doubling(names: np.ndarray) -> np.ndarray:
+    """Rank the suffixes of a short string of names from 1, by ever longer prefixes."""
+    ranks, length = names.astype(np.int64), 1
+    while ranks.max() < len(ranks):
+        keys = ranks * (len(ranks) + 1)
+        keys[:-length] += ranks[length:]
+        keys, places = np.divmod(np.sort(keys * len(ranks) + np.arange(len(ranks))), len(ranks))
+        ranks[places], length = np.cumsum(np.diff(keys, prepend=0) > 0), 2 * length
+    return ranks
+
+
 def _common_prefixes(text: Tape, left: np.ndarray, right: np.ndarray, cap: int) -> np.ndarray:
     """Compare suffixes directly, up to ``cap`` bytes: one machine word at first, and then eight at a time."""
     limits = np.minimum(text.size - np.maximum(left, right), cap)
@@ -294,6 +308,8 @@ class _Level:
         if n_names == n_named:
             return names
         with closing(names):
+            if n_named <= _BASE_BLOCKS * self.store.block_items:
+                return Tape(self.store, [_ranks_by_doubling(names.read(0, n_named))], np.uint32)
             deeper = _Level(names, n_names + 1, n_names + 1 - np.array(splitters), self.store)
             return Tape(self.store, in_text_order(ranked(deeper)), np.uint32)
 
