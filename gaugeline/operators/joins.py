@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.sizes import row_bytes
-from gaugeline.storage import materialize_with_total, task_count
+from gaugeline.storage import materialize, materialize_with_total, task_count
 
 BROADCAST_BYTES = 128 * 2**20
 _HASH_ENTRY_BYTES = 32
@@ -76,22 +76,34 @@ def entry_bytes(lookup: DataFrame, keys: Sequence[str]) -> str:
     return f"{row_bytes(lookup.schema)} + {row_bytes(lookup.select(*keys).schema)} + {_HASH_ENTRY_BYTES}"
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def fits_broadcast(n_bytes: int) -> bool:
+    """Tell whether a lookup whose ``entry_bytes`` add up to this may be sent to every executor."""
+    return n_bytes <= BROADCAST_BYTES
+
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join a large table to a lookup, without shuffling it if the lookup measures small.
 
     The lookup is computed now, and measured in the same pass as the hash table it would make. Its files
-    would prove nothing, since repeated values compress without limit.
+    would prove nothing, since repeated values compress without limit. A large lookup has the rows read twice,
+    to count their keys and to join them, so rows that are ``costly`` to compute are then stored first.
     """
-    return attach_measured(rows, *materialize_with_total(lookup, entry_bytes(lookup, keys)), keys, how)
+    stored, n_bytes = materialize_with_total(lookup, entry_bytes(lookup, keys))
+    if costly and not fits_broadcast(n_bytes):
+        rows = materialize(rows)
+    return attach_measured(rows, stored, n_bytes, keys, how)
 
 
 def attach_measured(
     rows: DataFrame, stored: DataFrame, n_bytes: int, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join to a stored lookup of known ``entry_bytes``: broadcast up to ``BROADCAST_BYTES``, else salted."""
-    if n_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(n_bytes):
         return rows.join(F.broadcast(stored), list(keys), how)
-    return balanced_join(rows, stored, keys, how)
+    # Left to itself, Spark would still broadcast a large lookup whose files are small.
+    return balanced_join(rows, stored.hint("merge"), keys, how)
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import csv_text
 from gaugeline.functions.text import let
-from gaugeline.operators.joins import attach
+from gaugeline.operators.stationary import Stationary
 from gaugeline.storage import task_count
 
 FILE_KEYS = ("tree_id", "file_path")
@@ -89,7 +89,7 @@ class StoredFiles:
 
     def within(self, trees: DataFrame) -> Self:
         some = copy(self)
-        some._table = attach(self._table, trees, ["tree_id"], "left_semi")
+        some._table = Stationary(self._table, ["tree_id"]).join(trees, "left_semi")
         return some
 
     def csv_blocks(self, wanted: DataFrame | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ class StoredFiles:
         else:
             others = [name for name in wanted.columns if name not in FILE_KEYS]
             ranges = wanted.groupBy(*FILE_KEYS).agg(F.collect_list(F.struct(*others)).alias("ranges"))
-            files = attach(files, ranges, FILE_KEYS, "inner")
+            files = Stationary(files, FILE_KEYS).join(ranges, "inner")
 
         spark = self._table.sparkSession
         # Files of one block stay in the task that scans them, unless that would leave cores idle.

@@ -197,6 +197,25 @@ def materialize_with_total(table: DataFrame, amount: str) -> tuple[DataFrame, in
     return stored, observed.get["total"]
 
 
+def materialize_in_buckets(table: DataFrame, column: str, n_buckets: int) -> DataFrame:
+    """``materialize`` a table so that it is read back partitioned by ``column``. Nothing is shuffled.
+
+    Each task writes a file per bucket that it has rows for. Buckets can only be declared to the catalog,
+    whose entry is withdrawn again as soon as the files are opened.
+    """
+    spark, name = table.sparkSession, f"gaugeline_{uuid.uuid4().hex}"
+    table.write.bucketBy(n_buckets, column).saveAsTable(name, format="parquet", path=scratch_folder(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Return ``task_count``, or the most buckets that the session allows a table if that is less."""
+    return min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks to use where bytes understate the work, so AQE must not merge them."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
