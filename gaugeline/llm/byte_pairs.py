@@ -7,7 +7,6 @@ batch once, with the segment trees of ``merge_trees``. Nothing is shuffled.
 import base64
 from collections.abc import Iterator, Mapping
 from itertools import batched
-from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -18,12 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import binary_array, bounded_batches, flat_bytes, offsets_of
-from gaugeline.llm.merge_trees import NO_TOKEN, PairRanks, merge_words
+from gaugeline.llm.merge_trees import NO_TOKEN, PairRanks, Seams, merge_words
 from gaugeline.llm.workers import Batches, map_texts
 
 # Contractions, letters, digits, other signs and white space: the usual split for byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that have become letters or digits since Unicode 16.0. They are split as that version splits
+# them, like any unassigned one, so that a text's ids do not change with the tables of the ``regex`` package.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+    1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+    3D000-3FC3F"""
+_NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 _BATCH_BYTES = 2**22
 _SECTION_WORDS = 2**18
 
@@ -38,7 +49,7 @@ class BytePairVocabulary:
         if len(spellings) < len(ranks) or min(spellings) < 0 or max(spellings) >= NO_TOKEN:
             raise ValueError(f"ranks must be distinct, not negative and below {NO_TOKEN}")
         self._pattern = regex.compile(pattern)
-        self._pairs = PairRanks(ranks)
+        self._pairs, self._seams = PairRanks(ranks), Seams(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 
@@ -51,7 +62,8 @@ class BytePairVocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return a list of ids for each text."""
-        sections = [list(self._split(text.as_py())) for text in texts]
+        masked = pc.replace_substring_regex(texts, _NEWER_CHARACTER, _NEVER_ASSIGNED)
+        sections = [list(self._split(text, stand_in)) for text, stand_in in zip(texts, masked, strict=True)]
         words = pa.chunked_array([words for text in sections for words in text], pa.string())
         distinct = words.cast(pa.binary()).dictionary_encode().combine_chunks()
         by_word = self._encode_words(distinct.dictionary).take(distinct.indices)
@@ -66,12 +78,17 @@ class BytePairVocabulary:
         texts = binary_array(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0))])
         return pc.if_else(ids.is_valid(), texts, None) if ids.null_count else texts
 
-    def _split(self, text: str) -> Iterator[pa.Array]:
-        """Yield the words of a text. Only a section of a long one is held as Python strings at a time."""
-        if len(text) <= _SECTION_WORDS and not self._pattern.groups:
+    def _split(self, original: pa.Scalar, stand_in: pa.Scalar) -> Iterator[pa.Array]:
+        """Yield the words of a text, cut where the pattern cuts its equally long ``stand_in``.
+
+        Only a section of a long text is held as Python strings at a time.
+        """
+        text = original.as_py()
+        if len(text) <= _SECTION_WORDS and not self._pattern.groups and original == stand_in:
             sections = [self._pattern.findall(text)]
         else:
-            sections = batched(map(itemgetter(0), self._pattern.finditer(text)), _SECTION_WORDS)
+            matches = self._pattern.finditer(stand_in.as_py())
+            sections = batched((text[found.start() : found.end()] for found in matches), _SECTION_WORDS)
         return (pa.array(words, pa.string()) for words in sections)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -80,9 +97,14 @@ class BytePairVocabulary:
         lengths = np.diff(offsets)
         whole = pc.index_in(words, self._spellings).fill_null(NO_TOKEN).to_numpy()
         is_token = whole != NO_TOKEN
-        tokens = np.where(np.repeat(is_token, lengths), np.int32(NO_TOKEN), self._byte_ids[data])
+        is_settled = np.repeat(is_token, lengths)
+        tokens = np.where(is_settled, np.int32(NO_TOKEN), self._byte_ids[data])
         tokens[offsets[:-1][is_token]] = whole[is_token]
-        merge_words(tokens, lengths, ~is_token & (lengths > 1), self._pairs)
+        opens_part = np.append(self._seams.before(data), True)
+        opens_part[offsets] = True
+        bounds = np.flatnonzero(opens_part)
+        sizes = np.diff(bounds)
+        merge_words(tokens, sizes, ~is_settled[bounds[:-1]] & (sizes > 1), self._pairs)
         live = np.flatnonzero(tokens != NO_TOKEN)
         return pa.ListArray.from_arrays(np.searchsorted(live, offsets).astype(np.int32), tokens[live])
 
@@ -92,8 +114,8 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
 
     Within a word the pair of the lowest rank merges first, and the leftmost wins a tie. There are no special
     tokens, so their names are ordinary text. A null or empty text has no ids, invalid UTF-8 becomes U+FFFD,
-    and repeated rows get equal ids. A very long text takes a few times its size in memory, and its longest
-    word up to a hundred times its own.
+    and repeated rows get equal ids. A very long text takes a few times its size in memory and its distinct
+    words some tens of times theirs. Only a run without seams, such as one repeated letter, takes a hundred.
     """
 
     def encode(batches: Batches) -> Batches:

@@ -4,9 +4,12 @@ A leaf holds the rank of the pair that starts at its position, with the position
 node holds the least of its two children. The root is therefore the leftmost pair of the lowest rank.
 Merging it changes three leaves: its own, that of the token it swallows and that of its live left
 neighbour. Each is a point update along one path, so a word of n bytes takes n log n steps at most.
+
+No merge can cross a place that no token could span. A word is cut at such seams and each part gets a tree of
+its own, which changes no id and keeps the trees of even a very long word low.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +47,28 @@ class PairRanks:
         return self._ranks[self._pairs.get_indexer(left.astype(np.int64) << _PLACE_BITS | right)]
 
 
+class Seams:
+    """The places in a text that none of these ``tokens`` could span.
+
+    A token that holds two neighbouring bytes is either just those two, or holds a third beside them.
+    """
+
+    def __init__(self, tokens: Collection[bytes]):
+        triples = {token[start : start + 3] for token in tokens for start in range(len(token) - 2)}
+        self._pairs = np.array([int.from_bytes(token) for token in tokens if len(token) == 2], np.int32)
+        self._triples = np.array(list(map(int.from_bytes, triples)), np.int32)
+
+    def before(self, data: np.ndarray) -> np.ndarray:
+        """Tell for each byte whether a seam lies before it."""
+        pairs = data[:-1].astype(np.int32) << 8 | data[1:]
+        in_token = np.isin(pairs[:-1] << 8 | data[2:], self._triples, kind="table")
+        is_spanned = np.zeros(len(data), bool)
+        is_spanned[1:] = np.isin(pairs, self._pairs, kind="table")
+        is_spanned[1:-1] |= in_token
+        is_spanned[2:] |= in_token
+        return ~is_spanned
+
+
 class _Forest(NamedTuple):
     """Trees of one height, laid out level by level from the leaves, over linked lists of live tokens.
 

@@ -6,11 +6,12 @@ import random
 import struct
 from itertools import pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 
-from gaugeline.llm import byte_pairs, queries
+from gaugeline.llm import byte_pairs, merge_trees, queries
 from gaugeline.llm.byte_pairs import SPLIT_PATTERN, BytePairVocabulary, decode_ids, encode_texts, pack_ids
 from gaugeline.storage import small_table
 from tests.llm.samples import ODD_DOCUMENTS, prose
@@ -58,6 +59,40 @@ def test_any_mix_of_scripts_and_spaces_is_encoded_as_by_the_library_and_comes_ba
     assert vocabulary.encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_no_token_spans_a_seam_and_cutting_there_changes_no_id(seed):
+    chance = random.Random(seed)
+    tokens = [bytes([letter]) for letter in b"abcd"]
+    while len(tokens) < 16:
+        if (token := chance.choice(tokens) + chance.choice(tokens)) not in tokens and len(token) < 6:
+            tokens.append(token)
+    ranks = SINGLE_BYTES | {token: 300 + rank for rank, token in enumerate(chance.sample(tokens[4:], 12))}
+    word = b"".join(chance.choices(tokens, k=300))
+    seams = merge_trees.Seams(ranks).before(np.frombuffer(word, np.uint8))
+    found = [(at, len(token)) for token in tokens for at in range(len(word)) if word.startswith(token, at)]
+    assert seams.sum() > 10 and not any(seams[at + 1 : at + length].any() for at, length in found)
+    encoded = BytePairVocabulary(ranks).encode(pa.array([word.decode()]))
+    assert encoded.to_pylist() == [merged_by_scanning(word, ranks)]
+
+
+def test_a_very_long_word_needs_only_low_trees(monkeypatch):
+    heights, merge_all = [], merge_trees._merge_all
+    monkeypatch.setattr(merge_trees, "_merge_all", lambda *job: heights.append(job[1]) or merge_all(*job))
+    unspaced = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x5E00), k=100_000)))
+    words, name = [prose(1, 60_000).replace(" ", ""), unspaced], "byte_bpe_50k.tiktoken"
+    encoded = BytePairVocabulary.from_file(queries.tokenizer_file(name)).encode(pa.array(words))
+    assert encoded.to_pylist() == list(map(library(name).encode_ordinary, words))
+    assert max(heights) <= 10
+
+
+def test_every_code_point_is_split_as_by_the_library():
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["'s ".join(characters[start : start + 999]) + "'s" for start in range(0, len(characters), 999)]
+    name = "byte_bpe_50k.tiktoken"
+    encoded = BytePairVocabulary.from_file(queries.tokenizer_file(name)).encode(pa.array(texts))
+    assert encoded.equals(pa.array(list(map(library(name).encode_ordinary, texts)), encoded.type))
+
+
 def test_stored_odd_and_very_long_documents(spark, tables, stored):
     unbroken = [(8001, "a" * 70_001), (8002, prose(1, 9000).replace(" ", "")), (8003, " " * 5000 + "x")]
     rows = [*stored("documents", "doc_id", "text"), *unbroken, (8004, prose(2, 9000) * 150), *ODD_DOCUMENTS]
