@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.joins import attach
+from gaugeline.operators.stationary import Stationary
 
 WORD = r"r'[^\x20\x09-\x0D]+'"
 
@@ -22,9 +23,14 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(F.expr(DOC_KEY).alias("doc_key"), F.struct("*").alias("row"))
 
 
+def by_key(texts: DataFrame) -> Stationary:
+    """Let decisions come to rows that hold texts by their ``doc_key``, so that no text is shuffled."""
+    return Stationary(texts, ["doc_key"])
+
+
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Return the rows of ``docs`` whose ``doc_key`` is not in ``rejected``, with all their columns."""
-    return attach(wrapped(docs), rejected.select("doc_key"), ["doc_key"], "left_anti").select("row.*")
+    return by_key(wrapped(docs)).join(rejected.select("doc_key"), "left_anti").select("row.*")
 
 
 def with_shared_key(rows: DataFrame, key: str) -> DataFrame:

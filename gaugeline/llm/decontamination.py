@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeline.functions.text import let
-from gaugeline.llm.corpus import drop_documents, keyed
+from gaugeline.llm.corpus import by_key, drop_documents, keyed
 from gaugeline.operators.cleaning import compute_once
 from gaugeline.operators.joins import attach
 from gaugeline.storage import materialize
@@ -104,7 +104,7 @@ def _candidates(
         .where("minhash <= sketch_limit")
     )
     return (
-        attach(sketches, signatures, ["minhash"], "inner")
+        attach(sketches, signatures, ["minhash"], "inner", costly=True)
         .groupBy("doc_key", "item_key", "values_needed")
         .count()
         .where("count >= values_needed")
@@ -136,7 +136,8 @@ def find_leaks(
         .agg(F.collect_list("item_key").alias("item_keys"))
     )
     pairs = (
-        attach(texts, suspects, ["doc_key"], "inner")
+        by_key(texts)
+        .join(suspects, "inner")
         .selectExpr("doc_key", "item_keys", f"flatten({_shingles(widths)}) AS shingles")
         .selectExpr("doc_key", "shingles", "explode(item_keys) AS item_key")
     )

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.text import let
-from gaugeline.llm.corpus import WORD, keyed, with_shared_key, wrapped
+from gaugeline.llm.corpus import WORD, by_key, keyed, with_shared_key, wrapped
 from gaugeline.operators.joins import attach
+from gaugeline.operators.stationary import Stationary
 from gaugeline.storage import materialize
 
 _LINES = r"split(text, '\n')"
@@ -54,14 +55,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _narrow_windows(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _narrow_windows(docs: Stationary, text: str, distinct: DataFrame) -> DataFrame:
     """The short windows of distinct lines outside which they agree with some other line."""
     halves = with_shared_key(distinct.selectExpr("place", "explode(halves) AS half"), "half")
     wanted = halves.groupBy("place.doc_key").agg(
         F.expr("collect_list(struct(place.line_no, half)) AS halves")
     )
     return _shared_blocks(
-        attach(docs, wanted, ["doc_key"], "inner")
+        docs.join(wanted, "inner")
+        .selectExpr("doc_key", "halves", f"string({text}) AS text")
         .selectExpr("doc_key", "halves", f"{_LINES} AS lines")
         .selectExpr("doc_key", "lines", "inline(halves)")
         .selectExpr("struct(doc_key, line_no) AS place", "half", "lines[line_no] AS line")
@@ -122,9 +124,14 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 0
     Beyond one edit a line of n characters has about ``(2n) ** max_edits`` variants, which suits short
     lines such as titles only.
     """
+    return _repeats(by_key(keyed(docs)), "text", max_edits, min_fuzzy_chars)
+
+
+def _repeats(docs: Stationary, text: str, max_edits: int = 1, min_fuzzy_chars: int = 0) -> DataFrame:
+    """The ``repeated_lines`` of rows whose text is the SQL ``text``."""
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    texts = keyed(docs)
+    texts = docs.rows.selectExpr("doc_key", f"string({text}) AS text")
     is_fuzzy = f"length(line) >= {min_fuzzy_chars:d}"
     halves = f"IF({is_fuzzy} AND {max_edits:d} = 1, {_half_deletions()}.context, NULL) AS halves"
     lines = materialize(_lines(texts).selectExpr("place", "line_key", halves))
@@ -136,7 +143,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 0
     verdicts = distinct.where("copies > 1").selectExpr("line_key", "place AS first", "false AS is_near")
     if max_edits:
         if max_edits == 1:
-            windows = _narrow_windows(texts, distinct)
+            windows = _narrow_windows(docs, text, distinct)
         else:
             whole = _lines(texts).where(is_fuzzy).groupBy("line_key", F.col("line").alias("window"))
             windows = whole.agg(F.min("place").alias("place"), F.lit(0).alias("context"))
@@ -153,15 +160,16 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 0
     )
 
 
-def _with_kept_text(rows: DataFrame, text: str, repeats: DataFrame) -> DataFrame:
-    removals = repeats.groupBy("doc_key").agg(
+def _with_kept_text(rows: DataFrame, text: str, **matching) -> DataFrame:
+    docs = by_key(rows)
+    removals = _repeats(docs, text, **matching).groupBy("doc_key").agg(
         F.expr("sort_array(collect_set(line_no)) AS removed_lines"),
         F.expr("size(collect_set(line_no) FILTER (WHERE NOT is_exact)) AS n_near"),
     )
     kept_numbers = "array_except(sequence(0, size(lines) - 1), removed_lines)"
     kept = rf"array_join(transform({kept_numbers}, i -> lines[i]), '\n')"
     rebuilt = let("lines", rf"split({text}, '\n')", kept)
-    return attach(rows, removals, ["doc_key"]).withColumn(
+    return docs.join(removals).withColumn(
         "kept_text", F.expr(f"IF(removed_lines IS NULL, {text}, {rebuilt})")
     )
 
@@ -173,7 +181,7 @@ def dedup_lines(docs: DataFrame, **matching) -> DataFrame:
     those that had no exact earlier copy. Null and empty texts stay as they are, and repeated rows get
     equal results. ``matching`` is passed to ``repeated_lines``.
     """
-    return _with_kept_text(keyed(docs), "text", repeated_lines(docs, **matching)).selectExpr(
+    return _with_kept_text(keyed(docs), "text", **matching).selectExpr(
         "doc_key.doc_id",
         "kept_text AS text",
         "coalesce(removed_lines, array()) AS removed_lines",
@@ -185,7 +193,7 @@ def dedup_lines(docs: DataFrame, **matching) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, **matching) -> DataFrame:
     """Return ``docs`` with all its columns and shortened texts. A row that loses all its words goes."""
     return (
-        _with_kept_text(wrapped(docs), "row.text", repeated_lines(docs, **matching))
+        _with_kept_text(wrapped(docs), "row.text", **matching)
         .where(f"removed_lines IS NULL OR kept_text RLIKE {WORD}")
         .select(F.col("row").withField("text", F.col("kept_text")).alias("row"))
         .select("row.*")

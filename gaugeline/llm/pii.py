@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.text import let
 from gaugeline.llm.boosting import BoostedTrees
-from gaugeline.llm.corpus import DOC_KEY, keyed
+from gaugeline.llm.corpus import DOC_KEY, by_key, keyed
 from gaugeline.llm.fitting import fit_logistic, sigmoid
 from gaugeline.llm.pii_candidates import FEATURES, KINDS, candidate_spans
-from gaugeline.operators.joins import attach
 from gaugeline.storage import materialize
 
 _CALIBRATION_FOLDS = 4
@@ -126,7 +125,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """
     texts = keyed(docs)
     spans = _selected_spans(materialize(candidate_spans(texts)), model)
-    return attach(texts, spans, ["doc_key"]).selectExpr(
+    return by_key(texts).join(spans).selectExpr(
         "doc_key.doc_id",
         "coalesce(spans, array()) AS spans",
         f"IF(spans IS NULL, text, {_redacted()}) AS redacted",

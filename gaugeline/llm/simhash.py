@@ -16,10 +16,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from gaugeline.llm import golay
 from gaugeline.llm.arrays import run_starts, section_bounds
-from gaugeline.llm.corpus import DOC_KEY_TYPE, drop_documents, keyed, wrapped
+from gaugeline.llm.corpus import by_key, drop_documents, keyed, wrapped
 from gaugeline.llm.workers import map_texts
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.joins import attach
@@ -27,7 +28,6 @@ from gaugeline.storage import materialize, task_count
 
 SHINGLE_SEED = 42
 
-_FINGERPRINTS = f"doc_key {DOC_KEY_TYPE}, fingerprint bigint"
 _KEYS = "fingerprint bigint, key bigint"
 _LINKS = "node bigint, parent bigint"
 _SECTION_BYTES = 2**15
@@ -54,7 +54,16 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def _fingerprint_batches(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [fingerprint(text.as_py() or b"", shingle_words) for text in batch["text"]]
-        yield pa.record_batch({"doc_key": batch["doc_key"], "fingerprint": pa.array(found, pa.int64())})
+        yield batch.drop_columns("text").append_column("fingerprint", pa.array(found, pa.int64()))
+
+
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace the column ``text`` with its ``fingerprint``, now."""
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
+    schema = StructType(list(texts.drop("text").schema)).add("fingerprint", LongType())
+    texts = texts.withColumn("text", F.col("text").cast("binary"))
+    return materialize(map_texts(texts, partial(_fingerprint_batches, shingle_words), schema))
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +126,7 @@ def _bounded_buckets(keys: DataFrame, bucket_rows: int) -> DataFrame:
         .where("n > 1")
         .selectExpr("key", f"IF({is_crowded}, {parts}, NULL) AS parts")
     )
-    buckets = materialize(attach(keys, shared, ["key"], "inner"))
+    buckets = materialize(attach(keys, shared, ["key"], "inner", costly=True))
     bounded = buckets.where("parts IS NULL").select("fingerprint", "key")
     crowded = buckets.selectExpr("fingerprint", "key", "explode(parts) AS part")
     if crowded.isEmpty():
@@ -162,14 +171,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     any other. Repeated rows each count in ``group_size`` and get equal results. Long texts are read in
     sections.
     """
-    return _groups(keyed(docs), shingle_words, max_distance)
+    return _groups(_fingerprinted(keyed(docs), shingle_words), max_distance)
 
 
-def _groups(texts: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    if shingle_words < 1:
-        raise ValueError("shingle_words must be positive")
-    texts = texts.withColumn("text", F.col("text").cast("binary"))
-    rows = materialize(map_texts(texts, partial(_fingerprint_batches, shingle_words), _FINGERPRINTS))
+def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
     distinct = materialize(
         rows.groupBy("fingerprint").agg(
             F.expr("min(struct(doc_key.doc_id IS NULL AS lacks_id, doc_key)) AS first"),
@@ -199,24 +204,32 @@ def drop_near_duplicates(docs: DataFrame, **matching) -> DataFrame:
     """Return one row of the first document of each of the ``near_duplicate_groups``, with all columns."""
     groups = near_duplicate_groups(docs, **matching).where("group_size > 1")
     surplus = materialize(groups.groupBy("doc_key", "is_first").count().where("count > 1 OR NOT is_first"))
+    rows = by_key(wrapped(docs))
     repeated_firsts = (
-        attach(wrapped(docs), surplus.where("is_first"), ["doc_key"], "left_semi")
+        rows.join(surplus.where("is_first").select("doc_key"), "left_semi")
         .groupBy("doc_key")
         .agg(F.expr("min_by(row, CAST(row AS STRING)) AS row"))
     )
-    return drop_documents(docs, surplus).union(repeated_firsts.select("row.*"))
+    return rows.join(surplus.select("doc_key"), "left_anti").union(repeated_firsts).select("row.*")
 
 
-def drop_remnants_of_near_duplicates(docs: DataFrame, originals: DataFrame, **matching) -> DataFrame:
+def drop_remnants_of_near_duplicates(
+    docs: DataFrame, originals: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Return the rows of ``docs``, but for those that were near duplicates before lines were removed.
 
     Removing repeated lines leaves of a near copy just the lines in which it differed, which resemble nothing.
     So each document is grouped by the text among ``originals`` that has its id and all its lines, and the
     first of each group stays. A document without such an original stays too, and so do its repeated rows.
+    Both sides are reduced to hashes before they meet.
     """
     line_hashes = r"transform(split(text, '\n'), line -> xxhash64(line))"
     kept = keyed(docs).selectExpr("doc_key.doc_id", "doc_key", f"{line_hashes} AS kept_lines")
-    namesakes = attach(keyed(originals).select("doc_key.doc_id", "text"), kept, ["doc_id"], "inner")
-    before = namesakes.where(f"size(array_except(kept_lines, {line_hashes})) = 0").select("doc_key", "text")
-    standing = _groups(before, **matching).groupBy("doc_key").agg(F.bool_or("is_first").alias("is_first"))
+    sources = keyed(originals).selectExpr("doc_key.doc_id", f"{line_hashes} AS lines", "text")
+    before = materialize(
+        attach(_fingerprinted(sources, shingle_words), kept, ["doc_id"], "inner")
+        .where("size(array_except(kept_lines, lines)) = 0")
+        .select("doc_key", "fingerprint")
+    )
+    standing = _groups(before, max_distance).groupBy("doc_key").agg(F.bool_or("is_first").alias("is_first"))
     return drop_documents(docs, standing.where("NOT is_first"))

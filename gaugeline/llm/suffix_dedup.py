@@ -34,11 +34,12 @@ from gaugeline.llm.arrays import (
     run_starts,
     scramble,
 )
-from gaugeline.llm.corpus import DOC_KEY_TYPE, keyed, with_shared_key
+from gaugeline.llm.corpus import DOC_KEY_TYPE, by_key, keyed, with_shared_key
 from gaugeline.llm.induced_sort import MAX_PREFIX, sorted_suffixes
 from gaugeline.llm.spilling import BlockStore, Tape, sorted_by
 from gaugeline.llm.workers import map_texts
 from gaugeline.operators.joins import attach
+from gaugeline.operators.stationary import Stationary
 from gaugeline.sources.folders import as_uri
 from gaugeline.storage import Folder, materialize, scratch_folder, task_count
 
@@ -183,7 +184,7 @@ def _cut_out(texts: DataFrame, fragments: DataFrame) -> DataFrame:
     data = "substr(bytes, cut.start - origin + 1, cut.length) AS data"
     cut = f"struct(cut.anchor, cut.side, cut.start AS origin, {data})"
     pieces = let("bytes", "data", f"transform(cuts, cut -> {cut})")
-    holders = attach(texts, wanted, ["doc_key", "origin"], "inner")
+    holders = Stationary(texts, ["doc_key", "origin"]).join(wanted, "inner")
     return holders.selectExpr("doc_key", f"inline({pieces})")
 
 
@@ -279,7 +280,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, limits: Limits = Limit
     between = """zip_with(array(0) || spans.end, spans.start || array(length(bytes)),
         (low, high) -> CAST(substr(bytes, low + 1, high - low) AS STRING))"""
     kept = let("bytes", "data", f"CAST(array_join({between}, '') AS BINARY)")
-    return attach(texts, spans, ["doc_key"]).selectExpr(
+    return by_key(texts).join(spans).selectExpr(
         "doc_key.doc_id",
         "CAST(length(data) AS BIGINT) AS n_bytes",
         "coalesce(spans, array()) AS spans",

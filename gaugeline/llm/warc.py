@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.arrays import bounded_batches, offsets_of
 from gaugeline.llm.seekable import FrameReader, FrameWriter
 from gaugeline.operators.joins import attach
+from gaugeline.operators.stationary import Stationary
 from gaugeline.sources.folders import as_uri
 from gaugeline.storage import Folder, materialize, task_count
 
@@ -83,7 +84,8 @@ def warc_records(
         "Content-Length": "octet_length(block)",
     }
     return (
-        attach(captures, originals, ["payload_digest"])
+        Stationary(captures, ["payload_digest"])
+        .join(originals)
         .withColumn("is_revisit", F.expr("original IS NOT NULL AND NOT page_id <=> original.page_id"))
         .withColumn("record_id", F.expr(_record_id("page_id", "url_hash")))
         .withColumn("block", F.expr(f"{_header('HTTP/1.1 200 OK', http)} || IF(is_revisit, '', payload)"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,7 +31,7 @@ def _bound_batches(texts: DataFrame) -> None:
         settings.set(_BATCH_LIMIT_SETTING, _BATCH_LIMIT)
 
 
-def map_texts(texts: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_texts(texts: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """Apply ``mapInArrow`` to rows that may be long."""
     _bound_batches(texts)
 
