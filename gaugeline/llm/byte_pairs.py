@@ -5,7 +5,7 @@ batch once, with the segment trees of ``merge_trees``. Nothing is shuffled.
 """
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import batched
 from typing import Self
 
@@ -117,13 +117,30 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     and repeated rows get equal ids. A very long text takes a few times its size in memory and its distinct
     words some tens of times theirs. Only a run without seams, such as one repeated letter, takes a hundred.
     """
+    return _encoded(docs, vocabulary, lambda ids: {"token_ids": ids}, "token_ids array<int>")
 
+
+def round_trips(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
+    """Return per row ``doc_id``, the ids of ``encode_texts`` as ``packed_ids``, and their ``decoded`` bytes.
+
+    One Python worker per task does all three steps, so the ids never travel back to a second one.
+    """
+
+    def columns(ids: pa.Array) -> dict[str, pa.Array]:
+        return {"packed_ids": _packed(ids), "decoded": vocabulary.decode(ids)}
+
+    return _encoded(docs, vocabulary, columns, "packed_ids binary, decoded binary")
+
+
+def _encoded(
+    docs: DataFrame, vocabulary: BytePairVocabulary, columns: Callable[[pa.Array], dict], schema: str
+) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": vocabulary.encode(batch["text"])})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **columns(vocabulary.encode(batch["text"]))})
 
     texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "make_valid_utf8(coalesce(text, '')) AS text")
-    return map_texts(texts, encode, "doc_id bigint, token_ids array<int>")
+    return map_texts(texts, encode, f"doc_id bigint, {schema}")
 
 
 def decode_ids(token_ids: Column | str, vocabulary: BytePairVocabulary) -> Column:
@@ -138,12 +155,11 @@ def decode_ids(token_ids: Column | str, vocabulary: BytePairVocabulary) -> Colum
 
 def pack_ids(token_ids: Column | str) -> Column:
     """Return ids as training loaders read them: little-endian unsigned 32-bit integers, without nulls."""
+    return F.arrow_udf(_packed, "binary")(token_ids)
 
-    @F.arrow_udf("binary")
-    def pack(ids: pa.Array) -> pa.Array:
-        flat = ids.flatten()
-        bounds = offsets_of(pc.list_value_length(ids).fill_null(0))
-        bounds -= np.searchsorted(np.flatnonzero(flat.is_null()), bounds)
-        return binary_array(flat.drop_null().to_numpy().astype("<u4").view(np.uint8), 4 * bounds)
 
-    return pack(token_ids)
+def _packed(ids: pa.Array) -> pa.Array:
+    flat = ids.flatten()
+    bounds = offsets_of(pc.list_value_length(ids).fill_null(0))
+    bounds -= np.searchsorted(np.flatnonzero(flat.is_null()), bounds)
+    return binary_array(flat.drop_null().to_numpy().astype("<u4").view(np.uint8), 4 * bounds)

@@ -189,11 +189,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again; return the count and both digests."""
     vocabulary = byte_pairs.BytePairVocabulary.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return byte_pairs.encode_texts(load_table(spark, data_dir, "documents"), vocabulary).select(
+    return byte_pairs.round_trips(load_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_pairs.pack_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode_ids("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.expr("length(packed_ids) div 4 AS n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
