@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.text import is_missing_id, strip
-from gaugeline.operators.joins import attach, salted_join
+from gaugeline.operators.joins import attach, measure_keys, salted_join
 from gaugeline.operators.ordering import with_position, with_position_in_group, write_sorted
-from gaugeline.storage import materialize, scratch_folder
+from gaugeline.storage import materialize, scratch_folder, tasks_for
+
+# How many readings a task groups by instant. Nearly each of them is a group, which it has to hold.
+INSTANTS_PER_TASK = 400_000
 
 
 def list_series(readings: DataFrame, spelling: str) -> DataFrame:
@@ -40,18 +43,33 @@ def archive_in_order(readings: DataFrame, path: str) -> DataFrame:
 def repeated_instants(readings: DataFrame) -> DataFrame:
     """Return the instants that a series reported more than once. Needs ``received_at``.
 
+    Most instants have one reading, so grouping before the shuffle would hold a scan's whole share in memory
+    and save nothing. The readings are shuffled first, to tasks of a bounded size, and a crowded instant is
+    salted over several of them.
+
     Counting distinct values would shuffle all readings a second time. The extremes already give that
     count unless more than two readings disagree, so only those instants are looked up again.
     """
     keys = ["instrument_id", "timestamp"]
     extremes = {
-        "min_reading": "min(reading)",
-        "max_reading": "max(reading)",
-        "first_received_at": "min(received_at)",
-        "last_received_at": "max(received_at)",
+        "min_reading": (F.min, "reading"),
+        "max_reading": (F.max, "reading"),
+        "first_received_at": (F.min, "received_at"),
+        "last_received_at": (F.max, "received_at"),
     }
-    facts = (F.expr(f"{fact} AS {name}") for name, fact in ({"n": "count(*)"} | extremes).items())
-    repeats = materialize(readings.groupBy(*keys).agg(*facts).where("n > 1"))
+    n_readings, salts = measure_keys(readings, keys)
+    parts = (
+        readings.withColumn("salt", F.expr(f"spark_partition_id() % {salts}"))
+        .repartition(tasks_for(readings.sparkSession, n_readings, INSTANTS_PER_TASK), *keys, "salt")
+        .groupBy(*keys, "salt")
+        .agg(F.expr("count(*) AS n"), *(pick(value).alias(name) for name, (pick, value) in extremes.items()))
+    )
+    repeats = materialize(
+        parts.where(f"n > 1 OR {salts} > 1")
+        .groupBy(*keys)
+        .agg(F.expr("sum(n) AS n"), *(pick(name).alias(name) for name, (pick, _) in extremes.items()))
+        .where("n > 1")
+    )
     disputed = repeats.where("n > 2 AND min_reading < max_reading").select(*keys)
     counted = attach(readings, disputed, keys, "left_semi").groupBy(*keys).agg(
         F.expr("count(DISTINCT reading) AS counted")
